@@ -148,17 +148,14 @@ def trailing_stop_exits(bars: DataFrame, ranges: float = 3.0) -> DataFrame:
     An older entry never has the lower stop, so entries leave in order. One scan can therefore note
     on each bar the newest entry that it stops, and the older open entries leave with that one.
     """
-    close, position, is_entry = F.col("close_price"), F.col(POSITION), F.col("_is_entry")
-    level = close - ranges * F.col("atr_14d")
+    close, position = F.col("close_price"), F.col(POSITION)
+    is_entry, level = F.col("direction").eqNullSafe("bullish"), close - ranges * F.col("atr_14d")
+    trail = Fold(_trail, [position, is_entry, close, level], "stopped_through long")
     stopped = F.col("_stops.stopped_through")
 
     def find_events(series: Series) -> DataFrame:
         marked = mark_crossovers(add_indicators(series, "macdh_12_26_9", "atr_14d"))
-        scanned = (
-            marked.add({"_is_entry": F.col("direction").eqNullSafe("bullish")})
-            .keep(*BAR_IDENTITY, "close_price", "atr_14d", "_is_entry")
-            .add({"_stops": Fold(_trail, [position, is_entry, close, level], "stopped_through long")})
-        )
+        scanned = marked.add({"_stops": trail})
         event = F.posexplode(F.array(stopped, F.when(is_entry, position))).alias("buys", "entry")
         bar = F.struct("bar_id", "trading_date", close, position.alias("place")).alias("bar")
         return scanned.frame.select("ticker", bar, event).where(F.col("entry").isNotNull())

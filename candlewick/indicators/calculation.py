@@ -13,9 +13,9 @@ from pyspark.sql.types import IntegralType, NumericType, StructType
 from candlewick.functions.names import column
 from candlewick.functions.numbers import finite
 from candlewick.indicators.catalogue import Catalogue, Entry
-from candlewick.indicators.history import History
+from candlewick.indicators.history import History, StepNames
 from candlewick.indicators.registry import formula_for
-from candlewick.operators.steps import KINDS, Layer, kind_of
+from candlewick.operators.steps import KINDS, Layer, Nearby, Running, kind_of
 from candlewick.operators.whole_series import Series
 
 log = logging.getLogger(__name__)
@@ -40,6 +40,7 @@ class Calculation:
         self.errors: dict[str, Column] = {}
         self._strict = strict
         self._types = {field.name: field.dataType for field in schema}
+        self._step_names = StepNames()
         self._needs: list[_Need] = []
         self._writers: dict[str, _Need] = {}
         self._inputs: dict[str, tuple[Column, _Need]] = {}
@@ -86,7 +87,7 @@ class Calculation:
             if isinstance(self._types.get(name), IntegralType)
         }
         label = None if self._strict else entry.label
-        past = History(f"_step_{len(self._needs)}", entry.outputs, label, integers)
+        past = History(self._step_names, entry.outputs, label, integers)
         results = formula(past, *inputs, **entry.params)
 
         values = {}
@@ -127,9 +128,9 @@ def _shared_layers(needs: Sequence[_Need]) -> Iterator[Layer]:
     """Merge the entries' layers, putting costly kinds off until all that can share them wait."""
     while waiting := [need for need in needs if need.layers]:
         ready = [need for need in waiting if not any(source.layers for source in need.sources)]
-        cheapest = min((kind_of(need.layers[0]) for need in ready), key=KINDS.index)
-        layer = {}
-        for need in ready:
-            if kind_of(need.layers[0]) is cheapest:
-                layer.update(need.layers.pop(0))
-        yield layer
+        heads = {kind: [need for need in ready if kind_of(need.layers[0]) is kind] for kind in KINDS}
+        cheapest = next(kind for kind in KINDS if heads[kind])
+        served = heads[cheapest]
+        if cheapest is Nearby and all(len(need.layers) == 1 for need in served):
+            served += heads[Running]
+        yield {name: step for need in served for name, step in need.layers.pop(0).items()}

@@ -8,7 +8,22 @@ from numbers import Integral
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from candlewick.operators.steps import POSITION, Layer, Step, kind_of
+from candlewick.operators.steps import POSITION, Layer, Nearby, Step, kind_of
+
+
+class StepNames:
+    """Names the helper columns of a catalogue. Entries that take the same window share a column."""
+
+    def __init__(self) -> None:
+        self._known: dict[object, tuple[str, Step]] = {}
+
+    def of(self, step: Step) -> str:
+        """The name of the column for this step."""
+        key = id(step)
+        if isinstance(step, Nearby):
+            parts = (id(part) if isinstance(part, Column) else part for part in vars(step).values())
+            key = (type(step), *parts)
+        return self._known.setdefault(key, (f"_step_{len(self._known)}", step))[0]
 
 
 class History:
@@ -22,7 +37,7 @@ class History:
 
     def __init__(
         self,
-        prefix: str,
+        names: StepNames,
         wanted: Collection[str],
         label: str | None,
         integers: Mapping[int, Column],
@@ -31,7 +46,7 @@ class History:
         self.label = label
         self.error: Column | None = None
         self.layers: list[Layer] = []
-        self._prefix = prefix
+        self._names = names
         self._wanted = wanted
         self._integers = integers
 
@@ -41,11 +56,11 @@ class History:
 
     def take_all(self, *steps: Step) -> list[Column]:
         """Return the results of independent steps of one kind, which are computed together."""
-        depth = len(self.layers)
-        layer = {f"{self._prefix}_{depth}_{place}": step for place, step in enumerate(steps)}
+        names = [self._names.of(step) for step in steps]
+        layer = dict(zip(names, steps))
         kind_of(layer)
         self.layers.append(layer)
-        return [F.col(name) for name in layer]
+        return [F.col(name) for name in names]
 
     def wants(self, *outputs: str) -> bool:
         """Tell whether the entry uses any of these outputs, so that unused work can be skipped."""

@@ -24,7 +24,7 @@ def obv(past: History, close: Column, volume: Column) -> dict[str, Column]:
     fell = close < past.take(Shift(close))
     balance = past.take(RunningSum(F.when(fell, -amount).otherwise(amount)))
     if integers is not None:
-        balance = balance.try_cast("long")
+        balance = past.take(balance.try_cast("long"))
     return {"obv": F.when(volume.isNotNull(), balance)}
 
 

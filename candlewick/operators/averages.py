@@ -13,12 +13,13 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
+from candlewick.operators.sorted_udf import restarts, sorted_udf
 from candlewick.operators.steps import Average
 
-# True on the rows at which the averages start again.
-RESTART = "_restart"
-# An optional array of the levels from which they then start, in place of zeros.
+# An optional array of the levels from which a block starts, in place of zeros.
 START_LEVELS = "_start_levels"
 
 
@@ -75,28 +76,37 @@ def scan(keep: np.ndarray, add: np.ndarray) -> np.ndarray:
     return level
 
 
-def append_averages(
-    batches: Iterator[pa.RecordBatch], recurrences: Sequence[Recurrence], kept: Sequence[str]
-) -> Iterator[pa.RecordBatch]:
-    """Stream a sorted partition, which may hold many series, and append its averages."""
-    carried = np.zeros(len(recurrences))
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        restarts = np.flatnonzero(batch[RESTART].to_numpy(zero_copy_only=False))
-        start_levels = _start_levels(batch, restarts, len(recurrences))
-        result, levels = batch.select(kept), []
-        for place, recurrence in enumerate(recurrences):
-            keep, share, add = recurrence.coefficients(batch)
-            if recurrence.parent is not None:
-                add += share * levels[recurrence.parent]
-            add[restarts] += keep[restarts] * start_levels[:, place]
-            keep[restarts] = 0.0
-            add[0] += keep[0] * carried[place]
-            levels.append(scan(keep, add))
-            carried[place] = levels[place][-1]
-            result = result.append_column(recurrence.name, pa.array(levels[place]))
-        yield result
+def running_levels(recurrences: Sequence[Recurrence], inputs: Sequence[str]) -> Column:
+    """A struct of the averages, for rows that are partitioned by series and sorted."""
+    names = [recurrence.name for recurrence in recurrences]
+
+    def averages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+        carried = np.zeros(len(recurrences))
+        for batch in batches:
+            levels = _continue_levels(batch, recurrences, carried)
+            carried = [level[-1] for level in levels]
+            yield pa.StructArray.from_arrays(levels, names)
+
+    result = StructType([StructField(name, DoubleType()) for name in names])
+    return sorted_udf(averages, inputs, result)
+
+
+def _continue_levels(
+    batch: pa.RecordBatch, recurrences: Sequence[Recurrence], carried: Sequence[float]
+) -> list[np.ndarray]:
+    """Solve a batch, which may hold many series, after the levels that the last batch ended on."""
+    starts = restarts(batch)
+    start_levels = _start_levels(batch, starts, len(recurrences))
+    levels = []
+    for place, recurrence in enumerate(recurrences):
+        keep, share, add = recurrence.coefficients(batch)
+        if recurrence.parent is not None:
+            add += share * levels[recurrence.parent]
+        add[starts] += keep[starts] * start_levels[:, place]
+        keep[starts] = 0.0
+        add[0] += keep[0] * carried[place]
+        levels.append(scan(keep, add))
+    return levels
 
 
 def block_transfer(block: pa.Table, recurrences: Sequence[Recurrence]) -> np.ndarray:
@@ -125,10 +135,10 @@ def levels_before_blocks(transfers: np.ndarray) -> np.ndarray:
     return levels
 
 
-def _start_levels(batch: pa.RecordBatch, restarts: np.ndarray, count: int) -> np.ndarray:
+def _start_levels(batch: pa.RecordBatch, starts: np.ndarray, count: int) -> np.ndarray:
     if START_LEVELS not in batch.schema.names:
-        return np.zeros((len(restarts), count))
-    return batch[START_LEVELS].take(restarts).flatten().to_numpy().reshape(-1, count)
+        return np.zeros((len(starts), count))
+    return batch[START_LEVELS].take(starts).flatten().to_numpy().reshape(-1, count)
 
 
 def _numbers(rows: pa.RecordBatch | pa.Table, name: str) -> np.ndarray:

@@ -12,7 +12,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from candlewick.functions.names import all_quoted, column
@@ -88,17 +88,23 @@ class BlockedSeries(Series):
     def group(self) -> tuple[str, ...]:
         return (*self.keys, BLOCK)
 
-    def keep(self, *names: str) -> BlockedSeries:
-        return super().keep(LAST_BLOCK, *names)
+    def _add_windows(self, layers: Sequence[Layer]) -> BlockedSeries:
+        """Consecutive ``Nearby`` layers share one overlap; ``Running`` steps come in between."""
+        series, nearby = self, []
+        for layer in layers:
+            running = {name: step for name, step in layer.items() if isinstance(step, Running)}
+            nearby.append({name: step for name, step in layer.items() if name not in running})
+            if running:
+                series, nearby = series._rereadable()._add_nearby(nearby)._add_running(running), []
+        return series._add_nearby(nearby)
 
     def _add_nearby(self, layers: Sequence[Layer]) -> BlockedSeries:
         frame = self._overlapped(*reach_of(layers), lambda rows: self._windowed(rows, layers))
         return replace(self, frame=frame)
 
     def _add_running(self, layer: Mapping[str, Running]) -> BlockedSeries:
-        series = self._rereadable()
         carry = {name: f"_carry_{place}" for place, name in enumerate(layer)}
-        totals = self._grouped(series.frame).agg(
+        totals = self._grouped(self.frame).agg(
             *(step.summary().alias(carry[name]) for name, step in layer.items())
         )
         earlier = self._blocks_in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -109,8 +115,8 @@ class BlockedSeries(Series):
             name: step.merge(F.col(carry[name]), step.over(self.window))
             for name, step in layer.items()
         }
-        frame = _join_summaries(series.frame, carries, self.group).withColumns(merged)
-        return replace(series, frame=frame.drop(*carry.values()))
+        frame = _join_summaries(self.frame, carries, self.group).withColumns(merged)
+        return replace(self, frame=frame.drop(*carry.values()))
 
     def _add_averages(self, layer: Mapping[str, Average]) -> BlockedSeries:
         recurrences, inputs = as_recurrences(layer)
@@ -152,9 +158,17 @@ class BlockedSeries(Series):
             return self._after_python(frame)
         return replace(self, frame=self._spread_errors(stage(frame, "called"), name), costly=False)
 
+    @property
+    def _starts_averages(self) -> Column:
+        """Being a window, this also keeps a block whole if Spark splits the join before it."""
+        return F.row_number().over(self.window) == 1
+
     def _after_python(self, frame: DataFrame) -> BlockedSeries:
         return replace(self, frame=frame, costly=True)
 
+    def _grouped(self, rows: DataFrame) -> GroupedData:
+        return rows.groupBy(*all_quoted(self.group))
+
     def _rereadable(self) -> BlockedSeries:
         if not self.costly:
             return self

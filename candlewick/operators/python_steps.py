@@ -1,21 +1,18 @@
-"""Run a step's Python function on one series, or one block of it, inside a task.
-
-Only the function's inputs are converted to pandas. All other columns stay in Arrow, so large
-integers, NaN and nested values come back exactly as they went in.
-"""
+"""Run a step's Python function on one series, or one block of it, at a time."""
 
 from __future__ import annotations
 
 import logging
 import pickle
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
 from pyspark.sql.types import StructType
 
+from candlewick.operators.sorted_udf import sorted_udf, whole_runs
 from candlewick.operators.steps import POSITION, Fold, PythonStep
 
 log = logging.getLogger(__name__)
@@ -25,11 +22,6 @@ ERROR_FIELD = "error"
 START_STATE = "_start_state"
 
 
-def result_type(step: PythonStep) -> StructType:
-    """The type of the struct column that a step yields."""
-    return StructType.fromDDL(f"{step.fields}, {ERROR_FIELD} string")
-
-
 def input_columns(step: PythonStep) -> dict[str, Column]:
     """The step's inputs under the names by which a task finds them."""
     return {f"_python_input_{place}": value for place, value in enumerate(step.inputs)}
@@ -49,13 +41,18 @@ class Call:
     @classmethod
     def of(cls, step: PythonStep, keys: tuple[str, ...]) -> Call:
         """Describe a step to the tasks."""
-        inputs, result = tuple(input_columns(step)), to_arrow_type(result_type(step))
+        result = to_arrow_type(StructType.fromDDL(f"{step.fields}, {ERROR_FIELD} string"))
+        inputs = tuple(input_columns(step))
         return cls(step.function, inputs, result, isinstance(step, Fold), step.label, keys)
 
-    def append(self, rows: pa.Table, name: str, kept: list[str]) -> pa.Table:
-        """Return the ``kept`` columns in series order, followed by the step's result."""
-        rows = rows.sort_by(POSITION)
-        return rows.select(kept).append_column(name, self._run(rows)[0])
+    def column(self, inputs: Sequence[str]) -> Column:
+        """The step's result, for rows that are partitioned by series and sorted."""
+        sent = [*inputs, *self.keys] if self.label else inputs
+        return sorted_udf(
+            lambda batches: (self._run(rows)[0] for rows in whole_runs(batches)),
+            sent,
+            from_arrow_type(self.result),
+        )
 
     def end_state(self, rows: pa.Table) -> bytes:
         """The pickled state after the last of these rows."""

@@ -68,7 +68,12 @@ class Rolling(Nearby):
         result = self.aggregate(self.value).over(frame)
         if not self.complete:
             return result
-        return F.when(F.count(self.value).over(frame) == self.rows, result)
+        if self.back:
+            return F.when(F.count(self.value).over(frame) == self.rows, result)
+        # Spark aggregates a sliding frame anew for every row, but a growing one step by step.
+        position, so_far = F.col(POSITION), window.rowsBetween(Window.unboundedPreceding, 0)
+        last_missing = F.max(F.when(F.isnull(self.value), position).otherwise(0)).over(so_far)
+        return F.when(position - last_missing >= self.rows, result)
 
 
 @dataclass(frozen=True, eq=False)
@@ -175,7 +180,8 @@ class Fold(PythonStep):
 
 Step = Column | Nearby | Running | Average | PythonStep
 
-# New columns by name. The steps of one layer are of one kind and do not read each other's columns.
+# New columns by name, none of which reads another. Columns, Nearby steps and Running steps may be
+# mixed in a layer; averages and Python steps each keep to their own.
 Layer = Mapping[str, Step]
 
 # The kinds of step, cheapest first.
@@ -183,11 +189,13 @@ KINDS = (Column, Nearby, Running, Average, PythonStep)
 
 
 def kind_of(layer: Layer) -> type:
-    """The one kind of step in a layer."""
-    for kind in KINDS:
-        if all(isinstance(step, kind) for step in layer.values()):
-            return kind
-    raise TypeError(f"The steps of {sorted(layer)} are not all of one kind")
+    """The costliest kind of step in a layer."""
+    kinds = [kind for kind in KINDS if any(isinstance(step, kind) for step in layer.values())]
+    if not all(isinstance(step, KINDS) for step in layer.values()):
+        raise TypeError(f"Not all of {sorted(layer)} are columns or steps")
+    if len(kinds) > 1 and kinds[-1] in (Average, PythonStep):
+        raise TypeError(f"The steps {sorted(layer)} cannot be computed together")
+    return kinds[-1]
 
 
 def reach_of(layers: Sequence[Layer]) -> tuple[int, int]:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from itertools import groupby
+from functools import partial
+from itertools import chain, groupby
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 
 from candlewick.functions.names import all_quoted
-from candlewick.operators.averages import RESTART, Recurrence, append_averages, as_recurrences
-from candlewick.operators.python_steps import Call, input_columns, result_type
+from candlewick.operators.averages import Recurrence, as_recurrences, running_levels
+from candlewick.operators.python_steps import Call, input_columns
+from candlewick.operators.sorted_udf import RESTART
 from candlewick.operators.steps import (
     POSITION,
     Average,
@@ -63,33 +64,22 @@ class Series:
         series = self
         for kind, run in groupby(filter(None, layers), _shared_kind):
             if kind is Nearby:
-                series = series._add_nearby(list(run))
-                continue
-            for layer in run:
-                if kind is Running:
-                    series = series._add_running(layer)
-                elif kind is Average:
+                series = series._add_windows(list(run))
+            elif kind is Average:
+                for layer in run:
                     series = series._add_averages(layer)
-                else:
-                    for name, step in layer.items():
-                        series = series._add_python(name, step)
+            else:
+                for name, step in chain.from_iterable(layer.items() for layer in run):
+                    series = series._add_python(name, step)
         return series
 
-    def keep(self, *names: str) -> Series:
-        """Narrow the rows to these columns and those that place a row in its series."""
-        wanted = dict.fromkeys([*self.group, *self.order, POSITION, *names])
-        return replace(self, frame=self.frame.select(*all_quoted(wanted)))
-
     def drop(self, *names: str) -> Series:
         """Remove columns."""
         return replace(self, frame=self.frame.drop(*names))
 
-    def _add_nearby(self, layers: Sequence[Layer]) -> Series:
+    def _add_windows(self, layers: Sequence[Layer]) -> Series:
         return replace(self, frame=self._windowed(self.frame, layers))
 
-    def _add_running(self, layer: Mapping[str, Running]) -> Series:
-        return replace(self, frame=self._windowed(self.frame, [layer]))
-
     def _add_averages(self, layer: Mapping[str, Average]) -> Series:
         recurrences, inputs = as_recurrences(layer)
         return self._after_python(self._averaged(self.frame.withColumns(inputs), recurrences))
@@ -101,9 +91,6 @@ class Series:
         """From here on positions give the order, so that tied rows cannot change places."""
         return replace(self, frame=frame, order=(POSITION,))
 
-    def _grouped(self, rows: DataFrame) -> GroupedData:
-        return rows.groupBy(*all_quoted(self.group))
-
     def _windowed(self, rows: DataFrame, layers: Sequence[Layer]) -> DataFrame:
         window = self.window
         for layer in layers:
@@ -116,28 +103,32 @@ class Series:
         return rows
 
     def _averaged(self, rows: DataFrame, recurrences: Sequence[Recurrence]) -> DataFrame:
-        kept, schema = self._widened({recurrence.name: DoubleType() for recurrence in recurrences})
-        # The window leaves the rows partitioned and sorted like this, so Spark skips both steps.
-        ordered = (
-            rows.withColumn(RESTART, F.row_number().over(self.window) == 1)
-            .repartition(*all_quoted(self.group))
-            .sortWithinPartitions(*all_quoted([*self.group, *self.order]))
-        )
-        return ordered.mapInArrow(lambda part: append_averages(part, recurrences, kept), schema)
+        rows = rows.withColumn(RESTART, self._starts_averages)
+        rows = self._through_python(rows, "_levels", partial(running_levels, recurrences))
+        levels = {step.name: F.col("_levels")[step.name] for step in recurrences}
+        return rows.withColumns(levels).drop("_levels")
+
+    @property
+    def _starts_averages(self) -> Column:
+        """A series whose numbering carries on has no such row, and starts from known levels."""
+        return F.col(POSITION) == 1
 
     def _called(self, rows: DataFrame, name: str, step: PythonStep) -> DataFrame:
-        kept, schema = self._widened({name: result_type(step)})
-        call = Call.of(step, self.keys)
-        grouped = self._grouped(rows.withColumns(input_columns(step)))
-        return grouped.applyInArrow(lambda group: call.append(group, name, kept), schema)
+        inputs = {**input_columns(step), RESTART: F.row_number().over(self.window) == 1}
+        return self._through_python(rows.withColumns(inputs), name, Call.of(step, self.keys).column)
 
-    def _widened(self, added: Mapping[str, DataType]) -> tuple[list[str], StructType]:
-        kept = [field for field in self.frame.schema if field.name not in added]
-        new = [StructField(name, data_type) for name, data_type in added.items()]
-        return [field.name for field in kept], StructType(kept + new)
+    def _through_python(
+        self, rows: DataFrame, name: str, function: Callable[[list[str]], Column]
+    ) -> DataFrame:
+        """Trade the columns that ``rows`` has beyond the series' own for a function of them."""
+        own, group = set(self.frame.columns), all_quoted(self.group)
+        inputs = [extra for extra in rows.columns if extra not in own]
+        # A window leaves the rows partitioned and sorted like this, and Spark then skips both.
+        ordered = rows.repartition(*group).sortWithinPartitions(*group, *all_quoted(self.order))
+        return ordered.withColumn(name, function(inputs)).drop(*inputs)
 
 
 def _shared_kind(layer: Layer) -> type:
-    """Row-wise columns go along with the ``Nearby`` steps on either side of them."""
+    """Everything that the JVM computes by itself goes together."""
     kind = kind_of(layer)
-    return Nearby if kind is Column else kind
+    return Nearby if kind in (Column, Running) else kind
