@@ -8,7 +8,7 @@ from functools import reduce
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -25,6 +25,13 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def parquet_writer(frame: DataFrame) -> DataFrameWriter:
+    """A writer that marks its success and tries no dictionary on doubles, which hardly repeat."""
+    doubles = [name for name, data_type in frame.dtypes if data_type == "double"]
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    return writer.options(**{f"parquet.enable.dictionary#{name}": False for name in doubles})
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle."""
     with ThreadPoolExecutor(len(actions)) as pool:

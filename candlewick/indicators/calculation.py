@@ -6,7 +6,7 @@ import logging
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, NumericType, StructType
 
@@ -14,7 +14,7 @@ from candlewick.functions.names import column
 from candlewick.functions.numbers import finite
 from candlewick.indicators.catalogue import Catalogue, Entry
 from candlewick.indicators.history import History, StepNames
-from candlewick.indicators.registry import formula_for
+from candlewick.indicators.registry import BUILT_IN, formula_for
 from candlewick.operators.steps import KINDS, Layer, Nearby, Running, kind_of
 from candlewick.operators.whole_series import Series
 
@@ -39,6 +39,7 @@ class Calculation:
         self.skipped: dict[str, str] = {}
         self.errors: dict[str, Column] = {}
         self._strict = strict
+        self._schema = schema
         self._types = {field.name: field.dataType for field in schema}
         self._step_names = StepNames()
         self._needs: list[_Need] = []
@@ -97,6 +98,8 @@ class Calculation:
             values[name] = results[result]
             if entry.warmup_rows:
                 values[name] = F.when(past.position > entry.warmup_rows, values[name])
+        if entry.kind not in BUILT_IN:
+            _analyse(sources, past.layers, values, self._schema)
         if past.error is not None:
             self.errors[entry.label] = past.error
         return _Need(past.layers, sources), values
@@ -124,6 +127,15 @@ class _Need:
     sources: Sequence[_Need] = field(default_factory=list)
 
 
+def _analyse(
+    inputs: Sequence[_Need], layers: Sequence[Layer], outputs: Layer, schema: StructType
+) -> None:
+    """Have Spark check an entry by itself, so that an expression it rejects fails no other."""
+    blanks = {name: F.lit(None).cast("double") for need in inputs for name in need.layers[0]}
+    rows = SparkSession.active().createDataFrame([], schema).withColumns(blanks)
+    Series.of(rows, list(blanks), list(blanks)).add(*layers, outputs)
+
+
 def _shared_layers(needs: Sequence[_Need]) -> Iterator[Layer]:
     """Merge the entries' layers, putting costly kinds off until all that can share them wait."""
     while waiting := [need for need in needs if need.layers]:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.names import all_present, all_quoted
+from candlewick.functions.names import all_present, all_quoted, column
 from candlewick.operators.blocked_series import BLOCK, LAST_BLOCK, BlockedSeries
 from candlewick.operators.skew import Skew, measure_skew
 from candlewick.operators.whole_series import Series
@@ -63,4 +63,8 @@ def _in_blocks(
     compute: Callable[[Series], DataFrame],
     skew: Skew,
 ) -> DataFrame:
-    return compute(BlockedSeries.cut(rows, keys, order, skew)).drop(BLOCK, LAST_BLOCK)
+    # Grouped Python functions cannot address a column with a dot or a backtick in its name.
+    plain = [key if key.isidentifier() else f"_key_{place}" for place, key in enumerate(keys)]
+    copies = {name: column(key) for name, key in zip(plain, keys) if name != key}
+    series = BlockedSeries.cut(rows.withColumns(copies), plain, order, skew)
+    return compute(series).drop(BLOCK, LAST_BLOCK, *copies)

@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.files import hadoop_path
+from candlewick.frames import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,7 +31,7 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def stage(frame: DataFrame, label: str = "stage") -> DataFrame:
     """Compute a large frame once, as Parquet, so that later passes read only what they need."""
     path = new_folder(frame.sparkSession, label)
-    frame.write.parquet(path)
+    parquet_writer(frame).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -7,6 +7,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.files import finished_writes
+from candlewick.frames import parquet_writer
 from candlewick.sinks.database import Database
 
 _REPLACE, _APPEND = "replace", "append"
@@ -43,7 +44,7 @@ class FolderDatabase(Database):
         numbers = [int(load.rpartition("/")[2].partition("-")[0]) for load in self._loads(table)]
         name = f"{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex}"
         path = f"{self._root}/{table}/{name}-{_APPEND if append else _REPLACE}"
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        parquet_writer(rows).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def _loads(self, table: str) -> list[str]:

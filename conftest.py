@@ -1,0 +1,77 @@
+"""Fixtures that all tests share."""
+
+from __future__ import annotations
+
+import os
+from pathlib import Path
+
+import pytest
+from pyspark.sql import SparkSession
+
+from candlewick.operators.skew import MAX_KEY_ROWS_SETTING
+from tests.market import write_market
+
+
+@pytest.fixture(scope="session")
+def spark(tmp_path_factory):
+    """A local session whose time zone has daylight saving, which no result may depend on."""
+    scratch = tmp_path_factory.mktemp("spark")
+    session = (
+        SparkSession.builder.master("local[*]")
+        .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
+        .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        .getOrCreate()
+    )
+    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setSystemProperty("derby.stream.error.file", str(scratch / "derby.log"))
+    yield session
+    session.stop()
+
+
+@pytest.fixture(scope="session")
+def data_root() -> Path:
+    """The folder that holds the market data folders sf0.001, sf0.01 and sf0.1."""
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def awkward_market(tmp_path_factory) -> str:
+    """A small market data folder with every kind of fault, and one very busy ticker."""
+    return write_market(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_market(tmp_path_factory) -> str:
+    """A market data folder whose tables have no rows."""
+    return write_market(tmp_path_factory.mktemp("empty"), empty=True)
+
+
+@pytest.fixture
+def setting(spark):
+    """A function that changes a session setting until the test ends."""
+    changed = []
+
+    def change(name: str, value: object) -> None:
+        changed.append(name)
+        spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
+@pytest.fixture
+def small_tasks(setting):
+    """Let a task take so few rows of one key that nearly every series is cut into blocks."""
+    setting(MAX_KEY_ROWS_SETTING, 1)
+
+
+@pytest.fixture(params=["whole", "blocked"])
+def either_route(request):
+    """Run a test once with series kept whole and once with series cut into blocks."""
+    if request.param == "blocked":
+        request.getfixturevalue("small_tasks")
