@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.calendar import month_start
-from candlewick.functions.numbers import varies
 
 # Ranks are off by at most one part in this many.
 QUANTILE_ACCURACY = 2000
@@ -16,33 +15,6 @@ QUANTILE_ACCURACY = 2000
 SKETCH_BITS = 14
 
 
-def pairwise_correlations(features: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of each two columns, over the rows on which both have a value."""
-    values = F.array(*(F.col(name).cast("double") for name in columns)).alias("values")
-    later = F.slice("values", F.col("a") + 2, len(columns))
-    pairs = (
-        features.select(values)
-        .select("values", F.posexplode("values").alias("a", "x"))
-        .where(F.col("x").isNotNull())
-        .select("a", "x", F.posexplode(later).alias("step", "y"))
-        .where(F.col("y").isNotNull())
-    )
-    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
-    results = pairs.groupBy("a", "step").agg(
-        F.count("*").alias("pair_count"),
-        F.when(varies("x") & varies("y"), correlation).alias("correlation"),
-    )
-    names = F.lit(list(columns))
-    firsts = features.sparkSession.range(1).select(F.posexplode(names).alias("a", "indicator_a"))
-    seconds = F.posexplode(F.slice(names, F.col("a") + 2, len(columns)))
-    return (
-        firsts.select("*", seconds.alias("step", "indicator_b"))
-        .join(results, ["a", "step"], "left")
-        .drop("a", "step")
-        .fillna({"pair_count": 0})
-    )
-
-
 def column_quantiles(
     features: DataFrame,
     columns: Sequence[str],

@@ -29,6 +29,10 @@ from candlewick.operators.steps import POSITION, Average, RunningLast, RunningSu
 from candlewick.operators.versions import latest
 from candlewick.operators.whole_series import Series
 
+# The default indicators that depend on the whole history, and the rows that the others read.
+CUMULATIVE_COLUMNS = ("rsi_14d", "macd_12_26", "macds_9d", "macdh_12_26_9", "obv", "adi", "atr_14d")
+TAIL_ROWS = 20
+
 # Relative strength is the price in basis points of the index.
 STRENGTH_SCALE = 10_000
 
@@ -46,15 +50,22 @@ def clean_features(bars: DataFrame, *columns: str, skew: Skew | None = None) ->
 def latest_features(bars: DataFrame) -> DataFrame:
     """Each ticker's most recent clean bar with its indicators and the length of its series."""
 
-    def compute(series: Series) -> DataFrame:
-        enriched = add_indicators(series.add({"_next": Shift("trading_date", -1)})).frame
-        return screening_columns(enriched.where(F.isnull("_next")))
+    def tails(series: Series) -> DataFrame:
+        marked = series.add({"_far_ahead": Shift("trading_date", -TAIL_ROWS)})
+        rows = add_indicators(marked, *CUMULATIVE_COLUMNS).frame
+        return rows.where(F.isnull("_far_ahead"))
 
-    return per_clean_series(essentials(bars), compute)
+    return screening_rows(per_clean_series(essentials(bars), tails))
 
 
-def screening_columns(last_bars: DataFrame) -> DataFrame:
-    """Shape the last enriched row of each series as a row of the screening table."""
+def screening_rows(tails: DataFrame) -> DataFrame:
+    """Finish each series' last bar, given its last ``TAIL_ROWS`` with the cumulative indicators.
+
+    The other indicators look back no further, so the rest of the history is spared their windows.
+    """
+    windowed = [name for name in INDICATOR_COLUMNS if name not in CUMULATIVE_COLUMNS]
+    series = Series.of(tails, ["ticker"], ["trading_date"]).add({"_next": Shift("bar_id", -1)})
+    last_bars = add_indicators(series, *windowed).frame.where(F.isnull("_next"))
     bar_count = F.col(POSITION).alias("bar_count")
     return last_bars.select(*BAR_IDENTITY, "close_price", bar_count, *INDICATOR_COLUMNS)
 

@@ -9,7 +9,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.numbers import total
 from candlewick.models.moments import Moments
 from candlewick.models.patterns import FEATURES
 from candlewick.models.saved import SavedModel
@@ -70,8 +69,8 @@ def _standardised(patterns: DataFrame, mean: list[float], scale: list[float]) ->
 
 
 def _squared_distances(centres: list[list[float]]) -> Column:
-    axes = [F.col(name) for name in FEATURES]
-    return F.array(*(total((x - at) ** 2 for x, at in zip(axes, centre)) for centre in centres))
+    gaps = ([f"({name} - {at:.17e})" for name, at in zip(FEATURES, centre)] for centre in centres)
+    return F.array(*(F.expr(" + ".join(f"{gap} * {gap}" for gap in each)) for each in gaps))
 
 
 def _nearest(centres: list[list[float]]) -> Column:

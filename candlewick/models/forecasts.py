@@ -8,8 +8,6 @@ from dataclasses import dataclass
 from datetime import date
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +24,9 @@ log = logging.getLogger(__name__)
 
 # Log odds are kept within this bound, so that no probability is exactly 0 or 1.
 MAX_LOG_ODDS = 20.0
+MAX_PASSES = 30
+# A fit has settled when a step promises less than this gain in mean log loss.
+SETTLED_GAIN = 1e-7
 
 
 @dataclass(frozen=True)
@@ -52,8 +53,7 @@ def forecast_direction(outcomes: DataFrame, cutoff: date, model_path: str) -> Da
     training, later = _split_at(outcomes, cutoff)
     _fit_logistic(training, "went_up").save(outcomes.sparkSession, model_path)
     model = LinearModel.load(outcomes.sparkSession, model_path)
-    probability = 1 / (1 + F.exp(-clip(model.value(), -MAX_LOG_ODDS, MAX_LOG_ODDS)))
-    scored = later.select(*BAR_IDENTITY, "went_up", probability.alias("probability"))
+    scored = later.select(*BAR_IDENTITY, "went_up", _probability(model.value()).alias("probability"))
     losses = scored.agg(_log_loss(F.col("probability")), _log_loss(F.lit(model.mean_outcome)))
     log.info("Log loss from %s on is %s; the base rate's is %s", cutoff, *losses.first())
     return scored
@@ -129,14 +129,33 @@ def _split_at(outcomes: DataFrame, cutoff: date) -> tuple[DataFrame, DataFrame]:
 
 
 def _fit_logistic(training: DataFrame, label: str) -> LinearModel:
-    base_rate = training.agg(F.avg(label)).first()[0]
-    if base_rate is None:
+    """Newton's method, which with so few features needs far fewer passes than a gradient method."""
+    count, base_rate = training.agg(F.count("*"), F.avg(label)).first()
+    if not count:
         return LinearModel()
     if base_rate in (0, 1):
         return LinearModel([0.0] * len(FEATURES), (2 * base_rate - 1) * MAX_LOG_ODDS, base_rate)
-    examples = training.select(array_to_vector(F.array(*FEATURES)).alias("features"), label)
-    fitted = LogisticRegression(labelCol=label, regParam=0.0).fit(examples)
-    return LinearModel(fitted.coefficients.toArray().tolist(), fitted.intercept, base_rate)
+
+    inputs, chance = [*map(F.col, FEATURES), F.lit(1.0)], F.col("chance")
+    upper = np.triu_indices(len(inputs))
+    slopes = F.array(*(F.sum((F.col(label) - chance) * x) for x in inputs))
+    bends = F.array(*(F.sum(F.col("spread") * inputs[i] * inputs[j]) for i, j in zip(*upper)))
+    fitted = np.append(np.zeros(len(FEATURES)), np.log(base_rate / (1 - base_rate)))
+    for _ in range(MAX_PASSES):
+        scored = training.withColumn("chance", _probability(linear(FEATURES, fitted[:-1], fitted[-1])))
+        curvature = np.zeros((len(inputs), len(inputs)))
+        gradient, curvature[upper] = (
+            scored.withColumn("spread", chance * (1 - chance)).agg(slopes, bends).first()
+        )
+        step = np.linalg.lstsq(curvature + np.triu(curvature, 1).T, gradient, rcond=1e-12)[0]
+        fitted += step
+        if step @ gradient / count < SETTLED_GAIN:
+            break
+    return LinearModel(fitted[:-1].tolist(), fitted[-1], base_rate)
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-clip(log_odds, -MAX_LOG_ODDS, MAX_LOG_ODDS)))
 
 
 def _fit_least_squares(training: DataFrame, label: str) -> LinearModel:

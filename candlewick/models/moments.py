@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.functions.numbers import total, varies
+from candlewick.functions.names import quoted
+from candlewick.operators.correlations import pair_sums
 
 
 @dataclass(frozen=True)
@@ -24,20 +24,11 @@ class Moments:
     @classmethod
     def of(cls, rows: DataFrame, columns: Sequence[str]) -> Moments:
         """Measure columns without nulls. A constant column gets covariances of exactly zero."""
-        pairs = combinations_with_replacement(columns, 2)
-        count, mean, varying, upper = rows.agg(
-            F.count("*"),
-            F.array(*map(F.avg, columns)),
-            F.array(*map(varies, columns)),
-            F.array(*(F.covar_pop(one, other) for one, other in pairs)),
-        ).first()
-        size = len(columns)
-        covariance = np.zeros((size, size))
-        if not count:
-            return cls(0, np.zeros(size), covariance)
-        covariance[np.triu_indices(size)] = upper
-        covariance += np.triu(covariance, 1).T
-        return cls(count, np.array(mean), covariance * np.outer(varying, varying))
+        count, mean, covariance = 0, np.zeros(len(columns)), np.zeros((len(columns), len(columns)))
+        for pair in pair_sums(rows, columns).collect():
+            count, mean[pair.a] = pair.rows, pair.mean
+            covariance[pair.a, pair.b] = covariance[pair.b, pair.a] = pair.vary * pair.xy / count
+        return cls(count, mean, covariance)
 
     @property
     def scale(self) -> np.ndarray:
@@ -53,5 +44,5 @@ class Moments:
 
 def linear(columns: Iterable[str], weights: Iterable[float], intercept: float = 0.0) -> Column:
     """A weighted sum of columns."""
-    terms = (F.col(name) * float(weight) for name, weight in zip(columns, weights, strict=True))
-    return total(terms) + float(intercept)
+    terms = [f"{quoted(name)} * {weight:.17e}" for name, weight in zip(columns, weights, strict=True)]
+    return F.expr(" + ".join([*terms, f"{intercept:.17e}"]))
