@@ -14,13 +14,7 @@ from candlewick.functions.calendar import quarter_start
 from candlewick.functions.numbers import MARGIN, exceeds, percent_change
 from candlewick.indicators.enrich import add_indicators
 from candlewick.indicators.momentum import gain_and_loss, strength_index
-from candlewick.operators.bars import (
-    BAR_IDENTITY,
-    by_day,
-    daily_closes,
-    essentials,
-    per_clean_series,
-)
+from candlewick.operators.bars import by_day, daily_closes, essentials, per_clean_series
 from candlewick.operators.series import per_series
 from candlewick.operators.steps import (
     POSITION,
@@ -178,7 +172,11 @@ def trailing_stop_exits(bars: DataFrame, ranges: float = 3.0) -> DataFrame:
 
 
 def _trail(
-    state: tuple | None, position: pd.Series, is_entry: pd.Series, close: pd.Series, level: pd.Series
+    state: tuple | None,
+    position: pd.Series,
+    is_entry: pd.Series,
+    close: pd.Series,
+    level: pd.Series,
 ) -> tuple[dict, tuple]:
     """The state lists the distinct open stops, highest first, each with its newest entry."""
     stops, stopped_through = deque(state or ()), []

@@ -61,7 +61,7 @@ def daily_scores(bars: DataFrame) -> DataFrame:
 
 
 def breadth_by_sector(bars: DataFrame, listings: DataFrame) -> DataFrame:
-    """How many of a sector's tickers are overbought, oversold or rising each day, and median RSI."""
+    """Each sector's daily count of overbought, oversold and rising tickers, and its median RSI."""
     sectors = current_listings(listings.select("listing_id", "ticker", "sector"))
     closes = daily_closes(bars).join(sectors, "ticker", "left").fillna({"sector": "unknown"})
     series = by_day(closes.select("ticker", "trade_day", "close_price", "sector"))
@@ -87,7 +87,7 @@ def rank_power(
     horizon: int = 5,
     min_tickers: int = 3,
 ) -> DataFrame:
-    """Each day's Spearman correlation between an indicator and the next ``horizon`` days' return."""
+    """Each day's Spearman correlation of an indicator with the next ``horizon`` days' return."""
     series = by_day(daily_closes(bars)).add({"_later": Shift("close_price", -horizon)})
     outcome = _comparable(percent_change(F.col("_later"), F.col("close_price")))
     known = add_indicators(series, *indicators).frame.where(F.col("_later").isNotNull())
@@ -97,7 +97,8 @@ def rank_power(
         .where(F.col("reading").isNotNull())
         .withColumn("reading", _comparable("reading"))
     )
-    keys, ranks = ["trade_day", "indicator_name"], {"by_reading": "reading", "by_outcome": "outcome"}
+    keys = ["trade_day", "indicator_name"]
+    ranks = {"by_reading": "reading", "by_outcome": "outcome"}
     ranked = rank_within(pairs, keys, ranks, skew=_day_sizes(bars))
     x, y = mean_rank("by_reading"), mean_rank("by_outcome")
     correlation = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))

@@ -55,9 +55,9 @@ def monthly_sketches(bars: DataFrame) -> DataFrame:
 
 def period_summaries(sketches: DataFrame) -> DataFrame:
     """Combine monthly sketches into a summary of each month, each year and ``'all'``."""
-    periods = F.array(F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy"), F.lit("all"))
+    month, year = F.date_format("month", "yyyy-MM"), F.date_format("month", "yyyy")
     return (
-        sketches.withColumn("period_name", F.explode(periods))
+        sketches.withColumn("period_name", F.explode(F.array(month, year, F.lit("all"))))
         .groupBy("period_name")
         .agg(
             F.sum("row_count").alias("row_count"),

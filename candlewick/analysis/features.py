@@ -94,7 +94,8 @@ def split_adjusted_features(bars: DataFrame, splits: DataFrame) -> DataFrame:
     A bar's ``split_factor`` is the product of the ratios that took effect after its day. Only the
     newest announcement for a day counts, and one without a usable ratio cancels the split.
     """
-    announced = latest(splits.dropna(subset=["ticker", "ex_date"]), ["ticker", "ex_date"], ["split_id"])
+    event = ["ticker", "ex_date"]
+    announced = latest(splits.dropna(subset=event), event, ["split_id"])
     # A ticker has at most one split a day, so the calendar bounds these lists.
     histories = (
         announced.where(is_positive(F.col("ratio")))
@@ -191,7 +192,7 @@ def daily_and_weekly_rsi(bars: DataFrame, window: int = 14) -> DataFrame:
 
 
 def indicators_before_trades(trades: DataFrame, bars: DataFrame) -> DataFrame:
-    """Give each valid trade the indicators of its ticker's last clean bar before the trade's day."""
+    """Give each valid trade the indicators of its ticker's last clean bar of an earlier day."""
     columns, keys = ("rsi_14d", "vwap_20d", "atr_14d"), ["ticker", "trade_day"]
     dated = trades.withColumn("trade_day", F.to_date("traded_at"))
     trade_days = passing(dated, trade_checks()).select(*keys)

@@ -106,7 +106,7 @@ def _day_matrix(readings: pa.ChunkedArray) -> np.ndarray:
 def _pairwise_correlation(
     left: np.ndarray, right: np.ndarray, min_days: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Shared days and correlation of every left row with every right row; NaN if one is constant."""
+    """Shared days and correlation of each left row with each right row; NaN if one is flat."""
     has_x, has_y = (np.isfinite(side).astype(float) for side in (left, right))
     x, y = (np.nan_to_num(side - np.nanmean(side, axis=1, keepdims=True)) for side in (left, right))
     days, sum_x, sum_y = has_x @ has_y.T, x @ has_y.T, has_x @ y.T

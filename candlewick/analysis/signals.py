@@ -18,7 +18,7 @@ STOCHASTIC_OVERBOUGHT = 80
 
 
 def stretched_bars(bars: DataFrame) -> DataFrame:
-    """Bars that RSI, the stochastic and the Bollinger bands all call overbought, or all oversold."""
+    """Bars that RSI, the stochastic and the bands all call overbought, or all oversold."""
     close, stochastic, side = F.col("close_price"), F.col("stochk_14d"), F.col("side")
     upper, lower = F.col("bbh_20d"), F.col("bbl_20d")
     high = exceeds(stochastic, STOCHASTIC_OVERBOUGHT) & exceeds(close, upper)
@@ -49,11 +49,12 @@ def mark_crossovers(series: Series) -> Series:
 def signal_line_crossings(bars: DataFrame) -> DataFrame:
     """Bars at which the MACD line crosses its signal line, and how long ago it last did."""
     position, crossed = F.col(POSITION), F.col("direction").isNotNull()
+    previous_crossing = RunningLast(F.when(crossed, position), inclusive=False)
     shown = ("close_price", "macdh_12_26_9")
 
     def compute(series: Series) -> DataFrame:
         marked = mark_crossovers(add_indicators(series, "macdh_12_26_9"))
-        rows = marked.add({"_before": RunningLast(F.when(crossed, position), inclusive=False)}).frame
+        rows = marked.add({"_before": previous_crossing}).frame
         distance = (position - F.col("_before")).alias("bars_since_previous")
         return rows.where(crossed).select(*BAR_IDENTITY, "direction", *shown, distance)
 
@@ -74,8 +75,8 @@ def stretched_episodes(bars: DataFrame) -> DataFrame:
             {"_side_before": Shift(side), "_next": Shift(POSITION, -1)},
             {"start_date": RunningLast(F.when(begins, F.col("trading_date")))},
         )
-        episodes = labelled.frame.where(side.isNotNull()).groupBy("ticker", "start_date", "side")
-        return episodes.agg(
+        runs = labelled.frame.where(side.isNotNull()).groupBy("ticker", "start_date", "side")
+        return runs.agg(
             F.max("trading_date").alias("end_date"),
             F.count("*").alias("bar_count"),
             extreme.alias("extreme_rsi"),
@@ -83,9 +84,9 @@ def stretched_episodes(bars: DataFrame) -> DataFrame:
             F.bool_or(F.isnull("_next")).alias("ongoing"),
         )
 
-    return per_clean_series(essentials(bars), compute).select(
-        "ticker", "start_date", "end_date", "side", "bar_count", "extreme_rsi", "move_pct", "ongoing"
-    )
+    figures = ("bar_count", "extreme_rsi", "move_pct", "ongoing")
+    episodes = per_clean_series(essentials(bars), compute)
+    return episodes.select("ticker", "start_date", "end_date", "side", *figures)
 
 
 def breakouts_after_squeeze(
@@ -99,12 +100,12 @@ def breakouts_after_squeeze(
     above, below = exceeds(close, F.col("bbh_20d")), exceeds(F.col("bbl_20d"), close)
     details = F.struct(F.col("trading_date").alias("squeeze_date"), width.alias("squeeze_width"))
     squeeze = F.when(~exceeds(width, F.col("_narrowest")), details)
-    is_new = direction.isNotNull() & ~direction.eqNullSafe(F.col("_direction_before"))
+    is_new = direction.isNotNull() & ~direction.eqNullSafe(F.col("_before"))
 
     def compute(series: Series) -> DataFrame:
         marked = add_indicators(series, "bbh_20d", "bbl_20d", "bbw_20d").add(
             {"direction": F.when(above, "up").when(below, "down")},
-            {"_narrowest": Rolling(F.min, width, squeeze_rows), "_direction_before": Shift(direction)},
+            {"_narrowest": Rolling(F.min, width, squeeze_rows), "_before": Shift(direction)},
             {"_squeeze": squeeze},
             {"_recent": Rolling(F.max, "_squeeze", recent_rows, back=1, complete=False)},
         )

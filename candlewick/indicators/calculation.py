@@ -140,9 +140,12 @@ def _shared_layers(needs: Sequence[_Need]) -> Iterator[Layer]:
     """Merge the entries' layers, putting costly kinds off until all that can share them wait."""
     while waiting := [need for need in needs if need.layers]:
         ready = [need for need in waiting if not any(source.layers for source in need.sources)]
-        heads = {kind: [need for need in ready if kind_of(need.layers[0]) is kind] for kind in KINDS}
+        heads = {kind: [] for kind in KINDS}
+        for need in ready:
+            heads[kind_of(need.layers[0])].append(need)
         cheapest = next(kind for kind in KINDS if heads[kind])
         served = heads[cheapest]
         if cheapest is Nearby and all(len(need.layers) == 1 for need in served):
+            # No running step waits for this layer, so both can be one window operator.
             served += heads[Running]
         yield {name: step for need in served for name, step in need.layers.pop(0).items()}

@@ -41,6 +41,9 @@ def enrich(
     Input columns pass through untouched, unless an output has the same name and takes their place.
     Rows with a null key are left out. An indicator that fails is warned of and left blank.
 
+    The result is lazy, but this call runs a small job to find series too long for one task,
+    and sorts and stages those if there are any.
+
     Args:
         bars: One row per bar.
         catalogue: What to compute; by default the seventeen standard columns.
@@ -138,7 +141,7 @@ def report_failures(enriched: DataFrame, errors_column: str) -> dict[str, str]:
         .groupBy("label")
         .agg(F.count("*"), F.min("error"))
     )
-    failures = {label: f"{rows} rows, such as by {error}" for label, rows, error in counts.collect()}
+    failures = {label: f"{rows} rows, as by {error}" for label, rows, error in counts.collect()}
     for label, failure in failures.items():
         log.warning("Indicator %s is left blank on %s", label, failure)
     return failures

@@ -25,6 +25,7 @@ STORED_KINDS = ("rsi", "roc", "williams_r", "cmf", "vwap", "atr", "eom")
 
 # Larger catalogues take several passes over the bars, so that rows stay narrow.
 ENTRIES_PER_PASS = 32
+MAX_ENTRIES = 10_000
 
 _READING = "struct<spec_id: long, failed: boolean, value: double>"
 
@@ -39,7 +40,9 @@ def run_stored_catalogue(
     """
     bars = bars.select("ticker", "bar_id", *BAR_VALUES)
     skew = measure_skew(bars.select("ticker"))
-    rows = specs.collect()
+    rows = specs.take(MAX_ENTRIES + 1)
+    if len(rows) > MAX_ENTRIES:
+        raise ValueError(f"A catalogue can have at most {MAX_ENTRIES} entries")
     starts = range(0, max(len(rows), 1), ENTRIES_PER_PASS)
     readings = union_all(_readings(bars, rows[at : at + ENTRIES_PER_PASS], skew) for at in starts)
     database.save(readings.select("spec_id", "bar_id", "value").dropna(), table)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StringType, TimestampNTZType, TimestampType
 
 from candlewick.analysis.features import clean_features
-from candlewick.frames import side_by_side
 from candlewick.operators.bars import BAR_VALUES, bar_checks, clean_bars, first_fault
 from candlewick.sinks.database import Database
 
@@ -36,7 +35,9 @@ class Validation:
 def check_columns(bars: DataFrame) -> None:
     """Raise ``ValueError`` unless every column that validation reads is there in a usable type."""
     types = {field.name: field.dataType for field in bars.schema}
-    wrong = [name for name, usable in REQUIRED_TYPES.items() if not isinstance(types.get(name), usable)]
+    wrong = [
+        name for name, usable in REQUIRED_TYPES.items() if not isinstance(types.get(name), usable)
+    ]
     if wrong:
         raise ValueError(f"Columns absent or of an unusable type: {', '.join(wrong)}")
 
@@ -50,7 +51,7 @@ def validate(
     """Save the clean bars, and quarantine every other row whole.
 
     A row's verdict is its first fault, or ``'superseded'`` if it is sound but not the newest sound
-    version of its bar. The two sets are told apart by ``bar_id``, which is unique and so not skewed.
+    version of its bar. The two sets are told apart by ``bar_id``, a key without skew.
     """
     check_columns(bars)
     accepted = database.save(clean_bars(bars), accepted_table, keep_nan=True)
@@ -67,5 +68,5 @@ def build_feature_table(bars: DataFrame, database: Database, table: str = "featu
     check_columns(bars)
     features = database.save(clean_features(bars), table, keep_nan=True)
     read, written = bars.count(), features.count()
-    log.info("Table %s: %d rows read, %d rejected, %d written", table, read, read - written, written)
+    log.info("%s: %d rows read, %d rejected, %d written", table, read, read - written, written)
     return features

@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-import logging
 from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.functions.numbers import varies
 from candlewick.models.moments import Moments
 from candlewick.models.patterns import FEATURES
 from candlewick.models.saved import SavedModel
 from candlewick.operators.bars import BAR_IDENTITY
 
-log = logging.getLogger(__name__)
+Centres = list[list[float]]
 
 SEED_ROWS = 20_000
 SEED_TRIALS = 8
@@ -30,8 +30,8 @@ class Regimes(SavedModel):
 
     mean: list[float]
     scale: list[float]
-    anchors: list[list[float]]
-    centres: list[list[float]]
+    anchors: Centres
+    centres: Centres
 
     @classmethod
     def fit(cls, patterns: DataFrame, count: int = 6, seed: int = 0) -> Regimes:
@@ -42,18 +42,23 @@ class Regimes(SavedModel):
         """
         moments = Moments.of(patterns, FEATURES)
         mean, scale = moments.mean.tolist(), moments.scale.tolist()
+        if not moments.count:
+            return cls(mean, scale, [mean], [mean])
         points = _standardised(patterns, mean, scale).select(*FEATURES)
-        sample = points.sample(fraction=min(1.0, SEED_ROWS / max(moments.count, 1)), seed=seed)
+        sample = points.sample(fraction=min(1.0, SEED_ROWS / moments.count), seed=seed)
         anchors = _best_trial(np.column_stack(sample.toArrow().columns), count, seed)
-        centres, _ = _lloyd_pass(points, anchors, anchors, count)
+        centres = None
         for _ in range(MAX_PASSES):
-            following, moved = _lloyd_pass(points, centres, anchors, count)
-            if len(centres) == len(anchors) and moved <= SETTLED_SHARE * moments.count:
-                break
-            anchors, centres = centres, following
-        else:
-            log.warning("The regimes did not settle within %d passes", MAX_PASSES)
-        return cls(mean, scale, anchors, centres)
+            tried = centres or anchors
+            means, moved = _lloyd_pass(points, tried, anchors)
+            if centres and moved <= SETTLED_SHARE * moments.count:
+                return cls(mean, scale, anchors, centres)
+            stray = _farthest_stray(points, means) if len(means) < count else None
+            if stray or len(means) < len(tried):
+                anchors, centres = [*means, stray] if stray else means, None
+            else:
+                anchors, centres = tried, means
+        raise RuntimeError(f"The regimes did not settle within {MAX_PASSES} passes")
 
     def assign(self, patterns: DataFrame) -> DataFrame:
         """Give each bar its ``regime``, and its ``distance`` from that regime's centre."""
@@ -68,43 +73,38 @@ def _standardised(patterns: DataFrame, mean: list[float], scale: list[float]) ->
     return patterns.withColumns({name: (F.col(name) - at) * by for name, at, by in scaling})
 
 
-def _squared_distances(centres: list[list[float]]) -> Column:
+def _squared_distances(centres: Centres) -> Column:
     gaps = ([f"({name} - {at:.17e})" for name, at in zip(FEATURES, centre)] for centre in centres)
     return F.array(*(F.expr(" + ".join(f"{gap} * {gap}" for gap in each)) for each in gaps))
 
 
-def _nearest(centres: list[list[float]]) -> Column:
+def _nearest(centres: Centres) -> Column:
     distances = _squared_distances(centres)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _lloyd_pass(
-    points: DataFrame, anchors: list[list[float]], previous: list[list[float]], count: int
-) -> tuple[list[list[float]], int]:
-    """The means of the anchors' bars, and how many bars the ``previous`` anchors placed otherwise.
-
-    While there are fewer than ``count`` means, the bar farthest from its anchor is added to them,
-    unless every regime holds a single pattern.
-    """
-    pattern, gap = F.array(*FEATURES), F.array_min(_squared_distances(anchors))
+def _lloyd_pass(points: DataFrame, anchors: Centres, previous: Centres) -> tuple[Centres, int]:
+    """The mean of each anchor's bars, if any, and how many bars ``previous`` placed otherwise."""
     regimes = points.withColumn("regime", _nearest(anchors)).groupBy("regime")
-    figures = [
+    figures = regimes.agg(
         F.array(*map(F.avg, FEATURES)).alias("mean"),
         F.count_if(F.col("regime") != _nearest(previous)).alias("moved"),
-    ]
-    rows = sorted(regimes.agg(*figures).collect())
-    means = [row.mean for row in rows]
-    if len(means) < count:
-        spreads = regimes.agg(
-            F.max(F.struct(gap, pattern)).alias("farthest"),
-            (F.min(pattern) != F.max(pattern)).alias("mixed"),
-        )
-        farthest = spreads.where("mixed").agg(F.max("farthest")).first()[0]
-        means += [farthest[1]] if farthest else []
-    return means or anchors, sum(row.moved for row in rows)
-
-
-def _best_trial(sample: np.ndarray, count: int, seed: int) -> list[list[float]]:
+    )
+    rows = sorted(figures.collect())
+    return [row.mean for row in rows], sum(row.moved for row in rows)
+
+
+def _farthest_stray(points: DataFrame, centres: Centres) -> list[float] | None:
+    """The pattern best placed to found a regime, or ``None`` if each holds a single pattern."""
+    pattern, gap = F.array(*FEATURES), F.array_min(_squared_distances(centres))
+    regimes = points.groupBy(_nearest(centres)).agg(
+        F.max(F.struct(gap, pattern.alias("pattern"))).alias("farthest"),
+        varies(pattern).alias("mixed"),
+    )
+    return regimes.where("mixed").agg(F.max("farthest")["pattern"]).first()[0]
+
+
+def _best_trial(sample: np.ndarray, count: int, seed: int) -> Centres:
     if not len(sample):
         return [[0.0] * len(FEATURES)]
     random = np.random.default_rng(seed)

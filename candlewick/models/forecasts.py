@@ -53,7 +53,8 @@ def forecast_direction(outcomes: DataFrame, cutoff: date, model_path: str) -> Da
     training, later = _split_at(outcomes, cutoff)
     _fit_logistic(training, "went_up").save(outcomes.sparkSession, model_path)
     model = LinearModel.load(outcomes.sparkSession, model_path)
-    scored = later.select(*BAR_IDENTITY, "went_up", _probability(model.value()).alias("probability"))
+    probability = _probability(model.value()).alias("probability")
+    scored = later.select(*BAR_IDENTITY, "went_up", probability)
     losses = scored.agg(_log_loss(F.col("probability")), _log_loss(F.lit(model.mean_outcome)))
     log.info("Log loss from %s on is %s; the base rate's is %s", cutoff, *losses.first())
     return scored
@@ -142,7 +143,8 @@ def _fit_logistic(training: DataFrame, label: str) -> LinearModel:
     bends = F.array(*(F.sum(F.col("spread") * inputs[i] * inputs[j]) for i, j in zip(*upper)))
     fitted = np.append(np.zeros(len(FEATURES)), np.log(base_rate / (1 - base_rate)))
     for _ in range(MAX_PASSES):
-        scored = training.withColumn("chance", _probability(linear(FEATURES, fitted[:-1], fitted[-1])))
+        log_odds = linear(FEATURES, fitted[:-1], fitted[-1])
+        scored = training.withColumn("chance", _probability(log_odds))
         curvature = np.zeros((len(inputs), len(inputs)))
         gradient, curvature[upper] = (
             scored.withColumn("spread", chance * (1 - chance)).agg(slopes, bends).first()
@@ -178,4 +180,5 @@ def _dot(left: Sequence[Column], right: Sequence[Column]) -> Column:
 
 
 def _determinant(a: Sequence[Column], b: Sequence[Column], c: Sequence[Column]) -> Column:
-    return _dot(a, [b[1] * c[2] - b[2] * c[1], b[2] * c[0] - b[0] * c[2], b[0] * c[1] - b[1] * c[0]])
+    normal = [b[1] * c[2] - b[2] * c[1], b[2] * c[0] - b[0] * c[2], b[0] * c[1] - b[1] * c[0]]
+    return _dot(a, normal)

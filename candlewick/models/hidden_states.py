@@ -16,7 +16,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import clip
@@ -24,12 +24,14 @@ from candlewick.indicators.enrich import add_indicators
 from candlewick.models.saved import SavedModel
 from candlewick.operators.bars import BAR_IDENTITY, essentials, per_clean_series
 from candlewick.operators.skew import look_up, measure_skew
+from candlewick.operators.sorted_udf import read_ahead
 from candlewick.operators.steps import POSITION
 from candlewick.operators.whole_series import Series
 from candlewick.scratch import stage
 
 STRETCH_ROWS = 512
 OVERLAP_ROWS = 64
+STRETCHES_AT_ONCE = 1000
 # Readings are clipped to this many deviations, so that a freak bar claims no state of its own.
 MAX_READING = 3.0
 MIN_VARIANCE = 1e-2
@@ -52,7 +54,7 @@ def volatility_stretches(bars: DataFrame) -> DataFrame:
     )
     standard = F.try_divide(F.col("reading") - F.col("mean"), "deviation")
 
-    def stretch_at(offset: int):
+    def stretch_at(offset: int) -> Column:
         return F.greatest(F.floor((F.col(POSITION) - 1 + offset) / STRETCH_ROWS), F.lit(0))
 
     member = F.struct(
@@ -82,28 +84,30 @@ class VolatilityStates(SavedModel):
 
     @classmethod
     def fit(cls, stretches: DataFrame) -> VolatilityStates:
-        """Alternate between a Spark pass that sums expected counts and an update from those sums."""
+        """Alternate between a Spark pass that sums expected counts and an update from them."""
         model, likelihood = cls([-0.7, 0.7], 0.5, [[0.97, 0.03], [0.03, 0.97]]), -np.inf
         for _ in range(MAX_PASSES):
             partial = stretches.select("readings", "own").mapInArrow(
                 model._expected_counts, "place long, total double"
             )
-            totals = [total for _, total in sorted(partial.groupBy("place").sum("total").collect())]
+            summed = partial.groupBy("place").sum("total").collect()
+            totals = [total for _, total in sorted(summed)]
             if not totals or not totals[0]:
                 break
-            model, previous, likelihood = _updated(np.array(totals)), likelihood, totals[1] / totals[0]
+            model = _updated(np.array(totals))
+            previous, likelihood = likelihood, totals[1] / totals[0]
             if likelihood - previous < SETTLED_GAIN:
                 break
         return model
 
     def label(self, stretches: DataFrame) -> DataFrame:
-        """Give each bar its likelier ``regime``, the belief in turbulence, and the odds of a switch.
+        """Give each bar its likelier ``regime``, the belief in turbulence, and switching odds.
 
         Beliefs use later bars too, so they describe history and are not a live signal.
         """
 
         def believe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in _portions(read_ahead(batches)):
                 readings, own = _as_matrices(batch)
                 chosen = pc.list_flatten(batch["own"])
                 bars = pc.list_flatten(batch["bars"]).filter(chosen)
@@ -125,7 +129,8 @@ class VolatilityStates(SavedModel):
         )
 
     def _expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        """The readings' count, log likelihood and squares; weights and sums by state; moves."""
+        for batch in _portions(batches):
             readings, own = _as_matrices(batch)
             beliefs, switches, evidence = self._smooth(readings)
             seen = own & ~np.isnan(readings)
@@ -166,6 +171,12 @@ def _updated(totals: np.ndarray) -> VolatilityStates:
     return VolatilityStates(means[order].tolist(), float(variance), transitions.tolist())
 
 
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), STRETCHES_AT_ONCE):
+            yield batch.slice(start, STRETCHES_AT_ONCE)
+
+
 def _as_matrices(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """Readings and ownership with a row per step and a column per stretch, padded at the end."""
     lengths = pc.list_value_length(batch["readings"]).to_numpy()

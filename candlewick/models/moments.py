@@ -44,5 +44,6 @@ class Moments:
 
 def linear(columns: Iterable[str], weights: Iterable[float], intercept: float = 0.0) -> Column:
     """A weighted sum of columns."""
-    terms = [f"{quoted(name)} * {weight:.17e}" for name, weight in zip(columns, weights, strict=True)]
+    pairs = zip(columns, weights, strict=True)
+    terms = [f"{quoted(name)} * {weight:.17e}" for name, weight in pairs]
     return F.expr(" + ".join([*terms, f"{intercept:.17e}"]))

@@ -1,4 +1,4 @@
-"""A bar's *pattern*: six indicators freed of the price's scale, each clipped to within 1 of zero."""
+"""A bar's *pattern*: six indicators freed of the price's scale, each clipped to [-1, 1]."""
 
 from __future__ import annotations
 

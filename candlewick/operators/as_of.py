@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 def as_of_day(
     days: DataFrame, facts: DataFrame, keys: Sequence[str] = (), *, same_day: bool = True
 ) -> DataFrame:
-    """Give each distinct key and ``trade_day`` of ``days`` its latest row of ``facts``, however old.
+    """Give each key and ``trade_day`` of ``days`` its latest row of ``facts``, however old.
 
     ``facts`` has one row per key and ``trade_day``. Both sides are merged into one timeline, so no
     pairs are formed, and a key's timeline holds at most two rows per calendar day. The facts'

@@ -13,7 +13,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from candlewick.operators.sorted_udf import restarts, sorted_udf
@@ -21,6 +20,8 @@ from candlewick.operators.steps import Average
 
 # An optional array of the levels from which a block starts, in place of zeros.
 START_LEVELS = "_start_levels"
+# A level this close to its value is that value, so that a flat price gives a MACD of exactly 0.
+NOISE = 1e-14
 
 
 @dataclass(frozen=True)
@@ -100,12 +101,16 @@ def _continue_levels(
     levels = []
     for place, recurrence in enumerate(recurrences):
         keep, share, add = recurrence.coefficients(batch)
-        if recurrence.parent is not None:
-            add += share * levels[recurrence.parent]
+        if recurrence.parent is None:
+            value = _numbers(batch, recurrence.value)
+        else:
+            value = levels[recurrence.parent]
+            add += share * value
         add[starts] += keep[starts] * start_levels[:, place]
         keep[starts] = 0.0
         add[0] += keep[0] * carried[place]
-        levels.append(scan(keep, add))
+        level = scan(keep, add)
+        levels.append(np.where(np.abs(level - value) <= NOISE * np.abs(level), value, level))
     return levels
 
 

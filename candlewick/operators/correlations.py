@@ -45,7 +45,7 @@ def pair_sums(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def pairwise_correlations(frame: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The Pearson correlation of each two columns; null if either is constant on the shared rows."""
+    """The Pearson correlation of each two columns; null if one is constant on their shared rows."""
     pairs = report_frame(
         frame.sparkSession,
         [first + second for first, second in combinations(enumerate(columns), 2)],
@@ -68,7 +68,7 @@ class _PairSums:
         self.low, self.high = np.full((width, width), np.inf), np.full((width, width), -np.inf)
 
     def add(self, values: np.ndarray) -> None:
-        """Take in rows that have their nulls in the same columns (Chan, Golub and LeVeque, 1979)."""
+        """Take in rows with nulls in the same columns (Chan, Golub and LeVeque, 1979)."""
         present = ~np.isnan(values[0])
         values, pairs = values[:, present], np.ix_(present, present)
         mean = values.mean(axis=0)

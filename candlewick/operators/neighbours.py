@@ -17,6 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.operators.sorted_udf import read_ahead
 from candlewick.scratch import checkpoint
 
 MAX_DEPTH = 16
@@ -117,7 +118,7 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
 
 def _to_cells(points: DataFrame, cells: Splits) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in read_ahead(batches):
             index, cell = cells.route(_routed_points(batch), batch["reach"].to_numpy())
             yield batch.take(index).append_column("cell", pa.array(cell))
 
@@ -179,7 +180,7 @@ class _Cell:
         self._leaves = _by_leaf(*self._splits.route(routed, np.zeros(len(routed))))
 
     def nearest(self, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each probe's best matches in the leaves within reach; unfilled places are infinitely far."""
+        """Each probe's best matches in leaves within reach; empty places are infinitely far."""
         matches = np.zeros((len(reach), self._count), dtype=int)
         distances = np.full(matches.shape, np.inf)
         for leaf, visitors in _by_leaf(*self._splits.route(self._routed_probes, reach)).items():

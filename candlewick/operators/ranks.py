@@ -68,7 +68,9 @@ def _by_window(
 def _by_counts(
     rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str], totals: Mapping[str, Column]
 ) -> DataFrame:
-    lookups = [([*keys, value], _value_places(rows, keys, value, name)) for name, value in ranks.items()]
+    lookups = [
+        ([*keys, value], _value_places(rows, keys, value, name)) for name, value in ranks.items()
+    ]
     if totals:
         aggregates = [total.alias(name) for name, total in totals.items()]
         lookups.append((keys, rows.groupBy(*keys).agg(*aggregates)))

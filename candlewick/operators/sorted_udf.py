@@ -32,7 +32,7 @@ def sorted_udf(
     """
 
     def evaluate(columns: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
-        return function(_read_ahead(pa.record_batch(list(arrays), inputs) for arrays in columns))
+        return function(read_ahead(pa.record_batch(list(arrays), inputs) for arrays in columns))
 
     return F.arrow_udf(evaluate, result).asNondeterministic()(*all_quoted(inputs))
 
@@ -56,7 +56,7 @@ def whole_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(pieces)
 
 
-def _read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def read_ahead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Take in a bounded amount of input before giving any answer.
 
     Spark sends input until the socket is full before it reads results. Some Linux kernels never

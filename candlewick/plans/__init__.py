@@ -1,6 +1,6 @@
 """Ready-made queries over a folder of market data tables, each a function of ``(spark, folder)``.
 
 They bind the library's jobs and analyses to the tables of ``candlewick.sources.tables``. Whatever
-they store goes to a new place under the cluster's shared folder. To keep results, or to choose other
-parameters, call the functions that they call.
+they store goes to a new place under the cluster's shared folder. To keep results, or to choose
+other parameters, call the functions that they call.
 """

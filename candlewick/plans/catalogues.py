@@ -60,6 +60,6 @@ def warmup_mask(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_from_spec_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the catalogue stored in ``indicator_specs``, and sum up its values by entry and ticker."""
+    """Run the catalogue in ``indicator_specs``, and sum up its values by entry and ticker."""
     bars, specs = (read_table(spark, folder, name) for name in ("price_bars", "indicator_specs"))
     return run_stored_catalogue(bars, specs, new_database(spark))

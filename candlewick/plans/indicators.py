@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from candlewick.indicators.catalogue import Catalogue, default_entries, output_columns
 from candlewick.indicators.enrich import enrich, enrich_by_date
 from candlewick.operators.bars import BAR_IDENTITY, BAR_VALUES, essentials
+from candlewick.operators.skew import measure_skew
 from candlewick.sources.tables import read_table
 
 
@@ -23,6 +24,12 @@ def enrich_by_ticker(spark: SparkSession, folder: str) -> DataFrame:
     return enrich(read_table(spark, folder, "price_bars"))
 
 
+def enrich_in_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rows for small executors: a ticker with over 1,000 bars is cut into blocks."""
+    bars = read_table(spark, folder, "price_bars")
+    return enrich(bars, skew=measure_skew(bars.select("ticker"), max_key_rows=1000))
+
+
 def enrich_in_date_order(spark: SparkSession, folder: str) -> DataFrame:
     """All indicators, with late bars placed where their dates belong."""
     return enrich_by_date(essentials(read_table(spark, folder, "price_bars"))).drop(*BAR_VALUES)

@@ -59,7 +59,7 @@ def parabolic_sar(
 
 
 class CloseMoves:
-    """The close's change and logarithm. The logarithm refuses a series with a close of 0 or less."""
+    """The close's change and logarithm. The logarithm raises on a close of 0 or less."""
 
     def __init__(self, close: pd.Series):
         self._close = close

@@ -11,6 +11,6 @@ stopped AS (
     ) - b.c > 1e-6
 ),
 exits AS (SELECT * FROM stopped QUALIFY bars_held = min(bars_held) OVER (PARTITION BY bar_id))
-SELECT bar_id AS entry_bar_id, ticker, trading_date AS entry_date, exit_bar_id, exit_date, bars_held,
-       return_pct
+SELECT bar_id AS entry_bar_id, ticker, trading_date AS entry_date, exit_bar_id, exit_date,
+       bars_held, return_pct
 FROM entries LEFT JOIN exits USING (bar_id)

@@ -6,7 +6,8 @@ WITH RECURSIVE usable AS MATERIALIZED (
            earlier AS (w ROWS BETWEEN 2 PRECEDING AND 1 PRECEDING)
 ),
 steps AS (
-    SELECT bar_id, ticker, i, 1 AS trend, l AS sar, h AS extreme, 2e-2 AS pace FROM usable WHERE i = 1
+    SELECT bar_id, ticker, i, 1 AS trend, l AS sar, h AS extreme, 2e-2 AS pace
+    FROM usable WHERE i = 1
     UNION ALL
     SELECT bar_id, ticker, i, if(reverses, -trend, trend),
            CASE WHEN NOT reverses THEN moved WHEN rising THEN greatest(extreme, h)

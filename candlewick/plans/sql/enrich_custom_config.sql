@@ -10,7 +10,8 @@ framed AS (
     SELECT *, CASE WHEN count(c) OVER w10 = 10 THEN avg(c) OVER w10 END AS middle,
            list_stddev_pop(list(c) OVER w10) AS deviation,
            CASE WHEN count(h + l) OVER w5 = 5
-                THEN 100 * (c - min(l) OVER w5) / nullif(max(h) OVER w5 - min(l) OVER w5, 0) END AS k
+                THEN 100 * (c - min(l) OVER w5) / nullif(max(h) OVER w5 - min(l) OVER w5, 0)
+           END AS k
     FROM terms
     WINDOW w AS (PARTITION BY ticker ORDER BY i),
            w5 AS (w ROWS 4 PRECEDING), w10 AS (w ROWS 9 PRECEDING)

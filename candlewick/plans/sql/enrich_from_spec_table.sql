@@ -2,14 +2,17 @@ WITH series AS ($delivered_series),
 terms AS MATERIALIZED ($bar_terms),
 specs AS (
     SELECT *, NOT coalesce(
-        kind IN ('rsi', 'roc', 'williams_r', 'cmf', 'vwap', 'atr', 'eom') AND window_rows >= 1, false
+        kind IN ('rsi', 'roc', 'williams_r', 'cmf', 'vwap', 'atr', 'eom') AND window_rows >= 1,
+        false
     ) AS failed, if(failed, 1, window_rows) AS n
     FROM indicator_specs
 ),
 rsi_input AS MATERIALIZED (
     SELECT DISTINCT series_key, i, c AS x, n FROM terms, specs WHERE kind = 'rsi'
 ),
-atr_input AS MATERIALIZED (SELECT DISTINCT series_key, i, tr, n FROM terms, specs WHERE kind = 'atr'),
+atr_input AS MATERIALIZED (
+    SELECT DISTINCT series_key, i, tr, n FROM terms, specs WHERE kind = 'atr'
+),
 readings AS (
     SELECT spec_id, ticker, output_name, failed, i, CASE
         WHEN failed OR i < n THEN NULL
@@ -17,7 +20,8 @@ readings AS (
         WHEN kind = 'atr' THEN atr
         WHEN kind = 'eom' THEN ease
         WHEN kind = 'roc' THEN 100 * (c - lag(c, n) OVER w) / nullif(lag(c, n) OVER w, 0)
-        WHEN kind = 'cmf' AND count(v) OVER wn = n THEN sum(flow) OVER wn / nullif(sum(v) OVER wn, 0)
+        WHEN kind = 'cmf' AND count(v) OVER wn = n
+            THEN sum(flow) OVER wn / nullif(sum(v) OVER wn, 0)
         WHEN kind = 'vwap' AND count(turnover) OVER wn = n
             THEN sum(turnover) OVER wn / nullif(sum(v) OVER wn, 0)
         WHEN kind = 'williams_r' AND count(h + l) OVER wn = n

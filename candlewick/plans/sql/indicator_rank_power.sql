@@ -16,5 +16,6 @@ ranked AS (
            by_y AS (PARTITION BY trade_day, indicator_name ORDER BY y)
 )
 SELECT trade_day, indicator_name, count(*) AS ticker_count,
-       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rank_x, rank_y) END AS rank_correlation
+       CASE WHEN min(x) < max(x) AND min(y) < max(y) THEN corr(rank_x, rank_y) END
+           AS rank_correlation
 FROM ranked GROUP BY ALL HAVING ticker_count >= 3

@@ -15,7 +15,8 @@ WITH RECURSIVE steps AS (
                2 / (slow + 1) AS b, pow(1 - b, s.gap + 1) AS wb,
                coalesce((wa * s.quick + a * x) / (wa + a), s.quick, x) AS quick_now,
                coalesce((wb * s.steady + b * x) / (wb + b), s.steady, x) AS steady_now,
-               CASE WHEN seen_now >= greatest(fast, slow) THEN quick_now - steady_now END AS line_now
+               CASE WHEN seen_now >= greatest(fast, slow)
+                    THEN quick_now - steady_now END AS line_now
         FROM steps s JOIN macd_input r ON r.series_key = s.series_key AND r.i = s.i + 1
     )
 )

@@ -5,7 +5,8 @@ WITH announced AS (
 factored AS (
     SELECT *, coalesce((
         SELECT product(ratio) FROM announced
-        WHERE ticker = bars.ticker AND ex_date > trading_date::DATE AND isfinite(ratio) AND ratio > 0
+        WHERE ticker = bars.ticker AND ex_date > trading_date::DATE
+          AND isfinite(ratio) AND ratio > 0
     ), 1) AS split_factor
     FROM ($clean_series) bars
 ),

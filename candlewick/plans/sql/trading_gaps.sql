@@ -3,7 +3,8 @@ WITH days AS (
     WHERE ticker IS NOT NULL AND exchange_code IS NOT NULL AND trading_date IS NOT NULL
 ),
 steps AS (
-    SELECT *, lead(trade_day) OVER (PARTITION BY ticker, exchange_code ORDER BY trade_day) AS next_day
+    SELECT *,
+           lead(trade_day) OVER (PARTITION BY ticker, exchange_code ORDER BY trade_day) AS next_day
     FROM days
 )
 SELECT ticker, s.exchange_code, min(o.trade_day) AS first_missing, max(o.trade_day) AS last_missing,

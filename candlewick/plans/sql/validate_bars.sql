@@ -1,5 +1,6 @@
 SELECT bar_id, ticker, trading_date, coalesce(
-    fault, if(bar_id = max(bar_id) OVER (PARTITION BY ticker, trading_date, fault), 'ok', 'superseded')
+    fault,
+    if(bar_id = max(bar_id) OVER (PARTITION BY ticker, trading_date, fault), 'ok', 'superseded')
 ) AS verdict
 FROM (
     SELECT *, CASE

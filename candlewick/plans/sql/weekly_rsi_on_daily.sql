@@ -3,8 +3,8 @@ WITH days AS MATERIALIZED (
     FROM ($daily_indicators)
 ),
 rsi_input AS MATERIALIZED (
-    SELECT ticker AS series_key, monday AS week_start, arg_max(close_price, trade_day) AS x, 14 AS n,
-           row_number() OVER (PARTITION BY ticker ORDER BY monday) AS i
+    SELECT ticker AS series_key, monday AS week_start, arg_max(close_price, trade_day) AS x,
+           14 AS n, row_number() OVER (PARTITION BY ticker ORDER BY monday) AS i
     FROM days GROUP BY ticker, monday
 ),
 weeks AS (SELECT * FROM rsi_input JOIN ($rsi_steps) USING (series_key, i, n))

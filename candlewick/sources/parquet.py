@@ -16,6 +16,7 @@ from candlewick.functions.names import quoted
 # Together these order rows as they are stored: by file name, then by place in the file.
 FILE_ORDER = ("_file", "_row_in_file")
 
+_PANDAS_INDEX = "__index_level_"
 _NANOSECONDS_SETTING = "spark.sql.legacy.parquet.nanosAsLong"
 _setting_lock = threading.Lock()
 
@@ -26,7 +27,8 @@ def read_bars(
     """Read a Parquet file, or a folder of them, with the union of the files' columns.
 
     Nanosecond timestamps, which pandas writes by default and Spark has no type for, are cut to
-    microseconds. Such a column must be in nanoseconds in every file that has it.
+    microseconds. Such a column must be in nanoseconds in every file that has it. An unnamed pandas
+    index is left out.
 
     Args:
         spark: The session.
@@ -43,7 +45,7 @@ def read_bars(
         bars = bars.withColumns(dict(zip(FILE_ORDER, place)))
     for name, zoned in _nanosecond_columns(spark, path, schema):
         bars = bars.withColumn(name, _from_nanoseconds(name, zoned))
-    return bars
+    return bars.drop(*(name for name in bars.columns if name.startswith(_PANDAS_INDEX)))
 
 
 @contextmanager

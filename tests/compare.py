@@ -36,8 +36,10 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             x, y = got.to_numpy(), wanted.to_numpy()
             same = np.isclose(x, y, rtol=TOLERANCE, atol=TOLERANCE, equal_nan=True)
             same &= got.is_null().to_numpy() == wanted.is_null().to_numpy()
+        elif got.equals(wanted):
+            continue
         else:
-            same = got.equals(wanted) or [x == y for x, y in zip(got.to_pylist(), wanted.to_pylist())]
+            same = [x == y for x, y in zip(got.to_pylist(), wanted.to_pylist())]
         wrong = np.flatnonzero(np.logical_not(same))
         assert not len(wrong), (
             f"{name} differs on {len(wrong)} rows: {got[wrong[0]]} is not {wanted[wrong[0]]} in "

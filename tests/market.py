@@ -35,6 +35,7 @@ def write_market(folder: Path, empty: bool = False, seed: int = 7) -> str:
     updates = delivered[cut - 5 :] + delivered[cut + 3 : cut + 9] * 2
     index_bars = _deliver(_walk(chance, None, _times(600, hours=10, skip=12)), chance)
     dated = [bar | {"trading_date": _day(bar["trading_date"])} for bar in delivered[::3]]
+    funds = [_as_fund(bar) for bar in dated]
     as_date = {"trading_date": pa.date32()}
     tables = {
         "price_bars": _table(delivered[:cut]),
@@ -42,7 +43,7 @@ def write_market(folder: Path, empty: bool = False, seed: int = 7) -> str:
         "index_bars": _table(index_bars, volume=pa.float64()).drop_columns(
             ["ticker", "exchange_code", "remark"]
         ),
-        "fund_prices": _table(list(map(_as_fund, dated)), close_price=pa.decimal128(14, 4), **as_date),
+        "fund_prices": _table(funds, close_price=pa.decimal128(14, 4), **as_date),
         "contract_bars": _table([_as_future(bar, chance) for bar in dated], **as_date),
         "trade_ticks": _table(_trades(chance)),
         "listings": _table(_listings()),
@@ -68,7 +69,9 @@ def _day(moment: datetime | None) -> date | None:
     return moment and moment.date()
 
 
-def _walk(chance: random.Random, ticker: str | None, times: list, swing: float = 0.02) -> list[dict]:
+def _walk(
+    chance: random.Random, ticker: str | None, times: list[datetime], swing: float = 0.02
+) -> list[dict]:
     """A random walk that also follows a tide common to all tickers."""
     bars, level = [], chance.uniform(20, 200)
     for moment in times:
@@ -102,8 +105,8 @@ def _deliver(bars: list[dict], chance: random.Random) -> list[dict]:
     """Number the bars in order of arrival; some come late, some twice, and some damaged."""
     arrivals = []
     for bar in bars:
-        delays = chance.choices([[0], [chance.randrange(200)], [0, chance.randrange(90)]], [95, 2, 3])
-        for delay in delays[0]:
+        on_time, late, twice = [0], [chance.randrange(200)], [0, chance.randrange(90)]
+        for delay in chance.choices([on_time, late, twice], [95, 2, 3])[0]:
             arrivals.append((bar["trading_date"] + timedelta(days=delay), _damage(bar, chance)))
     arrivals.sort(key=lambda arrival: arrival[0])
     return [{"bar_id": 10**10 + 7 * place, **bar} for place, (_, bar) in enumerate(arrivals)]
@@ -125,7 +128,8 @@ def _damage(bar: dict, chance: random.Random) -> dict:
 def _as_fund(bar: dict) -> dict:
     close = bar["close_price"]
     price = Decimal(str(close)) if close is not None and math.isfinite(close) else None
-    return {name: bar[name] for name in ("bar_id", "ticker", "trading_date")} | {"close_price": price}
+    identity = {name: bar[name] for name in ("bar_id", "ticker", "trading_date")}
+    return identity | {"close_price": price}
 
 
 def _as_future(bar: dict, chance: random.Random) -> dict:
@@ -143,11 +147,11 @@ def _trades(chance: random.Random) -> list[dict]:
     """The trades span a night on which clocks in the session's time zone skip an hour."""
     trades = []
     for trade_id in range(2500):
-        lateness = chance.choices([0, 20_000], [97, 3])[0]
+        seconds = trade_id // 3 * 50 - chance.choices([0, 20_000], [97, 3])[0]
         trade = {
             "trade_id": trade_id,
             "ticker": chance.choice(["BUSY", "BUSY", "BUSY", "AAA", "PAUSED", "NEW", "UNLISTED"]),
-            "traded_at": datetime(2023, 3, 11, 18) + timedelta(seconds=trade_id // 3 * 50 - lateness),
+            "traded_at": datetime(2023, 3, 11, 18) + timedelta(seconds=seconds),
             "price": round(chance.uniform(90, 110), 2),
             "quantity": chance.randrange(1, 500),
         }
@@ -170,10 +174,8 @@ def _listings() -> list[dict]:
         ("Öl株", "Retail", None),
         (None, "Retail", 1),
     ]
-    return [
-        dict(listing_id=number, ticker=ticker, issuer_name="Inc.", sector=sector, peer_group_id=group)
-        for number, (ticker, sector, group) in enumerate(rows)
-    ]
+    names = ("listing_id", "issuer_name", "ticker", "sector", "peer_group_id")
+    return [dict(zip(names, (number, "Inc.", *row))) for number, row in enumerate(rows)]
 
 
 def _splits() -> list[dict]:

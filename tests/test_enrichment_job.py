@@ -74,7 +74,8 @@ def test_a_summary_accepts_dates_stored_as_text(spark):
 
 def test_a_folder_is_one_dataset_and_a_rerun_replaces_the_target(spark, tmp_path):
     bars = pd.DataFrame(ramp(400))
-    for name, part in {"all/a": bars[:30], "all/b": bars[30:].assign(note="x"), "few/a": bars[:9]}.items():
+    parts = {"all/a": bars[:30], "all/b": bars[30:].assign(note="x"), "few/a": bars[:9]}
+    for name, part in parts.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         part.reset_index(drop=True).to_parquet(tmp_path / f"{name}.parquet")
     target, catalogue = f"{tmp_path}/target", default_entries("obv")
@@ -88,7 +89,8 @@ def test_a_folder_is_one_dataset_and_a_rerun_replaces_the_target(spark, tmp_path
 def test_settings_come_from_the_environment():
     settings = Settings.from_environment(POSTGRES | {"S3_BUCKET": "bars"}, table="features")
     assert settings.database == "jdbc:postgresql://db.example:5432/market"
-    assert (settings.store_root, settings.table, settings.user) == ("s3a://bars", "features", "loader")
+    assert settings.store_root == "s3a://bars"
+    assert (settings.table, settings.user) == ("features", "loader")
     assert POSTGRES["PG_PASSWORD"] not in repr(settings)
 
 

@@ -127,7 +127,7 @@ def test_macd_weighs_gaps_as_pandas_does(enriched):
     def average(series: pd.Series, span: int) -> pd.Series:
         return series.ewm(span=span, min_periods=span, adjust=False).mean()
 
-    series = {name: pd.Series(enriched["gaps"][name], dtype=float) for name in ["close_price", *KNOWN]}
+    series = pd.DataFrame(enriched["gaps"])
     line = average(series["close_price"], 12) - average(series["close_price"], 26)
     assert list(series["macd_12_26"]) == approx(list(line), nan_ok=True)
     assert list(series["macds_9d"]) == approx(list(average(line, 9)), nan_ok=True)

@@ -11,7 +11,12 @@ from pyspark.sql import functions as F
 from candlewick.analysis.features import clean_features
 from candlewick.frames import report_frame
 from candlewick.jobs import stored_catalogue
-from candlewick.jobs.maintenance import backfill, merge_bars, refresh_features, with_blank_indicators
+from candlewick.jobs.maintenance import (
+    backfill,
+    merge_bars,
+    refresh_features,
+    with_blank_indicators,
+)
 from candlewick.jobs.validation import validate
 from candlewick.sinks.folder import FolderDatabase
 from candlewick.sinks.partitioned import PartitionedTable

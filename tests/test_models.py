@@ -44,6 +44,10 @@ def by_bar(result) -> pd.DataFrame:
     return result.toArrow().to_pandas().set_index("bar_id").sort_index()
 
 
+def split_at_cutoff(patterns: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
+    return patterns[patterns.known_at < CUTOFF], patterns[patterns.trading_date >= CUTOFF]
+
+
 def design(rows: pd.DataFrame) -> np.ndarray:
     return np.column_stack([np.stack(rows.pattern), np.ones(len(rows))])
 
@@ -93,7 +97,7 @@ def test_regimes_are_settled_and_as_tight_as_plain_k_means(spark, folder, patter
 
 
 def test_direction_is_as_good_as_logistic_regression_on_held_out_bars(spark, folder, patterns):
-    training, later = patterns[patterns.known_at < CUTOFF], patterns[patterns.trading_date >= CUTOFF]
+    training, later = split_at_cutoff(patterns)
     inputs, weights = design(training), np.zeros(7)
     for _ in range(15):
         chance = 1 / (1 + np.exp(-inputs @ weights))
@@ -105,11 +109,12 @@ def test_direction_is_as_good_as_logistic_regression_on_held_out_bars(spark, fol
 
     result = by_bar(models.direction_classifier(spark, folder))
     assert result.went_up.equals(later.went_up)
-    assert log_loss(result.probability) <= log_loss(1 / (1 + np.exp(-design(later) @ weights))) + 1e-3
+    plain = 1 / (1 + np.exp(-design(later) @ weights))
+    assert log_loss(result.probability) <= log_loss(plain) + 1e-3
 
 
 def test_range_forecast_is_least_squares_on_held_out_bars(spark, folder, patterns):
-    training, later = patterns[patterns.known_at < CUTOFF], patterns[patterns.trading_date >= CUTOFF]
+    training, later = split_at_cutoff(patterns)
     weights = np.linalg.lstsq(design(training), training.actual_range, rcond=None)[0]
     result = by_bar(models.range_forecast(spark, folder))
     np.testing.assert_allclose(result.actual_range, later.actual_range, atol=1e-9)
@@ -140,14 +145,15 @@ def test_ridge_models(spark, folder, clean):
     assert {row.ticker: row[1:] for row in result} == expected
 
 
-def test_the_fitted_smoothing_is_within_a_thousandth_of_the_best(spark, folder, clean, either_route):
+def test_fitted_smoothing_is_within_a_thousandth_of_the_best(spark, folder, clean, either_route):
     def errors(ranges: np.ndarray, weights: np.ndarray) -> np.ndarray:
         level, squares = ranges[:14].mean(), 0
         for value in ranges[14:]:
             squares, level = squares + (value - level) ** 2, (1 - weights) * level + weights * value
         return np.sqrt(squares / (len(ranges) - 14))
 
-    ranges = {ticker: own.to_numpy() for ticker, own in clean.groupby("ticker").tr if len(own) >= 60}
+    by_ticker = clean.groupby("ticker").tr
+    ranges = {ticker: own.to_numpy() for ticker, own in by_ticker if len(own) >= 60}
     result = models.fit_atr_smoothing(spark, folder).collect()
     assert {row.ticker: row.bar_count for row in result} == {t: len(r) for t, r in ranges.items()}
     for row in result:
@@ -219,7 +225,8 @@ def test_degenerate_patterns(spark, tmp_path):
 def test_rare_patterns_that_the_sample_misses_get_their_regimes(spark, monkeypatch, distinct):
     monkeypatch.setattr(clusters, "SEED_ROWS", 20)
     rows = [(i, "A", None, *[0.1 * min(i, distinct - 1)] * 6) for i in range(3000)]
-    schema = "bar_id long, ticker string, trading_date date, " + " double, ".join(FEATURES) + " double"
+    features = ", ".join(f"{name} double" for name in FEATURES)
+    schema = f"bar_id long, ticker string, trading_date date, {features}"
     patterns = report_frame(spark, rows, schema)
     result = values(clusters.Regimes.fit(patterns).assign(patterns))
     assert set(result["regime"]) == set(range(distinct))

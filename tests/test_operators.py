@@ -7,6 +7,7 @@ import statistics
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from pytest import approx
 
 from candlewick.analysis.peers import correlated_pairs
@@ -16,7 +17,6 @@ from candlewick.operators.components import connected_components
 from candlewick.operators.ranks import median_by_rank, rank_within
 from candlewick.plans.sql import statement
 from candlewick.sources.tables import SCHEMAS, read_table
-from pyspark.sql import functions as F
 from tests.builders import changed, frame, zigzag
 from tests.compare import assert_same_rows, run_sql
 
@@ -30,9 +30,8 @@ def test_ranks_and_medians_with_ties_and_nulls(spark, either_route):
         "blank": [None] * 30,
     }
     rows = [(key, x) for key, members in groups.items() for x in members]
-    ranked = rank_within(
-        report_frame(spark, rows, "key string, x double"), ["key"], {"rank": "x"}, {"n": F.count("x")}
-    )
+    unranked = report_frame(spark, rows, "key string, x double")
+    ranked = rank_within(unranked, ["key"], {"rank": "x"}, {"n": F.count("x")})
     present = {key: [x for x in members if x is not None] for key, members in groups.items()}
     result = ranked.collect()
     assert len(result) == len(rows)

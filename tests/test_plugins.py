@@ -39,8 +39,8 @@ def test_a_formula_that_spark_rejects_is_left_blank(spark, caplog):
         return {"out": past.take(Rolling(F.sum, F.array(close), 3))}
 
     register_formula("broken", broken)
-    result = values(enrich(frame(spark, ramp(3)), [Entry("broken", ["close_price"], {"out": "out"})]))
-    assert result["out"] == [None] * 3
+    entry = Entry("broken", ["close_price"], {"out": "out"})
+    assert values(enrich(frame(spark, ramp(3)), [entry]))["out"] == [None] * 3
     assert "broken (out)" in caplog.text
 
 

@@ -37,8 +37,10 @@ OVER_LONG_SERIES = [
     signals.obv_divergences,
     signals.atr_stop_exits,
     audits.indicator_coverage,
+    audits.stale_prices,
 ]
 OTHERS = [
+    indicators.enrich_in_blocks,
     indicators.enrich_in_date_order,
     indicators.enrich_custom_key,
     indicators.rsi,
@@ -76,6 +78,7 @@ OTHERS = [
     signals.macd_rule_returns,
     signals.walk_forward_tuning,
     audits.trading_gaps,
+    audits.correction_impact,
     audits.indicator_correlations,
 ]
 ACROSS_TICKERS = [

@@ -102,7 +102,7 @@ def test_steps_agree_with_plain_loops(spark, either_route):
     check_all_steps(spark)
 
 
-def test_blocks_need_no_broadcast_and_survive_small_batches(spark, small_tasks, monkeypatch, setting):
+def test_blocks_without_broadcasts_and_in_tiny_batches(spark, small_tasks, monkeypatch, setting):
     monkeypatch.setattr(blocked_series, "BROADCAST_BYTES", 0)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)

@@ -114,7 +114,8 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
 
     january, february, march = (date(2024, month, 9) for month in (1, 2, 3))
     table = PartitionedTable.monthly(spark, str(tmp_path))
-    table.upsert(rows((1, january, "a"), (2, february, "a"), (3, february, "a"), (4, None, "a")), ["id"])
+    first = rows((1, january, "a"), (2, february, "a"), (3, february, "a"), (4, None, "a"))
+    table.upsert(first, ["id"])
     untouched = set(tmp_path.glob("trade_month=2024-01-01/*"))
     table.upsert(rows((3, february, "b"), (5, march, "b"), (6, None, "b")), ["id"])
     assert values(table.read(), order="id")["note"] == list("aababb")

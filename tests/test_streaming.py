@@ -52,7 +52,8 @@ def test_enriched_bars_match_the_batch_job(spark, tmp_path):
     catalogue = default_entries("macds_9d", "obv", "stochd_14d")
     bars = frame(spark, zigzag(60) + ramp(8) + flat(60)[50:])
     parts = (bars.where(f"bar_id between {low} and {high}") for low, high in [(1, 30), (31, 60)])
-    assert_same_rows(feed(EnrichedBars(spark, str(tmp_path), catalogue), *parts), enrich(bars, catalogue))
+    job = EnrichedBars(spark, str(tmp_path), catalogue)
+    assert_same_rows(feed(job, *parts), enrich(bars, catalogue))
 
 
 def test_the_latest_table_follows_new_late_and_corrected_bars(spark, tmp_path):
