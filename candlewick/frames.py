@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import reduce
 
 import pyarrow as pa
@@ -34,6 +35,7 @@ def parquet_writer(frame: DataFrame) -> DataFrameWriter:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle."""
+    in_session = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, in_session(action)) for action in actions]
     return [action.result() for action in running]

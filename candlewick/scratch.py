@@ -1,6 +1,7 @@
 """Intermediate results that survive the loss of an executor.
 
-They live under the shared folder that the cluster names in ``spark.checkpoint.dir``.
+They live under the shared folder that the cluster names in ``spark.checkpoint.dir``, and are
+removed when Spark exits, or sooner if they were made inside a ``scratch_scope``.
 """
 
 from __future__ import annotations
@@ -9,61 +10,74 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.files import hadoop_path
+from candlewick.files import hadoop_path, qualified
 from candlewick.frames import parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_run_folders: dict[str, str] = {}
+_made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """Return an unused path that every executor can reach and that lasts until Spark exits."""
-    shared = _shared_folder(spark)
-    if shared not in _run_folders:
-        _run_folders[shared] = _make_until_exit(spark, f"{shared}/candlewick-{uuid.uuid4().hex}")
-    return f"{_run_folders[shared]}/{label}-{uuid.uuid4().hex}"
+    """Return an unused path that every executor can reach."""
+    own = f"{_shared_folder(spark)}/candlewick-{uuid.uuid4().hex}"
+    system, location = hadoop_path(spark, own)
+    system.mkdirs(location)
+    _remove_later(spark, own)
+    return f"{own}/{label}"
 
 
 def stage(frame: DataFrame, label: str = "stage") -> DataFrame:
-    """Compute a large frame once, as Parquet, so that later passes read only what they need."""
+    """Compute a frame once, as Parquet, so that later passes read only the columns they need."""
     path = new_folder(frame.sparkSession, label)
     parquet_writer(frame).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
-    """Compute a frame once and cut its lineage. Quicker than ``stage`` for summaries."""
+    """Compute a frame once and cut its lineage. Quicker than ``stage`` if it is read whole."""
     _shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    saved = frame.checkpoint()
+    _remove_later(frame.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    return saved
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame on the executors for a ``with`` block. Lost parts are rebuilt from lineage."""
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results that a ``with`` block makes, as soon as it ends."""
+    made: list[str] = []
+    token = _made_in_scope.set(made)
     try:
-        yield frame.persist()
+        yield
     finally:
-        frame.unpersist()
+        _made_in_scope.reset(token)
+        for path in made:
+            system, location = hadoop_path(spark, path)
+            system.delete(location, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not folder and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-        context.setCheckpointDir(
-            folder or _make_until_exit(spark, "file:" + tempfile.mkdtemp(prefix="candlewick-"))
-        )
+    """The application's own subfolder of the shared folder, which Spark names uniquely."""
+    context, named = spark.sparkContext, spark.conf.get(CHECKPOINT_SETTING, None)
+    current = context.getCheckpointDir()
+    if named and not (current or "").startswith(qualified(spark, named)):
+        context.setCheckpointDir(named)
+    elif not current and context.master.startswith("local"):
+        context.setCheckpointDir("file:" + tempfile.mkdtemp(prefix="candlewick-"))
+    elif not current:
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return context.getCheckpointDir()
 
 
-def _make_until_exit(spark: SparkSession, path: str) -> str:
-    system, location = hadoop_path(spark, path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
-    return path
+def _remove_later(spark: SparkSession, made: str) -> None:
+    """Only ever called with a folder that this module has just made."""
+    scope = _made_in_scope.get()
+    if scope is not None:
+        scope.append(made)
+    else:
+        system, location = hadoop_path(spark, made)
+        system.deleteOnExit(location)

@@ -11,7 +11,7 @@ from candlewick.frames import side_by_side
 from candlewick.operators.bars import failing, passing
 from candlewick.operators.resample import bar_aggregates, trade_checks
 from candlewick.operators.skew import measure_skew, with_keys
-from candlewick.scratch import cached
+from candlewick.scratch import checkpoint
 from candlewick.sinks.batches import BatchLog
 from candlewick.sinks.partitioned import PartitionedTable, among_periods
 from candlewick.streaming.job import StreamJob
@@ -50,8 +50,7 @@ class TradeWindows(StreamJob):
         )
         stored = self._in_windows(self._trades.read(needed_days)).drop("window")
         trades = with_keys(stored, touched, measure_skew(stored.select(*keys))).distinct()
-        with cached(trades.groupBy(*keys).agg(*self.aggregates())) as revised:
-            self._windows.upsert(revised, keys)
+        self._windows.upsert(checkpoint(trades.groupBy(*keys).agg(*self.aggregates())), keys)
 
     def result(self) -> DataFrame:
         return self._windows.read()
