@@ -13,18 +13,17 @@ from candlewick.indicators.momentum import gain_and_loss, strength_index
 from candlewick.operators.as_of import as_of_day
 from candlewick.operators.bars import (
     BAR_IDENTITY,
-    bar_checks,
     by_day,
     clean_bars,
     daily_closes,
     essentials,
-    newest_versions,
     passing,
     per_clean_series,
 )
+from candlewick.operators.lookup import look_up, with_keys
 from candlewick.operators.resample import trade_checks, trades_to_bars, valid_trades, weekly_bars
 from candlewick.operators.series import per_series
-from candlewick.operators.skew import Skew, look_up, measure_skew
+from candlewick.operators.skew import Skew, measure_skew
 from candlewick.operators.steps import POSITION, Average, RunningLast, RunningSum, Shift
 from candlewick.operators.versions import latest
 from candlewick.operators.whole_series import Series
@@ -104,10 +103,8 @@ def split_adjusted_features(bars: DataFrame, splits: DataFrame) -> DataFrame:
     )
     later = F.filter("_splits", lambda split: split["ex_date"] > F.to_date("trading_date"))
     product = F.aggregate(later, F.lit(1.0), lambda so_far, split: so_far * split["ratio"])
-    valid = passing(essentials(bars), bar_checks())
-    skew = measure_skew(valid.select("ticker"))
-    factored = look_up(valid, histories, skew).select(
-        *valid.columns, F.coalesce(product, F.lit(1.0)).alias("split_factor")
+    factored = look_up(essentials(bars), histories, ["ticker"]).select(
+        *essentials(bars).columns, F.coalesce(product, F.lit(1.0)).alias("split_factor")
     )
     columns = ("rsi_14d", "roc_12d", "vwap_20d", "atr_14d")
 
@@ -123,9 +120,7 @@ def split_adjusted_features(bars: DataFrame, splits: DataFrame) -> DataFrame:
             *columns,
         )
 
-    return per_series(
-        factored, ["ticker"], ["trading_date"], compute, prepare=newest_versions, skew=skew
-    )
+    return per_clean_series(factored, compute, measure_skew(bars.select("ticker")))
 
 
 def strength_against_index(bars: DataFrame, index_bars: DataFrame) -> DataFrame:
@@ -140,11 +135,10 @@ def strength_against_index(bars: DataFrame, index_bars: DataFrame) -> DataFrame:
     )
     known = as_of_day(bars.select(day), index_closes).dropna()
     strength = STRENGTH_SCALE * F.col("close_price") / F.col("index_close")
-    ratios = look_up(daily_closes(bars), known, measure_skew(bars.select(day))).select(
+    ratios = look_up(daily_closes(bars), known, ["trade_day"], "inner").select(
         "ticker", "trade_day", "index_close", strength.alias("close_price")
     )
-    series = by_day(ratios.where(F.col("index_close").isNotNull()))
-    return add_indicators(series, "roc_12d", "rsi_14d").frame.select(
+    return add_indicators(by_day(ratios), "roc_12d", "rsi_14d").frame.select(
         "ticker",
         "trade_day",
         "index_close",
@@ -196,12 +190,13 @@ def indicators_before_trades(trades: DataFrame, bars: DataFrame) -> DataFrame:
     columns, keys = ("rsi_14d", "vwap_20d", "atr_14d"), ["ticker", "trade_day"]
     dated = trades.withColumn("trade_day", F.to_date("traded_at"))
     trade_days = passing(dated, trade_checks()).select(*keys)
-    features = clean_features(essentials(bars), *columns).select(
+    traded = with_keys(essentials(bars), trade_days, ["ticker"])
+    features = clean_features(traded, *columns).select(
         *BAR_IDENTITY, *columns, F.to_date("trading_date").alias("trade_day")
     )
     day_ends = latest(features, keys, ["trading_date"]).drop("trading_date")
     known = as_of_day(trade_days, day_ends, ["ticker"], same_day=False)
     gap = percent_change(F.col("price"), F.col("vwap_20d")).alias("vwap_gap_pct")
-    return look_up(valid_trades(dated), known, measure_skew(trade_days)).select(
+    return look_up(valid_trades(dated), known, keys).select(
         "trade_id", "ticker", "traded_at", "price", "bar_id", *columns, gap
     )

@@ -12,7 +12,7 @@ from candlewick.functions.numbers import varies
 from candlewick.indicators.enrich import add_indicators
 from candlewick.operators.bars import by_day, current_listings, daily_closes
 from candlewick.operators.components import connected_components
-from candlewick.operators.skew import look_up, measure_skew
+from candlewick.operators.lookup import look_up
 from candlewick.scratch import checkpoint
 
 PAIR_SCHEMA = (
@@ -45,7 +45,7 @@ def correlated_pairs(
     )
     members = current_listings(listings.select("listing_id", "ticker", "peer_group_id")).dropna()
     sizes = members.groupBy("peer_group_id").agg(F.ceil(F.count("*") / tile_tickers).alias("tiles"))
-    tiled = look_up(members, sizes, measure_skew(listings.select("peer_group_id").dropna()))
+    tiled = look_up(members, sizes, ["peer_group_id"])
     meetings = vectors.join(tiled, "ticker").select(
         "ticker",
         "readings",
@@ -68,7 +68,7 @@ def linked_clusters(pairs: DataFrame) -> DataFrame:
     members = connected_components(links).toDF("ticker", "cluster_ticker")
     sizes = members.groupBy("cluster_ticker").agg(F.count("*").alias("cluster_size"))
     return (
-        look_up(members, sizes, measure_skew(members.select("cluster_ticker")))
+        look_up(members, sizes, ["cluster_ticker"])
         .join(degrees, "ticker")
         .select("ticker", "cluster_ticker", "cluster_size", "link_count")
     )

@@ -23,7 +23,7 @@ from candlewick.functions.numbers import clip
 from candlewick.indicators.enrich import add_indicators
 from candlewick.models.saved import SavedModel
 from candlewick.operators.bars import BAR_IDENTITY, essentials, per_clean_series
-from candlewick.operators.skew import look_up, measure_skew
+from candlewick.operators.lookup import look_up
 from candlewick.operators.sorted_udf import read_ahead
 from candlewick.operators.steps import POSITION
 from candlewick.operators.whole_series import Series
@@ -47,8 +47,7 @@ def volatility_stretches(bars: DataFrame) -> DataFrame:
         reading = F.log(F.col("atr_14d") / F.col("close_price")).alias("reading")
         return add_indicators(series, "atr_14d").frame.select(*BAR_IDENTITY, POSITION, reading)
 
-    skew = measure_skew(bars.select("ticker"))
-    rows = stage(per_clean_series(essentials(bars), compute, skew), "readings")
+    rows = stage(per_clean_series(essentials(bars), compute), "readings")
     norms = rows.groupBy("ticker").agg(
         F.avg("reading").alias("mean"), F.stddev_pop("reading").alias("deviation")
     )
@@ -65,7 +64,7 @@ def volatility_stretches(bars: DataFrame) -> DataFrame:
     )
     stretches = F.explode(F.sequence(stretch_at(-OVERLAP_ROWS), stretch_at(OVERLAP_ROWS)))
     packed = (
-        look_up(rows, norms, skew)
+        look_up(rows, norms, ["ticker"])
         .withColumn("stretch", stretches)
         .groupBy("ticker", "stretch")
         .agg(F.sort_array(F.collect_list(member)).alias("members"))

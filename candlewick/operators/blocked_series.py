@@ -22,6 +22,7 @@ from candlewick.operators.averages import (
     block_transfer,
     levels_before_blocks,
 )
+from candlewick.operators.lookup import look_up
 from candlewick.operators.python_steps import ERROR_FIELD, START_STATE, Call, input_columns
 from candlewick.operators.skew import MAX_KEY_ROWS_SETTING, Skew
 from candlewick.operators.steps import POSITION, Average, Fold, Layer, PythonStep, Running, reach_of
@@ -31,9 +32,6 @@ from candlewick.scratch import checkpoint, stage
 BLOCK = "_block"
 LAST_BLOCK = "_last_block"
 
-# Summaries larger than this are joined by a shuffle, which their key, the block, keeps balanced.
-BROADCAST_BYTES = 64 * 1024 * 1024
-
 
 class SeriesTooLong(ValueError):
     """Code that needs a whole series at once was given one that does not fit in a task."""
@@ -78,7 +76,7 @@ class BlockedSeries(Series):
         )
         position = F.col("_serial") + F.col("_offset")
         numbered = (
-            _join_summaries(ranges, offsets, [*keys, "_range"])
+            look_up(ranges, offsets, [*keys, "_range"])
             .withColumns({POSITION: position, BLOCK: _block_of(position, skew)})
             .drop("_range", "_serial", "_offset")
         )
@@ -115,7 +113,7 @@ class BlockedSeries(Series):
             name: step.merge(F.col(carry[name]), step.over(self.window))
             for name, step in layer.items()
         }
-        frame = _join_summaries(self.frame, carries, self.group).withColumns(merged)
+        frame = look_up(self.frame, carries, self.group).withColumns(merged)
         return replace(self, frame=frame.drop(*carry.values()))
 
     def _add_averages(self, layer: Mapping[str, Average]) -> BlockedSeries:
@@ -137,12 +135,12 @@ class BlockedSeries(Series):
         narrow = rows.select(*all_quoted(group), POSITION, *inputs)
         transfers = self._grouped(narrow).applyInArrow(transfer, schema)
         starts = transfers.groupBy(*all_quoted(self.keys)).applyInArrow(chain, schema)
-        return self._after_python(self._averaged(_join_summaries(rows, starts, group), recurrences))
+        return self._after_python(self._averaged(look_up(rows, starts, group), recurrences))
 
     def _add_python(self, name: str, step: PythonStep) -> BlockedSeries:
         if isinstance(step, Fold):
             rows = self._rereadable().frame
-            with_states = _join_summaries(rows, self._start_states(rows, step), self.group)
+            with_states = look_up(rows, self._start_states(rows, step), self.group)
             frame = self._called(with_states, name, step)
         elif step.lookback is not None:
             frame = self._overlapped(step.lookback, 0, lambda rows: self._called(rows, name, step))
@@ -222,7 +220,7 @@ class BlockedSeries(Series):
             )
             if starts.isEmpty():
                 return runs.select(*all_quoted(group), START_STATE)
-            blocks = self._grouped(_join_summaries(narrow, starts, group))
+            blocks = self._grouped(look_up(narrow, starts, group, "inner"))
             repeated = blocks.applyInArrow(end_state, schema).join(starts, group)
             runs = runs.where(~F.col("_due")).drop("_handed", "_due").unionByName(repeated)
             due = stale & ~F.lag(stale, default=False).over(self._blocks_in_order)
@@ -233,15 +231,8 @@ class BlockedSeries(Series):
         series = Window.partitionBy(*all_quoted(self.keys))
         errors = errors.withColumn("_error", F.min("_error").over(series))
         marked = column(name).withField(ERROR_FIELD, F.col("_error"))
-        return _join_summaries(rows, errors, self.group).withColumn(name, marked).drop("_error")
+        return look_up(rows, errors, self.group).withColumn(name, marked).drop("_error")
 
 
 def _block_of(position: Column, skew: Skew) -> Column:
     return F.floor((position - 1) / skew.block_rows)
-
-
-def _join_summaries(rows: DataFrame, summaries: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Attach one summary to each row, by broadcast if the summaries measure small enough."""
-    summaries = checkpoint(summaries)
-    size = summaries.select(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return rows.join(F.broadcast(summaries) if size <= BROADCAST_BYTES else summaries, list(on))

@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.skew import look_up, measure_skew
+from candlewick.operators.lookup import look_up
 from candlewick.scratch import checkpoint
 
 
@@ -44,14 +44,14 @@ def _are_stars(edges: DataFrame) -> bool:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to its least neighbour."""
     least = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("least"))
-    joined = look_up(edges, least, measure_skew(edges.select("root")))
+    joined = look_up(edges, least, ["root"])
     return joined.select("node", F.coalesce("least", "root").alias("root")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Link every node, and its lesser neighbours, to the least of them."""
     least = edges.groupBy("node").agg(F.min("root").alias("least"))
-    joined = look_up(edges, least, measure_skew(edges.select("node")))
+    joined = look_up(edges, least, ["node"])
     member = F.when(F.col("root") == F.col("least"), F.col("node")).otherwise(F.col("root"))
     return joined.select(member.alias("node"), F.col("least").alias("root")).distinct()
 

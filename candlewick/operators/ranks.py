@@ -7,8 +7,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.operators.lookup import look_up
 from candlewick.operators.series import per_series
-from candlewick.operators.skew import Skew, look_up, measure_skew
+from candlewick.operators.skew import Skew, measure_skew
 from candlewick.operators.steps import RunningSum
 from candlewick.operators.whole_series import Series
 from candlewick.scratch import stage
@@ -68,15 +69,12 @@ def _by_window(
 def _by_counts(
     rows: DataFrame, keys: Sequence[str], ranks: Mapping[str, str], totals: Mapping[str, Column]
 ) -> DataFrame:
-    lookups = [
-        ([*keys, value], _value_places(rows, keys, value, name)) for name, value in ranks.items()
-    ]
+    result = rows
+    for name, value in ranks.items():
+        result = look_up(result, _value_places(rows, keys, value, name), [*keys, value])
     if totals:
         aggregates = [total.alias(name) for name, total in totals.items()]
-        lookups.append((keys, rows.groupBy(*keys).agg(*aggregates)))
-    result = rows
-    for columns, lookup in lookups:
-        result = look_up(result, lookup, measure_skew(rows.select(*columns)))
+        result = look_up(result, rows.groupBy(*keys).agg(*aggregates), keys)
     return result
 
 

@@ -78,23 +78,5 @@ def measure_skew(key_rows: DataFrame, max_key_rows: int | None = None) -> Skew:
     )
 
 
-def look_up(rows: DataFrame, lookup: DataFrame, skew: Skew) -> DataFrame:
-    """Left-join ``rows`` to a ``lookup`` with one row per key, leaving heavy keys unshuffled."""
-    keys = list(skew.keys)
-    light_rows, heavy_rows = skew.split(rows)
-    if heavy_rows is None:
-        return rows.join(lookup, keys, "left")
-    light_lookup, heavy_lookup = skew.split(checkpoint(lookup))
-    return light_rows.join(light_lookup, keys, "left").unionByName(
-        heavy_rows.join(F.broadcast(heavy_lookup), keys, "left")
-    )
-
-
-def with_keys(rows: DataFrame, wanted: DataFrame, skew: Skew) -> DataFrame:
-    """The rows whose key occurs in ``wanted``, leaving heavy keys unshuffled."""
-    marked = wanted.select(*skew.keys).distinct().withColumn("_wanted", F.lit(True))
-    return look_up(rows, marked, skew).where("_wanted").select(*all_quoted(rows.columns))
-
-
 def _key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*all_quoted(keys))

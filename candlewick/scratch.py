@@ -42,10 +42,16 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame once and cut its lineage. Quicker than ``stage`` if it is read whole."""
     _shared_folder(frame.sparkSession)
     saved = frame.checkpoint()
-    _remove_later(frame.sparkSession, saved._jdf.logicalPlan().rdd().getCheckpointFile().get())
+    _remove_later(frame.sparkSession, _checkpoint_folder(saved))
     return saved
 
 
+def checkpoint_bytes(saved: DataFrame) -> int:
+    """The stored size of a frame that ``checkpoint`` returned."""
+    system, location = hadoop_path(saved.sparkSession, _checkpoint_folder(saved))
+    return system.getContentSummary(location).getLength()
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the intermediate results that a ``with`` block makes, as soon as it ends."""
@@ -73,6 +79,10 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _checkpoint_folder(saved: DataFrame) -> str:
+    return saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
+
+
 def _remove_later(spark: SparkSession, made: str) -> None:
     """Only ever called with a folder that this module has just made."""
     scope = _made_in_scope.get()

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from candlewick.frames import side_by_side
 from candlewick.operators.bars import failing, passing
+from candlewick.operators.lookup import with_keys
 from candlewick.operators.resample import bar_aggregates, trade_checks
-from candlewick.operators.skew import measure_skew, with_keys
 from candlewick.scratch import checkpoint
 from candlewick.sinks.batches import BatchLog
 from candlewick.sinks.partitioned import PartitionedTable, among_periods
@@ -45,11 +45,11 @@ class TradeWindows(StreamJob):
         needed_days, *_ = side_by_side(
             self.spark,
             lambda: among_periods(F.col(self._trades.partition_column), touched.select(days)),
-            lambda: self._trades.append(valid),
+            lambda: self._trades.append(valid.distinct()),
             lambda: self.quarantine.write(failing(batch, trade_checks()), batch_id),
         )
         stored = self._in_windows(self._trades.read(needed_days)).drop("window")
-        trades = with_keys(stored, touched, measure_skew(stored.select(*keys))).distinct()
+        trades = with_keys(stored, touched, keys).distinct()
         self._windows.upsert(checkpoint(trades.groupBy(*keys).agg(*self.aggregates())), keys)
 
     def result(self) -> DataFrame:

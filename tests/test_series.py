@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from candlewick.frames import report_frame
-from candlewick.operators import blocked_series
+from candlewick.operators import lookup
 from candlewick.operators.averages import scan
 from candlewick.operators.blocked_series import BLOCK
 from candlewick.operators.series import per_series
-from candlewick.operators.skew import look_up, measure_skew
 from candlewick.operators.sorted_udf import RESTART, whole_runs
 from candlewick.operators.steps import (
     POSITION,
@@ -103,7 +102,7 @@ def test_steps_agree_with_plain_loops(spark, either_route):
 
 
 def test_blocks_without_broadcasts_and_in_tiny_batches(spark, small_tasks, monkeypatch, setting):
-    monkeypatch.setattr(blocked_series, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 0)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
     check_all_steps(spark)
@@ -126,11 +125,11 @@ def test_a_hot_series_is_found_and_cut_into_even_blocks(lopsided):
     assert max(group["count"] for group in groups) < 60_000
 
 
-def test_a_lookup_reaches_hot_and_other_keys_alike(spark, lopsided):
-    skew = measure_skew(lopsided.select("key"))
-    lookup = spark.range(500).select(F.col("id").alias("key"), (F.col("id") + 1).alias("found"))
-    joined = look_up(lopsided, lookup, skew)
-    assert skew.heavy_hashes.count() == 1
+@pytest.mark.parametrize("broadcast_bytes", [0, lookup.BROADCAST_BYTES])
+def test_a_lookup_reaches_hot_and_other_keys_alike(spark, lopsided, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
+    known = spark.range(500).select(F.col("id").alias("key"), (F.col("id") + 1).alias("found"))
+    joined = lookup.look_up(lopsided, known, ["key"])
     assert joined.count() == 600_000
     assert joined.where("found is distinct from if(key < 500, key + 1, null)").isEmpty()
 

@@ -122,6 +122,14 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, tmp_path):
     assert untouched and set(tmp_path.glob("trade_month=2024-01-01/*")) == untouched
 
 
+def test_placeholder_dates_can_be_upserted(spark, tmp_path):
+    rows = spark.sql("select explode(array(date'0001-01-01', date'9999-12-31')) as trading_date")
+    table = PartitionedTable.monthly(spark, str(tmp_path))
+    for number in range(2):
+        table.upsert(rows.withColumn("id", F.lit(number)), ["id", "trading_date"])
+    assert ids(table.read()) == [0, 0, 1, 1]
+
+
 def test_a_folder_of_other_data_is_not_overwritten(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("keep me")
     with pytest.raises(FileExistsError):
