@@ -42,13 +42,13 @@ def enrich(
     Rows with a null key are left out. An indicator that fails is warned of and left blank.
 
     The result is lazy, but this call runs a small job to find series too long for one task,
-    and sorts and stages those if there are any.
+    and sorts and stages those if there are any. Filter tickers before enriching, and dates after.
 
     Args:
         bars: One row per bar.
         catalogue: What to compute; by default the seventeen standard columns.
         key: The column or columns that identify a series. By default it is the ticker, and a table
-            without a ticker column is a single series.
+            without that column is a single series.
         order: The columns that order a series. See ``default_order``.
         strict: Raise when an indicator fails, instead of leaving it blank.
         errors_column: Name of an extra column that maps the Python indicators which failed for a
@@ -113,11 +113,14 @@ def add_indicators(series: Series, *columns: str) -> Series:
 
 
 def series_keys(bars: DataFrame, key: str | Sequence[str] | None = None) -> list[str]:
-    """The key columns: those asked for, else the ticker, else none."""
-    if key is not None:
-        return [key] if isinstance(key, str) else list(key)
-    ticker = BarColumns.detect(bars.columns).ticker
-    return [ticker] if ticker in bars.columns else []
+    """The key columns asked for, or else the ticker. A single one may be absent, giving none."""
+    if key is not None and not isinstance(key, str):
+        return list(key)
+    name = key or BarColumns.detect(bars.columns).ticker
+    if name not in bars.columns:
+        log.warning("There is no column %s, so all bars form one series", name)
+        return []
+    return [name]
 
 
 def default_order(bars: DataFrame) -> list[str]:

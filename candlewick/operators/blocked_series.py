@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from candlewick.functions.names import all_quoted, column
 from candlewick.operators.averages import (
@@ -22,12 +23,13 @@ from candlewick.operators.averages import (
     block_transfer,
     levels_before_blocks,
 )
+from candlewick.operators.handover import start_states
 from candlewick.operators.lookup import look_up
-from candlewick.operators.python_steps import ERROR_FIELD, START_STATE, Call, input_columns
+from candlewick.operators.python_steps import ERROR_FIELD
 from candlewick.operators.skew import MAX_KEY_ROWS_SETTING, Skew
 from candlewick.operators.steps import POSITION, Average, Fold, Layer, PythonStep, Running, reach_of
 from candlewick.operators.whole_series import Series
-from candlewick.scratch import checkpoint, stage
+from candlewick.scratch import stage
 
 BLOCK = "_block"
 LAST_BLOCK = "_last_block"
@@ -42,7 +44,7 @@ class BlockedSeries(Series):
     """Long series in blocks of consecutive positions.
 
     Summaries are computed by a pass of their own over the few columns they need. ``costly`` marks a
-    frame for which that is wasteful, because columns cannot be pruned through its Python stage.
+    frame that has been through Python, and is staged before such a pass and not recomputed.
     """
 
     skew: Skew
@@ -101,6 +103,7 @@ class BlockedSeries(Series):
         return replace(self, frame=frame)
 
     def _add_running(self, layer: Mapping[str, Running]) -> BlockedSeries:
+        """Merge each block's own running value with the total of the blocks before it."""
         carry = {name: f"_carry_{place}" for place, name in enumerate(layer)}
         totals = self._grouped(self.frame).agg(
             *(step.summary().alias(carry[name]) for name, step in layer.items())
@@ -117,6 +120,7 @@ class BlockedSeries(Series):
         return replace(self, frame=frame.drop(*carry.values()))
 
     def _add_averages(self, layer: Mapping[str, Average]) -> BlockedSeries:
+        """Sum each block up as a matrix, chain those, and start each block from its true levels."""
         recurrences, inputs = as_recurrences(layer)
         rows = self._rereadable().frame.withColumns(inputs)
         group, count = list(self.group), len(recurrences)
@@ -131,7 +135,7 @@ class BlockedSeries(Series):
             levels = pa.array(list(levels_before_blocks(matrices)))
             return transfers.select(group).append_column(START_LEVELS, levels)
 
-        schema = self._summary_schema(START_LEVELS, "array<double>")
+        schema = rows.select(*group).schema.add(START_LEVELS, ArrayType(DoubleType()))
         narrow = rows.select(*all_quoted(group), POSITION, *inputs)
         transfers = self._grouped(narrow).applyInArrow(transfer, schema)
         starts = transfers.groupBy(*all_quoted(self.keys)).applyInArrow(chain, schema)
@@ -140,7 +144,7 @@ class BlockedSeries(Series):
     def _add_python(self, name: str, step: PythonStep) -> BlockedSeries:
         if isinstance(step, Fold):
             rows = self._rereadable().frame
-            with_states = look_up(rows, self._start_states(rows, step), self.group)
+            with_states = look_up(rows, start_states(rows, step, self.keys, BLOCK), self.group)
             frame = self._called(with_states, name, step)
         elif step.lookback is not None:
             frame = self._overlapped(step.lookback, 0, lambda rows: self._called(rows, name, step))
@@ -176,10 +180,6 @@ class BlockedSeries(Series):
     def _blocks_in_order(self) -> WindowSpec:
         return Window.partitionBy(*all_quoted(self.keys)).orderBy(BLOCK)
 
-    def _summary_schema(self, name: str, data_type: str):
-        summary = F.lit(None).cast(data_type).alias(name)
-        return self.frame.select(*all_quoted(self.group), summary).schema
-
     def _overlapped(
         self, before: int, after: int, compute: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
@@ -192,39 +192,6 @@ class BlockedSeries(Series):
         lent = self.frame.withColumn(BLOCK, F.explode(F.sequence(first_reader, last_reader)))
         return compute(lent).where(F.col(BLOCK) == _block_of(position, self.skew))
 
-    def _start_states(self, rows: DataFrame, step: Fold) -> DataFrame:
-        """Find the state in which each block starts.
-
-        All blocks first run as if they began the series. A block is stale, and runs again, until it
-        has started from the state in which its predecessor ended; with none stale, every state is
-        exact by induction from the first block. Indicators forget their distant past, so the second
-        pass is usually the last. Later passes skip blocks whose predecessor is still stale.
-        """
-        call, group = Call.of(step, self.keys), list(self.group)
-        inputs = input_columns(step)
-        narrow = rows.withColumns(inputs).select(*all_quoted(group), POSITION, *inputs)
-        schema = self._summary_schema("_end", "binary")
-
-        def end_state(block: pa.Table) -> pa.Table:
-            return block.select(group)[:1].append_column("_end", pa.array([call.end_state(block)]))
-
-        runs = self._grouped(narrow).applyInArrow(end_state, schema)
-        runs = runs.withColumn(START_STATE, F.lit(None).cast("binary"))
-        handed_over = F.lag("_end").over(self._blocks_in_order)
-        stale = ~F.col(START_STATE).eqNullSafe(F.col("_handed"))
-        due = stale
-        while True:
-            runs = checkpoint(runs.withColumn("_handed", handed_over).withColumn("_due", due))
-            starts = runs.where("_due").select(
-                *all_quoted(group), F.col("_handed").alias(START_STATE)
-            )
-            if starts.isEmpty():
-                return runs.select(*all_quoted(group), START_STATE)
-            blocks = self._grouped(look_up(narrow, starts, group, "inner"))
-            repeated = blocks.applyInArrow(end_state, schema).join(starts, group)
-            runs = runs.where(~F.col("_due")).drop("_handed", "_due").unionByName(repeated)
-            due = stale & ~F.lag(stale, default=False).over(self._blocks_in_order)
-
     def _spread_errors(self, rows: DataFrame, name: str) -> DataFrame:
         """Mark every block of a series as failed if one of them is."""
         errors = self._grouped(rows).agg(F.min(column(name)[ERROR_FIELD]).alias("_error"))

@@ -49,5 +49,5 @@ def atr_stop_exits(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def walk_forward_tuning(spark: SparkSession, folder: str) -> DataFrame:
-    """Each ticker's best momentum window of one quarter, judged on the next."""
+    """Each ticker's best momentum window of one quarter, scored on the next."""
     return backtests.tune_momentum_window(read_table(spark, folder, "price_bars"))

@@ -90,6 +90,11 @@ def test_nan_and_infinity_count_as_missing(enriched, name, column):
     assert enriched[name][column] == approx(enriched["null close"][column])
 
 
+def test_a_flat_price_gives_exact_zeros(enriched):
+    for name in ("macd_12_26", "macdh_12_26_9", "bbw_20d", "atr_14d"):
+        assert set(enriched["flat"][name]) == {None, 0}
+
+
 def test_a_short_series_has_only_running_sums(enriched):
     filled = [name for name in KNOWN if any(value is not None for value in enriched["short"][name])]
     assert filled == ["obv", "adi"]

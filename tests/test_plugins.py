@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import functions as F
@@ -15,10 +17,12 @@ from candlewick import (
     register_stateful,
 )
 from candlewick.indicators.enrich import report_failures
+from candlewick.operators import handover
 from candlewick.operators.blocked_series import SeriesTooLong
+from candlewick.operators.skew import MAX_KEY_ROWS_SETTING
 from candlewick.operators.steps import Rolling
-from candlewick.plans.plugins import CloseMoves
-from tests.builders import changed, frame, null_rows, ramp, values, zigzag
+from candlewick.plans.plugins import CloseMoves, parabolic_sar
+from tests.builders import changed, flat, frame, null_rows, ramp, values, zigzag
 
 MOVES = Entry("moves", ["close_price"], {"change": "change", "logarithm": "logarithm"})
 
@@ -77,6 +81,21 @@ def test_a_stateful_function_that_never_forgets(spark, either_route):
     assert values(enrich(frame(spark, ramp(16)), [entry]))["count"] == list(range(1, 17))
 
 
+def test_a_long_run_of_copies_takes_few_passes(spark, setting, monkeypatch):
+    register_stateful("sar", parabolic_sar, "sar double, trend int")
+    params = {"step": 0.5, "max_step": 1.0}
+    entry = Entry("sar", ["high_price", "low_price"], {"sar": "sar", "trend": "trend"}, params)
+    bars = frame(spark, zigzag(100) + [bar | {"ticker": "zigzag"} for bar in flat(4000)[100:]])
+    expected = values(enrich(bars, [entry]))
+
+    passes = Mock(wraps=handover.checkpoint)
+    monkeypatch.setattr(handover, "checkpoint", passes)
+    setting(MAX_KEY_ROWS_SETTING, 100)
+    assert values(enrich(bars, [entry])) == expected
+    assert expected["trend"][-1] == -1
+    assert passes.call_count <= 4
+
+
 def test_an_error_blanks_all_outputs_of_one_series(one_bad_close, either_route, caplog):
     enriched = enrich(one_bad_close, [MOVES], errors_column="errors")
     result = values(enriched, order="ticker")
