@@ -21,7 +21,13 @@ from candlewick.operators.bars import (
     per_clean_series,
 )
 from candlewick.operators.lookup import look_up, with_keys
-from candlewick.operators.resample import trade_checks, trades_to_bars, valid_trades, weekly_bars
+from candlewick.operators.resample import (
+    BAR_FIGURES,
+    trade_checks,
+    trades_to_bars,
+    valid_trades,
+    weekly_bars,
+)
 from candlewick.operators.series import per_series
 from candlewick.operators.skew import Skew, measure_skew
 from candlewick.operators.steps import POSITION, Average, RunningLast, RunningSum, Shift
@@ -71,7 +77,8 @@ def screening_rows(tails: DataFrame) -> DataFrame:
 
 def trade_bar_features(trades: DataFrame, interval: str = "5 minutes") -> DataFrame:
     """Bars built from raw trades, with all indicators. A series runs on from day to day."""
-    bars = trades_to_bars(valid_trades(trades), interval, "bar_start")
+    start = F.col("trading_date").alias("bar_start")
+    bars = trades_to_bars(valid_trades(trades), interval).select("ticker", start, *BAR_FIGURES)
     return per_series(
         bars,
         ["ticker"],

@@ -5,6 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,7 +47,7 @@ class Regimes(SavedModel):
             return cls(mean, scale, [mean], [mean])
         points = _standardised(patterns, mean, scale).select(*FEATURES)
         sample = points.sample(fraction=min(1.0, SEED_ROWS / moments.count), seed=seed)
-        anchors = _best_trial(np.column_stack(sample.toArrow().columns), count, seed)
+        anchors = _best_trial(sample, count, seed)
         centres = None
         for _ in range(MAX_PASSES):
             tried = centres or anchors
@@ -104,12 +105,18 @@ def _farthest_stray(points: DataFrame, centres: Centres) -> list[float] | None:
     return regimes.where("mixed").agg(F.max("farthest")["pattern"]).first()[0]
 
 
-def _best_trial(sample: np.ndarray, count: int, seed: int) -> Centres:
-    if not len(sample):
-        return [[0.0] * len(FEATURES)]
-    random = np.random.default_rng(seed)
-    trials = [_refined(sample, _spread_out(sample, count, random)) for _ in range(SEED_TRIALS)]
-    return min(trials, key=lambda centres: _gaps(sample, centres).min(axis=0).sum()).tolist()
+def _best_trial(sample: DataFrame, count: int, seed: int) -> Centres:
+    def try_out(rows: pa.Table) -> pa.Table:
+        points = np.column_stack(rows.select(FEATURES).columns)
+        points = points[np.lexsort(points.T)]
+        random = np.random.default_rng([seed, rows["trial"][0].as_py()])
+        centres = _refined(points, _spread_out(points, count, random))
+        cost = _gaps(points, centres).min(axis=0).sum()
+        return pa.table({"cost": [cost], "centres": [centres.tolist()]})
+
+    trials = sample.withColumn("trial", F.explode(F.lit(list(range(SEED_TRIALS))))).groupBy("trial")
+    results = trials.applyInArrow(try_out, "cost double, centres array<array<double>>").collect()
+    return min(results).centres if results else [[0.0] * len(FEATURES)]
 
 
 def _gaps(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.calendar import week_start
 from candlewick.functions.numbers import finite, is_positive
-from candlewick.operators.bars import has_ticker, passing
+from candlewick.operators.bars import BAR_KEY, has_ticker, passing
+
+BAR_FIGURES = ("open_price", "high_price", "low_price", "close_price", "volume", "trade_count")
 
 
 def trade_checks() -> dict[str, Column]:
@@ -25,23 +27,38 @@ def valid_trades(trades: DataFrame) -> DataFrame:
     return passing(trades, trade_checks()).distinct()
 
 
-def trades_to_bars(trades: DataFrame, interval: str, start_column: str) -> DataFrame:
-    """Roll valid trades into one bar per ticker and clock interval, such as ``"5 minutes"``."""
-    start = F.window("traded_at", interval)["start"].alias(start_column)
-    return trades.groupBy("ticker", start).agg(*bar_aggregates())
-
+def trades_to_bars(trades: DataFrame, length: str, slide: str | None = None) -> DataFrame:
+    """Roll valid trades into one bar per ticker and clock interval, such as ``"5 minutes"``.
 
-def bar_aggregates() -> list[Column]:
-    """The columns of a bar, as aggregates of its trades."""
+    With a ``slide``, intervals start that often and overlap. Besides the ``BAR_FIGURES``, a bar has
+    its ``turnover`` and its ``first_trade`` and ``last_trade``, which let it be combined later.
+    """
     in_time = F.struct("traded_at", "trade_id")
-    return [
-        F.min_by("price", in_time).alias("open_price"),
-        F.max("price").alias("high_price"),
-        F.min("price").alias("low_price"),
-        F.max_by("price", in_time).alias("close_price"),
-        F.try_sum("quantity").alias("volume"),
-        F.count("*").alias("trade_count"),
-    ]
+    single_trades = trades.select(
+        "ticker",
+        F.window("traded_at", length, slide or length)["start"].alias("trading_date"),
+        *(F.col("price").alias(f"{part}_price") for part in ("open", "high", "low", "close")),
+        F.col("quantity").alias("volume"),
+        F.lit(1).alias("trade_count"),
+        (F.col("price") * F.col("quantity")).alias("turnover"),
+        in_time.alias("first_trade"),
+        in_time.alias("last_trade"),
+    )
+    return combine_bars(single_trades)
+
+
+def combine_bars(parts: DataFrame, *more: Column) -> DataFrame:
+    """Combine bars made from different trades of one interval, with any ``more`` aggregates."""
+    return parts.groupBy(*BAR_KEY).agg(
+        F.min_by("open_price", "first_trade").alias("open_price"),
+        F.max("high_price").alias("high_price"),
+        F.min("low_price").alias("low_price"),
+        F.max_by("close_price", "last_trade").alias("close_price"),
+        *(F.try_sum(name).alias(name) for name in ("volume", "trade_count", "turnover")),
+        F.min("first_trade").alias("first_trade"),
+        F.max("last_trade").alias("last_trade"),
+        *more,
+    )
 
 
 def weekly_bars(clean: DataFrame) -> DataFrame:

@@ -19,3 +19,16 @@ def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     newest = F.max_by(F.struct(*all_quoted(others)), F.struct(*all_quoted(order)))
     rows = frame.groupBy(*all_quoted(keys)).agg(newest.alias("_newest"))
     return rows.select(*all_quoted(keys), "_newest.*").select(*all_quoted(frame.columns))
+
+
+def unseen(delivery: DataFrame, seen: DataFrame | None, id_column: str) -> DataFrame:
+    """Each row of a delivery once, unless its id was ``seen``. Rows with one id are exact copies.
+
+    Ids mostly rise with time, so bounding them by the delivery's least lets the scan of ``seen``
+    skip nearly all of it.
+    """
+    if seen is None:
+        return delivery.distinct()
+    least = delivery.agg(F.min(id_column)).first()[0]
+    recent = seen.select(id_column).where(F.col(id_column) >= least)
+    return delivery.distinct().join(recent, id_column, "left_anti")

@@ -13,6 +13,7 @@ from candlewick.indicators.catalogue import INDICATOR_COLUMNS
 from candlewick.indicators.enrich import enrich, series_keys
 from candlewick.jobs.enrichment import read_in_delivery_order
 from candlewick.jobs.summary import summarize
+from candlewick.operators.versions import unseen
 from candlewick.sinks.batches import BatchLog, Snapshot
 from candlewick.sinks.database import nan_as_null
 from candlewick.sources.parquet import FILE_ORDER
@@ -78,16 +79,13 @@ class FeedSummary(StreamJob):
         self._summary = Snapshot(spark, f"{folder}/summary")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        received, least_id = batch.agg(F.count("*"), F.min("bar_id")).first()
-        seen = self._bars.before(batch_id)
-        if seen is not None:
-            # Ids rise with delivery, so this filter lets the scan skip most of the log.
-            seen = seen.where(F.col("bar_id") >= least_id)
-        bars = _without(batch.select("bar_id", "ticker", "trading_date").distinct(), seen, "bar_id")
+        delivered = batch.select("bar_id", "ticker", "trading_date")
+        bars = unseen(delivered, self._bars.before(batch_id), "bar_id")
         tickers = batch.select("ticker").dropna().distinct()
         tickers = _without(tickers, self._tickers.before(batch_id), "ticker")
-        new_bars, new_tickers = side_by_side(
+        received, new_bars, new_tickers = side_by_side(
             self.spark,
+            batch.count,
             lambda: self._bars.write(bars, batch_id),
             lambda: self._tickers.write(tickers, batch_id).count(),
         )

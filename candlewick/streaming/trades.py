@@ -2,90 +2,74 @@
 
 from __future__ import annotations
 
-from abc import abstractmethod
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.frames import side_by_side
 from candlewick.operators.bars import failing, passing
-from candlewick.operators.lookup import with_keys
-from candlewick.operators.resample import bar_aggregates, trade_checks
-from candlewick.scratch import checkpoint
+from candlewick.operators.resample import BAR_FIGURES, combine_bars, trade_checks, trades_to_bars
+from candlewick.operators.versions import unseen
 from candlewick.sinks.batches import BatchLog
-from candlewick.sinks.partitioned import PartitionedTable, among_periods
+from candlewick.sinks.partitioned import PartitionedTable
 from candlewick.streaming.job import StreamJob
 
 
 class TradeWindows(StreamJob):
-    """Keeps one row per ticker and time window up to date.
+    """Keeps one bar per ticker and time window up to date, in a table partitioned by day.
 
-    Valid trades are appended to a table partitioned by day. The windows that a batch touches are
-    then recomputed from their own days' trades, counting each once, and upserted. Copies of a
-    trade, and with them repeats of a whole batch, therefore change nothing.
+    A batch's first-time trades are rolled into partial bars and combined with the stored ones. Each
+    bar notes the last batch that it includes, so a batch that is run again is not counted twice.
     """
 
-    start_column: str
-
     def __init__(self, spark: SparkSession, folder: str, length: str, slide: str):
         super().__init__(spark, folder)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine")
-        self._window = F.window("traded_at", length, slide)
-        self._trades = PartitionedTable.daily(spark, f"{folder}/trades", "traded_at")
-        self._windows = PartitionedTable.daily(spark, f"{folder}/windows", self.start_column)
-
-    @abstractmethod
-    def aggregates(self) -> list[Column]:
-        """The columns of a window, as aggregates of its trades."""
+        self._length, self._slide = length, slide
+        self._trades = BatchLog(spark, f"{folder}/trades")
+        self._bars = PartitionedTable.daily(spark, f"{folder}/bars")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        valid, keys = passing(batch, trade_checks()), ["ticker", self.start_column]
-        touched = self._in_windows(valid)
-        days = F.explode(F.sequence(F.to_date("window.start"), F.to_date("window.end")))
-        needed_days, *_ = side_by_side(
+        new = unseen(passing(batch, trade_checks()), self._trades.before(batch_id), "trade_id")
+        trades, _ = side_by_side(
             self.spark,
-            lambda: among_periods(F.col(self._trades.partition_column), touched.select(days)),
-            lambda: self._trades.append(valid.distinct()),
+            lambda: self._trades.write(new, batch_id),
             lambda: self.quarantine.write(failing(batch, trade_checks()), batch_id),
         )
-        stored = self._in_windows(self._trades.read(needed_days)).drop("window")
-        trades = with_keys(stored, touched, keys).distinct()
-        self._windows.upsert(checkpoint(trades.groupBy(*keys).agg(*self.aggregates())), keys)
-
-    def result(self) -> DataFrame:
-        return self._windows.read()
-
-    def _in_windows(self, trades: DataFrame) -> DataFrame:
-        windowed = trades.withColumn("window", self._window)
-        return windowed.withColumn(self.start_column, F.col("window.start"))
+        parts = trades_to_bars(trades, self._length, self._slide)
+        parts = parts.withColumn("last_batch", F.lit(batch_id).cast("long"))
+        if not self._bars.exists():
+            self._bars.replace(parts)
+            return
+        stored = self._bars.read_beside(parts)
+        included = stored.where(F.col("last_batch") == batch_id)
+        missing = parts.join(included, ["ticker", "trading_date"], "left_anti")
+        last_batch = F.max("last_batch").alias("last_batch")
+        self._bars.replace_periods(combine_bars(stored.unionByName(missing), last_batch))
 
 
 class BarsFromTrades(TradeWindows):
     """Bars in the form that the enrichment job reads. A late trade revises its own bar."""
 
-    start_column = "trading_date"
-
     def __init__(self, spark: SparkSession, folder: str, interval: str = "1 minute"):
         super().__init__(spark, folder, interval, interval)
 
-    def aggregates(self) -> list[Column]:
-        return bar_aggregates()
+    def result(self) -> DataFrame:
+        return self._bars.read().select("ticker", "trading_date", *BAR_FIGURES)
 
 
 class SlidingVwap(TradeWindows):
     """The volume-weighted average price over overlapping windows."""
 
-    start_column = "window_start"
-
     def __init__(
         self, spark: SparkSession, folder: str, length: str = "20 minutes", slide: str = "5 minutes"
     ):
         super().__init__(spark, folder, length, slide)
 
-    def aggregates(self) -> list[Column]:
-        volume = F.try_sum("quantity")
-        return [
-            (F.sum(F.col("price") * F.col("quantity")) / volume).alias("vwap"),
-            volume.alias("volume"),
-            F.count("*").alias("trade_count"),
-        ]
+    def result(self) -> DataFrame:
+        return self._bars.read().select(
+            "ticker",
+            F.col("trading_date").alias("window_start"),
+            (F.col("turnover") / F.col("volume")).alias("vwap"),
+            "volume",
+            "trade_count",
+        )
