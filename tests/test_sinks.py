@@ -95,6 +95,13 @@ def test_jdbc_stores_nested_columns_as_json(spark, derby):
     assert tuple(derby.read("bars").first()) == ('["a"]', '{"price":1}')
 
 
+def test_jdbc_reads_in_parallel(spark, derby):
+    derby.save(spark.range(100).withColumn("id", F.nullif("id", F.lit(99))), "bars")
+    table = derby.read("bars")
+    assert table.select(F.spark_partition_id()).distinct().count() == 16
+    assert ids(table) == [*range(99), None]
+
+
 def test_jdbc_notices_a_task_that_committed_twice(spark, derby, monkeypatch):
     write = DataFrameWriter.jdbc
 
