@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+MAX_THREADS = 8
+
 
 def report_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """Turn the few rows of a report into a DataFrame without running a task."""
@@ -36,6 +38,6 @@ def parquet_writer(frame: DataFrame) -> DataFrameWriter:
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle."""
     in_session = inheritable_thread_target(spark)
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_THREADS) as pool:
         running = [pool.submit(copy_context().run, in_session(action)) for action in actions]
     return [action.result() for action in running]

@@ -47,19 +47,7 @@ class Regimes(SavedModel):
             return cls(mean, scale, [mean], [mean])
         points = _standardised(patterns, mean, scale).select(*FEATURES)
         sample = points.sample(fraction=min(1.0, SEED_ROWS / moments.count), seed=seed)
-        anchors = _best_trial(sample, count, seed)
-        centres = None
-        for _ in range(MAX_PASSES):
-            tried = centres or anchors
-            means, moved = _lloyd_pass(points, tried, anchors)
-            if centres and moved <= SETTLED_SHARE * moments.count:
-                return cls(mean, scale, anchors, centres)
-            stray = _farthest_stray(points, means) if len(means) < count else None
-            if stray or len(means) < len(tried):
-                anchors, centres = [*means, stray] if stray else means, None
-            else:
-                anchors, centres = tried, means
-        raise RuntimeError(f"The regimes did not settle within {MAX_PASSES} passes")
+        return cls(mean, scale, *_settle(points, _best_trial(sample, count, seed), count))
 
     def assign(self, patterns: DataFrame) -> DataFrame:
         """Give each bar its ``regime``, and its ``distance`` from that regime's centre."""
@@ -84,15 +72,30 @@ def _nearest(centres: Centres) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _lloyd_pass(points: DataFrame, anchors: Centres, previous: Centres) -> tuple[Centres, int]:
-    """The mean of each anchor's bars, if any, and how many bars ``previous`` placed otherwise."""
+def _settle(points: DataFrame, anchors: Centres, count: int) -> tuple[Centres, Centres]:
+    """Return anchors, and the means of their bars, that place nearly all bars alike."""
+    centres, _ = _lloyd_pass(points, anchors, anchors)
+    for _ in range(MAX_PASSES):
+        stray = _farthest_stray(points, centres) if len(centres) < count else None
+        tried = [*centres, stray] if stray else centres
+        following, moved = _lloyd_pass(points, tried, anchors)
+        if len(anchors) == len(centres) == len(tried) and moved <= SETTLED_SHARE:
+            return anchors, centres
+        anchors, centres = tried, following
+    raise RuntimeError(f"The regimes did not settle within {MAX_PASSES} passes")
+
+
+def _lloyd_pass(points: DataFrame, anchors: Centres, previous: Centres) -> tuple[Centres, float]:
+    """The mean of each anchor's bars, if any, and the share that ``previous`` placed otherwise."""
     regimes = points.withColumn("regime", _nearest(anchors)).groupBy("regime")
     figures = regimes.agg(
         F.array(*map(F.avg, FEATURES)).alias("mean"),
         F.count_if(F.col("regime") != _nearest(previous)).alias("moved"),
+        F.count("*").alias("bars"),
     )
     rows = sorted(figures.collect())
-    return [row.mean for row in rows], sum(row.moved for row in rows)
+    moved = sum(row.moved for row in rows) / sum(row.bars for row in rows)
+    return [row.mean for row in rows], moved
 
 
 def _farthest_stray(points: DataFrame, centres: Centres) -> list[float] | None:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,7 +52,7 @@ class DatasetDrops(StreamJob):
         if not names:
             return
         log.info("Enriching datasets %s", names)
-        bars = union_all(self._read(name) for name in names)
+        bars = union_all(side_by_side(self.spark, *(partial(self._read, name) for name in names)))
         enriched = enrich(bars, key=["dataset_name", *series_keys(bars)]).drop(*FILE_ORDER)
         written = self._enriched.write(nan_as_null(enriched), batch_id)
         summaries = new.join(summarize(written, by=["dataset_name"]), "dataset_name", "left")
