@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.frames import report_frame
 from candlewick.functions.names import all_quoted
 from candlewick.scratch import checkpoint
 
@@ -27,6 +28,8 @@ BLOCKS_PER_CORE = 4
 
 # A key at the lowest limit shows in the sample this often, which sizes it within about 7 percent.
 SAMPLE_HITS = 200
+# One job finds the total and the largest keys. A second is needed only if all of those are heavy.
+LARGEST_KEYS = 100
 
 _KEY_HASH = "_key_hash"
 
@@ -61,21 +64,22 @@ def measure_skew(key_rows: DataFrame, max_key_rows: int | None = None) -> Skew:
     fixed_limit = max_key_rows or int(spark.conf.get(MAX_KEY_ROWS_SETTING, "0"))
     fraction = min(1.0, SAMPLE_HITS / (fixed_limit or LOWEST_LIMIT))
     keys = tuple(key_rows.columns)
-    sizes = (
-        key_rows.sample(fraction=fraction, seed=0)
-        .groupBy(_key_hash(keys).alias(_KEY_HASH))
-        .agg((F.count("*") / fraction).alias("rows"))
-    )
-    rows, largest = (int(size or 0) for size in sizes.agg(F.sum("rows"), F.max("rows")).first())
+    sampled = key_rows.sample(fraction=fraction, seed=0).select(_key_hash(keys).alias(_KEY_HASH))
+    counts = sampled.rollup(_KEY_HASH).agg(F.ceil(F.count("*") / fraction).alias("rows"))
+    sizes = dict(counts.orderBy(F.desc("rows")).take(LARGEST_KEYS))
+    rows, largest = sizes.pop(None, 0), max(sizes.values(), default=0)
 
     cores = spark.sparkContext.defaultParallelism
     fair_share = min(max(rows // cores, LOWEST_LIMIT), HIGHEST_LIMIT)
     limit = max(fixed_limit or fair_share, math.isqrt(rows))
     spread = max(largest // (cores * BLOCKS_PER_CORE), SMALLEST_BLOCK, math.isqrt(rows))
-    heavy = sizes.where(F.col("rows") > limit).select(_KEY_HASH)
-    return Skew(
-        keys, limit, largest, min(limit, spread), checkpoint(heavy) if largest > limit else None
-    )
+    heavy = None
+    if len(sizes) == LARGEST_KEYS - 1 and min(sizes.values()) > limit:
+        heavy = checkpoint(counts.where(F.col("rows") > limit).select(_KEY_HASH).dropna())
+    elif largest > limit:
+        hashes = [(key_hash,) for key_hash, size in sizes.items() if size > limit]
+        heavy = report_frame(spark, hashes, f"{_KEY_HASH} long")
+    return Skew(keys, limit, largest, min(limit, spread), heavy)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

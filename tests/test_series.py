@@ -18,6 +18,7 @@ from candlewick.operators import lookup
 from candlewick.operators.averages import scan
 from candlewick.operators.blocked_series import BLOCK
 from candlewick.operators.series import per_series
+from candlewick.operators.skew import measure_skew
 from candlewick.operators.sorted_udf import RESTART, whole_runs
 from candlewick.operators.steps import (
     POSITION,
@@ -125,6 +126,12 @@ def test_a_hot_series_is_found_and_cut_into_even_blocks(lopsided):
     assert max(group["count"] for group in groups) < 60_000
 
 
+def test_any_number_of_heavy_keys_is_found(spark):
+    keys = spark.range(90_000).select(F.expr("if(id < 75000, id % 150, id) as key"))
+    light, heavy = measure_skew(keys, max_key_rows=100).split(keys)
+    assert (light.count(), heavy.distinct().count()) == (15_000, 150)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, lookup.BROADCAST_BYTES])
 def test_a_lookup_reaches_hot_and_other_keys_alike(spark, lopsided, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", broadcast_bytes)
