@@ -21,7 +21,7 @@ from candlewick.operators.steps import Average
 # An optional array of the levels from which a block starts, in place of zeros.
 START_LEVELS = "_start_levels"
 # A level this close to its value is that value, so that a flat price gives a MACD of exactly 0.
-NOISE = 1e-14
+NOISE = 2e-15
 
 
 @dataclass(frozen=True)
