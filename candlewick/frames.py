@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from functools import reduce
 
@@ -35,6 +36,23 @@ def parquet_writer(frame: DataFrame) -> DataFrameWriter:
     return writer.options(**{f"parquet.enable.dictionary#{name}": False for name in doubles})
 
 
+@contextmanager
+def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for a ``with`` block, unless it has that value already."""
+    before = spark.conf.get(name, None)
+    if before == value:
+        yield
+        return
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, before)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that one fills the cores another leaves idle."""
     in_session = inheritable_thread_target(spark)

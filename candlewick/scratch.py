@@ -15,9 +15,10 @@ from contextvars import ContextVar
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.files import hadoop_path, qualified
-from candlewick.frames import parquet_writer
+from candlewick.frames import parquet_writer, session_setting
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _made_in_scope: ContextVar[list[str] | None] = ContextVar("made_in_scope", default=None)
 
@@ -32,10 +33,15 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def stage(frame: DataFrame, label: str = "stage") -> DataFrame:
-    """Compute a frame once, as Parquet, so that later passes read only the columns they need."""
-    path = new_folder(frame.sparkSession, label)
-    parquet_writer(frame).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+    """Compute a frame once, as Parquet, so that later passes read only the columns they need.
+
+    The shuffle files that it took are released at once, not at some later garbage collection.
+    """
+    spark = frame.sparkSession
+    path = new_folder(spark, label)
+    with session_setting(spark, SHUFFLE_CLEANUP_SETTING, "true"):
+        parquet_writer(frame).parquet(path, compression="zstd")
+    return spark.read.schema(frame.schema).parquet(path)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
