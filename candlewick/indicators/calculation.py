@@ -24,7 +24,7 @@ log = logging.getLogger(__name__)
 class Calculation:
     """A catalogue applied to a schema. Nothing is computed until it is added to a series.
 
-    An entry with an unknown kind, a missing or non-numeric input or a bad parameter is warned of,
+    An entry with an unknown kind, a missing or unsuitable input or a bad parameter is warned of,
     and its outputs are null; with ``strict`` it raises instead.
 
     Attributes:
@@ -81,6 +81,8 @@ class Calculation:
 
     def _express(self, entry: Entry) -> tuple[_Need, dict[str, Column]]:
         formula = formula_for(entry.kind)
+        if entry.kind in BUILT_IN and (unsuitable := set(filter(self._is_raw, entry.inputs))):
+            raise ValueError(f"there is no numeric column {min(unsuitable)!r}")
         inputs, sources = zip(*(self._input(name) for name in entry.inputs))
         integers = {
             id(value): column(name)
@@ -99,7 +101,12 @@ class Calculation:
             if entry.warmup_rows:
                 values[name] = F.when(past.position > entry.warmup_rows, values[name])
         if entry.kind not in BUILT_IN:
-            _analyse(sources, past.layers, values, self._schema)
+            stand_ins = {
+                helper: column(name) if self._is_raw(name) else F.lit(None).cast("double")
+                for name, source in zip(entry.inputs, sources)
+                for helper in source.layers[0]
+            }
+            _analyse([stand_ins, *past.layers, values], self._schema)
         if past.error is not None:
             self.errors[entry.label] = past.error
         return _Need(past.layers, sources), values
@@ -109,15 +116,20 @@ class Calculation:
         if name not in self._inputs:
             if name in self.outputs:
                 value, sources = self.outputs[name], [self._writers[name]]
-            elif isinstance(self._types.get(name), NumericType):
+            elif name in self._types:
                 value, sources = column(name), []
             else:
-                raise ValueError(f"there is no numeric column {name!r}")
+                raise ValueError(f"there is no column {name!r}")
             helper = f"_input_{len(self._needs)}"
-            self._needs.append(_Need([{helper: finite(value)}], sources))
+            cleaned = value if self._is_raw(name) else finite(value)
+            self._needs.append(_Need([{helper: cleaned}], sources))
             self._inputs[name] = F.col(helper), self._needs[-1]
         return self._inputs[name]
 
+    def _is_raw(self, name: str) -> bool:
+        """Tell whether a column holds something other than numbers, such as dates or text."""
+        return name in self._types and not isinstance(self._types[name], NumericType)
+
 
 @dataclass(eq=False)
 class _Need:
@@ -127,13 +139,10 @@ class _Need:
     sources: Sequence[_Need] = field(default_factory=list)
 
 
-def _analyse(
-    inputs: Sequence[_Need], layers: Sequence[Layer], outputs: Layer, schema: StructType
-) -> None:
+def _analyse(layers: Sequence[Layer], schema: StructType) -> None:
     """Have Spark check an entry by itself, so that an expression it rejects fails no other."""
-    blanks = {name: F.lit(None).cast("double") for need in inputs for name in need.layers[0]}
-    rows = SparkSession.active().createDataFrame([], schema).withColumns(blanks)
-    Series.of(rows, list(blanks), list(blanks)).add(*layers, outputs)
+    rows = SparkSession.active().createDataFrame([], schema).withColumn("_alone", F.lit(0))
+    Series.of(rows, ["_alone"], ["_alone"]).add(*layers)
 
 
 def _shared_layers(needs: Sequence[_Need]) -> Iterator[Layer]:

@@ -1,13 +1,15 @@
 """The indicators that a catalogue can name, and the four ways to add one.
 
 Whichever way it is added, an indicator gets the catalogue's warm-up rule and failure isolation.
-Inputs are doubles in which NaN and the infinities have become missing.
+Numeric inputs are doubles in which NaN and the infinities have become missing; dates, texts and
+other inputs come as they are. Every way can be cut into blocks, so each works at any series length.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from functools import partial
+from numbers import Integral
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from candlewick.operators.python_steps import ERROR_FIELD
 from candlewick.operators.steps import Fold, Mapped, PythonStep
 
 Formula = Callable[..., Mapping[str, Column]]
-Lookback = int | Callable[..., int] | None
+Lookback = int | Callable[..., int]
 
 BUILT_IN: Mapping[str, Formula] = {
     "rsi": momentum.rsi,
@@ -57,9 +59,7 @@ def register_formula(kind: str, formula: Formula) -> None:
     _registered[kind] = formula
 
 
-def register_function(
-    kind: str, function: Callable, outputs: str, lookback: Lookback = None
-) -> None:
+def register_function(kind: str, function: Callable, outputs: str, lookback: Lookback) -> None:
     """Add an indicator written in pandas.
 
     Args:
@@ -67,19 +67,21 @@ def register_function(
         function: ``function(*inputs, **params)`` returns one value per row for each output.
         outputs: The outputs' names and types, such as ``"upper double, lower double"``.
         lookback: How many earlier rows a value depends on, or a function of the parameters that
-            says so. Without it the function needs whole series and cannot run on very long ones.
+            says so. An indicator that depends on all earlier rows takes ``register_stateful``.
     """
+    rows_for = _checked(lookback)
 
     def formula(past: History, *inputs: Column, **params) -> dict[str, Column]:
-        rows = lookback(**params) if callable(lookback) else lookback
-        step = Mapped(partial(function, **params), inputs, outputs, past.label, rows)
+        bound = partial(function, **params)
+        step = Mapped(bound, inputs, outputs, past.label, rows_for(**params))
         return _outputs_of(step, past)
 
     register_formula(kind, formula)
 
 
-def register_class(kind: str, indicator: type, outputs: str, lookback: Lookback = None) -> None:
+def register_class(kind: str, indicator: type, outputs: str, lookback: Lookback) -> None:
     """Add a class that is built from pandas Series and has one method for each output."""
+    rows_for = _checked(lookback)
 
     def formula(past: History, *inputs: Column, **params) -> dict[str, Column]:
         fields = [field for field in StructType.fromDDL(outputs) if past.wants(field.name)]
@@ -89,26 +91,57 @@ def register_class(kind: str, indicator: type, outputs: str, lookback: Lookback
             instance = indicator(*series, **params)
             return {method: getattr(instance, method)() for method in methods}
 
-        rows = lookback(**params) if callable(lookback) else lookback
-        step = Mapped(evaluate, inputs, StructType(fields).toDDL(), past.label, rows)
+        step = Mapped(evaluate, inputs, StructType(fields).toDDL(), past.label, rows_for(**params))
         return _outputs_of(step, past)
 
     register_formula(kind, formula)
 
 
-def register_stateful(kind: str, function: Callable, outputs: str) -> None:
+def register_stateful(
+    kind: str,
+    function: Callable,
+    outputs: str,
+    merge: Callable[[object, object], object] | None = None,
+    exact_integers: bool = False,
+) -> None:
     """Add a path-dependent indicator, which works through its series a stretch at a time.
 
-    ``function(state, *inputs, **params)`` returns the outputs by name and the state from which the
-    next stretch continues. The first state is ``None``; later ones should be plain Python values.
+    Args:
+        kind: The name that catalogue entries use.
+        function: ``function(state, *inputs, **params)`` returns the outputs by name and the state
+            from which the next stretch continues. The first state is ``None``; later ones should
+            be plain Python values.
+        outputs: The outputs' names and types.
+        merge: ``merge(earlier, later)`` gives the state after two stretches from the states in
+            which each ends if it starts from ``None``. With it a long series takes two passes.
+            Without it, one that never forgets its start is worked through block after block.
+        exact_integers: Hand integer columns over as pandas ``Int64``, not as doubles.
     """
 
     def formula(past: History, *inputs: Column, **params) -> dict[str, Column]:
-        return _outputs_of(Fold(partial(function, **params), inputs, outputs, past.label), past)
+        if exact_integers:
+            integers = map(past.as_integer, inputs)
+            inputs = [x if raw is None else raw.cast("long") for x, raw in zip(inputs, integers)]
+        step = Fold(partial(function, **params), inputs, outputs, past.label, merge)
+        return _outputs_of(step, past)
 
     register_formula(kind, formula)
 
 
+def _checked(lookback: Lookback) -> Callable[..., int]:
+    """The lookback as a function of an entry's parameters. A fixed one is checked at once."""
+
+    def rows_for(**params) -> int:
+        rows = lookback(**params) if callable(lookback) else lookback
+        if not isinstance(rows, Integral) or rows < 0:
+            raise ValueError(f"lookback must be a number of rows, not {rows!r}")
+        return rows
+
+    if not callable(lookback):
+        rows_for()
+    return rows_for
+
+
 def _outputs_of(step: PythonStep, past: History) -> dict[str, Column]:
     result = past.take(step)
     past.error = result[ERROR_FIELD]

@@ -25,8 +25,8 @@ from candlewick.operators.averages import (
 )
 from candlewick.operators.handover import start_states
 from candlewick.operators.lookup import look_up
-from candlewick.operators.python_steps import ERROR_FIELD
-from candlewick.operators.skew import MAX_KEY_ROWS_SETTING, Skew
+from candlewick.operators.python_steps import ERROR_FIELD, START_STATE
+from candlewick.operators.skew import Skew
 from candlewick.operators.steps import POSITION, Average, Fold, Layer, PythonStep, Running, reach_of
 from candlewick.operators.whole_series import Series
 from candlewick.scratch import stage
@@ -35,10 +35,6 @@ BLOCK = "_block"
 LAST_BLOCK = "_last_block"
 
 
-class SeriesTooLong(ValueError):
-    """Code that needs a whole series at once was given one that does not fit in a task."""
-
-
 @dataclass(frozen=True)
 class BlockedSeries(Series):
     """Long series in blocks of consecutive positions.
@@ -145,17 +141,11 @@ class BlockedSeries(Series):
         if isinstance(step, Fold):
             rows = self._rereadable().frame
             with_states = look_up(rows, start_states(rows, step, self.keys, BLOCK), self.group)
-            frame = self._called(with_states, name, step)
-        elif step.lookback is not None:
-            frame = self._overlapped(step.lookback, 0, lambda rows: self._called(rows, name, step))
-        elif self.skew.largest <= self.skew.limit:
-            whole = Series(self.frame, self.keys, self.order)
-            return self._after_python(whole.add({name: step}).frame)
+            opens_block = (F.col(POSITION) - 1) % self.skew.block_rows == 0
+            state = F.when(opens_block, F.col(START_STATE))
+            frame = self._called(with_states.withColumn(START_STATE, state), name, step)
         else:
-            raise SeriesTooLong(
-                f"A series of about {self.skew.largest} rows has to be cut into blocks. Give the "
-                f"indicator a lookback, make it stateful, or raise {MAX_KEY_ROWS_SETTING}."
-            )
+            frame = self._overlapped(step.lookback, 0, lambda rows: self._called(rows, name, step))
         if step.label is None:
             return self._after_python(frame)
         return replace(self, frame=self._spread_errors(stage(frame, "called"), name), costly=False)

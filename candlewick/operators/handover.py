@@ -1,18 +1,21 @@
 """Find the state in which each block of a long series starts, for code that can only run in order.
 
-All blocks first run side by side as if each began the series. A block is then *stale*, and runs
-again, until it has started from the state in which the block before it ended. With none stale,
-every state is exact, by induction from the first block.
-
-That takes few passes for the two kinds of data there are. Where prices move, an indicator forgets
-how it started, and its end state is right at once. Where they stand still, blocks pass their state
-on unchanged, so a whole run of such blocks is given the state from before the run. Code that does
-neither advances one block per pass.
+All blocks first run side by side as if each began the series. If the code can merge two states,
+their end states are then chained, and that is all.
+
+Otherwise a block is *stale*, and runs again, until it has started from the state in which the block
+before it ended. With none stale, every state is exact, by induction from the first block. That
+takes few passes for the two kinds of data there are. Where prices move, an indicator forgets how it
+started, and its end state is right at once. Where they stand still, blocks pass their state on
+unchanged, so a whole run of such blocks is given the state from before the run. Code that does
+neither advances one block per pass, and each of those passes reads only the blocks that are due.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Sequence
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -21,7 +24,10 @@ from pyspark.sql import functions as F
 from candlewick.operators.lookup import look_up
 from candlewick.operators.python_steps import START_STATE, Call, input_columns
 from candlewick.operators.steps import POSITION, Fold
-from candlewick.scratch import checkpoint
+from candlewick.scratch import checkpoint, stage
+
+# After so many passes the rows are staged by block, so that further ones can skip most of them.
+_UNSTAGED_PASSES = 2
 
 
 def start_states(rows: DataFrame, step: Fold, keys: Sequence[str], block: str) -> DataFrame:
@@ -44,14 +50,42 @@ def start_states(rows: DataFrame, step: Fold, keys: Sequence[str], block: str) -
         return F.last(F.when(changes_state, value), ignorenulls=True).over(earlier)
 
     runs = run(narrow.withColumn(START_STATE, F.lit(None).cast("binary")))
+    if step.merge:
+        chain = _chaining(step.merge, block)
+        return runs.groupBy(*keys).applyInArrow(chain, schema).drop("_end")
     due = stale = ~F.col(START_STATE).eqNullSafe(F.col("_handed"))
-    while True:
+    for passes in count():
         handed = runs.withColumn("_handed", at_last_change(F.col("_end")))
         runs = checkpoint(handed.withColumn("_due", due))
         starts = runs.where("_due").select(*group, F.col("_handed").alias(START_STATE))
-        if starts.isEmpty():
+        first_due, last_due = starts.agg(F.min(block), F.max(block)).first()
+        if first_due is None:
             return runs.select(*group, START_STATE)
+        if passes == _UNSTAGED_PASSES:
+            narrow = stage(narrow.repartitionByRange(block, *keys).sortWithinPartitions(block))
+        waiting = narrow.where(F.col(block).between(first_due, last_due))
         settled = runs.where(~F.col("_due")).select(*schema.names)
-        runs = settled.unionByName(run(look_up(narrow, starts, group, "inner")))
+        runs = settled.unionByName(run(look_up(waiting, starts, group, "inner")))
         # From now on a block waits if the state it would get is itself about to be replaced.
         due = stale & ~at_last_change(stale).eqNullSafe(True)
+
+
+def _chaining(merge: Callable, block: str) -> Callable[[pa.Table], pa.Table]:
+    """A function that gives each block of a series the merged end states of those before it."""
+
+    def merged(earlier: object, later: object) -> object:
+        if earlier is None or later is None or isinstance(earlier, Exception):
+            return later if earlier is None else earlier
+        try:
+            return merge(earlier, later)
+        except Exception as error:
+            return RuntimeError(f"its states could not be merged: {error!r}")
+
+    def chain(runs: pa.Table) -> pa.Table:
+        runs, state, starts = runs.sort_by(block), None, []
+        for end in runs["_end"].to_pylist():
+            starts.append(pickle.dumps(state))
+            state = merged(state, pickle.loads(end))
+        return runs.set_column(runs.column_names.index(START_STATE), START_STATE, pa.array(starts))
+
+    return chain

@@ -7,6 +7,7 @@ import pickle
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_type
@@ -19,6 +20,7 @@ log = logging.getLogger(__name__)
 
 ERROR_FIELD = "error"
 # The pickled state from which a block's fold starts; absent or null at the start of a series.
+# An exception in its place says why the state could not be found.
 START_STATE = "_start_state"
 
 
@@ -70,10 +72,13 @@ class Call:
             return pa.repeat(failure, rows.num_rows), None
 
     def _evaluate(self, rows: pa.Table) -> tuple[pa.Array, object]:
-        inputs = [rows[name].to_pandas().copy() for name in self.inputs]
+        exact = {pa.int64(): pd.Int64Dtype()}.get
+        inputs = [rows[name].to_pandas(types_mapper=exact).copy() for name in self.inputs]
         if self.stateful:
             saved = rows[START_STATE][0].as_py() if START_STATE in rows.column_names else None
-            values, state = self.function(pickle.loads(saved) if saved else None, *inputs)
+            if isinstance(state := pickle.loads(saved) if saved else None, Exception):
+                raise state
+            values, state = self.function(state, *inputs)
         else:
             values, state = self.function(*inputs), None
         *fields, error_field = self.result

@@ -163,20 +163,21 @@ class PythonStep:
 
 @dataclass(frozen=True, eq=False)
 class Mapped(PythonStep):
-    """``function(*inputs)`` returns the fields by name and reads ``lookback`` earlier rows at most.
+    """``function(*inputs)`` returns the fields by name. It reads ``lookback`` earlier rows."""
 
-    Without a ``lookback`` it cannot be cut, and is refused for a series too long for one task.
-    """
-
-    lookback: int | None = None
+    lookback: int = 0
 
 
+@dataclass(frozen=True, eq=False)
 class Fold(PythonStep):
     """``function(state, *inputs)`` returns the fields by name and the state after the last row.
 
-    The state is ``None`` at the start of a series, and has to be small and picklable.
+    The state is ``None`` at the start of a series, and has to be small and picklable. If given,
+    ``merge`` combines the states of two consecutive stretches that each started from ``None``.
     """
 
+    merge: Callable[[object, object], object] | None = None
+
 
 Step = Column | Nearby | Running | Average | PythonStep
 

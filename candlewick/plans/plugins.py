@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import operator
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -13,15 +15,19 @@ from candlewick.indicators.catalogue import Entry, default_entries, output_colum
 from candlewick.indicators.enrich import enrich, report_failures
 from candlewick.indicators.history import History
 from candlewick.indicators.registry import register_class, register_formula, register_stateful
-from candlewick.operators.bars import BAR_IDENTITY
+from candlewick.jobs.incremental import IncrementalEnrichment
+from candlewick.operators.bars import BAR_IDENTITY, BAR_VALUES
 from candlewick.operators.steps import Rolling
 from candlewick.plans.indicators import indicator_columns
-from candlewick.scratch import stage
+from candlewick.scratch import new_folder, stage
 from candlewick.sources.tables import read_table
 
 # A price has to pass the stop by more than this to reverse the trend.
 REVERSAL_MARGIN = 1e-9
 
+# For each day and exchange, the volume traded and its sum weighted by price.
+Sessions = dict[tuple[int, str], tuple[int, float]]
+
 
 def price_channel(past: History, high: Column, low: Column, *, window: int) -> dict[str, Column]:
     """The extremes of the last ``window`` bars, skipping missing values, and the high's age."""
@@ -58,6 +64,44 @@ def parabolic_sar(
     return {"sar": stops, "trend": trends}, state
 
 
+def running_total(total: int | None, amounts: pd.Series) -> tuple[dict, int]:
+    """The exact sum of whole numbers so far, skipping missing ones."""
+    _, *totals = accumulate(amounts.fillna(0).tolist(), initial=total or 0)
+    return {"total": list(map(_as_long, totals))}, totals[-1]
+
+
+def session_vwap(
+    sessions: Sessions | None,
+    moment: pd.Series,
+    exchange: pd.Series,
+    high: pd.Series,
+    low: pd.Series,
+    close: pd.Series,
+    volume: pd.Series,
+) -> tuple[dict, Sessions]:
+    """The volume and its average typical price so far in the bar's day on its exchange.
+
+    A late bar joins its own session, so all stay open. A bar that lacks any input is skipped.
+    """
+    sessions, volumes, prices = dict(sessions or {}), [None] * len(close), [None] * len(close)
+    day = pd.Series(moment.to_numpy().astype("datetime64[D]").astype(np.int64))
+    bars = pd.concat([day, exchange, (high + low + close) / 3, volume], axis=1)[moment.notna()]
+    bars = bars.dropna()
+    columns = (values.tolist() for _, values in bars.items())
+    for row, *session, price, amount in zip(bars.index, *columns):
+        traded, turnover = sessions.get(tuple(session), (0, 0.0))
+        traded, turnover = sessions[tuple(session)] = traded + amount, turnover + amount * price
+        volumes[row], prices[row] = _as_long(traded), turnover / traded if traded else None
+    return {"volume": volumes, "vwap": prices}, sessions
+
+
+def merge_sessions(earlier: Sessions, later: Sessions) -> Sessions:
+    """Add up the sessions of two stretches."""
+    both = earlier.keys() & later.keys()
+    added = {key: tuple(map(operator.add, earlier[key], later[key])) for key in both}
+    return earlier | later | added
+
+
 class CloseMoves:
     """The close's change and logarithm. The logarithm raises on a close of 0 or less."""
 
@@ -85,9 +129,27 @@ def custom_indicator(spark: SparkSession, folder: str) -> DataFrame:
 
 def custom_stateful_indicator(spark: SparkSession, folder: str) -> DataFrame:
     """The parabolic stop-and-reverse, plugged in as a stateful Python function."""
-    register_stateful("parabolic_sar", parabolic_sar, "sar double, trend int")
-    outputs, params = {"sar": "sar", "trend": "trend"}, {"step": 0.02, "max_step": 0.2}
-    entry = Entry("parabolic_sar", ["high_price", "low_price"], outputs, params)
+    return indicator_columns(spark, folder, [_parabolic_stop()])
+
+
+def continue_stateful_indicator(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry the parabolic stop and the total volume on over the updates, from their saved state."""
+    register_stateful(
+        "running_total", running_total, "total long", merge=operator.add, exact_integers=True
+    )
+    catalogue = [_parabolic_stop(), Entry("running_total", ["volume"], {"total": "total_volume"})]
+    enrichment = IncrementalEnrichment(spark, new_folder(spark, "incremental"), catalogue)
+    enrichment.start(read_table(spark, folder, "price_bars"))
+    appended = enrichment.extend(read_table(spark, folder, "bar_updates"))
+    return appended.select(*BAR_IDENTITY, *output_columns(catalogue))
+
+
+def custom_session_vwap(spark: SparkSession, folder: str) -> DataFrame:
+    """A VWAP that restarts with each day on each exchange: a plug-in that reads dates and text."""
+    results = "volume long, vwap double"
+    register_stateful("session_vwap", session_vwap, results, merge_sessions, exact_integers=True)
+    inputs = ["trading_date", "exchange_code", *BAR_VALUES]
+    entry = Entry("session_vwap", inputs, {"volume": "session_volume", "vwap": "session_vwap"})
     return indicator_columns(spark, folder, [entry])
 
 
@@ -104,3 +166,13 @@ def failure_isolation(spark: SparkSession, folder: str) -> DataFrame:
     enriched = stage(enrich(bars, catalogue, errors_column="errors"), "enriched")
     report_failures(enriched, "errors")
     return enriched.select(*BAR_IDENTITY, *output_columns(catalogue))
+
+
+def _parabolic_stop() -> Entry:
+    register_stateful("parabolic_sar", parabolic_sar, "sar double, trend int")
+    outputs, params = {"sar": "sar", "trend": "trend"}, {"step": 0.02, "max_step": 0.2}
+    return Entry("parabolic_sar", ["high_price", "low_price"], outputs, params)
+
+
+def _as_long(number: int) -> int | None:
+    return number if -(2**63) <= number < 2**63 else None

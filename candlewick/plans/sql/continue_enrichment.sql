@@ -1,8 +1,4 @@
-WITH fresh AS (
-    SELECT DISTINCT updates.* FROM bar_updates updates
-    LEFT JOIN (SELECT ticker, max(bar_id) AS last_id FROM price_bars GROUP BY ticker) USING (ticker)
-    WHERE last_id IS NULL OR bar_id > last_id
-),
+WITH fresh AS ($later_updates),
 series AS (
     SELECT *, ticker AS series_key, row_number() OVER (PARTITION BY ticker ORDER BY bar_id) AS i
     FROM (SELECT *, false AS is_new FROM price_bars UNION ALL SELECT *, true FROM fresh)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from unittest.mock import Mock
 
 import pytest
@@ -16,12 +17,12 @@ from candlewick import (
     register_function,
     register_stateful,
 )
+from candlewick.indicators.catalogue import default_entries
 from candlewick.indicators.enrich import report_failures
 from candlewick.operators import handover
-from candlewick.operators.blocked_series import SeriesTooLong
 from candlewick.operators.skew import MAX_KEY_ROWS_SETTING
 from candlewick.operators.steps import Rolling
-from candlewick.plans.plugins import CloseMoves, parabolic_sar
+from candlewick.plans.plugins import CloseMoves, parabolic_sar, running_total
 from tests.builders import changed, flat, frame, null_rows, ramp, values, zigzag
 
 MOVES = Entry("moves", ["close_price"], {"change": "change", "logarithm": "logarithm"})
@@ -58,17 +59,44 @@ def test_a_pandas_function_with_a_lookback(spark, either_route):
     assert result["median"] == [None] * 14 + list(range(108, 134))
 
 
-def test_a_function_without_a_lookback_gets_its_whole_series(spark):
-    register_function("share", lambda close: {"share": close / close.iloc[-1]}, "share double")
-    entry = Entry("share", ["close_price"], {"share": "share"})
-    for bars in (frame(spark, ramp()), frame(spark, ramp()).drop("ticker")):
-        assert values(enrich(bars, [entry]))["share"] == [close / 140 for close in range(101, 141)]
+@pytest.mark.parametrize("register", [register_function, register_class])
+def test_code_that_cannot_be_cut_into_blocks_is_refused_at_registration(register):
+    with pytest.raises(TypeError, match="lookback"):
+        register("whole", CloseMoves, "change double")
+    with pytest.raises(ValueError, match="lookback"):
+        register("whole", CloseMoves, "change double", lookback=None)
 
 
-def test_a_function_without_a_lookback_is_refused_a_long_series(spark, small_tasks):
-    register_function("same", lambda close: {"same": close}, "same double")
-    with pytest.raises(SeriesTooLong):
-        enrich(frame(spark, ramp()), [Entry("same", ["close_price"], {"same": "same"})])
+def test_a_lookback_that_turns_out_unusable_blanks_only_its_entry(spark, either_route):
+    register_function("same", lambda close: {"same": close}, "same double", lambda: None)
+    catalogue = [Entry("same", ["close_price"], {"same": "same"}), *default_entries("obv")]
+    result = values(enrich(frame(spark, ramp(3)), catalogue))
+    assert (result["same"], result["obv"]) == ([None] * 3, [1000, 2000, 3000])
+
+
+def test_a_mergeable_state_is_exact_and_needs_no_repeated_passes(spark, small_tasks, monkeypatch):
+    register_stateful("total", running_total, "total long", operator.add, exact_integers=True)
+    monkeypatch.setattr(handover, "checkpoint", None)
+    bars = frame(spark, changed(changed(ramp(100), [1], volume=2**60 + 1), [2], volume=None))
+    result = values(enrich(bars, [Entry("total", ["volume"], {"total": "total"})], strict=True))
+    assert result["total"] == [2**60 + 1 + 1000 * max(row - 1, 0) for row in range(100)]
+
+
+def test_a_merge_that_raises_blanks_its_series(spark, small_tasks):
+    register_stateful("total", running_total, "total long", operator.concat, exact_integers=True)
+    entry = Entry("total", ["volume"], {"total": "total"})
+    result = values(enrich(frame(spark, ramp(16)), [entry]))
+    assert result["total"] == [None] * 16
+
+
+def test_plug_ins_read_dates_and_text_but_built_in_indicators_do_not(spark):
+    register_formula("tag", lambda past, day, name: {"tag": F.concat(name, F.dayofmonth(day))})
+    catalogue = [
+        Entry("tag", ["trading_date", "ticker"], {"tag": "tag"}),
+        Entry("roc", ["ticker"], {"roc": "roc"}, {"window": 1}),
+    ]
+    result = values(enrich(frame(spark, ramp(2)), catalogue))
+    assert (result["tag"], result["roc"]) == (["ramp1", "ramp2"], [None, None])
 
 
 def test_a_stateful_function_that_never_forgets(spark, either_route):
