@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from candlewick.frames import parquet_writer
+
+# The folders that ``write_new_folder`` has made since this application began.
+_made_in_this_run: set[str] = set()
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -37,6 +42,28 @@ def finished_writes(spark: SparkSession, folder: str) -> list[str]:
     return [marker.removesuffix("/_SUCCESS") for marker in matching(spark, f"{folder}/*/_SUCCESS")]
 
 
+def write_new_folder(rows: DataFrame, path: str) -> DataFrame:
+    """Write Parquet to a folder that does not exist yet, and return the rows as stored."""
+    spark = rows.sparkSession
+    if exists(spark, path):
+        raise FileExistsError(path)
+    _made_in_this_run.add(qualified(spark, path))
+    try:
+        parquet_writer(rows).parquet(path)
+    except Exception:
+        discard_own_folders(spark, [qualified(spark, path)])
+        raise
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def discard_own_folders(spark: SparkSession, paths: Iterable[str]) -> None:
+    """Remove those of the qualified paths that this run made. Any other is left alone."""
+    for path in _made_in_this_run.intersection(paths):
+        system, location = hadoop_path(spark, path)
+        system.delete(location, True)
+        _made_in_this_run.discard(path)
+
+
 def data_files(spark: SparkSession, pattern: str) -> Iterator[str]:
     """Walk the files under a path or glob pattern lazily, skipping those that Spark skips."""
     for root in matching(spark, pattern):

@@ -6,8 +6,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from candlewick.files import finished_writes
-from candlewick.frames import parquet_writer
+from candlewick.files import discard_own_folders, finished_writes, write_new_folder
 from candlewick.sinks.database import Database
 
 _REPLACE, _APPEND = "replace", "append"
@@ -17,8 +16,9 @@ class FolderDatabase(Database):
     """Each table is a folder, with a numbered subfolder for every load.
 
     A load counts once Spark has put its ``_SUCCESS`` marker in place, and the table is the last
-    replacing load plus the appends after it. Nothing is moved or removed, so a failed load harms no
-    reader, and a table can be rebuilt from itself. Expire old loads with the store's own tools.
+    replacing load plus the appends after it. Nothing is moved, so a failed load harms no reader,
+    and a table can be rebuilt from itself. The version before the current one stays for readers
+    under way. Older loads are removed if this run made them; ``superseded`` lists the others.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -29,14 +29,22 @@ class FolderDatabase(Database):
         return bool(self._loads(table))
 
     def read(self, table: str) -> DataFrame:
-        loads = self._loads(table)
-        if not loads:
-            raise FileNotFoundError(f"There is no table {table} in {self._root}")
-        first = max(place for place, load in enumerate(loads) if load.endswith(_REPLACE))
-        replaced = self._spark.read.parquet(loads[first])
-        if first == len(loads) - 1:
+        first, *appends = self.paths(table)
+        replaced = self._spark.read.parquet(first)
+        if not appends:
             return replaced
-        return self._spark.read.schema(replaced.schema).parquet(*loads[first:])
+        return self._spark.read.schema(replaced.schema).parquet(first, *appends)
+
+    def paths(self, table: str) -> list[str]:
+        """The Parquet folders that make up the table now, for other programs to read."""
+        versions = self._versions(table)
+        if not versions:
+            raise FileNotFoundError(f"There is no table {table} in {self._root}")
+        return versions[-1]
+
+    def superseded(self, table: str) -> list[str]:
+        """The folders of versions that have been replaced twice, which may be expired."""
+        return [load for version in self._versions(table)[:-2] for load in version]
 
     def _write(self, rows: DataFrame, table: str, append: bool) -> DataFrame:
         if append and (foreign := set(rows.dtypes) - set(self.read(table).dtypes)):
@@ -44,8 +52,17 @@ class FolderDatabase(Database):
         numbers = [int(load.rpartition("/")[2].partition("-")[0]) for load in self._loads(table)]
         name = f"{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex}"
         path = f"{self._root}/{table}/{name}-{_APPEND if append else _REPLACE}"
-        parquet_writer(rows).parquet(path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        written = write_new_folder(rows, path)
+        discard_own_folders(self._spark, self.superseded(table))
+        return written
+
+    def _versions(self, table: str) -> list[list[str]]:
+        versions = []
+        for load in self._loads(table):
+            if load.endswith(_REPLACE) or not versions:
+                versions.append([])
+            versions[-1].append(load)
+        return versions
 
     def _loads(self, table: str) -> list[str]:
         return finished_writes(self._spark, f"{self._root}/{table}")

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
-from functools import partial
+from collections import defaultdict
+from functools import partial, reduce
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.files import qualified
+from candlewick.files import matching, qualified
 from candlewick.frames import side_by_side, union_all
 from candlewick.indicators.catalogue import INDICATOR_COLUMNS
 from candlewick.indicators.enrich import enrich, series_keys
@@ -26,15 +28,15 @@ log = logging.getLogger(__name__)
 class DatasetDrops(StreamJob):
     """Enriches every dataset that is moved into a landing folder, alone and exactly once.
 
-    A dataset is a Parquet file or a folder of them, and all have the same columns. The stream only
-    carries file names: the first one seen of a dataset has all its files read, so a batch border
-    never cuts a series. ``summaries`` has a row for each dataset that is done.
+    A dataset is a Parquet file or a folder of them, with any columns that the enrichment job takes.
+    Those of one layout are enriched and stored together. The stream only carries file names: the
+    first one seen of a dataset has all its files read, so a batch border never cuts a series.
+    ``summaries`` has a row for each dataset that is done.
     """
 
     def __init__(self, spark: SparkSession, folder: str, landing: str):
         super().__init__(spark, folder)
         self.summaries = BatchLog(spark, f"{folder}/summaries")
-        self._enriched = BatchLog(spark, f"{folder}/enriched")
         self._landing = qualified(spark, landing)
 
     def arrivals(self, max_files: int = 100) -> DataFrame:
@@ -52,15 +54,31 @@ class DatasetDrops(StreamJob):
         if not names:
             return
         log.info("Enriching datasets %s", names)
-        bars = union_all(side_by_side(self.spark, *(partial(self._read, name) for name in names)))
-        enriched = enrich(bars, key=["dataset_name", *series_keys(bars)]).drop(*FILE_ORDER)
-        written = self._enriched.write(nan_as_null(enriched), batch_id)
-        summaries = new.join(summarize(written, by=["dataset_name"]), "dataset_name", "left")
+        layouts = defaultdict(list)
+        for bars in side_by_side(self.spark, *(partial(self._read, name) for name in names)):
+            layouts[sha256(repr(bars.dtypes).encode()).hexdigest()[:16]].append(bars)
+        written = [self._enrich(union_all(layouts[name]), name, batch_id) for name in layouts]
+        summaries = union_all(summarize(rows, by=["dataset_name"]) for rows in written)
         empty = {"row_count": 0, "feature_count": len(INDICATOR_COLUMNS)}
-        self.summaries.write(summaries.fillna(empty), batch_id)
+        self.summaries.write(new.join(summaries, "dataset_name", "left").fillna(empty), batch_id)
 
     def result(self) -> DataFrame:
-        return self._enriched.read()
+        """All datasets, with every column that any has, in the widest of its types."""
+        layouts = self.by_layout()
+        if not layouts:
+            raise FileNotFoundError(f"No dataset has been enriched into {self.folder}")
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), layouts)
+
+    def by_layout(self) -> list[DataFrame]:
+        """The enriched datasets as they are stored: a table for each set of columns and types."""
+        folders = matching(self.spark, f"{self.folder}/enriched/*")
+        logs = (BatchLog(self.spark, folder) for folder in folders)
+        return [each.read() for each in logs if each.last_batch() is not None]
+
+    def _enrich(self, bars: DataFrame, layout: str, batch_id: int) -> DataFrame:
+        enriched = enrich(bars, key=["dataset_name", *series_keys(bars)]).drop(*FILE_ORDER)
+        table = BatchLog(self.spark, f"{self.folder}/enriched/{layout}")
+        return table.write(nan_as_null(enriched), batch_id)
 
     def _read(self, name: str) -> DataFrame:
         bars = read_in_delivery_order(self.spark, f"{self._landing}/{name}")

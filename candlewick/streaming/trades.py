@@ -15,7 +15,7 @@ from candlewick.streaming.job import StreamJob
 
 
 class TradeWindows(StreamJob):
-    """Keeps one bar per ticker and time window up to date, in a table partitioned by day.
+    """Keeps one bar per ticker and time window up to date, in a table partitioned by hour.
 
     A batch's first-time trades are rolled into partial bars and combined with the stored ones. Each
     bar notes the last batch that it includes, so a batch that is run again is not counted twice.
@@ -26,7 +26,7 @@ class TradeWindows(StreamJob):
         self.quarantine = BatchLog(spark, f"{folder}/quarantine")
         self._length, self._slide = length, slide
         self._trades = BatchLog(spark, f"{folder}/trades")
-        self._bars = PartitionedTable.daily(spark, f"{folder}/bars")
+        self._bars = PartitionedTable.hourly(spark, f"{folder}/bars")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = unseen(passing(batch, trade_checks()), self._trades.before(batch_id), "trade_id")

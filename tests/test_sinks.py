@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from candlewick import files
 from candlewick.frames import report_frame
-from candlewick.sinks.batches import BatchLog, Snapshot
+from candlewick.sinks import batches
+from candlewick.sinks.batches import BatchLog, KeyedTable, Snapshot
 from candlewick.sinks.database import TableExists
 from candlewick.sinks.folder import FolderDatabase
 from candlewick.sinks.jdbc import JdbcDatabase
@@ -153,8 +155,58 @@ def test_a_repeated_batch_replaces_only_its_own_rows(spark, tmp_path):
 
 
 def test_a_snapshot_keeps_what_a_repeated_batch_starts_from(spark, tmp_path):
-    snapshot = Snapshot(spark, str(tmp_path))
     for batch_id in range(5):
+        snapshot = Snapshot(spark, str(tmp_path))
         snapshot.write(spark.range(batch_id, batch_id + 1), batch_id)
     assert (ids(snapshot.before(4)), ids(snapshot.read())) == ([3], [4])
     assert len(list(tmp_path.iterdir())) == 3
+
+
+def test_folders_of_an_earlier_run_are_listed_but_never_removed(spark, tmp_path, monkeypatch):
+    snapshot = Snapshot(spark, str(tmp_path))
+    snapshot.write(spark.range(1), 0)
+    monkeypatch.setattr(files, "_made_in_this_run", set())
+    for batch_id in range(1, 5):
+        snapshot.write(spark.range(1), batch_id)
+    assert snapshot.superseded() == [f"file:{tmp_path}/batch-0000000000-0000"]
+    assert len(list(tmp_path.iterdir())) == 4
+
+
+def test_a_log_is_merged_into_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED_FOLDERS", 3)
+    log = BatchLog(spark, str(tmp_path))
+    for batch_id in [*range(10), 9, 10, 11]:
+        log.write(spark.range(batch_id, batch_id + 1), batch_id)
+        assert ids(log.read()) == list(range(batch_id + 1))
+    assert ids(log.before(11)) == list(range(11))
+    assert len(list(tmp_path.iterdir())) == 4
+
+
+def test_a_keyed_table_shows_the_last_rows_written_for_each_key(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(batches, "MERGED_FOLDERS", 3)
+    table = KeyedTable(spark, str(tmp_path))
+    for batch_id, tickers in enumerate(["aabc", "a", "bb", "", "d"]):
+        rows = report_frame(spark, [(name, batch_id) for name in tickers], "ticker string, id long")
+        table.write(rows, batch_id)
+    assert sorted(table.read().collect()) == [("a", 1), ("b", 2), ("b", 2), ("c", 0), ("d", 4)]
+    assert table.rows_of(spark.sql("select 'a' as ticker"), 4).collect() == [("a", 1)]
+
+
+def test_replacing_again_and_again_keeps_two_versions(spark, tmp_path):
+    database = FolderDatabase(spark, str(tmp_path))
+    for rows in range(1, 6):
+        database.save(spark.range(rows), "bars")
+    with pytest.raises(Exception, match="broken"):
+        database.save(spark.range(1).select(F.expr("bigint(raise_error('broken')) as id")), "bars")
+    assert len(list((tmp_path / "bars").iterdir())) == 2
+    assert spark.read.parquet(*database.paths("bars")).count() == 5
+
+
+def test_a_failed_replacement_leaves_a_partitioned_table_whole(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), "part", F.col("id") % 2)
+    table.replace(spark.range(3))
+    with pytest.raises(Exception, match="broken"):
+        table.replace(spark.range(100).selectExpr("if(id < 99, id, raise_error('broken')) as id"))
+    assert ids(table.read()) == [0, 1, 2]
+    table.replace(table.read().withColumn("id", F.col("id") * 2))
+    assert ids(table.read()) == [0, 2, 4]

@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from candlewick import enrich
 from candlewick.analysis.features import latest_features
@@ -68,6 +69,9 @@ def test_the_latest_table_follows_new_late_and_corrected_bars(spark, tmp_path):
     result = feed(job, frame(spark, newest), frame(spark, [*older, reused_id, newest[0]]))
     assert_same_rows(result, latest_features(frame(spark, history + newest + older)))
     assert values(job.quarantine.read())["verdict"] == ["bad_volume"]
+    upserted = spark.read.parquet(str(max(tmp_path.glob("latest/batch-*"))))
+    assert set(result.columns) <= set(upserted.columns)
+    assert values(upserted, "ticker")["ticker"] == ["ramp", "zigzag"]
 
 
 def test_alerts_are_raised_once_and_late_bars_are_set_aside(spark, tmp_path):
@@ -124,3 +128,25 @@ def test_a_dataset_is_enriched_whole_and_once_though_batches_split_its_files(spa
     assert result["dataset_name"] == ["first drop"] * 6 + ["second"] * 2
     assert result["obv"] == [1000, 2000, 3000, 4000, 5000, 6000, 1000, 2000]
     assert values(job.summaries.read(), "dataset_name")["row_count"] == [6, 2]
+
+
+def test_datasets_of_different_layouts_can_land_in_one_batch(spark, tmp_path):
+    bars = frame(spark, zigzag(20) + ramp(20))
+    closes = {
+        "trading_date": F.to_date("trading_date"),
+        "close_price": F.col("close_price").cast("decimal(14, 4)"),
+    }
+    datasets = {
+        "bars": bars,
+        "funds": bars.select("bar_id", "ticker", *closes).withColumns(closes),
+        "index": frame(spark, zigzag(20)).drop("ticker").withColumn("volume", F.lit(0.5)),
+    }
+    for name, rows in datasets.items():
+        rows.write.parquet(f"{tmp_path}/landing/{name}")
+    job = DatasetDrops(spark, f"{tmp_path}/job", f"{tmp_path}/landing")
+    job.start(job.arrivals()).awaitTermination()
+    stored = {rows.first().dataset_name: rows.drop("dataset_name") for rows in job.by_layout()}
+    for name, rows in datasets.items():
+        assert_same_rows(stored[name], enrich(rows))
+    assert len(job.result().collect()) == 100
+    assert values(job.summaries.read(), "dataset_name")["ticker_count"] == [2, 2, None]
