@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from itertools import islice
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -25,7 +26,6 @@ STORED_KINDS = ("rsi", "roc", "williams_r", "cmf", "vwap", "atr", "eom")
 
 # Larger catalogues take several passes over the bars, so that rows stay narrow.
 ENTRIES_PER_PASS = 32
-MAX_ENTRIES = 10_000
 
 _READING = "struct<spec_id: long, failed: boolean, value: double>"
 
@@ -40,11 +40,10 @@ def run_stored_catalogue(
     """
     bars = bars.select("ticker", "bar_id", *BAR_VALUES)
     skew = measure_skew(bars.select("ticker"))
-    rows = specs.take(MAX_ENTRIES + 1)
-    if len(rows) > MAX_ENTRIES:
-        raise ValueError(f"A catalogue can have at most {MAX_ENTRIES} entries")
-    starts = range(0, max(len(rows), 1), ENTRIES_PER_PASS)
-    readings = union_all(_readings(bars, rows[at : at + ENTRIES_PER_PASS], skew) for at in starts)
+    rows, passes = specs.toLocalIterator(), []
+    while (portion := list(islice(rows, ENTRIES_PER_PASS))) or not passes:
+        passes.append(_readings(bars, portion, skew))
+    readings = union_all(passes)
     database.save(readings.select("spec_id", "bar_id", "value").dropna(), table)
     summary = readings.groupBy("spec_id", "ticker", "failed").agg(
         F.count("value").alias("value_count"),

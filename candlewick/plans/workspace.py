@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.jobs.enrichment import EnrichmentJob
 from candlewick.scratch import new_folder
@@ -10,15 +10,20 @@ from candlewick.settings import Settings
 from candlewick.sinks.folder import FolderDatabase
 from candlewick.sinks.partitioned import PartitionedTable
 
+# Over two years of history, this makes cells of about four million bars.
+BARS_PER_BUCKET = 100_000_000
+LEAST_BUCKETS = 2
+
 
 def new_database(spark: SparkSession) -> FolderDatabase:
     """A database without tables."""
     return FolderDatabase(spark, new_folder(spark, "database"))
 
 
-def new_monthly_table(spark: SparkSession) -> PartitionedTable:
-    """A table, partitioned by month, that has yet to be written."""
-    return PartitionedTable.monthly(spark, new_folder(spark, "table"))
+def new_monthly_table(bars: DataFrame) -> PartitionedTable:
+    """A table that has yet to be written, with as many buckets as these bars call for."""
+    spark, buckets = bars.sparkSession, max(bars.count() // BARS_PER_BUCKET, LEAST_BUCKETS)
+    return PartitionedTable.monthly(spark, new_folder(spark, "table"), buckets)
 
 
 def new_job(spark: SparkSession, folder: str) -> EnrichmentJob:

@@ -18,6 +18,7 @@ from candlewick.jobs.maintenance import (
     with_blank_indicators,
 )
 from candlewick.jobs.validation import validate
+from candlewick.operators.bars import newest_versions
 from candlewick.sinks.folder import FolderDatabase
 from candlewick.sinks.partitioned import PartitionedTable
 from candlewick.sources.tables import SCHEMAS
@@ -75,8 +76,8 @@ def test_merging_again_changes_no_bar(spark, table, database):
     changes = values(merge_bars(feed, table, database), order="trading_date")
     merged = table.read().toArrow()
     assert changes["outcome"] == ["updated", "inserted", "inserted"]
-    assert database.read("unidentified_bars").count() == 1
     assert merge_bars(feed, table, database).isEmpty()
+    assert database.read("unidentified_bars").count() == 1
     assert_same_rows(table.read(), merged)
 
 
@@ -92,6 +93,25 @@ def test_a_refresh_repairs_later_months_only_and_can_be_repeated(spark, tmp_path
     assert files_of(tmp_path, "2024-01") == january
 
 
+@pytest.mark.parametrize("job", ["refresh", "merge"])
+def test_an_old_correction_leaves_other_buckets_alone(spark, tmp_path, database, job):
+    table = PartitionedTable.monthly(spark, f"{tmp_path}/table", buckets=4)
+    history = frame(spark, [bar for name in "ABCDEFGH" for bar in zigzag(40, name)])
+    correction = frame(spark, changed(zigzag(2, "A"), [2], bar_id=900, volume=5)[1:])
+    build = clean_features if job == "refresh" else newest_versions
+    table.replace(build(history))
+    before = set(tmp_path.glob("table/*/*/*.parquet"))
+    if job == "refresh":
+        refresh_features(table, correction)
+    else:
+        merge_bars(correction, table, database)
+    rewritten = before - set(tmp_path.glob("table/*/*/*.parquet"))
+    assert len({file.parent.name for file in rewritten}) == 1 and len(rewritten) <= 2 < len(before)
+    assert_same_rows(table.read(), build(history.union(correction)))
+    with pytest.raises(ValueError, match="4 buckets"):
+        PartitionedTable.monthly(spark, table.path).read()
+
+
 def test_a_backfill_may_start_and_end_within_a_month(spark, tmp_path, table):
     table.replace(with_blank_indicators(frame(spark, ramp(100))))
     outside = files_of(tmp_path, "2024-01"), files_of(tmp_path, "2024-04")
