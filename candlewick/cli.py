@@ -35,9 +35,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("candlewick").setLevel(logging.INFO)
     spark = SparkSession.builder.appName(f"candlewick {args.dataset}").getOrCreate()
-    report = EnrichmentJob(spark, settings).run(
-        args.dataset, args.if_exists, catalogue=args.catalogue, key=args.key, order=args.order
-    )
+    options = {name: vars(args)[name] for name in ("catalogue", "key", "order", "prefix")}
+    report = EnrichmentJob(spark, settings).run(args.dataset, args.if_exists, **options)
     summary = report.summary._asdict() if report.summary else None
     print(json.dumps(asdict(report) | {"summary": summary}, default=str))
     return 0 if report.status == "success" else 1
@@ -54,6 +53,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--catalogue", type=_read_catalogue, help="a JSON file of entries")
     parser.add_argument("--key", help="the column that identifies a series (default: the ticker)")
     parser.add_argument("--order", nargs="+", help="the columns that order a series")
+    parser.add_argument("--prefix", default="", help="goes before each indicator column's name")
     return parser
 
 

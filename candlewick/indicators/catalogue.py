@@ -117,6 +117,17 @@ def default_entries(*columns: str) -> list[Entry]:
     return renamed(default_catalogue(), {name: name for name in columns})
 
 
+def prefixed(catalogue: Catalogue, prefix: str) -> list[Entry]:
+    """Put a prefix before every output column, also where a later entry reads it."""
+    entries, written = [], set()
+    for entry in catalogue:
+        inputs = [prefix + name if name in written else name for name in entry.inputs]
+        outputs = {result: prefix + name for result, name in entry.outputs.items()}
+        entries.append(replace(entry, inputs=inputs, outputs=outputs))
+        written.update(entry.outputs.values())
+    return entries
+
+
 def renamed(catalogue: Catalogue, names: Mapping[str, str]) -> list[Entry]:
     """Keep the outputs listed in ``names``, under the new names given there."""
     entries = []

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 from datetime import datetime
+from pathlib import Path
 
 import pandas as pd
 import pytest
@@ -14,6 +15,7 @@ from candlewick.cli import main
 from candlewick.indicators.catalogue import INDICATOR_COLUMNS, default_entries
 from candlewick.jobs.summary import summarize
 from candlewick.plans.plugins import CloseMoves
+from candlewick.scratch import new_folder
 from candlewick.settings import IncompleteSettings
 from tests.builders import flat, ramp, values, zigzag
 
@@ -66,6 +68,36 @@ def test_failed_indicators_are_reported_and_the_job_succeeds(spark, root):
     assert job.result().columns == ["Ticker", "Close", "log", "obv"]
 
 
+def test_a_load_leaves_no_scratch_data(spark, root, small_tasks):
+    scratch = Path(new_folder(spark, "probe").removeprefix("file:")).parents[1]
+    before = set(scratch.iterdir())
+    catalogue = [Entry("obv", ["Close", "Volume"], {"obv": "obv"})]
+    EnrichmentJob(spark, Settings(f"{root}/db", str(root))).run("panel", catalogue=catalogue)
+    assert set(scratch.iterdir()) <= before
+
+
+def test_reenriching_never_changes_the_order_unasked(spark, root):
+    job = EnrichmentJob(spark, Settings(f"{root}/db", str(root)))
+    catalogue = [Entry("obv", ["Close", "Volume"], {"obv": "obv"})]
+    job.run("panel", catalogue=catalogue)
+    with pytest.raises(ValueError, match="order"):
+        job.reenrich(catalogue)
+    assert job.reenrich(catalogue, order=["TradingDate"]).count() == 120
+
+
+def test_a_prefix_marks_the_indicator_columns_also_in_a_chain(spark, root, capsys):
+    entries = [
+        {"kind": "obv", "inputs": ["Close", "Volume"], "outputs": {"obv": "obv"}},
+        {"kind": "roc", "inputs": ["obv"], "outputs": {"roc": "roc"}},
+    ]
+    (root / "catalogue.json").write_text(json.dumps(entries))
+    options = ["--local-root", str(root), "--database", f"{root}/db", "--prefix", "x_"]
+    assert main(["panel", *options, "--catalogue", f"{root}/catalogue.json"]) == 0
+    report = json.loads(capsys.readouterr().out)
+    assert (report["summary"]["feature_count"], report["failures"]) == (2, {})
+    assert EnrichmentJob(spark, Settings(f"{root}/db")).result().columns[-2:] == ["x_obv", "x_roc"]
+
+
 def test_a_summary_accepts_dates_stored_as_text(spark):
     rows = spark.sql("select '2024-03-10' as trading_date, 1.0 as rsi_14d")
     day = datetime(2024, 3, 10)
