@@ -89,9 +89,16 @@ def trade_bar_features(trades: DataFrame, interval: str = "5 minutes") -> DataFr
 
 
 def weekly_features(bars: DataFrame) -> DataFrame:
-    """Weekly bars with all indicators."""
-    weeks = weekly_bars(clean_bars(bars.select(*essentials(bars).columns, "open_price")))
-    return add_indicators(Series.of(weeks, ["ticker"], ["week_start"])).frame.drop(POSITION)
+    """Weekly bars with all indicators. All but the busiest tickers take a single shuffle."""
+
+    def compute(rows: DataFrame) -> DataFrame:
+        weeks = Series.of(weekly_bars(clean_bars(rows)), ["ticker"], ["week_start"])
+        return add_indicators(weeks).frame.drop(POSITION)
+
+    needed = bars.select(*essentials(bars).columns, "open_price")
+    light, heavy = measure_skew(bars.select("ticker")).split(needed)
+    result = compute(light.repartition("ticker"))
+    return result if heavy is None else result.unionByName(compute(heavy))
 
 
 def split_adjusted_features(bars: DataFrame, splits: DataFrame) -> DataFrame:

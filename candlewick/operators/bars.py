@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import is_finite, is_positive
 from candlewick.operators.series import per_series
-from candlewick.operators.skew import Skew
+from candlewick.operators.skew import Skew, measure_skew
 from candlewick.operators.versions import latest
 from candlewick.operators.whole_series import Series
 
@@ -93,11 +94,19 @@ def essentials(bars: DataFrame) -> DataFrame:
 
 
 def daily_closes(bars: DataFrame) -> DataFrame:
-    """Each ticker's last usable close of every calendar day, which is named ``trade_day``."""
+    """Each ticker's last usable close of every calendar day, which is named ``trade_day``.
+
+    The result is partitioned by ticker, so series over it need no shuffle of their own. Only the
+    tickers with too many bars for a task are thinned out beforehand.
+    """
     closes = passing(bars, close_checks()).select(
         *BAR_IDENTITY, "close_price", F.to_date("trading_date").alias("trade_day")
     )
-    return latest(closes, ["ticker", "trade_day"], ["trading_date", "bar_id"]).drop("trading_date")
+    last_of_day = partial(latest, keys=["ticker", "trade_day"], order=["trading_date", "bar_id"])
+    rows, heavy = measure_skew(bars.select("ticker")).split(closes)
+    if heavy is not None:
+        rows = rows.unionByName(last_of_day(heavy))
+    return last_of_day(rows.repartition("ticker")).drop("trading_date")
 
 
 def by_day(daily_rows: DataFrame) -> Series:

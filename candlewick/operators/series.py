@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.names import all_present, all_quoted, column
 from candlewick.operators.blocked_series import BLOCK, LAST_BLOCK, BlockedSeries
-from candlewick.operators.skew import Skew, measure_skew
+from candlewick.operators.skew import Skew, measure_single_key, measure_skew
 from candlewick.operators.whole_series import Series
 
 _ONLY_KEY = "_only_key"
@@ -40,7 +40,7 @@ def per_series(
     """
     if not keys:
         rows = (prepare(frame) if prepare else frame).withColumn(_ONLY_KEY, F.lit(0))
-        skew = skew or measure_skew(rows.select(_ONLY_KEY))
+        skew = skew or measure_single_key(rows)
         return _in_blocks(rows, [_ONLY_KEY], order, compute, skew).drop(_ONLY_KEY)
 
     rows = frame.where(all_present(keys))

@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.frames import report_frame
@@ -61,7 +61,7 @@ class Skew:
 def measure_skew(key_rows: DataFrame, max_key_rows: int | None = None) -> Skew:
     """Size up the keys of ``key_rows``, a frame that holds the key columns and nothing else."""
     spark = key_rows.sparkSession
-    fixed_limit = max_key_rows or int(spark.conf.get(MAX_KEY_ROWS_SETTING, "0"))
+    fixed_limit = max_key_rows or _set_limit(spark)
     fraction = min(1.0, SAMPLE_HITS / (fixed_limit or LOWEST_LIMIT))
     keys = tuple(key_rows.columns)
     sampled = key_rows.sample(fraction=fraction, seed=0).select(_key_hash(keys).alias(_KEY_HASH))
@@ -69,17 +69,34 @@ def measure_skew(key_rows: DataFrame, max_key_rows: int | None = None) -> Skew:
     sizes = dict(counts.orderBy(F.desc("rows")).take(LARGEST_KEYS))
     rows, largest = sizes.pop(None, 0), max(sizes.values(), default=0)
 
-    cores = spark.sparkContext.defaultParallelism
-    fair_share = min(max(rows // cores, LOWEST_LIMIT), HIGHEST_LIMIT)
-    limit = max(fixed_limit or fair_share, math.isqrt(rows))
-    spread = max(largest // (cores * BLOCKS_PER_CORE), SMALLEST_BLOCK, math.isqrt(rows))
+    limit, block_rows = _sizes(spark, rows, largest, fixed_limit)
     heavy = None
     if len(sizes) == LARGEST_KEYS - 1 and min(sizes.values()) > limit:
         heavy = checkpoint(counts.where(F.col("rows") > limit).select(_KEY_HASH).dropna())
     elif largest > limit:
         hashes = [(key_hash,) for key_hash, size in sizes.items() if size > limit]
         heavy = report_frame(spark, hashes, f"{_KEY_HASH} long")
-    return Skew(keys, limit, largest, min(limit, spread), heavy)
+    return Skew(keys, limit, largest, block_rows, heavy)
+
+
+def measure_single_key(frame: DataFrame) -> Skew:
+    """Size up a frame whose rows all belong together. A count does, often from footers alone."""
+    rows = frame.count()
+    limit, block_rows = _sizes(frame.sparkSession, rows, rows, _set_limit(frame.sparkSession))
+    return Skew((), limit, rows, block_rows, None)
+
+
+def _set_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(MAX_KEY_ROWS_SETTING, "0"))
+
+
+def _sizes(spark: SparkSession, rows: int, largest: int, fixed_limit: int) -> tuple[int, int]:
+    """The most rows of one key that a task takes, and the length of a heavier key's blocks."""
+    cores = spark.sparkContext.defaultParallelism
+    fair_share = min(max(rows // cores, LOWEST_LIMIT), HIGHEST_LIMIT)
+    limit = max(fixed_limit or fair_share, math.isqrt(rows))
+    spread = max(largest // (cores * BLOCKS_PER_CORE), SMALLEST_BLOCK, math.isqrt(rows))
+    return limit, min(limit, spread)
 
 
 def _key_hash(keys: Sequence[str]) -> Column:

@@ -38,6 +38,11 @@ def test_window_indicators_stay_in_the_jvm(plan_of, query):
     assert "Python" not in plan_of(query)
 
 
+@pytest.mark.parametrize("query", [features.weekly_rsi_on_daily, features.enrich_weekly_bars])
+def test_daily_and_weekly_series_take_one_shuffle(plan_of, query):
+    assert count(plan_of(query), "Exchange") == 1
+
+
 def test_unused_indicators_and_columns_are_pruned(plan_of):
     def only_roc(spark, folder):
         return enrich(read_table(spark, folder, "price_bars")).select("roc_12d")
