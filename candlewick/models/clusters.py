@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.frames import side_by_side
 from candlewick.functions.numbers import varies
 from candlewick.models.moments import Moments
 from candlewick.models.patterns import FEATURES
@@ -17,9 +19,8 @@ from candlewick.operators.bars import BAR_IDENTITY
 
 Centres = list[list[float]]
 
-SEED_ROWS = 20_000
-SEED_TRIALS = 8
-SEED_STEPS = 40
+TRIALS = 3
+TRIAL_PASSES = 15
 MAX_PASSES = 100
 # The fit has settled when no more than this share of the bars would still change regime.
 SETTLED_SHARE = 0.015
@@ -38,16 +39,15 @@ class Regimes(SavedModel):
     def fit(cls, patterns: DataFrame, count: int = 6, seed: int = 0) -> Regimes:
         """Run Lloyd's passes over all bars until they settle.
 
-        They start from the best of several k-means++ trials on a bounded sample. That guards
-        against a poor local optimum, and leaves few of the costly full passes to do.
+        They start from the best of several short k-means|| runs, also over all bars, which guards
+        against a poor local optimum.
         """
         moments = Moments.of(patterns, FEATURES)
         mean, scale = moments.mean.tolist(), moments.scale.tolist()
         if not moments.count:
             return cls(mean, scale, [mean], [mean])
         points = _standardised(patterns, mean, scale).select(*FEATURES)
-        sample = points.sample(fraction=min(1.0, SEED_ROWS / moments.count), seed=seed)
-        return cls(mean, scale, *_settle(points, _best_trial(sample, count, seed), count))
+        return cls(mean, scale, *_settle(points, _best_trial(points, count, seed), count))
 
     def assign(self, patterns: DataFrame) -> DataFrame:
         """Give each bar its ``regime``, and its ``distance`` from that regime's centre."""
@@ -108,38 +108,11 @@ def _farthest_stray(points: DataFrame, centres: Centres) -> list[float] | None:
     return regimes.where("mixed").agg(F.max("farthest")["pattern"]).first()[0]
 
 
-def _best_trial(sample: DataFrame, count: int, seed: int) -> Centres:
-    def try_out(rows: pa.Table) -> pa.Table:
-        points = np.column_stack(rows.select(FEATURES).columns)
-        points = points[np.lexsort(points.T)]
-        random = np.random.default_rng([seed, rows["trial"][0].as_py()])
-        centres = _refined(points, _spread_out(points, count, random))
-        cost = _gaps(points, centres).min(axis=0).sum()
-        return pa.table({"cost": [cost], "centres": [centres.tolist()]})
-
-    trials = sample.withColumn("trial", F.explode(F.lit(list(range(SEED_TRIALS))))).groupBy("trial")
-    results = trials.applyInArrow(try_out, "cost double, centres array<array<double>>").collect()
-    return min(results).centres if results else [[0.0] * len(FEATURES)]
-
-
-def _gaps(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Squared distances from each centre to each point, less a term that only the point decides."""
-    return (centres**2).sum(axis=1)[:, None] - 2 * centres @ sample.T
-
-
-def _spread_out(sample: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
-    """Choose distinct points, each likelier the farther it is from those chosen (k-means++)."""
-    chosen = [random.choice(sample)]
-    nearest = ((sample - chosen[0]) ** 2).sum(axis=1)
-    while len(chosen) < count and nearest.any():
-        chosen.append(random.choice(sample, p=nearest / nearest.sum()))
-        nearest = np.minimum(nearest, ((sample - chosen[-1]) ** 2).sum(axis=1))
-    return np.array(chosen)
-
-
-def _refined(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(SEED_STEPS):
-        members = _gaps(sample, centres).argmin(axis=0) == np.arange(len(centres))[:, None]
-        members = members[members.any(axis=1)]
-        centres = members @ sample / members.sum(axis=1, keepdims=True)
-    return centres
+def _best_trial(points: DataFrame, count: int, seed: int) -> Centres:
+    if count == 1:
+        return [[0.0] * len(FEATURES)]
+    vectors = points.select(array_to_vector(F.array(*FEATURES)).alias("features"))
+    trials = (KMeans(k=count, seed=seed + trial, maxIter=TRIAL_PASSES) for trial in range(TRIALS))
+    fitted = side_by_side(points.sparkSession, *(partial(trial.fit, vectors) for trial in trials))
+    best = min(fitted, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in best.clusterCenters()]

@@ -152,8 +152,8 @@ def _fit_logistic(training: DataFrame, label: str) -> LinearModel:
         step = np.linalg.lstsq(curvature + np.triu(curvature, 1).T, gradient, rcond=1e-12)[0]
         fitted += step
         if step @ gradient / count < SETTLED_GAIN:
-            break
-    return LinearModel(fitted[:-1].tolist(), fitted[-1], base_rate)
+            return LinearModel(fitted[:-1].tolist(), fitted[-1], base_rate)
+    raise RuntimeError(f"The logistic regression did not settle within {MAX_PASSES} passes")
 
 
 def _probability(log_odds: Column) -> Column:

@@ -3,20 +3,21 @@
 A bar's reading is the logarithm of its average true range over its close, standardised within its
 ticker, so a state means calm or turbulent by that ticker's own standard. One model serves all.
 
-Series are packed into stretches of fixed length that overlap their neighbours. Beliefs about a bar
-hardly depend on bars farther away than that overlap, so stretches are worked on independently, each
-answering only for its own bars, and a ticker of any length spreads over the cluster.
+Series are packed into stretches that are worked on side by side, so a ticker of any length spreads
+over the cluster. Each stretch is first summed up as a 2 x 2 matrix. Chaining those tells it exactly
+what all earlier and all later readings say, so beliefs are those of one pass over the whole series.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import clip
@@ -29,19 +30,22 @@ from candlewick.operators.steps import POSITION
 from candlewick.operators.whole_series import Series
 from candlewick.scratch import stage
 
-STRETCH_ROWS = 512
-OVERLAP_ROWS = 64
-STRETCHES_AT_ONCE = 1000
+# Stretches are longer if need be, so that a series never has more of them than each has rows.
+STRETCH_ROWS = 1024
+READINGS_AT_ONCE = 500_000
 # Readings are clipped to this many deviations, so that a freak bar claims no state of its own.
 MAX_READING = 3.0
 MIN_VARIANCE = 1e-2
-MAX_PASSES = 50
+MAX_PASSES = 200
 # The fit has settled when a pass adds less than this to the log likelihood per reading.
 SETTLED_GAIN = 1e-4
 
 
 def volatility_stretches(bars: DataFrame) -> DataFrame:
-    """Pack the clean bars into staged stretches: ``ticker``, ``bars``, ``readings`` and ``own``."""
+    """Pack the clean bars into staged stretches: ``ticker``, ``stretch``, ``bars``, ``readings``.
+
+    A stretch that is a whole series is marked ``alone``.
+    """
 
     def compute(series: Series) -> DataFrame:
         reading = F.log(F.col("atr_14d") / F.col("close_price")).alias("reading")
@@ -49,28 +53,25 @@ def volatility_stretches(bars: DataFrame) -> DataFrame:
 
     rows = stage(per_clean_series(essentials(bars), compute), "readings")
     norms = rows.groupBy("ticker").agg(
-        F.avg("reading").alias("mean"), F.stddev_pop("reading").alias("deviation")
+        F.avg("reading").alias("mean"),
+        F.stddev_pop("reading").alias("deviation"),
+        F.count("*").alias("length"),
     )
     standard = F.try_divide(F.col("reading") - F.col("mean"), "deviation")
-
-    def stretch_at(offset: int) -> Column:
-        return F.greatest(F.floor((F.col(POSITION) - 1 + offset) / STRETCH_ROWS), F.lit(0))
-
     member = F.struct(
         POSITION,
         F.struct("bar_id", "trading_date").alias("bars"),
         clip(standard, -MAX_READING, MAX_READING).alias("readings"),
-        (F.col("stretch") == stretch_at(0)).alias("own"),
     )
-    stretches = F.explode(F.sequence(stretch_at(-OVERLAP_ROWS), stretch_at(OVERLAP_ROWS)))
+    size = max(STRETCH_ROWS, math.isqrt(rows.count()))
+    stretch, alone = F.floor((F.col(POSITION) - 1) / size), F.col("length") <= size
     packed = (
         look_up(rows, norms, ["ticker"])
-        .withColumn("stretch", stretches)
-        .groupBy("ticker", "stretch")
+        .groupBy("ticker", stretch.alias("stretch"), alone.alias("alone"))
         .agg(F.sort_array(F.collect_list(member)).alias("members"))
-        .select("ticker", "members.bars", "members.readings", "members.own")
+        .select("ticker", "stretch", "alone", "members.bars", "members.readings")
     )
-    return stage(packed.where(F.array_contains("own", True)), "stretches")
+    return stage(packed, "stretches")
 
 
 @dataclass(frozen=True)
@@ -86,18 +87,18 @@ class VolatilityStates(SavedModel):
         """Alternate between a Spark pass that sums expected counts and an update from them."""
         model, likelihood = cls([-0.7, 0.7], 0.5, [[0.97, 0.03], [0.03, 0.97]]), -np.inf
         for _ in range(MAX_PASSES):
-            partial = stretches.select("readings", "own").mapInArrow(
+            partial = model._in_context(stretches.drop("bars")).mapInArrow(
                 model._expected_counts, "place long, total double"
             )
             summed = partial.groupBy("place").sum("total").collect()
             totals = [total for _, total in sorted(summed)]
             if not totals or not totals[0]:
-                break
+                return model
             model = _updated(np.array(totals))
             previous, likelihood = likelihood, totals[1] / totals[0]
             if likelihood - previous < SETTLED_GAIN:
-                break
-        return model
+                return model
+        raise RuntimeError(f"The volatility states did not settle within {MAX_PASSES} passes")
 
     def label(self, stretches: DataFrame) -> DataFrame:
         """Give each bar its likelier ``regime``, the belief in turbulence, and switching odds.
@@ -107,18 +108,17 @@ class VolatilityStates(SavedModel):
 
         def believe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in _portions(read_ahead(batches)):
-                readings, own = _as_matrices(batch)
-                chosen = pc.list_flatten(batch["own"])
-                bars = pc.list_flatten(batch["bars"]).filter(chosen)
-                tickers = batch["ticker"].take(np.nonzero(own.T)[0])
-                beliefs = self._smooth(readings)[0][:, :, 1].T[own.T]
+                readings, filled = _as_matrix(batch)
+                beliefs = self._smooth(readings, batch)[0][:, :, 1].T[filled]
+                tickers, bars = batch["ticker"].take(np.nonzero(filled)[0]), batch["bars"].flatten()
                 yield pa.record_batch({"ticker": tickers, "bar": bars, "belief": beliefs})
 
         bar = F.col("bars")[0].alias("bar")
         schema = stretches.select("ticker", bar).schema.add("belief", "double")
         turbulent = F.col("belief") > 0.5
         (_, to_turbulent), (to_calm, _) = self.transitions
-        return stretches.mapInArrow(believe, schema).select(
+        believed = self._in_context(stretches).mapInArrow(believe, schema)
+        return believed.select(
             "bar.bar_id",
             "ticker",
             "bar.trading_date",
@@ -127,37 +127,87 @@ class VolatilityStates(SavedModel):
             F.when(turbulent, to_calm).otherwise(to_turbulent).alias("switch_probability"),
         )
 
+    @property
+    def _usual_turbulence(self) -> float:
+        (_, to_turbulent), (to_calm, _) = self.transitions
+        return to_turbulent / (to_turbulent + to_calm)
+
+    def _in_context(self, stretches: DataFrame) -> DataFrame:
+        """Add turbulence's share in the belief ``before`` a stretch and the evidence ``after``."""
+        keys = stretches.select("ticker", "stretch").schema.toDDL()
+        parts = stretches.where("not alone")
+        matrices = parts.select("ticker", "stretch", "readings").mapInArrow(
+            self._summed_up, f"{keys}, matrix array<double>"
+        )
+        edges = matrices.groupBy("ticker").applyInArrow(
+            lambda series: self._chained(series), f"{keys}, before double, after double"
+        )
+        unknown = {"before": F.lit(self._usual_turbulence), "after": F.lit(0.5)}
+        whole = stretches.where("alone").withColumns(unknown)
+        return whole.unionByName(parts.join(edges, ["ticker", "stretch"]))
+
+    def _summed_up(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each stretch, the odds of its readings and the state after it, by its first state."""
+        for batch in _portions(batches):
+            matrices = np.tile(np.eye(2), (len(batch), 1, 1))
+            for density in self._densities(_as_matrix(batch)[0]):
+                moved = (matrices * density[:, None]).reshape(-1, 2) @ self.transitions
+                matrices = moved.reshape(-1, 2, 2) / moved.reshape(-1, 4).sum(axis=1)[:, None, None]
+            flat = pa.array(list(matrices.reshape(-1, 4)))
+            yield batch.drop_columns("readings").append_column("matrix", flat)
+
+    def _chained(self, series: pa.Table) -> pa.Table:
+        def shares(share: float, matrices: np.ndarray) -> list[float]:
+            found = [share]
+            for matrix in matrices[:-1]:
+                weights = np.array([1 - found[-1], found[-1]]) @ matrix
+                found.append(weights[1] / weights.sum())
+            return found
+
+        series = series.sort_by("stretch")
+        matrices = np.stack(series["matrix"].to_numpy()).reshape(-1, 2, 2)
+        before = shares(self._usual_turbulence, matrices)
+        after = shares(0.5, matrices[::-1].swapaxes(1, 2))[::-1]
+        edges = series.drop_columns("matrix").append_column("before", [before])
+        return edges.append_column("after", [after])
+
     def _expected_counts(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The readings' count, log likelihood and squares; weights and sums by state; moves."""
         for batch in _portions(batches):
-            readings, own = _as_matrices(batch)
-            beliefs, switches, evidence = self._smooth(readings)
-            seen = own & ~np.isnan(readings)
+            readings, _ = _as_matrix(batch)
+            beliefs, switches, evidence = self._smooth(readings, batch)
+            seen = ~np.isnan(readings)
             values, weights = readings[seen], beliefs[seen]
             scalars = [seen.sum(), np.log(evidence[seen]).sum(), values @ values]
-            moves = switches[seen[1:]].sum(axis=0).ravel()
+            moves = switches[seen].sum(axis=0).ravel()
             totals = np.concatenate([scalars, weights.sum(axis=0), values @ weights, moves])
             yield pa.record_batch({"place": np.arange(len(totals)), "total": totals})
 
-    def _smooth(self, readings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Forward-backward over all stretches at once. A missing reading is no evidence."""
-        moves = np.array(self.transitions)
+    def _densities(self, readings: np.ndarray) -> np.ndarray:
+        """How likely each reading is in each state. A missing one is no evidence."""
         gaps = readings[:, :, None] - self.means
         density = np.exp(-(gaps**2) / (2 * self.variance)) / np.sqrt(2 * np.pi * self.variance)
-        density = np.maximum(np.nan_to_num(density, nan=1.0), 1e-100)
-        forward, backward = np.empty_like(density), np.ones_like(density)
+        return np.maximum(np.nan_to_num(density, nan=1.0), 1e-100)
+
+    def _smooth(self, readings: np.ndarray, context: pa.RecordBatch) -> tuple[np.ndarray, ...]:
+        """Forward-backward over all stretches at once: beliefs, moves onward, and evidence."""
+        moves, density = np.array(self.transitions), self._densities(readings)
+        shares = (context[side].to_numpy() for side in ("before", "after"))
+        prior, later = (np.column_stack([1 - share, share]) for share in shares)
+        forward, ahead = np.empty_like(density), np.empty_like(density)
         evidence = np.empty_like(readings)
-        prior = np.array([moves[1, 0], moves[0, 1]]) / (moves[1, 0] + moves[0, 1])
         for step in range(len(readings)):
             joint = prior * density[step]
             evidence[step] = joint.sum(axis=1)
             forward[step] = joint / evidence[step, :, None]
             prior = forward[step] @ moves
         density /= evidence[:, :, None]
-        for step in range(len(readings) - 1, 0, -1):
-            backward[step - 1] = (density[step] * backward[step]) @ moves.T
-        switches = forward[:-1, :, :, None] * moves * (density * backward)[1:, :, None, :]
-        return np.minimum(forward * backward, 1.0), switches, evidence
+        later /= (prior * later).sum(axis=1, keepdims=True)
+        for step in reversed(range(len(readings))):
+            ahead[step] = later
+            later = density[step] * (later @ moves.T)
+        switches = forward[:, :, :, None] * moves * ahead[:, :, None, :]
+        return np.minimum(switches.sum(axis=3), 1.0), switches, evidence
 
 
 def _updated(totals: np.ndarray) -> VolatilityStates:
@@ -172,15 +222,15 @@ def _updated(totals: np.ndarray) -> VolatilityStates:
 
 def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), STRETCHES_AT_ONCE):
-            yield batch.slice(start, STRETCHES_AT_ONCE)
+        size = READINGS_AT_ONCE // pc.max(pc.list_value_length(batch["readings"])).as_py() + 1
+        for start in range(0, len(batch), size):
+            yield batch.slice(start, size)
 
 
-def _as_matrices(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-    """Readings and ownership with a row per step and a column per stretch, padded at the end."""
+def _as_matrix(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """Readings with a row per step and a column per stretch; and by stretch, the steps it has."""
     lengths = pc.list_value_length(batch["readings"]).to_numpy()
     filled = np.arange(lengths.max(initial=1)) < lengths[:, None]
-    readings, own = np.full(filled.shape, np.nan), np.zeros_like(filled)
+    readings = np.full(filled.shape, np.nan)
     readings[filled] = pc.list_flatten(batch["readings"]).to_numpy(zero_copy_only=False)
-    own[filled] = pc.list_flatten(batch["own"]).to_numpy(zero_copy_only=False)
-    return readings.T.copy(), own.T.copy()
+    return readings.T.copy(), filled

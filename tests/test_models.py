@@ -12,7 +12,7 @@ from pytest import approx
 
 from candlewick.frames import report_frame
 from candlewick.indicators.catalogue import INDICATOR_COLUMNS
-from candlewick.models import clusters
+from candlewick.models import clusters, forecasts, hidden_states
 from candlewick.models.forecasts import forecast_direction, forecast_range
 from candlewick.models.hidden_states import VolatilityStates, volatility_stretches
 from candlewick.models.patterns import FEATURES, patterns_with_outcomes
@@ -203,6 +203,37 @@ def test_planted_turbulent_spells_are_recovered(spark):
         assert ((regimes == "turbulent") == turbulent).mean() > 0.9
 
 
+def test_beliefs_reach_across_stretches_and_long_gaps(spark):
+    readings = np.random.default_rng(1).normal(np.repeat([-0.3, 0.3, -0.3], 200), 1)
+    readings[250:450] = np.nan
+    moves = np.array([[0.9995, 0.0005], [0.001, 0.999]])
+    density = np.nan_to_num(np.exp(-((readings[:, None] - [-0.3, 0.3]) ** 2) / 2), nan=1.0)
+    forward, backward = [np.array([2 / 3, 1 / 3]) * density[0]], [np.ones(2)]
+    for ahead, behind in zip(density[1:], density[:0:-1]):
+        forward.append(forward[-1] / forward[-1].sum() @ moves * ahead)
+        backward.append(moves @ (behind * backward[-1] / backward[-1].sum()))
+    joint = np.array(forward) * backward[::-1]
+
+    rows = [
+        ("A", number, False, [(int(i), None) for i in part], readings[part].tolist())
+        for number, part in enumerate(np.split(np.arange(600), range(64, 600, 64)))
+    ]
+    bars = "bars array<struct<bar_id: long, trading_date: date>>"
+    schema = f"ticker string, stretch long, alone boolean, {bars}, readings array<double>"
+    model = VolatilityStates([-0.3, 0.3], 1.0, moves.tolist())
+    labels = model.label(report_frame(spark, rows, schema))
+    expected = joint[:, 1] / joint.sum(axis=1)
+    np.testing.assert_allclose(values(labels)["turbulent_probability"], expected, atol=1e-10)
+
+
+def test_a_fit_that_has_not_settled_is_refused(spark, awkward_market, monkeypatch):
+    monkeypatch.setattr(hidden_states, "MAX_PASSES", 1)
+    monkeypatch.setattr(forecasts, "MAX_PASSES", 1)
+    for query in (models.hidden_regimes, models.direction_classifier):
+        with pytest.raises(RuntimeError, match="did not settle"):
+            query(spark, awkward_market)
+
+
 def test_every_clean_bar_gets_a_lasting_regime(spark, folder, clean):
     result = by_bar(models.hidden_regimes(spark, folder)).sort_values(["ticker", "trading_date"])
     assert sorted(result.index) == sorted(clean.bar_id)
@@ -222,8 +253,7 @@ def test_degenerate_patterns(spark, tmp_path):
 
 
 @pytest.mark.parametrize("distinct", [1, 3, 6])
-def test_rare_patterns_that_the_sample_misses_get_their_regimes(spark, monkeypatch, distinct):
-    monkeypatch.setattr(clusters, "SEED_ROWS", 20)
+def test_rare_patterns_get_their_regimes(spark, distinct):
     rows = [(i, "A", None, *[0.1 * min(i, distinct - 1)] * 6) for i in range(3000)]
     features = ", ".join(f"{name} double" for name in FEATURES)
     schema = f"bar_id long, ticker string, trading_date date, {features}"
