@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 # Computed values closer than this count as equal, so that floating-point noise raises no signal.
 MARGIN = 1e-6
+# For the same reason, values are ranked at this many decimals.
+DECIMALS = 6
 
 
 def is_finite(value: Column | str) -> Column:

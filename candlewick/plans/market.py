@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.analysis import cross_section, peers
+from candlewick.analysis.features import split_adjusted_features
+from candlewick.analysis.portfolios import monthly_portfolios
 from candlewick.sources.tables import read_table
 
 
@@ -13,6 +15,13 @@ def momentum_leaders(spark: SparkSession, folder: str) -> DataFrame:
     return cross_section.strongest_movers(read_table(spark, folder, "price_bars"))
 
 
+def momentum_portfolios(spark: SparkSession, folder: str) -> DataFrame:
+    """How five portfolios, sorted monthly by the split-adjusted rate of change, would have done."""
+    bars, splits = (read_table(spark, folder, name) for name in ("price_bars", "stock_splits"))
+    portfolios = monthly_portfolios(split_adjusted_features(bars, splits), "roc_12d", "adj_close")
+    return portfolios.withColumnRenamed("portfolio", "quintile")
+
+
 def cross_section_scores(spark: SparkSession, folder: str) -> DataFrame:
     """RSI as a percentile, and the rate of change as a z-score, among the day's tickers."""
     return cross_section.daily_scores(read_table(spark, folder, "price_bars"))

@@ -25,6 +25,8 @@ OVER_LONG_SERIES = [
     catalogues.enrich_from_spec_table,
     plugins.custom_indicator,
     plugins.custom_stateful_indicator,
+    plugins.continue_stateful_indicator,
+    plugins.custom_session_vwap,
     plugins.failure_isolation,
     upkeep.continue_enrichment,
     upkeep.refresh_after_corrections,
@@ -38,6 +40,7 @@ OVER_LONG_SERIES = [
     signals.atr_stop_exits,
     audits.indicator_coverage,
     audits.stale_prices,
+    audits.indicator_drift,
 ]
 OTHERS = [
     indicators.enrich_in_blocks,
@@ -83,6 +86,7 @@ OTHERS = [
 ]
 ACROSS_TICKERS = [
     market.momentum_leaders,
+    market.momentum_portfolios,
     market.cross_section_scores,
     market.sector_breadth,
     market.indicator_rank_power,
