@@ -97,7 +97,7 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str, ids: str = "ids")
 def stitch(
     codec: Codec, text: bytes, ends: Sequence[int], parts: Sequence[np.ndarray]
 ) -> list[int]:
-    """Join the ids of consecutive parts of a text, which were encoded apart, into those of the text.
+    """Join the ids of a text's consecutive parts, which were encoded apart, into those of the text.
 
     A window around each join is encoded anew. It is accepted if its halves, encoded apart, are just
     what the parts hold there, and if its outermost tokens came out unchanged: then the join affects
@@ -137,7 +137,9 @@ def _compressed(text_bytes: Column) -> Column:
     return F.arrow_udf(compress, "binary")(text_bytes)
 
 
-def _decompressed(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def _decompressed(
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     unpacker = zstandard.ZstdDecompressor()
     for batch in read_ahead(batches):
         frames = batch["text"].to_pylist()
@@ -218,7 +220,7 @@ def _assemble(
 
 
 def _layout(text: bytes, shared: list[dict] | None) -> list[tuple[int, int, bytes | None]]:
-    """Cover a text with its shared chunks, which bring their ids, and the stretches between them."""
+    """Cover a text with its shared chunks, which bring their ids, and the stretches between."""
     layout, covered = [], 0
     for start, end, digest, ids in sorted(tuple(chunk.values()) for chunk in shared or ()):
         if start >= covered and xxh3_128_digest(text[start:end]) == digest:

@@ -47,7 +47,7 @@ class ByteNetwork(NamedTuple):
         return self._classify(self._convolve(windows)[1].max(axis=0))[1]
 
     def gradient(self, windows: np.ndarray, labels: np.ndarray) -> ByteNetwork:
-        """The gradient of the mean cross-entropy. It flows only through each filter's best place."""
+        """The gradient of the mean cross-entropy, which flows through each filter's best place."""
         patches, responses = self._convolve(windows)
         best, rows = responses.argmax(axis=0), np.arange(len(windows))[:, None]
         hidden, error = self._classify(responses.max(axis=0))

@@ -80,10 +80,11 @@ def fold_events(events: DataFrame) -> DataFrame:
     conversation and message, so a very long conversation is folded by many tasks.
     """
     key = ["conv_id", "message"]
-    known = events.select(*key, "sequence", "kind", "role", "text").where(F.col("kind").isin(*KINDS))
+    known = events.select(*key, "sequence", "kind", "role", "text")
+    known = known.where(F.col("kind").isin(*KINDS)).repartition(*key)
     precedence = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("precedence")
     event = F.struct("sequence", precedence, "text", "kind", "role")
-    logs = known.repartition(*key).groupBy(*key).agg(F.sort_array(F.collect_set(event)).alias("log"))
+    logs = known.groupBy(*key).agg(F.sort_array(F.collect_set(event)).alias("log"))
 
     def since_last_reset(log: Column) -> Column:
         resets = F.transform(log, lambda event, at: F.when(event["kind"] != DELTA, at).otherwise(0))
@@ -108,7 +109,8 @@ def render_conversations(
     ``floor(message / 1000)``. Parts are rendered side by side and add up to the whole.
     """
     key = ["conv_id", "part"]
-    head = F.concat(F.lit(template.opening), template.escape(F.col("role")), F.lit(template.separator))
+    role = template.escape(F.col("role"))
+    head = F.concat(F.lit(template.opening), role, F.lit(template.separator))
     turns = messages.select(
         "conv_id",
         (F.lit(0) if part is None else part).alias("part"),
@@ -122,7 +124,8 @@ def render_conversations(
     end = F.sum(F.octet_length(rendered)).over(so_far) - len(template.closing.encode())
     length = F.octet_length("body").cast("long")
     span = F.when(F.col("trained"), F.struct((end - length).alias("start"), length.alias("length")))
-    placed = turns.select(*key, F.struct("message", rendered.alias("text")).alias("turn"), span.alias("span"))
+    turn = F.struct("message", rendered.alias("text"))
+    placed = turns.select(*key, turn.alias("turn"), span.alias("span"))
     return placed.groupBy(*key).agg(
         F.count("*").alias("n_turns"),
         F.concat_ws("", F.sort_array(F.collect_list("turn"))["text"]).alias("formatted"),

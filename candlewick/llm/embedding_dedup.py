@@ -1,8 +1,9 @@
 """Near-duplicate embeddings by an exact range join in a metric space.
 
-On the unit sphere a cosine of at least ``c`` is a distance of at most ``sqrt(2 - 2c)``. Every vector
-lives in the cell of its nearest pivot. Two vectors in different cells can be that close only if both
-lie near the border between them, so just those are copied across, and cells then join independently.
+On the unit sphere a cosine of at least ``c`` is a distance of at most ``sqrt(2 - 2c)``. Every
+vector lives in the cell of its nearest pivot. Two vectors in different cells can be that close only
+if both lie near the border between them, so just those are copied across, and cells then join
+independently.
 """
 
 from __future__ import annotations

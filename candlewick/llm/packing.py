@@ -80,8 +80,9 @@ def pack_mixture(
     Returns a row per piece: ``doc_id``, ``source``, ``start`` (in the document), ``length``,
     ``doc_tokens``, ``sequence_id``, ``offset`` (in the window) and ``ids`` (little-endian unsigned
     32-bit). Other columns are ignored. Documents of any length queue in the order of a hash of id
-    and text, whatever the partitioning. A null or empty text is just ``end_id``, a null source takes
-    the common queue, and rows with null or repeated ids are each packed. No rows give no pieces.
+    and text, whatever the partitioning. A null or empty text is just ``end_id``, a null source
+    takes the common queue, and rows with null or repeated ids are each packed. No rows give no
+    pieces.
     """
     codec = Codec(docs.sparkSession, tokenizer_path)
     if window < 1 or shortest_turn < 1 or not 0 <= end_id <= np.iinfo(codec.id_type).max:
@@ -100,7 +101,8 @@ def pack_mixture(
     encoded = stage(encoded, "tokens")
     schedule = plan_schedule(encoded, window, weights, shortest_turn)
 
-    own_queue = F.array_position(F.lit(list(schedule.sources)).cast("array<string>"), F.col("source"))
+    sources = F.lit(list(schedule.sources)).cast("array<string>")
+    own_queue = F.array_position(sources, F.col("source"))
     queue = F.when(own_queue > 0, own_queue - 1).otherwise(len(schedule.sources))
     queued = with_offsets(
         encoded.withColumn("queue", queue),

@@ -60,7 +60,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of the text decoded from them."""
+    """Each document's number of tokens, with digests of its ids and of their decoded text."""
     docs = read_corpus_table(spark, folder, "documents")
     return encode_documents(docs, vocabulary_path(ENCODING_VOCABULARY), round_trip=True).select(
         "doc_id",
@@ -72,7 +72,7 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training windows, with a checksum of its ids."""
+    """Where each piece of a document lies in the training windows, with a checksum of its ids."""
     pieces = pack_for_training(read_corpus_table(spark, folder, "documents"))
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select(

@@ -72,5 +72,6 @@ def _shard_of_groups(groups: DataFrame, runs: list[Run]) -> DataFrame:
     plan = report_frame(groups.sparkSession, runs, "bytes long, first long, end long, shard int")
     first, last = F.col("first"), F.col("end") - 1
     plan = plan.withColumn("stretch", F.explode(F.sequence(stretch(first), stretch(last))))
-    joined = numbered.withColumn("stretch", stretch(F.col("number"))).join(plan, ["bytes", "stretch"])
+    numbered = numbered.withColumn("stretch", stretch(F.col("number")))
+    joined = numbered.join(plan, ["bytes", "stretch"])
     return joined.where(F.col("number").between(first, last)).select("group", "shard")

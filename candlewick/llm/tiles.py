@@ -1,4 +1,4 @@
-"""Compare the members of buckets in tasks of bounded size, and keep only enough links to connect."""
+"""Compare the members of buckets in tasks of bounded size, keeping just the links that connect."""
 
 from __future__ import annotations
 

@@ -37,7 +37,8 @@ AWKWARD_TEXTS = [
 def words(seed: int, count: int, language: str = "aa") -> list[str]:
     """Random words, which almost never repeat in runs."""
     chance = random.Random(seed)
-    return ["".join(chance.choices(SYLLABLES[language], k=chance.randint(2, 4))) for _ in range(count)]
+    syllables = SYLLABLES[language]
+    return ["".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(count)]
 
 
 def prose(seed: int, count: int = 80, language: str = "aa") -> str:

@@ -39,7 +39,8 @@ def test_folding_equals_replaying_the_log(spark, uses_python):
         for sequence in range(1500)
     ]
     delivered = chance.sample(events + events[::3], k=2000)
-    log = report_frame(spark, delivered, EVENTS).withColumns({"log": F.lit(1), "standing": F.lit(2)})
+    clashing = {"log": F.lit(1), "standing": F.lit(2)}
+    log = report_frame(spark, delivered, EVENTS).withColumns(clashing)
     folded = fold_events(log)
     rows = folded.collect()
     assert set(rows) == plain_fold(events) and len(rows) == len(set(rows))

@@ -63,7 +63,8 @@ def test_the_limit_is_settled_in_double_precision(spark):
     def at_cosine(cosine: float, axis: int) -> list[float]:
         return [cosine, *(math.sqrt(1 - cosine**2) * (axis == at) for at in range(3))]
 
-    vectors = [[1.0, 0, 0, 0], at_cosine(0.8 + 1e-12, 0), at_cosine(0.8 - 1e-12, 1), [4.0, 0, 0, 3.0]]
+    above, below, exactly = at_cosine(0.8 + 1e-12, 0), at_cosine(0.8 - 1e-12, 1), [4.0, 0, 0, 3.0]
+    vectors = [[1.0, 0, 0, 0], above, below, exactly]
     assert [row[1] for row in outcomes(spark, enumerate(vectors), min_cosine=0.8)] == [2, 1, 0, 1]
 
 

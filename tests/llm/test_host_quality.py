@@ -22,7 +22,8 @@ def plain_measures(text: str) -> tuple[int, ...]:
     lines = [line for line in text.split("\n") if line.strip(" \t\x0b\x0c\r")]
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    covered = {at + step for at, three in enumerate(windows) if counts[three] > 1 for step in range(3)}
+    repeated = [at for at, window in enumerate(windows) if counts[window] > 1]
+    covered = {at + step for at in repeated for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text)
     return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(covered)
 
@@ -31,7 +32,8 @@ def test_measures_equal_plain_python(spark):
     chance = random.Random(0)
     pieces = ["a", "b", "A", "ab", "#", "😀", " ", " ", " ", "\n", "\r\n", "\u00a0"]
     texts = ["".join(chance.choices(pieces, k=size)) for size in range(200)]
-    texts += [*AWKWARD_TEXTS, "a a a", "a a a a", "ab c d a bc d", prose(1, 300_000), "x " * 100_000]
+    texts += [*AWKWARD_TEXTS, "a a a", "a a a a", "ab c d a bc d"]
+    texts += [prose(1, 300_000), "x " * 100_000]
     rows = texts_frame(spark, texts).select("doc_id", measure_text(F.col("text"))).collect()
     assert len(rows) == len(texts)
     for number, measures in rows:

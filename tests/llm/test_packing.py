@@ -32,7 +32,8 @@ def mixed_rows() -> list[tuple]:
 def in_order(pieces) -> list:
     rows = pieces.orderBy("sequence_id", "offset").collect()
     starts = np.cumsum([0, *(row.length for row in rows)])
-    assert [divmod(start, WINDOW) for start in starts[:-1]] == [(r.sequence_id, r.offset) for r in rows]
+    places = [(row.sequence_id, row.offset) for row in rows]
+    assert places == [divmod(start, WINDOW) for start in starts[:-1]]
     assert all(0 < row.length <= WINDOW - row.offset for row in rows)
     return rows
 
@@ -45,7 +46,8 @@ def test_pieces_add_up_to_each_document_and_fill_the_windows(spark, path):
     ordered, rebuilt, library = in_order(pieces), defaultdict(list), Tokenizer.from_file(path)
     expected = [library.encode(text or "", add_special_tokens=False).ids + [1] for text in texts]
     for piece in ordered:
-        assert (piece.start, piece.doc_tokens) == (len(rebuilt[piece.doc_id]), len(expected[piece.doc_id]))
+        assert piece.start == len(rebuilt[piece.doc_id])
+        assert piece.doc_tokens == len(expected[piece.doc_id])
         rebuilt[piece.doc_id] += np.frombuffer(piece.ids, "<u4").tolist()
     assert rebuilt == dict(enumerate(expected))
 
@@ -100,7 +102,9 @@ def test_no_documents_give_no_pieces(spark, path):
 def test_offsets_are_gapless_with_any_number_of_cells(spark):
     rows = spark.range(500).select("id", (F.col("id") % 3).alias("key"))
     one, *others = (
-        with_offsets(rows, "at", ["key"], ["id"], F.col("id") + 1, cells).orderBy("key", "at").collect()
+        with_offsets(rows, "at", ["key"], ["id"], F.col("id") + 1, cells)
+        .orderBy("key", "at")
+        .collect()
         for cells in (1, 16, 10**8)
     )
     reached = Counter()

@@ -41,7 +41,8 @@ def test_query_equals_its_sql(spark, data_root, query, statement, table):
     database.register(table, pq.read_table(f"{folder}/{table}.parquet"))
     expected, result = database.sql(statement), query(spark, folder)
     assert result.columns == expected.columns
-    assert sorted(map(tuple, result.collect())) == list(map(pytest.approx, sorted(expected.fetchall())))
+    rows = sorted(map(tuple, result.collect()))
+    assert rows == [pytest.approx(row) for row in sorted(expected.fetchall())]
 
 
 def test_encoding_digests_equal_those_of_the_library(spark, folder, texts):
@@ -83,6 +84,6 @@ def test_every_run_of_fifty_words_from_an_earlier_document_is_cut(spark, folder,
         words, row = text.encode().lower().split(), rows[number]
         runs = [tuple(words[at : at + 50]) for at in range(len(words) - 49)]
         repeated = {at + step for at, run in enumerate(runs) if run in seen for step in range(50)}
-        assert repeated <= {at for passage in row.passages for at in range(passage.start, passage.end)}
+        assert repeated <= {at for found in row.passages for at in range(found.start, found.end)}
         assert row.passages or (row.text or "") == text
         seen.update(runs)

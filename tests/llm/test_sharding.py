@@ -46,7 +46,8 @@ def test_runs_equal_placing_items_one_by_one(sizes, capacity):
 @settings(deadline=None, database=None)
 def test_any_items_fit_into_the_bins_allowed(sizes, bins):
     packed = contents(fit_into(list(Counter(sizes).items()), bins))
-    assert len(packed) <= bins and sorted(size for items in packed for size in items) == sorted(sizes)
+    assert len(packed) <= bins
+    assert sorted(size for items in packed for size in items) == sorted(sizes)
 
 
 def test_the_tree_stays_shallow_with_many_open_bins():

@@ -31,9 +31,11 @@ def test_vertical_counters_equal_counting_bits(radius):
     prints = [chance.choice(centres) ^ flip for flip in flips]
     spans = [sorted(chance.choices(range(334), k=2)) for _ in prints]
     signed = np.array(prints, np.uint64).view(np.int64)
-    found = [pair for part in close_pairs(signed, *np.array(spans).T, radius) for pair in zip(*part)]
+    parts = close_pairs(signed, *np.array(spans).T, radius)
+    found = [pair for part in parts for pair in zip(*part)]
     tried = [(one, other) for one, span in enumerate(spans) for other in range(*span)]
-    assert sorted(found) == [(a, b) for a, b in tried if (prints[a] ^ prints[b]).bit_count() <= radius]
+    distances = {(one, other): (prints[one] ^ prints[other]).bit_count() for one, other in tried}
+    assert sorted(found) == [pair for pair in tried if distances[pair] <= radius]
 
 
 @pytest.mark.parametrize(("fingerprints", "tables"), [(10**3, 4), (10**9, 10), (10**11, 20)])
@@ -54,7 +56,7 @@ def test_groups_equal_all_pairs(spark, tile_rows, setting):
     texts += [prose(seed % 20) for seed in range(50)]
     prints = [plain_fingerprint(text) for text in texts]
     roots = groups_by_brute_force(prints, lambda one, other: (one ^ other).bit_count() <= 3)
-    rows = simhash_groups(texts_frame(spark, texts), tile_rows=tile_rows).orderBy("doc_id").collect()
+    rows = sorted(simhash_groups(texts_frame(spark, texts), tile_rows=tile_rows).collect())
     assert [row.fingerprint % 2**64 for row in rows] == prints
     assert [row.component_id for row in rows] == roots
     assert [row.doc_id for row in rows if row.kept] == sorted(set(roots))

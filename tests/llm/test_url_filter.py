@@ -29,7 +29,8 @@ def plain_log_likelihood(examples: list[str], address: str, order: int, least: i
         for size in range(order + 1):
             seen = following[padded[at - size : at]]
             if seen.total() >= least:
-                probability = (seen[padded[at]] + len(seen) * probability) / (seen.total() + len(seen))
+                weighted = seen[padded[at]] + len(seen) * probability
+                probability = weighted / (seen.total() + len(seen))
         total += math.log(probability)
     return total / (len(address) + 1)
 
@@ -69,7 +70,8 @@ def test_scores_equal_a_plain_interpolated_model(spark, no_broadcasts):
     scored = score_addresses(addresses, order=3, least_context_count=2).collect()
     assert len(scored) == len(rows)
     for row in scored:
-        for_block, for_allow = (plain_log_likelihood(x, row.address, 3, 2) for x in (blocked, allowed))
+        for_block = plain_log_likelihood(blocked, row.address, 3, 2)
+        for_allow = plain_log_likelihood(allowed, row.address, 3, 2)
         assert row.log_ratio == pytest.approx(for_block - for_allow)
 
 
