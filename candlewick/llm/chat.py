@@ -11,13 +11,20 @@ from __future__ import annotations
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from candlewick.operators.series import per_series
+from candlewick.operators.skew import Skew, measure_skew
+from candlewick.operators.steps import POSITION, RunningSum
+from candlewick.operators.whole_series import Series
+
 CREATE, DELTA, EDIT, REGENERATE, DELETE = "create", "delta", "edit", "regenerate", "delete"
 # Events with one sequence number apply in this order. All but a delta discard the text so far.
 KINDS = (CREATE, EDIT, REGENERATE, DELTA, DELETE)
 
+PART_BYTES = 8 * 1024 * 1024
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -69,6 +76,14 @@ class ChatTemplate:
         )
 
 
+def format_chats(
+    events: DataFrame, template: ChatTemplate = ChatTemplate(), part_bytes: int = PART_BYTES
+) -> DataFrame:
+    """Turn a log into training text: ``fold_events``, then ``render_conversations``."""
+    skew = measure_skew(events.select(_conversation()))
+    return render_conversations(fold_events(events), template, part_bytes, skew)
+
+
 def fold_events(events: DataFrame) -> DataFrame:
     """Fold a log into the final messages: ``conv_id``, ``message``, ``role`` and ``text``.
 
@@ -98,39 +113,48 @@ def fold_events(events: DataFrame) -> DataFrame:
 
 
 def render_conversations(
-    messages: DataFrame, template: ChatTemplate = ChatTemplate(), part: Column | None = None
+    messages: DataFrame,
+    template: ChatTemplate = ChatTemplate(),
+    part_bytes: int = PART_BYTES,
+    skew: Skew | None = None,
 ) -> DataFrame:
     """Render folded messages in order, into a row per conversation.
 
     Returns ``conv_id``, ``part``, ``n_turns``, ``formatted`` and ``loss_spans``: for each message
     of the trained role, the ``start`` and ``length`` of its text in the UTF-8 bytes of
-    ``formatted``. Texts of any length stay whole, and no messages give no rows. For conversations
-    too long for one row, give ``part`` an expression that rises with ``message``, such as
-    ``floor(message / 1000)``. Parts are rendered side by side and add up to the whole.
+    ``formatted``. A conversation longer than ``part_bytes`` takes several rows, cut between turns,
+    which add up to the whole in order of ``part``. Texts of any length stay whole, and no messages
+    give no rows.
     """
-    key = ["conv_id", "part"]
     role = template.escape(F.col("role"))
-    head = F.concat(F.lit(template.opening), role, F.lit(template.separator))
     turns = messages.select(
-        "conv_id",
-        (F.lit(0) if part is None else part).alias("part"),
+        _conversation(),
         "message",
         (F.col("role") == template.trained_role).alias("trained"),
-        head.alias("head"),
+        F.concat(F.lit(template.opening), role, F.lit(template.separator)).alias("head"),
         template.escape(F.col("text")).alias("body"),
     )
-    rendered = F.concat("head", "body", F.lit(template.closing))
-    so_far = Window.partitionBy(*key).orderBy("message").rowsBetween(Window.unboundedPreceding, 0)
-    end = F.sum(F.octet_length(rendered)).over(so_far) - len(template.closing.encode())
-    length = F.octet_length("body").cast("long")
-    span = F.when(F.col("trained"), F.struct((end - length).alias("start"), length.alias("length")))
-    turn = F.struct("message", rendered.alias("text"))
-    placed = turns.select(*key, turn.alias("turn"), span.alias("span"))
-    return placed.groupBy(*key).agg(
-        F.count("*").alias("n_turns"),
-        F.concat_ws("", F.sort_array(F.collect_list("turn"))["text"]).alias("formatted"),
-        F.sort_array(F.collect_list("span")).alias("loss_spans"),
-    )
+    head, body = (F.octet_length(name).cast("long") for name in ("head", "body"))
+    before = F.coalesce("before", F.lit(0))
+    turn = F.struct(POSITION, F.concat("head", "body", F.lit(template.closing)).alias("text"))
+    span = F.when(F.col("trained"), F.struct((before + head).alias("start"), body.alias("length")))
+
+    def within_part(span: Column) -> Column:
+        return span.withField("start", span["start"] - F.col("base"))
+
+    def render(series: Series) -> DataFrame:
+        size = head + body + len(template.closing.encode())
+        placed = series.add({"before": RunningSum(size, inclusive=False)}).frame
+        parts = placed.groupBy("conversation", F.floor(before / part_bytes).alias("part")).agg(
+            F.count("*").alias("n_turns"),
+            F.min(before).alias("base"),
+            F.concat_ws("", F.sort_array(F.collect_list(turn))["text"]).alias("formatted"),
+            F.sort_array(F.collect_list(span)).alias("spans"),
+        )
+        spans = F.transform("spans", within_part).alias("loss_spans")
+        return parts.select("conversation.conv_id", "part", "n_turns", "formatted", spans)
+
+    return per_series(turns, ["conversation"], ["message"], render, skew=skew)
 
 
 def masked_texts(formatted: Column, loss_spans: Column, template: ChatTemplate) -> Column:
@@ -144,3 +168,8 @@ def masked_texts(formatted: Column, loss_spans: Column, template: ChatTemplate)
         return F.transform(loss_spans, text)
 
     return F.transform(F.array(formatted.cast("binary")), cut)[0]
+
+
+def _conversation() -> Column:
+    """A key that is never null, even if the id is."""
+    return F.struct("conv_id").alias("conversation")

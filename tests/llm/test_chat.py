@@ -8,7 +8,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from candlewick.frames import report_frame
-from candlewick.llm.chat import KINDS, ChatTemplate, fold_events, masked_texts, render_conversations
+from candlewick.llm.chat import (
+    KINDS,
+    ChatTemplate,
+    fold_events,
+    format_chats,
+    masked_texts,
+    render_conversations,
+)
+from candlewick.operators.skew import MAX_KEY_ROWS_SETTING
 from tests.llm.corpus import AWKWARD_TEXTS
 
 EVENTS = "conv_id long, message long, sequence long, kind string, role string, text string"
@@ -85,15 +93,20 @@ def test_hostile_turns_are_read_back_exactly(spark):
         assert masked == [text for role, text in turns[number::7] if role == "assistant"]
 
 
-def test_parts_of_a_long_conversation_add_up_to_the_whole(spark):
-    messages = report_frame(spark, [(1, n, "user", f"turn {n}") for n in range(95)], MESSAGES)
-    parts = render_conversations(messages, part=F.floor(F.col("message") / 10)).orderBy("part")
-    pieces = [row.formatted for row in parts.collect()]
-    assert len(pieces) == 10 and "".join(pieces) == render_conversations(messages).first().formatted
+def test_parts_of_a_long_conversation_add_up_to_the_whole(spark, setting, uses_python):
+    events = [(None, n, n, "create", "assistant", f"turn {n}") for n in range(95)]
+    whole = format_chats(report_frame(spark, events, EVENTS)).first()
+    setting(MAX_KEY_ROWS_SETTING, 10)
+    parts = format_chats(report_frame(spark, events, EVENTS), part_bytes=500)
+    masked = masked_texts(F.col("formatted"), F.col("loss_spans"), TEMPLATE)
+    rows = parts.withColumn("masked", masked).orderBy("part").collect()
+    assert len(rows) == 10 and "".join(row.formatted for row in rows) == whole.formatted
+    assert [text for row in rows for text in row.masked] == [event[-1] for event in events]
+    assert not uses_python(parts)
 
 
 def test_an_empty_log_gives_no_conversations(spark):
-    assert render_conversations(fold_events(report_frame(spark, [], EVENTS))).collect() == []
+    assert format_chats(report_frame(spark, [], EVENTS)).collect() == []
 
 
 def test_markers_that_could_not_be_escaped_are_refused():
