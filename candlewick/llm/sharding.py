@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.frames import report_frame
-from candlewick.functions.names import column
+from candlewick.functions.names import column, quoted
 from candlewick.llm.batches import utf8
 from candlewick.llm.bin_packing import Run, best_fit_decreasing, fit_into
 from candlewick.llm.offsets import with_offsets
@@ -63,6 +63,20 @@ def assign_shards(
     return with_offsets(placed, "slot", ["shard"], identity, F.lit(1), cells)
 
 
+def write_shards(docs: DataFrame, placement: DataFrame, path: str, doc_id: str = "doc_id") -> None:
+    """Write documents as ``assign_shards`` placed them, to a new folder with one for each shard.
+
+    A shard's files, by name, hold its rows in order of ``slot``. Ids must be unique.
+    """
+    if not placement.groupBy("doc_id").count().where("count > 1").isEmpty():
+        raise ValueError("Rows that share an id cannot be told apart; give each its own")
+    rows = docs.drop("shard", "slot").alias("rows")
+    same_id = F.col(f"rows.{quoted(doc_id)}").eqNullSafe(F.col("places.doc_id"))
+    placed = rows.join(placement.alias("places"), same_id).select("rows.*", "shard", "slot")
+    ordered = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    ordered.write.partitionBy("shard").parquet(path)
+
+
 def _shard_of_groups(groups: DataFrame, runs: list[Run]) -> DataFrame:
     def stretch(number: Column) -> Column:
         return F.floor(number / _STRETCH)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from candlewick.frames import report_frame
 from candlewick.llm import sharding
 from candlewick.llm.bin_packing import best_fit_decreasing, fit_into
-from candlewick.llm.sharding import assign_shards
+from candlewick.llm.sharding import assign_shards, write_shards
 from tests.llm.corpus import AWKWARD_TEXTS, prose, texts_frame
 
 
@@ -90,6 +91,18 @@ def test_odd_rows_are_each_placed(spark):
     assert len({(row.shard, row.slot) for row in placed}) == len(rows)
 
 
+def test_shards_are_written_in_slot_order(spark, tmp_path):
+    texts = [prose(seed, seed) for seed in range(60)]
+    docs = texts_frame(spark, texts).withColumn("slot", F.lit("old"))
+    placement = assign_shards(docs, shards=3)
+    write_shards(docs, placement, f"{tmp_path}/shards")
+    files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
+    written = [text for file in files for text in pq.ParquetFile(file).read()["text"].to_pylist()]
+    assert written == [texts[row.doc_id] for row in placement.orderBy("shard", "slot").collect()]
+    with pytest.raises(ValueError, match="share an id"):
+        write_shards(docs, placement.union(placement), f"{tmp_path}/other")
+
+
 def test_no_documents_give_no_rows(spark):
     assert assign_shards(texts_frame(spark, []), shards=4).collect() == []
 
