@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -13,15 +15,16 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from candlewick.llm.batches import binaries, flat
+from candlewick.llm.plain_words import PlainWords
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
 # A space before a byte that can begin no white space character in UTF-8.
 WORD_BORDER = re.compile(rb" (?=[^\x00-\x20\xc2\xe1\xe2\xe3])")
 
-# A worker forgets the words it has encoded once they take about this much memory.
-WORD_MEMORY_BYTES = 64 * 1024 * 1024
-_BYTES_PER_ENTRY = 130
+# A worker remembers the ids of so many short words that it had to hand to the tokenizer.
+_REMEMBERED_WORDS = 100_000
+_SHORT_WORD_BYTES = 32
 
 _OPENS_WORD = np.array([bool(WORD_BORDER.match(bytes([32, byte]))) for byte in range(256)])
 _PROBE_WORDS = ("It's", " a", " Test,", " ... ", " 12", " 345\n", " (of)\t", " 's", " é", " end ")
@@ -37,7 +40,7 @@ class Codec:
 
     No special tokens are added or skipped, and truncation and padding are off. The file is read
     where the job is submitted and broadcast, so executors need no copy of it. If the tokenizer
-    never joins two words, each distinct word goes through it once per worker.
+    never joins two words, each distinct word of a batch is encoded once, and plain ones in bulk.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -46,8 +49,10 @@ class Codec:
         self._by_word = _keeps_words_apart(tokenizer)
         self._id_count = max(tokenizer.get_vocab().values(), default=0) + 1
         self.id_type = np.dtype("<u2" if self._id_count <= 1 << 16 else "<u4")
+        plain = self._by_word and PlainWords.of(json.loads(tokenizer.to_str()))
         # Workers keep a broadcast value between tasks, and with it whatever they add to it.
-        self._shared = spark.sparkContext.broadcast({"definition": definition})
+        shared = {"definition": definition, "plain": tuple(plain or ())}
+        self._shared = spark.sparkContext.broadcast(shared)
 
     def encode_one(self, text: bytes) -> list[int]:
         """The ids of one text. Bytes that are not UTF-8 count as replacement characters."""
@@ -63,8 +68,7 @@ class Codec:
             is_cut[spaces[~is_cut[spaces + 1]]] = True
         cuts = np.flatnonzero(is_cut)
         words = binaries(data, cuts).dictionary_encode()
-        encoded = self._encode_words(words.dictionary.to_numpy(zero_copy_only=False).tolist())
-        ids, ends = flat(pa.array(encoded, pa.large_binary()).take(words.indices))
+        ids, ends = flat(self._encode_words(words.dictionary, words.indices))
         return ids.view(self.id_type), ends[np.searchsorted(cuts, borders)] // self.id_type.itemsize
 
     def decode(self, ids: np.ndarray, borders: np.ndarray) -> pa.Array:
@@ -87,17 +91,25 @@ class Codec:
             state["tokenizer"] = _load(state["definition"])
         return state["tokenizer"]
 
-    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+    def _encode_words(self, words: pa.Array, chosen: pa.Array) -> pa.Array:
+        """The ids, as binary values, of the ``chosen`` ones of some distinct words."""
+        plain, encoded, left_over = self._shared.value["plain"], words[:0], np.arange(len(words))
+        if plain and len(words) and _is_utf8(words):
+            ids, borders, subtle = PlainWords(*plain).encode(*flat(words))
+            encoded, left_over = binaries(ids.astype(self.id_type), borders), np.flatnonzero(subtle)
+        others = pa.array(map(self._encode_word, words.take(left_over).to_pylist()), pa.binary())
+        places = np.arange(len(words))
+        places[left_over] = len(encoded) + np.arange(len(others))
+        return pa.concat_arrays([encoded, others]).take(places.take(chosen))
+
+    def _encode_word(self, word: bytes) -> bytes:
+        def packed(word: bytes) -> bytes:
+            return np.array(self.encode_one(word), self.id_type).tobytes()
+
         state = self._shared.value
-        if state.get("room", 0) <= 0:
-            state.update(words={}, room=WORD_MEMORY_BYTES)
-        known = state["words"]
-        encoded = list(map(known.get, words))
-        for index in [index for index, ids in enumerate(encoded) if ids is None]:
-            word = words[index]
-            encoded[index] = known[word] = np.array(self.encode_one(word), self.id_type).tobytes()
-            state["room"] -= len(word) + len(encoded[index]) + _BYTES_PER_ENTRY
-        return encoded
+        if "recall" not in state:
+            state["recall"] = lru_cache(_REMEMBERED_WORDS)(packed)
+        return state["recall"](word) if len(word) <= _SHORT_WORD_BYTES else packed(word)
 
 
 def word_borders(data: np.ndarray) -> np.ndarray:
@@ -106,6 +118,14 @@ def word_borders(data: np.ndarray) -> np.ndarray:
     return spaces[_OPENS_WORD[data[spaces + 1]]]
 
 
+def _is_utf8(words: pa.Array) -> bool:
+    try:
+        words.cast(pa.string())
+    except pa.ArrowInvalid:
+        return False
+    return True
+
+
 def _load(definition: str) -> Tokenizer:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import random
 from collections import Counter
 from itertools import pairwise
@@ -15,6 +16,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 from candlewick.frames import report_frame
 from candlewick.llm.bpe import decode_documents, encode_documents, stitch
 from candlewick.llm.chunks import chunk_borders
+from candlewick.llm.plain_words import PlainWords
 from candlewick.llm.tokenizer import Codec, vocabulary_path
 from tests.llm.corpus import AWKWARD_TEXTS, prose, texts_frame
 
@@ -32,7 +34,8 @@ def any_tokenizer(request, tmp_path_factory) -> str:
     """The path of a vocabulary, as published or with another way of splitting text."""
     if request.param in VOCABULARIES:
         return vocabulary_path(request.param)
-    tokenizer, prefix = Tokenizer.from_file(vocabulary_path(VOCABULARIES[1])), "prefix" in request.param
+    tokenizer = Tokenizer.from_file(vocabulary_path(VOCABULARIES[1]))
+    prefix = request.param == "prefix space"
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=prefix, use_regex=prefix)
     tokenizer.save(path := str(tmp_path_factory.mktemp("vocabulary") / "variant.json"))
     return path
@@ -47,6 +50,26 @@ def test_batches_encode_and_decode_as_the_library_does(spark, any_tokenizer):
     assert codec.decode(ids, borders).to_pylist() == [library.decode(x, False) for x in expected]
 
 
+@pytest.mark.parametrize("name", VOCABULARIES)
+def test_every_plain_character_is_encoded_in_bulk_as_the_library_does(spark, name, monkeypatch):
+    path, chance = vocabulary_path(name), random.Random(0)
+    library, codec = Tokenizer.from_file(path), Codec(spark, path)
+    plain = map(chr, np.flatnonzero(PlainWords.of(json.loads(library.to_str())).kinds))
+    texts = [f"{sign}a{sign}1{sign}!{sign}" for sign in plain]
+    texts += ["".join(chance.choices("aaeetnsT  \n\t.1é«Σ", k=n % 30)) for n in range(5000)]
+    monkeypatch.setattr(codec, "encode_one", None)
+    ids, borders = codec.encode(pa.array(texts).cast(pa.binary()))
+    expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    assert [part.tolist() for part in np.split(ids, borders)[1:-1]] == expected
+
+
+def test_broken_utf8_counts_as_replacement_characters(spark):
+    # These bytes are corrupted on purpose for the test.
+    codec, broken = Codec(spark, vocabulary_path(VOCABULARIES[1])), b"caf\xc3 \xa9 ok"
+    ids, _ = codec.encode(pa.array([broken]))
+    assert ids.tolist() == codec.encode_one("caf\ufffd \ufffd ok".encode())
+
+
 def test_joins_are_repaired_wherever_a_text_is_cut(spark, any_tokenizer):
     codec, chance = Codec(spark, any_tokenizer), random.Random(0)
     for seed in range(400):
@@ -83,7 +106,8 @@ def test_documents_get_the_library_ids_and_share_chunks(spark, name):
 
     ids = [tuple(library.encode(text or "", add_special_tokens=False).ids) for _, text in rows]
     expected = [(row[0], own, library.decode(own, False)) for row, own in zip(rows, ids)]
-    assert Counter((row.doc_id, tuple(row.ids), row.decoded) for row in encoded) == Counter(expected)
+    found = [(row.doc_id, tuple(row.ids), row.decoded) for row in encoded]
+    assert Counter(found) == Counter(expected)
     reused = [row.reused_bytes for row in encoded if row.doc_id in range(25)]
     assert min(reused) > 0.6 * len(passage.encode())
 
