@@ -64,18 +64,20 @@ def signal_line_crossings(bars: DataFrame) -> DataFrame:
 def stretched_episodes(bars: DataFrame) -> DataFrame:
     """Unbroken runs of overbought or oversold RSI, with their length, extreme and price move."""
     side = F.col("side")
-    begins = ~side.eqNullSafe(F.col("_side_before"))
+    sequel, own = (F.struct(side, (F.col(POSITION) + step).alias("at")) for step in (1, 0))
+    begins = ~own.eqNullSafe(F.col("_awaited"))
     first_close = F.min_by("close_price", POSITION)
     last_close = F.max_by("close_price", POSITION)
     extreme = F.when(side == "overbought", F.max("rsi_14d")).otherwise(F.min("rsi_14d"))
 
     def compute(series: Series) -> DataFrame:
-        labelled = add_indicators(series, "rsi_14d").add(
-            {"side": rsi_side(F.col("rsi_14d"))},
-            {"_side_before": Shift(side), "_next": Shift(POSITION, -1)},
+        enriched = add_indicators(series.add({"_next": Shift(POSITION, -1)}), "rsi_14d")
+        stretched = enriched.add({"side": rsi_side(F.col("rsi_14d"))}).where(side.isNotNull())
+        labelled = stretched.add(
+            {"_awaited": RunningLast(sequel, inclusive=False)},
             {"start_date": RunningLast(F.when(begins, F.col("trading_date")))},
         )
-        runs = labelled.frame.where(side.isNotNull()).groupBy("ticker", "start_date", "side")
+        runs = labelled.frame.groupBy("ticker", "start_date", "side")
         return runs.agg(
             F.max("trading_date").alias("end_date"),
             F.count("*").alias("bar_count"),

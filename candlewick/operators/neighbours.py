@@ -7,6 +7,7 @@ to every other cell within that distance, so none is missed. Tasks cut their cel
 
 from __future__ import annotations
 
+import json
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -55,7 +56,7 @@ def nearest_neighbours(probes: DataFrame, candidates: DataFrame, count: int) ->
     cells = Splits.fit(_routed_points(sample), depth)
 
     shard = F.pmod(F.hash("id"), F.lit(shards))
-    by_cell = _to_cells(candidates, cells).withColumn("shard", shard).groupBy("cell", "shard")
+    by_cell = _in_own_cells(candidates, cells).withColumn("shard", shard).groupBy("cell", "shard")
     schema = probes.select(
         "id", "owner", F.col("id").alias("match_id"), F.col("owner").alias("match_owner")
     ).schema.add("distance", "double")
@@ -65,7 +66,7 @@ def nearest_neighbours(probes: DataFrame, candidates: DataFrame, count: int) ->
         grouped = checkpoint(visits).groupBy("cell", "shard").cogroup(by_cell)
         return grouped.applyInArrow(lambda asking, held: _search(asking, held, count), schema)
 
-    at_home = _to_cells(probes, cells).withColumn("reach", F.lit(math.inf))
+    at_home = _in_own_cells(probes, cells).withColumn("reach", F.lit(math.inf))
     near = checkpoint(_best(search(at_home), count))
     bounds = near.where(F.col("place") == count).select("id", "distance")
     reach = F.greatest(F.coalesce(F.col("distance") - TIE, F.lit(math.inf)), F.lit(0.0))
@@ -116,6 +117,17 @@ def _best(matches: DataFrame, count: int) -> DataFrame:
     return matches.withColumn("place", place).where(F.col("place") <= count)
 
 
+def _in_own_cells(points: DataFrame, cells: Splits) -> DataFrame:
+    """Like ``_to_cells`` with no reach, but in the JVM, since all candidates pass through here."""
+    axes = F.from_json(F.lit(json.dumps(cells.axes.tolist())), "array<int>")
+    cuts = F.from_json(F.lit(json.dumps(cells.cuts.tolist())), "array<double>")
+    node, points = F.col("cell"), points.withColumn("cell", F.lit(1))
+    right = F.col("point")[axes[node]] + F.col("nudge") > cuts[node]
+    for _ in range(cells.depth):
+        points = points.withColumn("cell", 2 * node + right.cast("int"))
+    return points.withColumn("cell", node.cast("long"))
+
+
 def _to_cells(points: DataFrame, cells: Splits) -> DataFrame:
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in read_ahead(batches):

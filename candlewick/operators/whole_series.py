@@ -77,6 +77,10 @@ class Series:
         """Remove columns."""
         return replace(self, frame=self.frame.drop(*names))
 
+    def where(self, condition: Column) -> Series:
+        """Keep some rows. Positions then have gaps, so only ``Running`` steps may follow."""
+        return replace(self, frame=self.frame.where(condition))
+
     def _add_windows(self, layers: Sequence[Layer]) -> Series:
         return replace(self, frame=self._windowed(self.frame, layers))
 
