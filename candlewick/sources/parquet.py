@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import threading
 from collections.abc import Iterator
-from contextlib import closing, contextmanager
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType
 
 from candlewick.files import data_files, hadoop_path
-from candlewick.functions.names import quoted
+from candlewick.frames import session_setting
+from candlewick.functions.names import column, quoted
 
 # Together these order rows as they are stored: by file name, then by place in the file.
 FILE_ORDER = ("_file", "_row_in_file")
@@ -37,40 +39,27 @@ def read_bars(
         recursive: Read all subfolders, and take no partition columns from their names.
     """
     reader = spark.read.option("recursiveFileLookup", recursive)
-    with _nanoseconds_as_integers(spark):
+    with _setting_lock, session_setting(spark, _NANOSECONDS_SETTING, "true"):
         schema = reader.parquet(path, mergeSchema=True).schema
-    bars = reader.schema(schema).parquet(path)
+    bars = stored = reader.schema(schema).parquet(path)
     if file_order:
         place = (F.col("_metadata.file_path"), F.col("_metadata.row_index"))
         bars = bars.withColumns(dict(zip(FILE_ORDER, place)))
-    for name, zoned in _nanosecond_columns(spark, path, schema):
+    for name, zoned in _nanosecond_columns(stored, path):
         bars = bars.withColumn(name, _from_nanoseconds(name, zoned))
     return bars.drop(*(name for name in bars.columns if name.startswith(_PANDAS_INDEX)))
 
 
-@contextmanager
-def _nanoseconds_as_integers(spark: SparkSession) -> Iterator[None]:
-    """Only inferring a schema needs this setting, so the session gets its own back afterwards."""
-    with _setting_lock:
-        before = spark.conf.get(_NANOSECONDS_SETTING)
-        spark.conf.set(_NANOSECONDS_SETTING, True)
-        try:
-            yield
-        finally:
-            spark.conf.set(_NANOSECONDS_SETTING, before)
-
-
-def _nanosecond_columns(
-    spark: SparkSession, path: str, schema: StructType
-) -> Iterator[tuple[str, bool]]:
+def _nanosecond_columns(bars: DataFrame, path: str) -> Iterator[tuple[str, bool]]:
     """Name the integer columns that are really timestamps, and say whether each has a zone.
 
-    Footers are read only until every integer column has been seen, which usually takes one.
+    The first file's footer usually tells. For a column that it lacks, Spark finds a file to ask.
     """
+    spark = bars.sparkSession
     parquet = spark._jvm.org.apache.parquet.hadoop
-    unseen = {field.name for field in schema if isinstance(field.dataType, LongType)}
-    files = data_files(spark, path)
-    while unseen and (file := next(files, None)):
+    unseen = {field.name for field in bars.schema if isinstance(field.dataType, LongType)}
+    file = next(data_files(spark, path), None)
+    while unseen and file:
         unseen -= {name for name in unseen if f"/{name}=" in file}
         system, location = hadoop_path(spark, file)
         source = parquet.util.HadoopInputFile.fromPath(location, system.getConf())
@@ -81,6 +70,12 @@ def _nanosecond_columns(
             meaning = str(stored.getType(stored.getFieldIndex(name)).getLogicalTypeAnnotation())
             if meaning.startswith("TIMESTAMP(NANOS"):
                 yield name, meaning.endswith("true)")
+        file = _file_with_any(bars, unseen) if unseen else None
+
+
+def _file_with_any(bars: DataFrame, names: set[str]) -> str | None:
+    found = bars.where(F.coalesce(*map(column, names)).isNotNull()).select("_metadata.file_path")
+    return next((unquote(row.file_path) for row in found.take(1)), None)
 
 
 def _from_nanoseconds(name: str, zoned: bool) -> Column:

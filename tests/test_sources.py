@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import UTC, datetime
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -68,3 +69,11 @@ def test_file_order_runs_across_files_of_any_size(spark, tmp_path):
         "Close": [16, 8, 4, 2, 1, 8],
         "roc": [None, -50, -50, -50, -50, 700],
     }
+
+
+def test_nanosecond_dates_that_only_a_late_file_has(spark, tmp_path):
+    folder = tmp_path / "in box"
+    folder.mkdir()
+    pd.DataFrame({"id": [1]}).to_parquet(folder / "a.parquet")
+    pd.DataFrame({"id": [2], "at": pd.to_datetime(["2024-01-02"])}).to_parquet(folder / "b.parquet")
+    assert sorted(read_bars(spark, str(folder)).collect()) == [(1, None), (2, datetime(2024, 1, 2))]
