@@ -84,6 +84,20 @@ def _extend(one: list[int], other: list[int], min_identity: float) -> tuple[int,
         profit = (1 - min_identity) * length - edits
         if profit > best_profit + 1e-9 or not edits:
             best, best_profit = (front[shift], front[shift] + shift, edits), profit
+            if not _may_resume(one[best[0] :], other[best[1] :], min_identity):
+                return best
+
+
+def _may_resume(one: list[int], other: list[int], min_identity: float) -> bool:
+    """Edits are only paid for if a run of matches soon follows, which is quick to rule out."""
+    if min_identity == 1:
+        return False
+    run = int(1 / (1 - min_identity))
+
+    def runs(words: list[int]) -> Iterator[tuple[int, ...]]:
+        return zip(*(words[skip : (LONGEST_BREAK + 1) * run] for skip in range(run)))
+
+    return not set(runs(one)).isdisjoint(runs(other))
 
 
 def _fronts(one: list[int], other: list[int]) -> Iterator[dict[int, int]]:
@@ -93,7 +107,8 @@ def _fronts(one: list[int], other: list[int]) -> Iterator[dict[int, int]]:
         known, front = front.get, {}
         for shift in range(max(-edits, -size), min(edits, other_size) + 1):
             last = min(size, other_size - shift)
-            at = min(max(known(shift, -2) + 1, known(shift + 1, -2) + 1, known(shift - 1, -1)), last)
+            at = max(known(shift, -2) + 1, known(shift + 1, -2) + 1, known(shift - 1, -1))
+            at = min(at, last)
             while at < last and one[at] == other[at + shift]:
                 at += 1
             front[shift] = at

@@ -81,11 +81,11 @@ class PassageSettings:
 
     @property
     def longest_gap(self) -> int:
-        """A fuzzy passage is followed for so many words without a seed, within or beyond a chain."""
+        """A fuzzy passage is followed for so many words without a seed, in or beyond a chain."""
         return 4 * (self.min_words + self.seed_window)
 
     def margin(self, outermost: Anchor) -> int:
-        """How far to look beyond an end of a chain. A long anchor tells of few edits, so of seeds."""
+        """How far to look beyond a chain's end. Near a long anchor few seeds are lost to edits."""
         is_long = outermost.length >= self.long_seed_words
         return self.min_words + self.seed_window if is_long else self.longest_gap
 
@@ -131,7 +131,7 @@ def remove_repeated_passages(
 
 
 def _match_seeds(seeds: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Rows of ``doc``, an earlier ``source`` and a ``match``: a seed's two starts and its length."""
+    """Rows of ``doc``, an earlier ``source`` and a ``match``: a seed's two starts and length."""
     skew = measure_skew(seeds.select("seed"), settings.hot_seed_rows)
     common, hot = skew.split(seeds)
     groups = [_with_holders(common, "seed")]
@@ -174,7 +174,9 @@ def _fetch_sources(chains: DataFrame, texts: DataFrame) -> DataFrame:
     return by_document.agg(F.sort_array(F.collect_set(chain)).alias("evidence"))
 
 
-def _seeds(batches: Iterator[pa.RecordBatch], settings: PassageSettings) -> Iterator[pa.RecordBatch]:
+def _seeds(
+    batches: Iterator[pa.RecordBatch], settings: PassageSettings
+) -> Iterator[pa.RecordBatch]:
     long_window = settings.min_words - settings.long_seed_words + 1
     windows = {settings.seed_words: settings.seed_window, settings.long_seed_words: long_window}
     for batch in small_batches(read_ahead(batches), "text"):
@@ -232,7 +234,9 @@ def _cut_text(
         return None, 0, []
     words = word_codes(text)
     removed, passages = np.zeros(len(words), bool), []
-    for chain in chains:
+    for chain in sorted(chains, key=lambda chain: -len(chain["words"])):
+        if removed.all():
+            break
         for passage in _align(words, chain, settings):
             start, end, source_start, source_end, _ = passage
             if end - start >= settings.min_words and not removed[start:end].all():
@@ -245,7 +249,7 @@ def _cut_text(
 
 
 def _align(words: list[int], chain: dict, settings: PassageSettings) -> Iterator[Passage]:
-    """Align a chain within its margins. Anchors are checked first, as hashes only suggested them."""
+    """Align a chain within its margins. Hashes only suggested its anchors, so they are checked."""
     anchors = np.frombuffer(chain["anchors"], "<i4").reshape(-1, 3)
     low, there = max(int(anchors[0, 0]) - settings.longest_gap, 0), chain["first"]
     near = words[low : anchors[-1, 0] + anchors[-1, 2] + settings.longest_gap]

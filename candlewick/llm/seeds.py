@@ -21,7 +21,7 @@ class Words(NamedTuple):
 
 
 def word_codes(text: bytes) -> list[int]:
-    """Split a text at ASCII white space, and hash each word to 32 bits with A to Z in lower case."""
+    """Split a text at ASCII white space, lower A to Z, and hash each word to 32 bits."""
     return list(map(xxh32_intdigest, text.lower().split()))
 
 
@@ -63,9 +63,19 @@ def winnow(words: Words, length: int, window: int) -> tuple[np.ndarray, np.ndarr
     best_chance = _sliding(np.maximum, np.pad(least, window - 1), window)
     chosen = np.flatnonzero((hashes == best_chance) & (hashes != 0))
     owners = np.searchsorted(words.borders, chosen, "right") - 1
+    kept = _thinned(chosen + owners * window, hashes[chosen], window)
+    chosen, owners = chosen[kept], owners[kept]
     return owners, chosen - words.borders[owners], hashes[chosen].view(np.int64)
 
 
+def _thinned(places: np.ndarray, hashes: np.ndarray, window: int) -> np.ndarray:
+    """Where a text loops, one hash wins over and over. Keep it just once in every half window."""
+    opens = np.ones(len(places), bool)
+    opens[1:] = (hashes[1:] != hashes[:-1]) | (np.diff(places) >= window)
+    slots = (places - np.maximum.accumulate(places * opens)) // max(window // 2, 1)
+    return opens | (np.diff(slots, prepend=0) != 0)
+
+
 def _sliding(pick: np.ufunc, values: np.ndarray, window: int) -> np.ndarray:
     covered = 1
     while covered < window:

@@ -18,7 +18,8 @@ from candlewick.llm.seeds import split_words, winnow
 from tests.llm.corpus import AWKWARD_TEXTS, prose, texts_frame, words
 
 SYMBOLS = st.lists(st.integers(0, 2), max_size=12)
-MATCHES = st.lists(st.tuples(st.integers(0, 200), st.integers(0, 200), st.integers(1, 20)), min_size=1)
+PLACES = st.integers(0, 200)
+MATCHES = st.lists(st.tuples(PLACES, PLACES, st.integers(1, 20)), min_size=1)
 
 
 def plain_edit_distance(one, other) -> int:
@@ -61,7 +62,8 @@ def test_chain_scores_equal_trying_every_predecessor(matches):
         gains = [score - GAP_COST * sum(gap) for score, gap in zip(expected, gaps) if min(gap) >= 0]
         expected.append(anchor.length + max([0, *gains]))
     assert chain_scores(anchors)[0] == pytest.approx(expected)
-    chained = {at for chain in best_chains(anchors, 50) for a in chain for at in range(a.start, a.end)}
+    taken = [anchor for chain in best_chains(anchors, 50) for anchor in chain]
+    chained = {at for anchor in taken for at in range(anchor.start, anchor.end)}
     assert chained == {at for start, _, length in matches for at in range(start, start + length)}
 
 
@@ -73,6 +75,13 @@ def test_a_long_enough_common_run_always_shares_a_seed():
         assert set(owners) == {1, 3} and set(hashes[owners == 1]) & set(hashes[owners == 3])
 
 
+@pytest.mark.parametrize("period", [1, 3, 7, 15])
+def test_a_looping_text_gets_few_seeds_but_one_in_every_window(period):
+    text = " ".join(words(period, period) * (1050 // period))
+    _, starts, _ = winnow(split_words(pa.array([text.encode()])), 5, 16)
+    assert len(starts) < 150 and max(starts[1:] - starts[:-1]) <= 16
+
+
 def test_an_alignment_reports_its_true_edits():
     source = list(range(200))
     copy = [-1] * 30 + edited(source[20:180], 9) + [-2] * 30
@@ -84,12 +93,13 @@ def test_an_alignment_reports_its_true_edits():
 
 def test_exact_repeats_equal_comparing_every_run_of_fifty_words(spark):
     chance = random.Random(0)
-    passages = [[f"p{n}w{at}" for at in range(size)] for n, size in enumerate([30, 49, 50, 51, 90, 400])]
+    passages = [[f"p{size}w{at}" for at in range(size)] for size in (30, 49, 50, 51, 90, 400)]
     docs = []
     for number in range(80):
         doc = []
         for place, passage in enumerate(chance.choices(passages, k=number % 4)):
-            doc += [f"d{number}s{place}w{at}" for at in range(chance.choice([25, 70, 300]))] + passage
+            own = [f"d{number}s{place}w{at}" for at in range(chance.choice([25, 70, 300]))]
+            doc += own + passage
         docs.append(doc + [f"d{number}w{at}" for at in range(number % 3 * 20)])
     seen, expected = set(), []
     for doc in docs:
@@ -115,7 +125,7 @@ def test_fuzzy_passages_go_and_loose_likenesses_stay(spark):
     assert rows[1].text == framed(1, "")
 
 
-def test_a_hot_passage_stays_once_even_if_its_first_holder_has_only_most_of_it(spark, no_broadcasts):
+def test_a_hot_passage_stays_once_though_its_first_holder_lacks_its_ends(spark, no_broadcasts):
     passage = words(1, 54)
     texts = [" ".join(passage[3:-3])] + [f"a{n} {' '.join(passage)} z{n}" for n in range(1, 400)]
     rows = cleaned(spark, texts, hot_seed_rows=20)
