@@ -22,6 +22,7 @@ from candlewick.llm.batches import ranges
 from candlewick.llm.tiles import Forest, meetings, seating, whole_meetings
 from candlewick.operators.components import connected_components
 from candlewick.operators.lookup import look_up
+from candlewick.operators.sorted_udf import read_ahead
 from candlewick.scratch import stage
 
 # Pivots go to every task, so their number is bounded. Cells that grow large are cut into tiles.
@@ -67,8 +68,8 @@ def embedding_groups(
     classes = stage(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
 
     radius = math.sqrt(2 - 2 * min_cosine)
-    route = F.arrow_udf(_router(_choose_pivots(classes, cell_rows), radius), "array<int>")
-    routed = stage(classes.select("node", "vector", "copies", route("vector").alias("cells")))
+    cells = _cells_of(F.col("vector"), _choose_pivots(classes, cell_rows), radius)
+    routed = stage(classes.select("node", "vector", "copies", cells.alias("cells")), "routed")
     members = routed.select("*", F.posexplode("cells").alias("place", "cell")).select(
         *("node", "vector", "copies"),
         (F.size("vector").cast("long") * MOST_PIVOTS + F.col("cell")).alias("bucket"),
@@ -134,13 +135,14 @@ def _choose_pivots(classes: DataFrame, cell_rows: int) -> np.ndarray:
     return _unit_rows(vectors) if len(vectors) else np.zeros((1, 1))
 
 
-def _router(pivots: np.ndarray, radius: float):
-    def route(vectors: pa.Array) -> pa.Array:
-        points = _unit_rows(vectors, pivots.shape[1])
-        # Cutting longer vectors to the pivots' length brings no two further apart.
-        return cells_to_join(points[:, : pivots.shape[1]], pivots, radius)
+def _cells_of(vector: Column, pivots: np.ndarray, radius: float) -> Column:
+    def route(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for vectors in read_ahead(batches):
+            # Cutting longer vectors to the pivots' length brings no two further apart.
+            points = _unit_rows(vectors, pivots.shape[1])[:, : pivots.shape[1]]
+            yield cells_to_join(points, pivots, radius)
 
-    return route
+    return F.arrow_udf(route, "array<int>")(vector)
 
 
 def _join_cells(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterator[pa.RecordBatch]:

@@ -17,7 +17,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -122,7 +122,7 @@ def remove_repeated_passages(
         column(text).cast("string").cast("binary").alias("text"),
         F.struct(*map(column, others)).alias("others"),
     )
-    cut = F.arrow_udf(_cutter(settings), from_arrow_schema(_CUT))("text", "evidence")
+    cut = _cut_out(F.col("text"), F.col("evidence"), settings)
     done = rows.join(evidence, "doc", "left").select("others", "text", cut.alias("cut"))
     results = {name: F.col("others")[name] for name in others}
     results[text] = F.coalesce("cut.text", "text").cast("string")
@@ -215,7 +215,7 @@ def _chains(
         yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_CHAINS)))
 
 
-def _cutter(settings: PassageSettings):
+def _cut_out(text_bytes: Column, evidence: Column, settings: PassageSettings) -> Column:
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         batches = (pa.record_batch(list(arrays), ["text", "evidence"]) for arrays in columns)
         for batch in small_batches(read_ahead(batches), "text"):
@@ -223,7 +223,7 @@ def _cutter(settings: PassageSettings):
             results = [_cut_text(text.as_py(), chains, settings) for text, chains in rows]
             yield pa.array(results, pa.struct(_CUT))
 
-    return cut
+    return F.arrow_udf(cut, from_arrow_schema(_CUT))(text_bytes, evidence)
 
 
 def _cut_text(
