@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.frames import report_frame
 from candlewick.functions.names import all_quoted
 from candlewick.scratch import checkpoint
 
@@ -74,8 +73,8 @@ def measure_skew(key_rows: DataFrame, max_key_rows: int | None = None) -> Skew:
     if len(sizes) == LARGEST_KEYS - 1 and min(sizes.values()) > limit:
         heavy = checkpoint(counts.where(F.col("rows") > limit).select(_KEY_HASH).dropna())
     elif largest > limit:
-        hashes = [(key_hash,) for key_hash, size in sizes.items() if size > limit]
-        heavy = report_frame(spark, hashes, f"{_KEY_HASH} long")
+        hashes = ", ".join(f"({key_hash:d}L)" for key_hash, size in sizes.items() if size > limit)
+        heavy = spark.sql(f"VALUES {hashes} AS heavy({_KEY_HASH})")
     return Skew(keys, limit, largest, block_rows, heavy)
 
 
