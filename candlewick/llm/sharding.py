@@ -58,9 +58,8 @@ def assign_shards(
     runs = best_fit_decreasing(histogram, capacity) if capacity else fit_into(histogram, shards)
 
     placed = look_up(rows, _shard_of_groups(groups, runs), ["group"], "inner").drop("group")
-    cells = max(rows.count() // _CELL_ROWS, _LEAST_CELLS)
     identity = ["doc_id", "text_crc32", "size"]
-    return with_offsets(placed, "slot", ["shard"], identity, F.lit(1), cells)
+    return with_offsets(placed, "slot", ["shard"], identity, F.lit(1), _cells_for(rows.count()))
 
 
 def write_shards(docs: DataFrame, placement: DataFrame, path: str, doc_id: str = "doc_id") -> None:
@@ -77,11 +76,15 @@ def write_shards(docs: DataFrame, placement: DataFrame, path: str, doc_id: str =
     ordered.write.partitionBy("shard").parquet(path)
 
 
+def _cells_for(rows: int) -> int:
+    return max(rows // _CELL_ROWS, _LEAST_CELLS)
+
+
 def _shard_of_groups(groups: DataFrame, runs: list[Run]) -> DataFrame:
     def stretch(number: Column) -> Column:
         return F.floor(number / _STRETCH)
 
-    cells = max((run.end for run in runs), default=0) // _CELL_ROWS
+    cells = _cells_for(max((run.end for run in runs), default=0))
     numbered = with_offsets(groups, "number", ["bytes"], ["group"], F.lit(1), cells)
     plan = report_frame(groups.sparkSession, runs, "bytes long, first long, end long, shard int")
     first, last = F.col("first"), F.col("end") - 1
