@@ -90,17 +90,17 @@ def judge_urls(
         F.concat("host", "path", "query").alias("address"),
         _longest_rule(rules, F.col("host"), F.col("path")).alias("rule"),
     )
-    ruled = stage(ruled, "urls")
+    ruled = stage(ruled.withColumn("digest", F.unhex(F.md5("address"))), "urls")
 
     held_out = F.pmod(F.xxhash64("address"), CALIBRATION_FOLDS) == 0
-    addresses = ruled.where(F.col("address") != "").select("address", "rule.verdict").distinct()
-    addresses = stage(addresses.withColumn("held_out", held_out), "addresses")
+    addresses = ruled.where(F.col("address") != "").select("digest", "address", "rule.verdict")
+    addresses = stage(addresses.distinct().withColumn("held_out", held_out), "addresses")
     scores = stage(score_addresses(addresses, order, least_context_count), "scores")
     slope, intercept = fit_calibration(scores.where("held_out"))
 
     probability = 1 / (1 + F.exp(-slope * F.col("log_ratio") - intercept))
     modelled = F.when(probability > block_above, BLOCK).otherwise(ALLOW)
-    return look_up(ruled, scores.select("address", "log_ratio"), ["address"]).select(
+    return look_up(ruled, scores.select("digest", "log_ratio"), ["digest"]).select(
         *("page_id", "host", "path"),
         F.col("rule.name").alias("rule"),
         F.coalesce("rule.verdict", modelled).alias("verdict"),
@@ -110,18 +110,18 @@ def judge_urls(
 
 
 def score_addresses(addresses: DataFrame, order: int, least_context_count: int) -> DataFrame:
-    """Add ``log_ratio`` to distinct rows of ``address``, ``verdict`` and ``held_out``.
+    """Trade the ``address`` for a ``log_ratio`` in rows with a key, ``verdict`` and ``held_out``.
 
     Those that have a verdict and are not held out train the models. Higher means more like blocked.
     """
     padded = F.concat(F.lit(_EDGE * order), "address", F.lit(_EDGE))
     overlapping = F.regexp_extract_all(padded, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
-    grams = addresses.select("*", F.explode(overlapping).alias("gram"))
+    grams = addresses.select("*", F.explode(overlapping).alias("gram")).drop("address")
     counts = grams.groupBy("gram").agg(
         *(F.count_if((F.col("verdict") == v) & ~F.col("held_out")).alias(v) for v in VERDICTS)
     )
     ratios = _gram_ratios(stage(counts, "grams"), order, least_context_count)
-    by_address = look_up(grams, ratios, ["gram"]).groupBy(*addresses.columns)
+    by_address = look_up(grams, ratios, ["gram"]).groupBy(*addresses.drop("address").columns)
     return by_address.agg(F.avg("log_ratio").alias("log_ratio"))
 
 

@@ -36,7 +36,7 @@ def plain_log_likelihood(examples: list[str], address: str, order: int, least: i
 
 
 def test_longest_fitting_rule_wins_and_odd_urls_have_defined_parts(spark):
-    long_path = "/en/" + "x" * 50_000
+    long_path = "/en/" + "x" * 500_000
     cases = [
         ("http://A.Example.COM/en/1?q#f", "a.example.com", "/en/1", "example.com/en/", "block"),
         ("https://www.example.com/en/", "www.example.com", "/en/", "www.example.com/en/", "allow"),
@@ -67,11 +67,12 @@ def test_scores_equal_a_plain_interpolated_model(spark, no_broadcasts):
     rows += [(address, "block", False) for address in blocked]
     rows += [("schung.org/", "allow", True), ("q", None, False), ("thersch.biz/😀", None, False)]
     addresses = report_frame(spark, rows, "address string, verdict string, held_out boolean")
+    addresses = addresses.withColumn("key", F.col("address"))
     scored = score_addresses(addresses, order=3, least_context_count=2).collect()
     assert len(scored) == len(rows)
     for row in scored:
-        for_block = plain_log_likelihood(blocked, row.address, 3, 2)
-        for_allow = plain_log_likelihood(allowed, row.address, 3, 2)
+        for_block = plain_log_likelihood(blocked, row.key, 3, 2)
+        for_allow = plain_log_likelihood(allowed, row.key, 3, 2)
         assert row.log_ratio == pytest.approx(for_block - for_allow)
 
 
