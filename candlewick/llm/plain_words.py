@@ -7,7 +7,6 @@ of new words. Words that hold anything subtle are not plain, and are left to the
 from __future__ import annotations
 
 import unicodedata
-from functools import cache
 from typing import NamedTuple
 
 import numpy as np
@@ -120,7 +119,6 @@ def _byte_signs() -> list[str]:
     return [chr(256 + hidden.index(byte) if byte in hidden else byte) for byte in range(256)]
 
 
-@cache
 def _characters() -> tuple[np.ndarray, np.ndarray]:
     """The kind and lower case of each character.
 
