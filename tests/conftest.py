@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import os
+import pickletools
+from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
+from pyspark.serializers import CloudPickleSerializer
 from pyspark.sql import SparkSession
 
 from candlewick.operators.skew import MAX_KEY_ROWS_SETTING
@@ -50,6 +53,31 @@ def empty_market(tmp_path_factory) -> str:
     return write_market(tmp_path_factory.mktemp("empty"), empty=True)
 
 
+@pytest.fixture(autouse=True)
+def executors_lack_the_package(monkeypatch):
+    """Fail if code that is sent to a task would import the library there."""
+    dumps = CloudPickleSerializer.dumps
+
+    def checked(serializer: CloudPickleSerializer, code: object) -> bytes:
+        pickled = dumps(serializer, code)
+        assert not [name for name in imported_by(pickled) if name.startswith("candlewick")]
+        return pickled
+
+    monkeypatch.setattr(CloudPickleSerializer, "dumps", checked)
+
+
+def imported_by(pickled: bytes) -> Iterator[str]:
+    """The modules that loading a pickle would import."""
+    pushed, remembered = [], []
+    for operation, argument, _ in pickletools.genops(pickled):
+        if operation.name == "STACK_GLOBAL":
+            yield pushed[-2]
+        if operation.name == "MEMOIZE":
+            remembered.append(pushed[-1])
+        elif operation.name != "FRAME":
+            pushed.append(remembered[argument] if operation.name.endswith("GET") else argument)
+
+
 @pytest.fixture
 def setting(spark):
     """A function that changes a session setting until the test ends."""
