@@ -10,12 +10,12 @@ from __future__ import annotations
 
 import re
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.series import per_series
-from candlewick.operators.skew import Skew, measure_skew
 from candlewick.operators.steps import POSITION, RunningSum
 from candlewick.operators.whole_series import Series
 
@@ -25,6 +25,8 @@ KINDS = (CREATE, EDIT, REGENERATE, DELTA, DELETE)
 
 PART_BYTES = 8 * 1024 * 1024
 
+_EVENT = ("sequence", "kind", "role", "text")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -53,11 +55,11 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """Defuse the control strings in a text."""
-        return F.regexp_replace(text, self._escape_points(""), r"\\")
+        return F.regexp_replace(text, self._escape_points(""), r"$1\\")
 
     def unescape(self, text: Column) -> Column:
         """Undo ``escape``."""
-        return F.regexp_replace(text, self._escape_points(r"\\"), "")
+        return F.regexp_replace(text, self._escape_points(r"\\"), "$1")
 
     def parse(self, formatted: Column) -> Column:
         """Read rendered text back into an array of ``role`` and ``text``."""
@@ -70,18 +72,25 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.opening)), ""), turn)
 
     def _escape_points(self, taken: str) -> str:
-        return "|".join(
+        """Matches a control string's first character, as group 1, and ``taken`` after it."""
+        openers = re.escape("".join(sorted({control[0] for control in self.controls})))
+        rests = "|".join(
             rf"(?<={re.escape(control[0])}){taken}(?=\\*{re.escape(control[1:])})"
             for control in self.controls
         )
+        return f"([{openers}])(?:{rests})"
 
 
 def format_chats(
     events: DataFrame, template: ChatTemplate = ChatTemplate(), part_bytes: int = PART_BYTES
 ) -> DataFrame:
-    """Turn a log into training text: ``fold_events``, then ``render_conversations``."""
-    skew = measure_skew(events.select(_conversation()))
-    return render_conversations(fold_events(events), template, part_bytes, skew)
+    """Turn a log into training text, as ``fold_events`` and then ``render_conversations`` do.
+
+    The log is partitioned by conversation once, for both steps. Only a conversation that is too
+    long for a task is spread out, by message to be folded and by block to be rendered.
+    """
+    render = partial(_render, template=template, part_bytes=part_bytes)
+    return per_series(_keyed(events, *_EVENT), ["conversation"], ["message"], render, prepare=_fold)
 
 
 def fold_events(events: DataFrame) -> DataFrame:
@@ -91,32 +100,13 @@ def fold_events(events: DataFrame) -> DataFrame:
     ``delete`` removes the message until it is set again. The role is the last one given. Events
     apply by ``sequence``, null first, then by ``KINDS`` and text. A repeated event counts once, and
     one of a null or unknown kind not at all. Null texts and roles are empty, and a null ``conv_id``
-    or ``message`` is a value like any other. Other columns are ignored. The log is partitioned by
-    conversation and message, so a very long conversation is folded by many tasks.
+    or ``message`` is a value like any other. Other columns are ignored.
     """
-    key = ["conv_id", "message"]
-    known = events.select(*key, "sequence", "kind", "role", "text")
-    known = known.where(F.col("kind").isin(*KINDS)).repartition(*key)
-    precedence = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("precedence")
-    event = F.struct("sequence", precedence, "text", "kind", "role")
-    logs = known.groupBy(*key).agg(F.sort_array(F.collect_set(event)).alias("log"))
-
-    def since_last_reset(log: Column) -> Column:
-        resets = F.transform(log, lambda event, at: F.when(event["kind"] != DELTA, at).otherwise(0))
-        return F.slice(log, F.array_max(resets) + 1, F.size(log))
-
-    folded = logs.withColumn("standing", since_last_reset(F.col("log")))
-    role = F.coalesce(F.try_element_at(F.array_compact("log.role"), F.lit(-1)), F.lit(""))
-    return folded.where(F.col("standing")[0]["kind"] != DELETE).select(
-        *key, role.alias("role"), F.concat_ws("", "standing.text").alias("text")
-    )
+    return _fold(_keyed(events, *_EVENT)).select("conversation.conv_id", "message", "role", "text")
 
 
 def render_conversations(
-    messages: DataFrame,
-    template: ChatTemplate = ChatTemplate(),
-    part_bytes: int = PART_BYTES,
-    skew: Skew | None = None,
+    messages: DataFrame, template: ChatTemplate = ChatTemplate(), part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """Render folded messages in order, into a row per conversation.
 
@@ -126,35 +116,8 @@ def render_conversations(
     which add up to the whole in order of ``part``. Texts of any length stay whole, and no messages
     give no rows.
     """
-    role = template.escape(F.col("role"))
-    turns = messages.select(
-        _conversation(),
-        "message",
-        (F.col("role") == template.trained_role).alias("trained"),
-        F.concat(F.lit(template.opening), role, F.lit(template.separator)).alias("head"),
-        template.escape(F.col("text")).alias("body"),
-    )
-    head, body = (F.octet_length(name).cast("long") for name in ("head", "body"))
-    before = F.coalesce("before", F.lit(0))
-    turn = F.struct(POSITION, F.concat("head", "body", F.lit(template.closing)).alias("text"))
-    span = F.when(F.col("trained"), F.struct((before + head).alias("start"), body.alias("length")))
-
-    def within_part(span: Column) -> Column:
-        return span.withField("start", span["start"] - F.col("base"))
-
-    def render(series: Series) -> DataFrame:
-        size = head + body + len(template.closing.encode())
-        placed = series.add({"before": RunningSum(size, inclusive=False)}).frame
-        parts = placed.groupBy("conversation", F.floor(before / part_bytes).alias("part")).agg(
-            F.count("*").alias("n_turns"),
-            F.min(before).alias("base"),
-            F.concat_ws("", F.sort_array(F.collect_list(turn))["text"]).alias("formatted"),
-            F.sort_array(F.collect_list(span)).alias("spans"),
-        )
-        spans = F.transform("spans", within_part).alias("loss_spans")
-        return parts.select("conversation.conv_id", "part", "n_turns", "formatted", spans)
-
-    return per_series(turns, ["conversation"], ["message"], render, skew=skew)
+    render = partial(_render, template=template, part_bytes=part_bytes)
+    return per_series(_keyed(messages, "role", "text"), ["conversation"], ["message"], render)
 
 
 def masked_texts(formatted: Column, loss_spans: Column, template: ChatTemplate) -> Column:
@@ -170,6 +133,45 @@ def masked_texts(formatted: Column, loss_spans: Column, template: ChatTemplate)
     return F.transform(F.array(formatted.cast("binary")), cut)[0]
 
 
-def _conversation() -> Column:
-    """A key that is never null, even if the id is."""
-    return F.struct("conv_id").alias("conversation")
+def _keyed(rows: DataFrame, *columns: str) -> DataFrame:
+    """The rows under a key that is never null, even if their ``conv_id`` is."""
+    return rows.select(F.struct("conv_id").alias("conversation"), "message", *columns)
+
+
+def _fold(events: DataFrame) -> DataFrame:
+    key, log = ["conversation", "message"], F.col("log")
+    precedence = F.array_position(F.lit(list(KINDS)), F.col("kind")).alias("precedence")
+    event = F.struct("sequence", precedence, "text", "kind", "role")
+    known = events.where(F.col("kind").isin(*KINDS))
+    logs = known.groupBy(*key).agg(F.sort_array(F.collect_set(event)).alias("log"))
+
+    resets = F.transform(log, lambda event, at: F.when(event["kind"] != DELTA, at).otherwise(0))
+    folded = logs.withColumn("standing", F.slice(log, F.array_max(resets) + 1, F.size(log)))
+    role = F.coalesce(F.try_element_at(F.array_compact("log.role"), F.lit(-1)), F.lit(""))
+    return folded.where(F.col("standing")[0]["kind"] != DELETE).select(
+        *key, role.alias("role"), F.concat_ws("", "standing.text").alias("text")
+    )
+
+
+def _render(messages: Series, template: ChatTemplate, part_bytes: int) -> DataFrame:
+    role, text = (template.escape(F.col(name)) for name in ("role", "text"))
+    head, body = (F.octet_length(name).cast("long") for name in ("head", "body"))
+    placed = messages.add(
+        {"head": F.concat(F.lit(template.opening), role, F.lit(template.separator)), "body": text},
+        {"before": RunningSum(head + body + len(template.closing.encode()), inclusive=False)},
+    )
+    before, trained = F.coalesce("before", F.lit(0)), F.col("role") == template.trained_role
+    turn = F.struct(POSITION, F.concat("head", "body", F.lit(template.closing)).alias("text"))
+    span = F.when(trained, F.struct((before + head).alias("start"), body.alias("length")))
+    parts = placed.frame.groupBy("conversation", F.floor(before / part_bytes).alias("part")).agg(
+        F.count("*").alias("n_turns"),
+        F.min(before).alias("base"),
+        F.concat_ws("", F.sort_array(F.collect_list(turn))["text"]).alias("formatted"),
+        F.sort_array(F.collect_list(span)).alias("spans"),
+    )
+
+    def within_part(span: Column) -> Column:
+        return span.withField("start", span["start"] - F.col("base"))
+
+    spans = F.transform("spans", within_part).alias("loss_spans")
+    return parts.select("conversation.conv_id", "part", "n_turns", "formatted", spans)

@@ -105,6 +105,12 @@ def test_parts_of_a_long_conversation_add_up_to_the_whole(spark, setting, uses_p
     assert not uses_python(parts)
 
 
+def test_folding_and_rendering_share_one_shuffle(spark, capsys):
+    events = [(n % 3, n, n, "create", "user", "hello") for n in range(9)]
+    format_chats(report_frame(spark, events, EVENTS)).explain("formatted")
+    assert capsys.readouterr().out.count(") Exchange\n") == 1
+
+
 def test_an_empty_log_gives_no_conversations(spark):
     assert format_chats(report_frame(spark, [], EVENTS)).collect() == []
 
