@@ -1,33 +1,29 @@
 """Remove the passages that a document repeats from an earlier one, exactly or with edits.
 
-1. Each document gives seeds: short runs of words, which survive edits, and long ones, which a
-   common phrase cannot imitate.
-2. A shuffle on the seed matches each occurrence with the seed's first holder and, for a long seed,
-   with the holder just before it. Matches so grow with the corpus, not with its square.
-3. The matches of each pair of documents are chained.
-4. Each chain fetches the words around it from its source, is aligned, and is cut out if it holds.
+1. Documents are matched with earlier ones by the seeds that they share (``seed_matches``).
+2. The matches of each pair of documents are chained.
+3. Each chain fetches the words around it from its source, is aligned, and is cut out if it holds.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from candlewick.frames import union_all
 from candlewick.functions.names import column
 from candlewick.llm.alignment import Passage, align_chain
 from candlewick.llm.batches import binaries, small_batches, utf8
 from candlewick.llm.chaining import Anchor, best_chains, merge_matches
-from candlewick.llm.seeds import split_words, winnow, without_words, word_codes
-from candlewick.operators.skew import measure_skew
+from candlewick.llm.passage_settings import PassageSettings
+from candlewick.llm.seed_matches import match_texts
+from candlewick.llm.seeds import split_words, without_words, word_codes
 from candlewick.operators.sorted_udf import read_ahead
 from candlewick.scratch import stage
 
@@ -54,42 +50,6 @@ _PASSAGE = pa.struct(
 _CUT = pa.schema({"text": pa.binary(), "removed_words": pa.int64(), "passages": pa.list_(_PASSAGE)})
 
 
-@dataclass(frozen=True)
-class PassageSettings:
-    """What counts as a repeated passage, and how closely texts are seeded.
-
-    Any ``min_words`` words in common share a long seed, and any ``seed_words + seed_window - 1``
-    share a short one. A fuzzy passage is found if a long seed or two short ones survive its edits.
-    A seed with over ``hot_seed_rows`` occurrences is matched in groups of about that size, whose
-    first holders are then matched in turn.
-    """
-
-    min_words: int = 50
-    min_identity: float = 0.8
-    seed_words: int = 5
-    seed_window: int = 16
-    hot_seed_rows: int = 10_000
-
-    def __post_init__(self) -> None:
-        if not 2 <= self.seed_words < self.long_seed_words or not 0 < self.min_identity <= 1:
-            raise ValueError("Seeds take from 2 words to half a passage, and identity is a share")
-
-    @property
-    def long_seed_words(self) -> int:
-        """Long enough for the chosen seeds to cover a text without gaps."""
-        return self.min_words // 2 + 1
-
-    @property
-    def longest_gap(self) -> int:
-        """A fuzzy passage is followed for so many words without a seed, in or beyond a chain."""
-        return 4 * (self.min_words + self.seed_window)
-
-    def margin(self, outermost: Anchor) -> int:
-        """How far to look beyond a chain's end. Near a long anchor few seeds are lost to edits."""
-        is_long = outermost.length >= self.long_seed_words
-        return self.min_words + self.seed_window if is_long else self.longest_gap
-
-
 def remove_repeated_passages(
     docs: DataFrame,
     settings: PassageSettings = PassageSettings(),
@@ -103,17 +63,14 @@ def remove_repeated_passages(
     place of any columns of those names. A passage has its range of words in the original text
     (``start``, ``end``), ``source_id``, the range there, and the ``identity`` of the two.
 
-    Texts of any length are searched whole. One without such a passage, null and empty ones too, is
-    returned unchanged; so is a row with a null id. Repeats within a document stay, and rows with
-    the same id are not compared with each other. An empty table gives an empty result.
+    Texts of any length are searched whole, and no exact repeat of ``min_words`` words is missed. A
+    text without a passage, null and empty ones too, is returned unchanged; so is a row with a null
+    id. Repeats within a document stay, and rows with the same id are not compared with each other.
+    An empty table gives an empty result.
     """
     number = column(doc_id).cast("long").alias("doc")
     texts = docs.select(number, utf8(text).alias("text")).dropna()
-    seeds = texts.mapInArrow(
-        partial(_seeds, settings=settings), "seed long, doc long, start int, length int"
-    )
-    matches = _match_seeds(stage(seeds, "seeds"), settings)
-    chains = stage(_chain_matches(matches, settings), "chains")
+    chains = stage(_chain_matches(match_texts(texts, settings), settings), "chains")
     evidence = stage(_fetch_sources(chains, texts), "evidence")
 
     others = [name for name in docs.columns if name.lower() not in (text.lower(), *_CUT.names[1:])]
@@ -130,37 +87,11 @@ def remove_repeated_passages(
     return done.select(*in_order, "cut.removed_words", "cut.passages")
 
 
-def _match_seeds(seeds: DataFrame, settings: PassageSettings) -> DataFrame:
-    """Rows of ``doc``, an earlier ``source`` and a ``match``: a seed's two starts and length."""
-    skew = measure_skew(seeds.select("seed"), settings.hot_seed_rows)
-    common, hot = skew.split(seeds)
-    groups = [_with_holders(common, "seed")]
-    if hot is not None:
-        salt = F.pmod(F.xxhash64("doc"), skew.largest // skew.limit + 1)
-        salted = _with_holders(hot.withColumn("salt", salt), "seed", "salt").drop("salt")
-        leaders = salted.where(F.col("previous").isNull()).select(*seeds.columns)
-        groups += [salted, _with_holders(leaders, "seed")]
-    later = union_all(groups).where(F.col("first.doc") < F.col("doc"))
-    is_long = F.col("length") == settings.long_seed_words
-    holder = F.explode(F.array("first", F.when(is_long, F.col("previous")))).alias("holder")
-    matched = later.select("*", holder).where(F.col("holder.doc") < F.col("doc"))
-    match = F.array("start", "holder.start", "length").alias("match")
-    return matched.select("doc", F.col("holder.doc").alias("source"), match)
-
-
-def _with_holders(seeds: DataFrame, *keys: str) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy("doc", "start")
-    so_far, place = in_order.rowsBetween(Window.unboundedPreceding, 0), F.struct("doc", "start")
-    return seeds.withColumns(
-        {"first": F.first(place).over(so_far), "previous": F.lag(place).over(in_order)}
-    )
-
-
 def _chain_matches(matches: DataFrame, settings: PassageSettings) -> DataFrame:
-    """A pair has at most two matches for each seed of its later document."""
+    """A pair has at most four matches for each word of its later document."""
     pairs = matches.repartition("doc", "source").groupBy("doc", "source")
     pairs = pairs.agg(F.collect_set("match").alias("matches"))
-    telling = (F.size("matches") > 1) | (F.col("matches")[0][2] == settings.long_seed_words)
+    telling = (F.size("matches") > 1) | (F.col("matches")[0][2] >= settings.long_seed_words)
     pairs = pairs.where(telling).withColumn("matches", F.flatten("matches"))
     return pairs.mapInArrow(partial(_chains, settings=settings), from_arrow_schema(_CHAINS))
 
@@ -174,25 +105,6 @@ def _fetch_sources(chains: DataFrame, texts: DataFrame) -> DataFrame:
     return by_document.agg(F.sort_array(F.collect_set(chain)).alias("evidence"))
 
 
-def _seeds(
-    batches: Iterator[pa.RecordBatch], settings: PassageSettings
-) -> Iterator[pa.RecordBatch]:
-    long_window = settings.min_words - settings.long_seed_words + 1
-    windows = {settings.seed_words: settings.seed_window, settings.long_seed_words: long_window}
-    for batch in small_batches(read_ahead(batches), "text"):
-        words = split_words(batch["text"])
-        for length, window in windows.items():
-            owners, starts, hashes = winnow(words, length, window)
-            yield pa.record_batch(
-                {
-                    "seed": hashes,
-                    "doc": batch["doc"].take(owners),
-                    "start": starts.astype(np.int32),
-                    "length": np.full(len(starts), length, np.int32),
-                }
-            )
-
-
 def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(read_ahead(batches), "text"):
         words = binaries(*split_words(batch["text"]))

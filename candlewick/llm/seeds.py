@@ -11,6 +11,7 @@ from xxhash import xxh32_intdigest
 _IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
 # An odd multiplier with evenly mixed bits: 2 ** 64 divided by the golden ratio.
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
+_UNMIXER = np.uint64(pow(int(_MIXER), -1, 2**64))
 
 
 class Words(NamedTuple):
@@ -68,6 +69,29 @@ def winnow(words: Words, length: int, window: int) -> tuple[np.ndarray, np.ndarr
     return owners, chosen - words.borders[owners], hashes[chosen].view(np.int64)
 
 
+def range_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of the words in each range, wherever it lies, from one polynomial prefix sum."""
+    powers, inverses = (np.cumprod(np.full(len(codes), base)) for base in (_MIXER, _UNMIXER))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(codes * powers, out=sums[1:])
+    return ((sums[ends] - sums[starts]) * inverses[starts]).view(np.int64)
+
+
+def runs_within(
+    words: Words, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every run of ``length`` words inside the given ranges of texts, in the form of ``winnow``."""
+    firsts = words.borders[owners] + starts
+    stops = np.minimum(words.borders[owners] + ends, words.borders[owners + 1]) - length + 1
+    opened, closed = (
+        np.bincount(edges[firsts < stops], minlength=len(words.codes)) for edges in (firsts, stops)
+    )
+    chosen = np.flatnonzero(np.cumsum(opened - closed))
+    owners = np.searchsorted(words.borders, chosen, "right") - 1
+    hashes = range_hashes(words.codes, chosen, chosen + length)
+    return owners, chosen - words.borders[owners], hashes
+
+
 def _thinned(places: np.ndarray, hashes: np.ndarray, window: int) -> np.ndarray:
     """Where a text loops, one hash wins over and over. Keep it just once in every half window."""
     opens = np.ones(len(places), bool)

@@ -46,6 +46,17 @@ def cleaned(spark, texts, **options) -> list:
     return sorted(result.collect())
 
 
+def without_seen_runs(docs: list[list[str]], length: int = 50) -> list[tuple[str, int]]:
+    """Each text less every run of words that an earlier one holds, and how many words that is."""
+    seen, results = set(), []
+    for doc in docs:
+        runs = [tuple(doc[at : at + length]) for at in range(len(doc) - length + 1)]
+        gone = {at + step for at, run in enumerate(runs) if run in seen for step in range(length)}
+        results.append((" ".join(w for at, w in enumerate(doc) if at not in gone), len(gone)))
+        seen.update(runs)
+    return results
+
+
 @given(SYMBOLS, SYMBOLS, st.integers(0, 12))
 @settings(deadline=None, database=None, max_examples=300)
 def test_edit_distance_equals_the_full_table(one, other, limit):
@@ -101,14 +112,31 @@ def test_exact_repeats_equal_comparing_every_run_of_fifty_words(spark):
             own = [f"d{number}s{place}w{at}" for at in range(chance.choice([25, 70, 300]))]
             doc += own + passage
         docs.append(doc + [f"d{number}w{at}" for at in range(number % 3 * 20)])
-    seen, expected = set(), []
-    for doc in docs:
-        runs = [tuple(doc[at : at + 50]) for at in range(len(doc) - 49)]
-        gone = {at + step for at, run in enumerate(runs) if run in seen for step in range(50)}
-        expected.append((" ".join(w for at, w in enumerate(doc) if at not in gone), len(gone)))
-        seen.update(runs)
     rows = cleaned(spark, [" ".join(doc) for doc in docs])
-    assert [(row.text, row.removed_words) for row in rows] == expected
+    assert [(row.text, row.removed_words) for row in rows] == without_seen_runs(docs)
+
+
+def test_a_passage_is_found_behind_holders_of_its_fragments(spark):
+    passages = [[f"p{number}w{at}" for at in range(50)] for number in range(5)]
+    docs = [part for passage in passages for part in [passage[:-1], passage[1:], passage] * 2]
+    rows = cleaned(spark, [" ".join(doc) for doc in docs])
+    assert [row.removed_words for row in rows] == [0, 0, 0, 0, 0, 50] * 5
+    assert [found.source_id for row in rows for found in row.passages] == [2, 8, 14, 20, 26]
+
+
+@pytest.mark.parametrize(("min_words", "hot_seed_rows"), [(50, 10_000), (50, 5), (13, 5)])
+def test_no_exact_repeat_is_missed_among_loops_and_fragments(spark, min_words, hot_seed_rows):
+    chance = random.Random(min_words)
+    loops = [[f"p{period}w{at % period}" for at in range(150)] for period in (1, 2, 7, 31, 150)]
+
+    def fragment() -> list[str]:
+        start = chance.randrange(40)
+        return chance.choice(loops)[start : start + chance.randrange(2 * min_words)]
+
+    docs = [[word for _ in range(number % 5) for word in fragment()] for number in range(150)]
+    options = {"min_words": min_words, "min_identity": 1, "hot_seed_rows": hot_seed_rows}
+    rows = cleaned(spark, [" ".join(doc) for doc in docs], **options)
+    assert [(row.text, row.removed_words) for row in rows] == without_seen_runs(docs, min_words)
 
 
 def test_fuzzy_passages_go_and_loose_likenesses_stay(spark):
