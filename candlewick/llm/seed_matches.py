@@ -17,7 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -39,7 +39,7 @@ _SEEDS = pa.schema(
         "context_words": pa.int32(),
     }
 )
-_PLACE = ("doc", "start", "context")
+_RUNS = pa.schema({"run": pa.int64(), "doc": pa.int64(), "start": pa.int32()})
 
 
 def match_texts(texts: DataFrame, settings: PassageSettings) -> DataFrame:
@@ -48,19 +48,21 @@ def match_texts(texts: DataFrame, settings: PassageSettings) -> DataFrame:
     ``texts`` has an integer ``doc`` and a binary ``text``, neither null. Every run of ``min_words``
     words that an earlier text holds lies inside a match.
     """
-    schema = from_arrow_schema(_SEEDS)
-    seeds = stage(texts.mapInArrow(partial(_seeds, settings=settings), schema), "seeds")
-    found = stage(_match_seeds(seeds, settings), "matches")
+    seeds = texts.mapInArrow(partial(_seeds, settings=settings), from_arrow_schema(_SEEDS))
+    found = stage(_match_seeds(stage(seeds, "seeds"), settings), "matches")
 
     in_doubt = F.col("source").isNull()
     contexts = F.flatten(F.collect_set("match")).alias("contexts")
     doubted = look_up(texts, found.where(in_doubt).groupBy("doc").agg(contexts), ["doc"], "inner")
-    runs = stage(doubted.mapInArrow(partial(_runs, settings=settings), schema), "runs")
-    return found.where(~in_doubt).unionByName(_match_runs(runs, settings))
+    runs = doubted.mapInArrow(partial(_runs, settings=settings), from_arrow_schema(_RUNS))
+    return found.where(~in_doubt).unionByName(_match_runs(stage(runs, "runs"), settings))
 
 
 def _match_seeds(seeds: DataFrame, settings: PassageSettings) -> DataFrame:
-    """The matches of the seeds and, as matches without a ``source``, the contexts in doubt."""
+    """The matches of the seeds and, as matches without a ``source``, the contexts in doubt.
+
+    Only a *contested* seed has any: one with several holders and several contexts, or a hot one.
+    """
     is_long = F.col("length") == settings.long_seed_words
     first, previous, start = F.col("first"), F.col("previous"), F.col("start")
 
@@ -87,54 +89,48 @@ def _match_seeds(seeds: DataFrame, settings: PassageSettings) -> DataFrame:
         F.when(unlike_first, match_with(previous)),
         F.when(in_doubt, row(F.lit(None).cast("long"), whole_context(start))),
     )
-    held = _with_holders(seeds, settings.hot_seed_rows)
+    held = _with_holders(seeds, "seed", F.struct("doc", "start", "context"), settings.hot_seed_rows)
+    group = _occurrences("seed").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    holders, contexts = (F.min(of).over(group) < F.max(of).over(group) for of in ("doc", "context"))
+    held = held.withColumn("contested", F.col("hot") | (holders & contexts))
     shared = held.where((first["doc"] < F.col("doc")) | F.col("contested"))
     return shared.select("doc", F.inline(rows)).where(F.col("match").isNotNull())
 
 
 def _match_runs(runs: DataFrame, settings: PassageSettings) -> DataFrame:
-    later = _with_holders(runs, settings.hot_seed_rows).where(F.col("first.doc") < F.col("doc"))
-    match = F.array("start", "first.start", "length").alias("match")
+    held = _with_holders(runs, "run", F.struct("doc", "start"), settings.hot_seed_rows)
+    later = held.where(F.col("first.doc") < F.col("doc"))
+    match = F.array("start", "first.start", F.lit(settings.min_words)).alias("match")
     return later.select("doc", F.col("first.doc").alias("source"), match)
 
 
-def _with_holders(seeds: DataFrame, hot_seed_rows: int) -> DataFrame:
-    """Add a seed's ``first`` and ``previous`` occurrence, and whether it is ``contested``.
+def _with_holders(rows: DataFrame, key: str, place: Column, hot_rows: int) -> DataFrame:
+    """Add the ``place`` of a key's ``first`` and ``previous`` occurrence, and if it is ``hot``.
 
-    That is a seed with several holders and several contexts, or a hot one. A hot seed is salted,
-    so that no text becomes the source of all its holders: each group goes by its own first holder,
-    and only that one by the first of all. ``Skew`` bounds the hot seeds, and so their broadcast.
+    A hot key is salted, so that no text becomes the source of all its holders: each group goes by
+    its own first holder, and only that one by the first of all. ``Skew`` bounds the number of hot
+    keys, and so their broadcast.
     """
-    skew = measure_skew(seeds.select("seed"), hot_seed_rows)
-    common, hot = skew.split(seeds)
-    held = _within_groups(common, "seed")
+    skew = measure_skew(rows.select(key), hot_rows)
+    _, hot = skew.split(rows)
     if hot is None:
-        return held
-    salt = F.pmod(F.xxhash64("doc"), skew.largest // skew.limit + 1)
-    salted = _within_groups(hot.withColumn("salt", salt), "seed", "salt")
-    origins = hot.groupBy("seed").agg(F.min(F.struct(*_PLACE)).alias("origin"))
-    first = F.when(F.col("first.doc") < F.col("doc"), F.col("first")).otherwise(F.col("origin"))
-    traced = salted.join(F.broadcast(origins), "seed").withColumns(
-        {"first": first, "contested": F.lit(True)}
+        rows = rows.withColumn("origin", F.lit(None))
+    else:
+        origins = hot.groupBy(key).agg(F.min(place).alias("origin"))
+        rows = rows.join(F.broadcast(origins), key, "left")
+    is_hot = F.col("origin").isNotNull()
+    salt = F.when(is_hot, F.pmod(F.xxhash64("doc"), skew.largest // skew.limit + 1))
+    in_order = _occurrences(key)
+    leader = F.first(place).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    held = rows.withColumns({"hot": is_hot, "salt": salt}).withColumns(
+        {"leader": leader, "previous": F.lag(place).over(in_order)}
     )
-    return held.unionByName(traced.select(*held.columns))
-
+    leads = is_hot & (F.col("leader.doc") == F.col("doc"))
+    return held.withColumn("first", F.when(leads, F.col("origin")).otherwise(F.col("leader")))
 
-def _within_groups(seeds: DataFrame, *keys: str) -> DataFrame:
-    in_order = Window.partitionBy(*keys).orderBy("doc", "start")
-    group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place = F.struct(*_PLACE)
 
-    def varies(name: str) -> Column:
-        return F.min(name).over(group) < F.max(name).over(group)
-
-    return seeds.withColumns(
-        {
-            "first": F.first(place).over(group),
-            "previous": F.lag(place).over(in_order),
-            "contested": varies("doc") & varies("context"),
-        }
-    )
+def _occurrences(key: str) -> WindowSpec:
+    return Window.partitionBy(key, "salt").orderBy("doc", "start")
 
 
 def _seeds(
@@ -159,8 +155,8 @@ def _runs(batches: Iterator[pa.RecordBatch], settings: PassageSettings) -> Itera
         starts, _, lengths = batch["contexts"].flatten().to_numpy().reshape(-1, 3).T
         owners = np.repeat(np.arange(len(batch)), batch["contexts"].value_lengths().to_numpy() // 3)
         words = split_words(batch["text"])
-        runs = runs_within(words, owners, starts, starts + lengths, settings.min_words)
-        yield _seed_batch(batch["doc"], runs, settings.min_words)
+        owners, at, runs = runs_within(words, owners, starts, starts + lengths, settings.min_words)
+        yield pa.record_batch([runs, batch["doc"].take(owners), at], schema=_RUNS)
 
 
 def _seed_batch(
