@@ -13,8 +13,7 @@ class PassageSettings:
 
     Any ``min_words`` words in common share a long seed, and any ``seed_words + seed_window - 1``
     share a short one. A fuzzy passage is found if a long seed or two short ones survive its edits.
-    A seed with over ``hot_seed_rows`` occurrences is matched in groups of about that size, whose
-    first holders are then matched in turn.
+    A seed with over ``hot_seed_rows`` occurrences is matched in groups of about that size.
     """
 
     min_words: int = 50

@@ -12,6 +12,7 @@ run of ``min_words`` words in them becomes a seed of its own, and is matched wit
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -25,7 +26,7 @@ from candlewick.llm.batches import small_batches
 from candlewick.llm.passage_settings import PassageSettings
 from candlewick.llm.seeds import range_hashes, runs_within, split_words, winnow
 from candlewick.operators.lookup import look_up
-from candlewick.operators.skew import measure_skew
+from candlewick.operators.skew import SAMPLE_HITS
 from candlewick.operators.sorted_udf import read_ahead
 from candlewick.scratch import stage
 
@@ -107,25 +108,26 @@ def _match_runs(runs: DataFrame, settings: PassageSettings) -> DataFrame:
 def _with_holders(rows: DataFrame, key: str, place: Column, hot_rows: int) -> DataFrame:
     """Add the ``place`` of a key's ``first`` and ``previous`` occurrence, and if it is ``hot``.
 
-    A hot key is salted, so that no text becomes the source of all its holders: each group goes by
-    its own first holder, and only that one by the first of all. ``Skew`` bounds the number of hot
-    keys, and so their broadcast.
+    A sample names the hot keys, and an early holder of each, its *origin*. The few occurrences up
+    to the origin stay together, so the true first is found among them. Later ones are salted: each
+    group goes by its own first holder, and that one by the origin. The sample thus only chooses
+    among earlier holders. Hot keys number about the root of the row count at most, and are
+    broadcast.
     """
-    skew = measure_skew(rows.select(key), hot_rows)
-    _, hot = skew.split(rows)
-    if hot is None:
-        rows = rows.withColumn("origin", F.lit(None))
-    else:
-        origins = hot.groupBy(key).agg(F.min(place).alias("origin"))
-        rows = rows.join(F.broadcast(origins), key, "left")
-    is_hot = F.col("origin").isNotNull()
-    salt = F.when(is_hot, F.pmod(F.xxhash64("doc"), skew.largest // skew.limit + 1))
+    limit = max(hot_rows, math.isqrt(rows.count()))
+    hits = min(SAMPLE_HITS, limit)
+    sampled = rows.sample(fraction=hits / limit, seed=0).groupBy(key)
+    sized = sampled.agg(F.ceil(F.count("*") / hits).alias("groups"), F.min(place).alias("origin"))
+    rows = rows.join(F.broadcast(sized.where(F.col("groups") > 1)), key, "left")
+
+    is_salted = F.col("doc") > F.col("origin.doc")
+    salt = F.when(is_salted, F.pmod(F.xxhash64("doc"), F.col("groups")))
     in_order = _occurrences(key)
     leader = F.first(place).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    held = rows.withColumns({"hot": is_hot, "salt": salt}).withColumns(
+    held = rows.withColumns({"hot": F.col("origin").isNotNull(), "salt": salt}).withColumns(
         {"leader": leader, "previous": F.lag(place).over(in_order)}
     )
-    leads = is_hot & (F.col("leader.doc") == F.col("doc"))
+    leads = is_salted & (F.col("leader.doc") == F.col("doc"))
     return held.withColumn("first", F.when(leads, F.col("origin")).otherwise(F.col("leader")))
 
 
