@@ -19,14 +19,16 @@ class TradeWindows(StreamJob):
 
     A batch's first-time trades are rolled into partial bars and combined with the stored ones. Each
     bar notes the last batch that it includes, so a batch that is run again is not counted twice.
+    ``buckets`` divides each hour by ticker, so that a late trade rewrites only its own bucket;
+    choose it so that an hour of one bucket is about a file's worth.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, length: str, slide: str):
+    def __init__(self, spark: SparkSession, folder: str, length: str, slide: str, buckets: int):
         super().__init__(spark, folder)
         self.quarantine = BatchLog(spark, f"{folder}/quarantine")
         self._length, self._slide = length, slide
         self._trades = BatchLog(spark, f"{folder}/trades")
-        self._bars = PartitionedTable.hourly(spark, f"{folder}/bars")
+        self._bars = PartitionedTable.hourly(spark, f"{folder}/bars", buckets)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         new = unseen(passing(batch, trade_checks()), self._trades.before(batch_id), "trade_id")
@@ -50,8 +52,10 @@ class TradeWindows(StreamJob):
 class BarsFromTrades(TradeWindows):
     """Bars in the form that the enrichment job reads. A late trade revises its own bar."""
 
-    def __init__(self, spark: SparkSession, folder: str, interval: str = "1 minute"):
-        super().__init__(spark, folder, interval, interval)
+    def __init__(
+        self, spark: SparkSession, folder: str, interval: str = "1 minute", buckets: int = 1
+    ):
+        super().__init__(spark, folder, interval, interval, buckets)
 
     def result(self) -> DataFrame:
         return self._bars.read().select("ticker", "trading_date", *BAR_FIGURES)
@@ -61,9 +65,14 @@ class SlidingVwap(TradeWindows):
     """The volume-weighted average price over overlapping windows."""
 
     def __init__(
-        self, spark: SparkSession, folder: str, length: str = "20 minutes", slide: str = "5 minutes"
+        self,
+        spark: SparkSession,
+        folder: str,
+        length: str = "20 minutes",
+        slide: str = "5 minutes",
+        buckets: int = 1,
     ):
-        super().__init__(spark, folder, length, slide)
+        super().__init__(spark, folder, length, slide, buckets)
 
     def result(self) -> DataFrame:
         return self._bars.read().select(

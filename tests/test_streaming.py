@@ -102,6 +102,17 @@ def test_a_late_trade_revises_its_own_minute(spark, tmp_path, trade_deliveries):
     assert job.quarantine.read().first().verdict == "bad_quantity"
 
 
+def test_a_late_trade_leaves_the_other_buckets_of_its_hour_alone(spark, tmp_path):
+    job, at = BarsFromTrades(spark, str(tmp_path), buckets=4), datetime(2024, 1, 2, 9, 30)
+    first = [(number, f"T{number}", at, 10.0, 1) for number in range(20)]
+    job.process(report_frame(spark, first, TRADE_SCHEMA), 0)
+    before = set(tmp_path.glob("bars/*/*/*.parquet"))
+    job.process(report_frame(spark, [(20, "T0", at, 12.0, 2)], TRADE_SCHEMA), 1)
+    rewritten = before - set(tmp_path.glob("bars/*/*/*.parquet"))
+    assert (len(before), len(rewritten)) == (4, 1)
+    assert values(job.result(), "ticker")["volume"] == [3] + [1] * 19
+
+
 def test_sliding_windows_reach_across_midnight(spark, tmp_path, trade_deliveries):
     result = values(feed(SlidingVwap(spark, str(tmp_path)), *trade_deliveries), "window_start")
     assert result["window_start"][0] == datetime(2024, 1, 1, 23, 40)
