@@ -9,7 +9,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.analysis.signals import mark_crossovers
+from candlewick.analysis.signals import (
+    PREVIOUS_CLOSE,
+    PREVIOUS_HISTOGRAM,
+    mark_crossovers,
+    with_histograms,
+)
 from candlewick.functions.calendar import quarter_start
 from candlewick.functions.numbers import MARGIN, exceeds, percent_change
 from candlewick.indicators.enrich import add_indicators
@@ -85,19 +90,24 @@ def oversold_signal_returns(
 
 
 def histogram_rule_growth(bars: DataFrame) -> DataFrame:
-    """Per ticker, growth and drawdown from holding only after days with a positive histogram."""
-    close, held, equity = F.col("close_price"), F.col("_held"), F.col("_log_equity")
-    positive = exceeds(F.col("macdh_12_26_9"), 0)
-    earned = F.when(held, F.log(close / F.col("_previous"))).otherwise(0.0)
-    series = add_indicators(by_day(daily_closes(bars).drop("bar_id")), "macdh_12_26_9").add(
-        {"_previous": Shift(close), "_held": Shift(positive), "_held_before": Shift(positive, 2)},
-        {"_log_equity": RunningSum(earned)},
+    """Per ticker, growth and drawdown from holding only after days with a positive histogram.
+
+    Other days change nothing, so all but a ticker's first and last are dropped before a shuffle.
+    """
+    close, position, equity = F.col("close_price"), F.col(POSITION), F.col("_log_equity")
+    held = exceeds(F.col(PREVIOUS_HISTOGRAM), 0)
+    earned = F.when(held, F.log(close / F.col(PREVIOUS_CLOSE))).otherwise(0.0)
+    last_held = RunningMax(F.when(held, position), inclusive=False)
+    days = by_day(daily_closes(bars).drop("bar_id")).add({"_next": Shift(POSITION, -1)})
+    telling = with_histograms(days).where(held | (position == 1) | F.isnull("_next"))
+    series = telling.add(
+        {"_log_equity": RunningSum(earned), "_last_held": last_held},
         {"_log_peak": RunningMax(equity)},
     )
     return series.frame.groupBy("ticker").agg(
-        F.count("*").alias("day_count"),
+        F.max(position).alias("day_count"),
         F.count_if(held).alias("held_days"),
-        F.count_if(held & ~F.col("_held_before").eqNullSafe(True)).alias("entry_count"),
+        F.count_if(held & ~F.col("_last_held").eqNullSafe(position - 1)).alias("entry_count"),
         F.exp(F.max_by(equity, POSITION)).alias("rule_growth"),
         (F.max_by(close, POSITION) / F.min_by(close, POSITION)).alias("hold_growth"),
         (1 - F.exp(F.min(equity - F.col("_log_peak")))).alias("max_drawdown"),

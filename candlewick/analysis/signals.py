@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.numbers import MARGIN, exceeds, percent_change
 from candlewick.functions.prices import rsi_side
 from candlewick.indicators.calculation import Calculation
-from candlewick.indicators.catalogue import Entry, default_entries
+from candlewick.indicators.catalogue import default_entries
 from candlewick.indicators.enrich import add_indicators
 from candlewick.operators.bars import BAR_IDENTITY, essentials, per_clean_series
 from candlewick.operators.steps import POSITION, Rolling, RunningLast, Shift
@@ -18,6 +20,9 @@ from candlewick.operators.whole_series import Series
 STOCHASTIC_OVERSOLD = 20
 STOCHASTIC_OVERBOUGHT = 80
 
+PREVIOUS_CLOSE = "_previous_close"
+PREVIOUS_HISTOGRAM = "_previous_histogram"
+
 
 def stretched_bars(bars: DataFrame) -> DataFrame:
     """Bars that RSI, the stochastic and the bands all call overbought, or all oversold."""
@@ -38,6 +43,17 @@ def stretched_bars(bars: DataFrame) -> DataFrame:
     return per_clean_series(essentials(bars), compute)
 
 
+def with_histograms(series: Series) -> Series:
+    """Add the MACD histogram, and the ``PREVIOUS_CLOSE`` and ``PREVIOUS_HISTOGRAM`` of each bar.
+
+    The last is the MACD of the previous closes, which unlike a shift needs no second shuffle.
+    """
+    (current,) = default_entries("macdh_12_26_9")
+    delayed = replace(current, inputs=[PREVIOUS_CLOSE], outputs={"histogram": PREVIOUS_HISTOGRAM})
+    series = series.add({PREVIOUS_CLOSE: Shift("close_price")})
+    return Calculation([current, delayed], series.frame.schema, strict=True).add_to(series)
+
+
 def mark_crossovers(series: Series) -> Series:
     """Set ``direction`` where the MACD histogram changes sign. Values near zero have no sign."""
     histogram = F.col("macdh_12_26_9")
@@ -51,22 +67,17 @@ def mark_crossovers(series: Series) -> Series:
 def signal_line_crossings(bars: DataFrame) -> DataFrame:
     """Bars at which the MACD line crosses its signal line, and how long ago it last did.
 
-    The MACD of the previous closes gives each bar the histogram before it in the same pass. Most
-    bars plainly keep its sign, and are dropped before the rest are shuffled again.
+    Most bars plainly keep the histogram's sign, and are dropped before the rest are shuffled again.
     """
     position, crossed = F.col(POSITION), F.col("direction").isNotNull()
     previous_crossing = RunningLast(F.when(crossed, position), inclusive=False)
     shown = ("close_price", "macdh_12_26_9")
-    (current,) = default_entries("macdh_12_26_9")
-    delayed = Entry(current.kind, ["_previous"], {"histogram": "_earlier"}, current.params)
     histogram = F.col("macdh_12_26_9")
     # Twice the margin of a sign, as the two calculations may round differently.
-    keeps_sign = exceeds(F.col("_earlier") * F.signum(histogram), MARGIN).eqNullSafe(True)
+    keeps_sign = exceeds(F.col(PREVIOUS_HISTOGRAM) * F.signum(histogram), MARGIN).eqNullSafe(True)
 
     def compute(series: Series) -> DataFrame:
-        series = series.add({"_previous": Shift("close_price")})
-        both = Calculation([current, delayed], series.frame.schema, strict=True).add_to(series)
-        marked = mark_crossovers(both.where((histogram != 0) & ~keeps_sign))
+        marked = mark_crossovers(with_histograms(series).where((histogram != 0) & ~keeps_sign))
         rows = marked.add({"_before": previous_crossing}).frame
         distance = (position - F.col("_before")).alias("bars_since_previous")
         return rows.where(crossed).select(*BAR_IDENTITY, "direction", *shown, distance)
