@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.series import per_series
-from candlewick.operators.steps import POSITION, RunningSum
+from candlewick.operators.steps import POSITION, RunningSum, Shift
 from candlewick.operators.whole_series import Series
 
 CREATE, DELTA, EDIT, REGENERATE, DELETE = "create", "delta", "edit", "regenerate", "delete"
@@ -110,11 +110,11 @@ def render_conversations(
 ) -> DataFrame:
     """Render folded messages in order, into a row per conversation.
 
-    Returns ``conv_id``, ``part``, ``n_turns``, ``formatted`` and ``loss_spans``: for each message
-    of the trained role, the ``start`` and ``length`` of its text in the UTF-8 bytes of
+    Returns ``conv_id``, ``part``, ``is_last``, ``n_turns``, ``formatted`` and ``loss_spans``: for
+    each message of the trained role, the ``start`` and ``length`` of its text in the UTF-8 bytes of
     ``formatted``. A conversation longer than ``part_bytes`` takes several rows, cut between turns,
-    which add up to the whole in order of ``part``. Texts of any length stay whole, and no messages
-    give no rows.
+    which add up to the whole in order of ``part``, from 0 to the one marked ``is_last``. Texts of
+    any length stay whole, and no messages give no rows.
     """
     render = partial(_render, template=template, part_bytes=part_bytes)
     return per_series(_keyed(messages, "role", "text"), ["conversation"], ["message"], render)
@@ -158,12 +158,16 @@ def _render(messages: Series, template: ChatTemplate, part_bytes: int) -> DataFr
     head, body = (F.octet_length(name).cast("long") for name in ("head", "body"))
     placed = messages.add(
         {"head": F.concat(F.lit(template.opening), role, F.lit(template.separator)), "body": text},
-        {"before": RunningSum(head + body + len(template.closing.encode()), inclusive=False)},
+        {
+            "before": RunningSum(head + body + len(template.closing.encode()), inclusive=False),
+            "following": Shift(POSITION, -1),
+        },
     )
     before, trained = F.coalesce("before", F.lit(0)), F.col("role") == template.trained_role
     turn = F.struct(POSITION, F.concat("head", "body", F.lit(template.closing)).alias("text"))
     span = F.when(trained, F.struct((before + head).alias("start"), body.alias("length")))
     parts = placed.frame.groupBy("conversation", F.floor(before / part_bytes).alias("part")).agg(
+        F.bool_or(F.isnull("following")).alias("is_last"),
         F.count("*").alias("n_turns"),
         F.min(before).alias("base"),
         F.concat_ws("", F.sort_array(F.collect_list(turn))["text"]).alias("formatted"),
@@ -174,4 +178,4 @@ def _render(messages: Series, template: ChatTemplate, part_bytes: int) -> DataFr
         return span.withField("start", span["start"] - F.col("base"))
 
     spans = F.transform("spans", within_part).alias("loss_spans")
-    return parts.select("conversation.conv_id", "part", "n_turns", "formatted", spans)
+    return parts.select("conversation.conv_id", "part", "is_last", "n_turns", "formatted", spans)

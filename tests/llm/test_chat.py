@@ -102,6 +102,7 @@ def test_parts_of_a_long_conversation_add_up_to_the_whole(spark, setting, uses_p
     rows = parts.withColumn("masked", masked).orderBy("part").collect()
     assert len(rows) == 10 and "".join(row.formatted for row in rows) == whole.formatted
     assert [text for row in rows for text in row.masked] == [event[-1] for event in events]
+    assert whole.is_last and [row.is_last for row in rows] == [False] * 9 + [True]
     assert not uses_python(parts)
 
 
