@@ -2,8 +2,8 @@
 
 On the unit sphere a cosine of at least ``c`` is a distance of at most ``sqrt(2 - 2c)``. Every
 vector lives in the cell of its nearest pivot. Two vectors in different cells can be that close only
-if both lie near the border between them, so just those are copied across, and cells then join
-independently.
+if one of them lies within half that distance of the border between them, so just those are copied
+across, and cells then join independently.
 """
 
 from __future__ import annotations
@@ -68,12 +68,15 @@ def embedding_groups(
     classes = stage(classes.withColumn("node", F.monotonically_increasing_id()), "classes")
 
     radius = math.sqrt(2 - 2 * min_cosine)
-    cells = _cells_of(F.col("vector"), _choose_pivots(classes, cell_rows), radius)
+    cells = _cells_of(F.col("vector"), _choose_pivots(classes, cell_rows, min_cosine), radius)
     routed = stage(classes.select("node", "vector", "copies", cells.alias("cells")), "routed")
+    home, is_visitor = F.col("cells")[0], F.col("place") > 0
+    # Two vectors that visit each other's cell meet twice. The higher cell cedes the pair.
+    ceded = F.when(~is_visitor, F.filter("cells", lambda cell: cell < home))
     members = routed.select("*", F.posexplode("cells").alias("place", "cell")).select(
         *("node", "vector", "copies"),
         (F.size("vector").cast("long") * MOST_PIVOTS + F.col("cell")).alias("bucket"),
-        (F.col("place") > 0).alias("visitor"),
+        *(is_visitor.alias("visitor"), home.alias("home"), ceded.alias("ceded")),
     )
     join = partial(_join_cells, min_cosine=min_cosine)
     found = stage(meetings(members, 4 * cell_rows).mapInArrow(join, _FINDINGS), "links")
@@ -100,10 +103,9 @@ def embedding_groups(
 def cells_to_join(points: np.ndarray, pivots: np.ndarray, radius: float) -> pa.ListArray:
     """For each point, its own cell and then the other cells that it has to visit.
 
-    A partner in another cell lies beyond the plane halfway between the two pivots. By the triangle
-    inequality it is at least as far away as that plane, so a point further from the plane than
-    ``radius`` stays at home. This holds from both sides, so only one cell of each pair sends
-    visitors, chosen by parity so that all cells receive about equally many.
+    The way to a partner in another cell crosses the plane halfway between the two pivots, so by the
+    triangle inequality their distances from that plane add up to ``radius`` at most. One of the two
+    is therefore within half the radius of it, and any point that is further away can stay at home.
     """
     squares = np.square(pivots).sum(axis=1)
     numbers, visits = np.arange(len(pivots)), []
@@ -112,9 +114,8 @@ def cells_to_join(points: np.ndarray, pivots: np.ndarray, radius: float) -> pa.L
         home = remoteness.argmin(axis=1, keepdims=True)
         apart = np.sqrt(np.maximum(squares[home] + squares - 2 * pivots[home[:, 0]] @ pivots.T, 0))
         excess = remoteness - remoteness.min(axis=1, keepdims=True)
-        near = excess <= 2 * radius * apart + _ROUTING_SLACK
-        sends = (home != numbers) & ((home < numbers) == ((home + numbers) % 2 == 0))
-        visits += [np.append(own, numbers[goes]) for own, goes in zip(home, near & sends)]
+        near = (excess <= radius * apart + _ROUTING_SLACK) & (home != numbers)
+        visits += [np.append(own, numbers[goes]) for own, goes in zip(home, near)]
     return pa.array(visits, pa.list_(pa.int32()))
 
 
@@ -125,14 +126,18 @@ def _digest(vector: Column) -> Column:
     return F.when(usable, F.array(*(F.xxhash64(F.lit(seed), vector) for seed in range(2))))
 
 
-def _choose_pivots(classes: DataFrame, cell_rows: int) -> np.ndarray:
-    """Draw pivots at random from the distinct vectors, so that dense regions get more cells."""
+def _choose_pivots(classes: DataFrame, cell_rows: int, min_cosine: float) -> np.ndarray:
+    """Draw pivots at random from the distinct vectors, so that dense regions get more cells.
+
+    One that links with an earlier one is left out: a border among near copies separates none.
+    """
     count = classes.count()
     wanted = min(count // cell_rows + 1, MOST_PIVOTS)
     draw = F.shiftrightunsigned(F.col("digest")[0], 11) / float(1 << 53)
     drawn = classes.where(draw * count < 2 * wanted + 16).orderBy(draw).limit(wanted)
     vectors = drawn.select("vector").toArrow()["vector"].combine_chunks()
-    return _unit_rows(vectors) if len(vectors) else np.zeros((1, 1))
+    pivots = _unit_rows(vectors) if len(vectors) else np.zeros((1, 1))
+    return pivots[~np.tril(pivots @ pivots.T >= min_cosine, -1).any(axis=1)]
 
 
 def _cells_of(vector: Column, pivots: np.ndarray, radius: float) -> Column:
@@ -151,8 +156,11 @@ def _join_cells(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterato
             meeting = batch[start:end]
             nodes, copies = meeting["node"].to_numpy(), meeting["copies"].to_numpy()
             links, forest = np.zeros_like(copies), Forest(nodes)
-            vectors = _scaled_rows(meeting["vector"])
+            vectors, homes = _scaled_rows(meeting["vector"]), meeting["home"].to_numpy()
+            cedes = _cell_flags(meeting["ceded"][: guests - start])
             for one, other in _similar_pairs(vectors, guests - start, among_hosts, min_cosine):
+                counts_here = ~cedes[one, homes[other]]
+                one, other = one[counts_here], other[counts_here]
                 np.add.at(links, one, copies[other])
                 np.add.at(links, other, copies[one])
                 forest.link(one, other)
@@ -160,6 +168,14 @@ def _join_cells(batches: Iterator[pa.RecordBatch], min_cosine: float) -> Iterato
             yield findings.filter(links > 0)
 
 
+def _cell_flags(cells: pa.ListArray) -> np.ndarray:
+    """A row for each list and a column for each cell, true where the list names the cell."""
+    flags = np.zeros((len(cells), MOST_PIVOTS), bool)
+    rows = np.repeat(np.arange(len(cells)), cells.value_lengths().to_numpy())
+    flags[rows, cells.flatten().to_numpy()] = True
+    return flags
+
+
 def _similar_pairs(
     vectors: np.ndarray, hosts: int, among_hosts: bool, min_cosine: float
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -42,6 +42,21 @@ def test_few_vectors_are_copied_where_distances_differ():
     assert len(cells_to_join(points, points[:50], radius=0.02).values) < 1.5 * len(points)
 
 
+def test_a_vector_visits_few_of_many_cells_even_in_evenly_filled_dimensions():
+    points = np.random.default_rng(0).normal(size=(2500, 64))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    visits = cells_to_join(points[2000:], points[:2000], radius=math.sqrt(0.1))
+    assert len(visits.values) < 0.08 * 2000 * len(visits)
+
+
+@pytest.mark.parametrize("share_on_the_left", [0.01, 0.3, 0.5, 0.7, 0.99])
+def test_a_pair_at_the_full_radius_meets_wherever_the_border_cuts_it(share_on_the_left):
+    pivots, radius = np.array([[-1.0, 0.0], [1.0, 0.0]]), 0.3
+    pair = radius * np.array([[-share_on_the_left, 0.0], [1 - share_on_the_left, 0.0]])
+    left, right = cells_to_join(pair, pivots, radius).to_pylist()
+    assert (left[0], right[0]) == (0, 1) and (1 in left or 0 in right)
+
+
 def test_odd_vectors_have_defined_results(spark):
     unusable = [None, [], [0.0, 0.0], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 0.0]]
     rows = list(enumerate(unusable * 2))
