@@ -63,6 +63,22 @@ def merge_matches(matches: Iterable[tuple[int, int, int]]) -> list[Anchor]:
     return sorted(Anchor(start, start + shift, end - start) for shift, start, end in merged)
 
 
+def common_runs(words: list[int], source: list[int], length: int) -> list[Anchor]:
+    """Every maximal run of at least ``length`` words that two texts share, in text order."""
+    places, anchors = {}, []
+    for there, run in enumerate(zip(*(source[skip:] for skip in range(length)))):
+        before = source[there - 1] if there else None
+        places.setdefault(run, {}).setdefault(before, []).append(there)
+    for here, run in enumerate(zip(*(words[skip:] for skip in range(length)))):
+        for before, starts in places.get(run, {}).items():
+            for there in () if here and before == words[here - 1] else starts:
+                size, most = length, min(len(words) - here, len(source) - there)
+                while size < most and words[here + size] == source[there + size]:
+                    size += 1
+                anchors.append(Anchor(here, there, size))
+    return sorted(anchors)
+
+
 def chain_scores(anchors: list[Anchor]) -> tuple[list[float], list[int | None]]:
     """For anchors in text order: the score of the best chain that ends in each, and its last link.
 

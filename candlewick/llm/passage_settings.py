@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
+import numpy as np
+
 from candlewick.llm.chaining import Anchor
 
 
@@ -49,6 +52,16 @@ class PassageSettings:
         """A fuzzy passage is followed for so many words without a seed, in or beyond a chain."""
         return 4 * (self.min_words + self.seed_window)
 
+    @property
+    def loose_end(self) -> int:
+        """The most words that a shortest passage spans in its source, and so beyond its seeds."""
+        return math.ceil(self.min_words / self.min_identity)
+
+    def spared_seeds(self, words: int | np.ndarray) -> float | np.ndarray:
+        """The fewest runs of ``seed_words`` words that edits leave in a passage so long."""
+        length = self.seed_words
+        return words * (1 - length * (1 - self.min_identity)) - (length - 1)
+
     def margin(self, outermost: Anchor) -> int:
         """How far to look beyond a chain's end. Near a long anchor few seeds are lost to edits."""
         is_long = outermost.length >= self.long_seed_words

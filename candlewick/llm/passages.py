@@ -3,6 +3,8 @@
 1. Documents are matched with earlier ones by the seeds that they share (``seed_matches``).
 2. The matches of each pair of documents are chained.
 3. Each chain fetches the words around it from its source, is aligned, and is cut out if it holds.
+4. Those steps try few holders of a seed, which settles exact repeats and most copies cheaply. The
+   words that they leave are searched against all holders (``fuzzy_passages``).
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from candlewick.functions.names import column
 from candlewick.llm.alignment import Passage, align_chain
 from candlewick.llm.batches import binaries, small_batches, utf8
 from candlewick.llm.chaining import Anchor, best_chains, merge_matches
+from candlewick.llm.fuzzy_passages import PASSAGE, find_remaining
 from candlewick.llm.passage_settings import PassageSettings
 from candlewick.llm.seed_matches import match_texts
-from candlewick.llm.seeds import split_words, without_words, word_codes
+from candlewick.llm.seeds import split_words, without_words
 from candlewick.operators.sorted_udf import read_ahead
 from candlewick.scratch import stage
 
@@ -37,17 +40,8 @@ _CHAINS = pa.schema(
         "anchors": pa.binary(),
     }
 )
-_PASSAGE = pa.struct(
-    {
-        "start": pa.int32(),
-        "end": pa.int32(),
-        "source_id": pa.int64(),
-        "source_start": pa.int32(),
-        "source_end": pa.int32(),
-        "identity": pa.float64(),
-    }
-)
-_CUT = pa.schema({"text": pa.binary(), "removed_words": pa.int64(), "passages": pa.list_(_PASSAGE)})
+_ALIGNED = pa.schema({"doc": pa.int64(), "version": pa.int64(), "passages": pa.list_(PASSAGE)})
+_CUT = pa.schema({"text": pa.binary(), "removed_words": pa.int64(), "passages": pa.list_(PASSAGE)})
 
 
 def remove_repeated_passages(
@@ -71,22 +65,41 @@ def remove_repeated_passages(
     number = column(doc_id).cast("long").alias("doc")
     texts = docs.select(number, utf8(text).alias("text")).dropna()
     chains = stage(_chain_matches(match_texts(texts, settings), settings), "chains")
-    evidence = stage(_fetch_sources(chains, texts), "evidence")
+    texts = texts.withColumn("version", F.xxhash64("text"))
+    coded = stage(texts.mapInArrow(_word_codes, "doc long, version long, words binary"), "words")
+    chained = coded.join(stage(_fetch_sources(chains, coded), "evidence"), "doc")
+    aligned = chained.mapInArrow(partial(_aligned, settings=settings), from_arrow_schema(_ALIGNED))
+    aligned = stage(aligned.dropDuplicates(["doc", "version"]), "aligned")
+    found = stage(_with_remaining(aligned, coded, settings), "passages")
 
     others = [name for name in docs.columns if name.lower() not in (text.lower(), *_CUT.names[1:])]
     rows = docs.select(
         number,
+        F.xxhash64(utf8(text)).alias("version"),
         column(text).cast("string").cast("binary").alias("text"),
         F.struct(*map(column, others)).alias("others"),
     )
-    cut = _cut_out(F.col("text"), F.col("evidence"), settings)
-    done = rows.join(evidence, "doc", "left").select("others", "text", cut.alias("cut"))
+    cut = _cut_out(F.col("text"), F.col("passages"))
+    done = rows.join(found, ["doc", "version"], "left").select("others", "text", cut.alias("cut"))
     results = {name: F.col("others")[name] for name in others}
     results[text] = F.coalesce("cut.text", "text").cast("string")
     in_order = [results[name].alias(name) for name in docs.columns if name in results]
     return done.select(*in_order, "cut.removed_words", "cut.passages")
 
 
+def _with_remaining(aligned: DataFrame, coded: DataFrame, settings: PassageSettings) -> DataFrame:
+    """Append to each text's ``passages`` those that other holders give, longest first."""
+    if settings.min_identity == 1:
+        return aligned
+    start, end = F.col("passage.start"), F.col("passage.end")
+    spans = find_remaining(coded, aligned, settings).groupBy("doc", "version", start, end)
+    spans = spans.agg(F.min("passage").alias("passage"))
+    in_order = F.sort_array(F.collect_list(F.struct(start - end, "passage")))["passage"]
+    remaining = spans.groupBy("doc", "version").agg(in_order.alias("remaining"))
+    both = F.flatten(F.array_compact(F.array("passages", "remaining"))).alias("passages")
+    return aligned.join(remaining, ["doc", "version"], "full").select("doc", "version", both)
+
+
 def _chain_matches(matches: DataFrame, settings: PassageSettings) -> DataFrame:
     """A pair has at most four matches for each word of its later document."""
     pairs = matches.repartition("doc", "source").groupBy("doc", "source")
@@ -96,9 +109,9 @@ def _chain_matches(matches: DataFrame, settings: PassageSettings) -> DataFrame:
     return pairs.mapInArrow(partial(_chains, settings=settings), from_arrow_schema(_CHAINS))
 
 
-def _fetch_sources(chains: DataFrame, texts: DataFrame) -> DataFrame:
+def _fetch_sources(chains: DataFrame, coded: DataFrame) -> DataFrame:
     """For each document, its chains, each with just the words of the source that it may reach."""
-    sources = texts.mapInArrow(_word_codes, "source long, words binary")
+    sources = coded.select(F.col("doc").alias("source"), "words")
     words = F.substring("words", _CODE_BYTES * F.col("first") + 1, _CODE_BYTES * F.col("count"))
     chain = F.struct("source", "first", "anchors", words.alias("words"))
     by_document = chains.join(sources, "source").groupBy("doc")
@@ -108,7 +121,7 @@ def _fetch_sources(chains: DataFrame, texts: DataFrame) -> DataFrame:
 def _word_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(read_ahead(batches), "text"):
         words = binaries(*split_words(batch["text"]))
-        yield pa.record_batch({"source": batch["doc"], "words": words})
+        yield pa.record_batch({"doc": batch["doc"], "version": batch["version"], "words": words})
 
 
 def _chains(
@@ -127,24 +140,40 @@ def _chains(
         yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_CHAINS)))
 
 
-def _cut_out(text_bytes: Column, evidence: Column, settings: PassageSettings) -> Column:
+def _cut_out(text_bytes: Column, passages: Column) -> Column:
     def cut(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        batches = (pa.record_batch(list(arrays), ["text", "evidence"]) for arrays in columns)
+        batches = (pa.record_batch(list(arrays), ["text", "passages"]) for arrays in columns)
         for batch in small_batches(read_ahead(batches), "text"):
-            rows = zip(batch["text"], batch["evidence"].to_pylist())
-            results = [_cut_text(text.as_py(), chains, settings) for text, chains in rows]
+            rows = zip(batch["text"], batch["passages"].to_pylist())
+            results = [_cut_text(text.as_py(), found) for text, found in rows]
             yield pa.array(results, pa.struct(_CUT))
 
-    return F.arrow_udf(cut, from_arrow_schema(_CUT))(text_bytes, evidence)
+    return F.arrow_udf(cut, from_arrow_schema(_CUT))(text_bytes, passages)
 
 
-def _cut_text(
-    text: bytes | None, chains: list[dict] | None, settings: PassageSettings
-) -> tuple[bytes | None, int, list[tuple]]:
+def _cut_text(text: bytes | None, found: list[dict] | None) -> tuple[bytes | None, int, list]:
     """The shortened text, or ``None`` if it stays; the number of words removed; the passages."""
-    if not text or not chains:
+    if not text or not found:
         return None, 0, []
-    words = word_codes(text)
+    removed, passages = np.zeros(len(text.split()), bool), []
+    for passage in found:
+        if not removed[passage["start"] : passage["end"]].all():
+            removed[passage["start"] : passage["end"]] = True
+            passages.append(tuple(passage.values()))
+    return without_words(text, removed), int(removed.sum()), sorted(passages)
+
+
+def _aligned(
+    batches: Iterator[pa.RecordBatch], settings: PassageSettings
+) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(read_ahead(batches), "words"):
+        texts = (np.frombuffer(words, "<u4").tolist() for words in batch["words"].to_pylist())
+        rows = zip(texts, batch["evidence"].to_pylist())
+        passages = [_align_text(words, chains, settings) for words, chains in rows]
+        yield pa.record_batch([batch["doc"], batch["version"], passages], schema=_ALIGNED)
+
+
+def _align_text(words: list[int], chains: list[dict], settings: PassageSettings) -> list[tuple]:
     removed, passages = np.zeros(len(words), bool), []
     for chain in sorted(chains, key=lambda chain: -len(chain["words"])):
         if removed.all():
@@ -155,9 +184,7 @@ def _cut_text(
                 removed[start:end] = True
                 source = chain["source"], source_start, source_end
                 passages.append((start, end, *source, passage.identity))
-    if not passages:
-        return None, 0, []
-    return without_words(text, removed), int(removed.sum()), sorted(passages)
+    return passages
 
 
 def _align(words: list[int], chain: dict, settings: PassageSettings) -> Iterator[Passage]:

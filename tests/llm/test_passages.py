@@ -124,6 +124,17 @@ def test_a_passage_is_found_behind_holders_of_its_fragments(spark):
     assert [found.source_id for row in rows for found in row.passages] == [2, 8, 14, 20, 26]
 
 
+@pytest.mark.parametrize("holders", [1, 30])
+def test_an_edited_copy_is_found_behind_holders_of_its_fragments(spark, holders):
+    # The passage and its corrupted copy are made up for the test.
+    passage = [f"w{at}" for at in range(60)]
+    copy = ["changed" if at % 15 == 7 else word for at, word in enumerate(passage)]
+    parts = [[f"d{n}", *part] for n in range(holders) for part in (passage[:40], passage[20:])]
+    rows = cleaned(spark, [" ".join(doc) for doc in [*parts, passage, *parts, copy]])
+    assert [row.removed_words for row in rows] == [0] * (len(rows) - 1) + [60]
+    assert [found.source_id for found in rows[-1].passages] == [len(parts)]
+
+
 @pytest.mark.parametrize(("min_words", "hot_seed_rows"), [(50, 10_000), (50, 5), (13, 5)])
 def test_no_exact_repeat_is_missed_among_loops_and_fragments(spark, min_words, hot_seed_rows):
     chance = random.Random(min_words)
