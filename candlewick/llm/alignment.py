@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from itertools import islice, pairwise
 from typing import NamedTuple
 
+import numpy as np
+
 from candlewick.llm.chaining import Anchor
 
 # An alignment gives up after this many edits that no matching words have paid for.
@@ -58,6 +60,39 @@ def align_chain(
             pending += [(first, split), (split, stop)]
 
 
+def align_around(
+    words: list[int],
+    source: list[int],
+    anchors: Iterable[Anchor],
+    min_words: int,
+    min_identity: float,
+) -> Iterator[Passage]:
+    """Through each anchor, the best passage of ``min_words`` or more that has ``min_identity``.
+
+    Its ends need not pay for their own edits, but it begins and ends with a matching word.
+    """
+    reach, known = 2 * min_words, {}
+    source_reach = int(reach / min_identity) + LONGEST_BREAK
+    for anchor in anchors:
+        before = words[max(anchor.start - reach, 0) : anchor.start]
+        source_before = source[max(anchor.source_start - source_reach, 0) : anchor.source_start]
+        back = _matching_ends(before[::-1], source_before[::-1], min_identity, known)
+        after = words[anchor.end : anchor.end + reach]
+        source_after = source[anchor.source_end : anchor.source_end + source_reach]
+        ahead = _matching_ends(after, source_after, min_identity, known)
+        if back[-1][0] + anchor.length + ahead[-1][0] < min_words:
+            continue
+        sums = np.array(back)[:, None] + np.array(ahead) + [anchor.length, anchor.length, 0]
+        size, source_size, edits = sums.reshape(-1, 3).T
+        profit = (1 - min_identity) * np.maximum(size, source_size) - edits
+        profit[size < min_words] = -1
+        best = int(profit.argmax())
+        if profit[best] > -1e-9:
+            head, tail = back[best // len(ahead)], ahead[best % len(ahead)]
+            there = anchor.source_start - head[1], anchor.source_end + tail[1]
+            yield Passage(anchor.start - head[0], anchor.end + tail[0], *there, int(edits[best]))
+
+
 def edit_distance(one: list[int], other: list[int], limit: int) -> int | None:
     """The Levenshtein distance, or ``None`` if it is over ``limit``."""
     for edits, front in enumerate(islice(_fronts(one, other), limit + 1)):
@@ -88,6 +123,29 @@ def _extend(one: list[int], other: list[int], min_identity: float) -> tuple[int,
                 return best
 
 
+def _matching_ends(
+    one: list[int], other: list[int], min_identity: float, known: dict
+) -> list[tuple[int, int, int]]:
+    """Where an alignment from the starts of both texts can end on a match, and its edits, sorted.
+
+    ``known`` keeps the answers that the first few words decide, as a looping text asks them again.
+    """
+    ends, few = {(0, 0): 0}, 2 * LONGEST_BREAK
+    beginnings = tuple(one[:few]), tuple(other[:few])
+    if beginnings in known:
+        return known[beginnings]
+    for edits, front in enumerate(_fronts(one, other)):
+        furthest = max([at + shift if shift > 0 else at for shift, at in front.items()])
+        if edits > LONGEST_BREAK + (1 - min_identity) * furthest + 1e-9:
+            found = sorted((*end, cost) for end, cost in ends.items())
+            if furthest < few:
+                known[beginnings] = found
+            return found
+        for shift, at in front.items():
+            if at > 0 and at + shift > 0 and one[at - 1] == other[at + shift - 1]:
+                ends.setdefault((at, at + shift), edits)
+
+
 def _may_resume(one: list[int], other: list[int], min_identity: float) -> bool:
     """Edits are only paid for if a run of matches soon follows, which is quick to rule out."""
     if min_identity == 1:

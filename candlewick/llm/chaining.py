@@ -65,12 +65,13 @@ def merge_matches(matches: Iterable[tuple[int, int, int]]) -> list[Anchor]:
 
 def common_runs(words: list[int], source: list[int], length: int) -> list[Anchor]:
     """Every maximal run of at least ``length`` words that two texts share, in text order."""
-    places, anchors = {}, []
+    runs = list(zip(*(words[skip:] for skip in range(length))))
+    places, anchors = {run: {} for run in runs}, []
     for there, run in enumerate(zip(*(source[skip:] for skip in range(length)))):
-        before = source[there - 1] if there else None
-        places.setdefault(run, {}).setdefault(before, []).append(there)
-    for here, run in enumerate(zip(*(words[skip:] for skip in range(length)))):
-        for before, starts in places.get(run, {}).items():
+        if run in places:
+            places[run].setdefault(source[there - 1] if there else None, []).append(there)
+    for here, run in enumerate(runs):
+        for before, starts in places[run].items():
             for there in () if here and before == words[here - 1] else starts:
                 size, most = length, min(len(words) - here, len(source) - there)
                 while size < most and words[here + size] == source[there + size]:

@@ -4,12 +4,11 @@ Every run of a few words is a seed, and an edit spoils only the seeds that it to
 therefore lies in a *region* that is dense with shared seeds, in its text and in its source (Jokinen
 and Ukkonen, 1991). Regions meet by their *keys*: the seeds that can be the rarest of a passage.
 Equal regions are one source, the first. No holder is left out for any other reason, so the work
-grows with the square of the number of distinct regions around a common line.
+grows with the square of the number of distinct regions that are dense with the same seeds.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -19,12 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from candlewick.llm.alignment import Passage, align_chain
-from candlewick.llm.batches import flat, portions, ranges, small_batches
+from candlewick.llm.alignment import Passage, align_around, align_chain
+from candlewick.llm.batches import portions, small_batches
 from candlewick.llm.chaining import best_chains, common_runs
 from candlewick.llm.passage_settings import PassageSettings
 from candlewick.llm.seeds import range_hashes
-from candlewick.operators.lookup import look_up
+from candlewick.llm.shared_seeds import SHARED, shared_seeds
 from candlewick.operators.sorted_udf import read_ahead
 from candlewick.scratch import stage
 
@@ -39,7 +38,6 @@ PASSAGE = pa.struct(
     }
 )
 _FOUND = pa.schema({"doc": pa.int64(), "version": pa.int64(), "passage": PASSAGE})
-_SEEDS = pa.schema({"seed": pa.int64(), "doc": pa.int64(), "start": pa.int32()})
 _REGIONS = pa.schema(
     {
         "doc": pa.int64(),
@@ -49,10 +47,13 @@ _REGIONS = pa.schema(
         "stays": pa.binary(),
         "seed": pa.list_(pa.int64()),
         "before": pa.list_(pa.int64()),
+        "level": pa.list_(pa.int8()),
     }
 )
 # A task holds about so many words of searched regions at a time, while their sources stream past.
 _TILE_WORDS = 500_000
+# The sources of a common key are met in groups of about 2 ** _GROUP_LEVEL.
+_GROUP_LEVEL = 8
 _ROUNDING = 1e-3
 
 
@@ -62,17 +63,8 @@ def find_remaining(texts: DataFrame, cut: DataFrame, settings: PassageSettings)
     ``texts`` has the binary codes of ``words``. All three frames name a text by ``doc`` and a
     ``version``, which tells rows with one id apart.
     """
-    seeds = texts.mapInArrow(partial(_seeds, settings=settings), from_arrow_schema(_SEEDS))
-    counted = seeds.groupBy("seed").agg(
-        F.min("doc").alias("origin"),
-        F.max("doc").alias("last"),
-        F.log2(F.count("*")).cast("byte").alias("level"),
-    )
-    shared = stage(counted.where(F.col("origin") < F.col("last")).drop("last"), "shared")
-    place = F.struct("start", "level", (F.col("origin") < F.col("doc")).alias("seen"), "seed")
-    held = look_up(seeds, shared, ["seed"], "inner").groupBy("doc")
-    held = held.agg(F.sort_array(F.collect_list(place)).alias("shared"))
-    known = texts.join(held, "doc").join(cut, ["doc", "version"], "left")
+    known = texts.join(shared_seeds(texts, settings.dense_seed_words), "doc")
+    known = known.join(cut, ["doc", "version"], "left")
     regions = known.mapInArrow(partial(_regions, settings=settings), from_arrow_schema(_REGIONS))
     regions = stage(regions.withColumn("region", F.monotonically_increasing_id()), "regions")
     return _meet(regions).mapInArrow(partial(_search, settings=settings), from_arrow_schema(_FOUND))
@@ -88,64 +80,53 @@ def _meet(regions: DataFrame) -> DataFrame:
     firsts = equal.agg(F.min_by("region", F.struct("doc", "first")).alias("region"))
     sources = regions.join(stage(firsts.select("region"), "sources"), "region")
 
-    keys = F.inline(F.array_distinct(F.arrays_zip("seed", "before")))
-    here = searched.select("tile", "region", "doc", keys).repartition(tiles, "seed").alias("here")
-    there = sources.select("region", "doc", keys).repartition(tiles, "seed").alias("there")
+    keys = F.inline(F.arrays_zip("seed", "before", "level"))
+    groups = F.ceil(F.pow(2.0, F.col("level") - _GROUP_LEVEL))
+    here = searched.select("tile", "region", "doc", keys)
+    there = sources.select("region", "doc", keys)
+    here = here.withColumn("salt", F.explode(F.sequence(F.lit(0), groups - 1))).alias("here")
+    there = there.withColumn("salt", F.pmod(F.xxhash64("doc"), groups)).alias("there")
+    here, there = (side.repartition(tiles, "seed", "salt") for side in (here, there))
     # Regions that also share the key one word earlier meet by that one.
     opens = (F.col("here.before") == 0) | (F.col("here.before") != F.col("there.before"))
-    pairs = here.join(there, "seed").where((F.col("there.doc") < F.col("here.doc")) & opens)
+    pairs = here.join(there, ["seed", "salt"])
+    pairs = pairs.where((F.col("there.doc") < F.col("here.doc")) & opens)
     wanted = pairs.groupBy("there.region", "tile")
     wanted = wanted.agg(F.collect_set("here.region").alias("partners"))
     both = searched.unionByName(sources.join(wanted, "region"), allowMissingColumns=True)
-    dealt = both.drop("seed", "before").repartition(tiles, "tile")
-    return dealt.sortWithinPartitions("tile", F.col("stays").isNull())
-
-
-def _seeds(
-    batches: Iterator[pa.RecordBatch], settings: PassageSettings
-) -> Iterator[pa.RecordBatch]:
-    length = settings.seed_words
-    for batch in small_batches(read_ahead(batches), "words"):
-        data, borders = flat(batch["words"])
-        codes = data.view("<u4")
-        borders = borders // codes.itemsize
-        owners, at = ranges(borders[:-1], np.maximum(np.diff(borders) - length + 1, 0))
-        hashes, starts = range_hashes(codes, at, at + length), at - borders[owners]
-        yield pa.record_batch([hashes, batch["doc"].take(owners), starts], schema=_SEEDS)
+    dealt = both.drop("seed", "before", "level").repartition(tiles, "tile")
+    return dealt.sortWithinPartitions("tile", F.col("stays").isNull(), "doc", "first", "version")
 
 
 def _regions(
     batches: Iterator[pa.RecordBatch], settings: PassageSettings
 ) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(read_ahead(batches), "words"):
-        found, borders = [], batch["shared"].offsets.tolist()
-        fields = [field.to_numpy(False) for field in batch["shared"].values.flatten()]
-        for at, row in enumerate(batch.drop_columns("shared").to_pylist()):
-            shared = [field[borders[at] : borders[at + 1]] for field in fields]
-            if len(shared[0]) >= settings.spared_seeds(settings.min_words) - _ROUNDING:
-                found += _text_regions(row, shared, settings)
+        found = [region for row in batch.to_pylist() for region in _text_regions(row, settings)]
         yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_REGIONS)))
 
 
-def _text_regions(
-    row: dict, shared: list[np.ndarray], settings: PassageSettings
-) -> Iterator[tuple]:
+def _text_regions(row: dict, settings: PassageSettings) -> Iterator[tuple]:
     """A text's regions as a source and, with the words that stay, those to be searched."""
-    words, length = np.frombuffer(row["words"], "<u4"), settings.seed_words
-    stays = np.ones(len(words), bool)
+    words, length = np.frombuffer(row["words"], "<u4"), settings.dense_seed_words
+    if len(words) < settings.min_identity * settings.min_words - _ROUNDING:
+        return
+    stays = np.full(len(words), len(words) >= settings.min_words)
     for passage in row["passages"] or ():
         stays[passage["start"] : passage["end"]] = False
-    # Rows with one id are handed each other's seeds too.
-    own = np.flatnonzero(shared[0] + length <= len(words))
-    own = own[range_hashes(words, shared[0][own], shared[0][own] + length) == shared[3][own]]
-    own = own[np.diff(shared[0][own], prepend=-1) > 0]
-    starts, levels, seen, seeds = (field[own] for field in shared)
+    shared = np.frombuffer(b"".join(row["shared"]), SHARED)
+    shared, hashes = shared.take(shared["seed"].argsort()), _runs(row, length)
+    shared = shared.take(np.searchsorted(shared["seed"], hashes), mode="clip")
+    starts = np.flatnonzero(shared["seed"] == hashes)
+    if len(starts) < max(settings.spared_runs(length, settings.min_words) - _ROUNDING, 1):
+        return
+    seeds, levels, seen = (shared[name][starts] for name in SHARED.names)
 
     for usable, wanted in ((np.ones_like(seen), None), (seen, stays)):
         is_key, is_dense = np.zeros_like(seen), np.zeros_like(seen)
         for level in np.unique(levels[usable]):
             chosen = np.flatnonzero(usable & (levels >= level))
-            chosen = chosen[_dense(starts[chosen], wanted, settings)]
+            chosen = chosen[_dense(starts[chosen], length, wanted, settings)]
             if not len(chosen):
                 break
             is_dense[chosen] = is_key[chosen[levels[chosen] == level]] = True
@@ -158,24 +139,40 @@ def _text_regions(
             low = max(starts[part[0]] - settings.loose_end, 0)
             span = slice(low, starts[part[-1]] + length + settings.loose_end)
             mask, keys = None if wanted is None else wanted[span].tobytes(), part[is_key[part]]
+            keys = keys[np.unique(seeds[keys] ^ before[keys] >> 1, return_index=True)[1]]
             place = row["doc"], row["version"], low
-            yield *place, words[span].tobytes(), mask, seeds[keys], before[keys]
+            yield *place, words[span].tobytes(), mask, seeds[keys], before[keys], levels[keys]
 
 
-def _dense(starts: np.ndarray, stays: np.ndarray | None, settings: PassageSettings) -> np.ndarray:
-    """Which seeds lie in a range that has enough of them for a passage, and a word that stays."""
-    length, index = settings.seed_words, np.arange(len(starts))
-    breaks = np.cumsum(np.diff(starts, prepend=0) > settings.longest_gap + length)
-    lead = index - settings.spared_seeds(starts) - breaks * (len(starts) + length)
-    allowance = 1 - settings.spared_seeds(length) + _ROUNDING
+def _dense(
+    starts: np.ndarray,
+    length: int,
+    stays: np.ndarray | None,
+    settings: PassageSettings,
+    owners: np.ndarray | int = 0,
+) -> np.ndarray:
+    """Which runs lie in a range that has enough of them for a passage, and a word that stays.
+
+    If several texts lie end to end, ``owners`` numbers the text of each run.
+    """
+    index, spared = np.arange(len(starts)), partial(settings.spared_runs, length)
+    breaks = owners + np.cumsum(np.diff(starts, prepend=0) > settings.longest_gap + length)
+    lead = index - spared(starts) - breaks * (len(starts) + length)
+    allowance = 1 - spared(length) + _ROUNDING
     firsts = np.searchsorted(-np.minimum.accumulate(lead), -lead - allowance)
-    holds = index - firsts + 1 >= math.ceil(settings.spared_seeds(settings.min_words) - _ROUNDING)
-    if stays is not None:
+    holds = index - firsts + 1 >= spared(settings.min_words) - _ROUNDING
+    if stays is not None and holds.any():
         staying = np.append(0, np.cumsum(stays))
         holds &= staying[starts + length] > staying[starts[firsts]]
     return np.minimum.accumulate(np.where(holds, firsts, len(starts))[::-1])[::-1] <= index
 
 
+def _runs(row: dict, length: int) -> np.ndarray:
+    words = np.frombuffer(row["words"], "<u4")
+    starts = np.arange(len(words) - length + 1)
+    return range_hashes(words, starts, starts + length)
+
+
 def _search(
     batches: Iterator[pa.RecordBatch], settings: PassageSettings
 ) -> Iterator[pa.RecordBatch]:
@@ -186,7 +183,9 @@ def _search(
             if row["tile"] != tile:
                 tile, searched = row["tile"], {}
             if row["stays"] is not None:
-                searched[row["region"]] = row
+                length = settings.dense_seed_words
+                row["seeds"] = np.pad(_runs(row, length), (0, length - 1))
+                searched[row["region"]] = row | {"stays": bytearray(row["stays"])}
             else:
                 regions = [searched[region] for region in partners.values.to_numpy().tolist()]
                 found += _passages_from(row, regions, settings)
@@ -194,49 +193,53 @@ def _search(
 
 
 def _passages_from(source: dict, regions: list[dict], settings: PassageSettings) -> Iterator[tuple]:
-    words, there = np.frombuffer(source["words"], "<u4"), source["first"]
+    """Align the source with those regions that are dense with its own seeds."""
+    length, there = settings.dense_seed_words, source["first"]
+    seeds = _runs(source, length)
+    slots = 1 << min((128 * len(seeds)).bit_length(), 24)
+    in_source = np.zeros(slots, bool)
+    in_source[seeds & slots - 1] = True
     sizes = np.array([len(region["stays"]) for region in regions])
     for some in portions(sizes, _TILE_WORDS):
-        for region in _with_enough_words(regions[some], sizes[some], words, settings):
+        seeds = np.concatenate([region["seeds"] for region in regions[some]])
+        stays = np.frombuffer(b"".join([region["stays"] for region in regions[some]]), bool)
+        starts = np.flatnonzero(in_source.take(seeds & slots - 1))
+        if len(starts) < settings.spared_runs(length, settings.min_words) - _ROUNDING:
+            continue
+        ends = np.cumsum(sizes[some])
+        owners = np.searchsorted(ends, starts, "right")
+        inside = starts + length <= ends[owners]
+        starts, owners = starts[inside], owners[inside]
+        for owner in np.unique(owners[_dense(starts, length, stays, settings, owners)]):
+            region = regions[some.start + owner]
             here = region["first"]
-            for found in _align(region, words, settings):
+            for found in _align(region, source, settings):
                 origin = source["doc"], found.source_start + there, found.source_end + there
                 passage = found.start + here, found.end + here, *origin, found.identity
                 yield region["doc"], region["version"], passage
 
 
-def _with_enough_words(
-    regions: list[dict], sizes: np.ndarray, source: np.ndarray, settings: PassageSettings
-) -> list[dict]:
-    """The regions that would hold a passage of the source if the order of words did not count."""
-    slots = 1 << min((64 * len(source)).bit_length(), 24)
-    in_source = np.zeros(slots, bool)
-    in_source[source & slots - 1] = True
-    words = np.frombuffer(b"".join([region["words"] for region in regions]), "<u4")
-    stays = np.frombuffer(b"".join([region["stays"] for region in regions]), bool)
-    at = np.flatnonzero(in_source.take(words & slots - 1))
-    owners = np.repeat(np.arange(len(sizes)), sizes)[at]
-    lead = np.arange(len(at)) - settings.min_identity * at - owners * (sizes.max() + 1)
-    allowance = 1 - settings.min_identity + _ROUNDING
-    firsts = at[np.searchsorted(-np.minimum.accumulate(lead), -lead - allowance)]
-    long = np.flatnonzero(at - firsts + 1 >= settings.min_words)
-    if not len(long):
-        return []
-    staying = np.append(0, np.cumsum(stays))
-    long = long[staying[at[long] + 1] > staying[firsts[long]]]
-    return [regions[owner] for owner in np.unique(owners[long])]
-
-
-def _align(region: dict, source: np.ndarray, settings: PassageSettings) -> Iterator[Passage]:
-    words, stays = np.frombuffer(region["words"], "<u4"), np.frombuffer(region["stays"], bool)
-    length = settings.seed_words
-    here, there = (np.arange(len(codes) - length + 1) for codes in (words, source))
-    seeds = range_hashes(words, here, here + length), range_hashes(source, there, there + length)
-    if not _dense(here[np.isin(*seeds)], stays, settings).any():
-        return
-    words, source = words.tolist(), source.tolist()
-    anchors = common_runs(words, source, length)
+def _align(region: dict, earlier: dict, settings: PassageSettings) -> Iterator[Passage]:
+    """Align the chains of all common runs, and then by itself each run that they leave.
+
+    The words that go are struck from the region's ``stays``, so later sources need not try them.
+    """
+    left = np.frombuffer(region["stays"], bool)
+    for length in sorted({1, min(2, settings.intact_words), settings.intact_words}):
+        runs, source_runs = _runs(region, length), _runs(earlier, length)
+        for one, other, stays in ((runs, source_runs, left), (source_runs, runs, None)):
+            other = np.sort(other)
+            common = other.take(np.searchsorted(other, one), mode="clip") == one
+            if not _dense(np.flatnonzero(common), length, stays, settings).any():
+                return
+    words, source = (np.frombuffer(row["words"], "<u4").tolist() for row in (region, earlier))
+    anchors = common_runs(words, source, settings.intact_words)
     for chain in best_chains(anchors, settings.longest_gap):
         for found in align_chain(words, source, chain, settings.min_identity):
             if found.end - found.start >= settings.min_words:
+                left[found.start : found.end] = False
                 yield found
+    unsettled = (anchor for anchor in anchors if left[anchor.start : anchor.end].any())
+    for found in align_around(words, source, unsettled, settings.min_words, settings.min_identity):
+        left[found.start : found.end] = False
+        yield found

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 
@@ -15,7 +16,8 @@ class PassageSettings:
     """What counts as a repeated passage, and how closely texts are seeded.
 
     Any ``min_words`` words in common share a long seed, and any ``seed_words + seed_window - 1``
-    share a short one. A fuzzy passage is found if a long seed or two short ones survive its edits.
+    share a short one. These sparse seeds only settle the plain cases early. The words that they
+    leave are seeded with every run of ``dense_seed_words`` words, of which any passage keeps some.
     A seed with over ``hot_seed_rows`` occurrences is matched in groups of about that size.
     """
 
@@ -52,14 +54,24 @@ class PassageSettings:
         """A fuzzy passage is followed for so many words without a seed, in or beyond a chain."""
         return 4 * (self.min_words + self.seed_window)
 
+    @cached_property
+    def intact_words(self) -> int:
+        """Every passage has an unedited run this long, however its edits are spread."""
+        sizes = range(self.min_words, 2 * self.min_words + 1)
+        return min(size // (int(size * (1 - self.min_identity) + 1e-9) + 1) for size in sizes)
+
+    @property
+    def dense_seed_words(self) -> int:
+        """Edits spare so many runs of this length that a short common line cannot supply them."""
+        return max(self.intact_words - 1, 1)
+
     @property
     def loose_end(self) -> int:
         """The most words that a shortest passage spans in its source, and so beyond its seeds."""
         return math.ceil(self.min_words / self.min_identity)
 
-    def spared_seeds(self, words: int | np.ndarray) -> float | np.ndarray:
-        """The fewest runs of ``seed_words`` words that edits leave in a passage so long."""
-        length = self.seed_words
+    def spared_runs(self, length: int, words: int | np.ndarray) -> float | np.ndarray:
+        """The fewest runs of ``length`` words that edits leave in a passage of so many words."""
         return words * (1 - length * (1 - self.min_identity)) - (length - 1)
 
     def margin(self, outermost: Anchor) -> int:

@@ -28,7 +28,7 @@ from candlewick.llm.passage_settings import PassageSettings
 from candlewick.llm.seed_matches import match_texts
 from candlewick.llm.seeds import split_words, without_words
 from candlewick.operators.sorted_udf import read_ahead
-from candlewick.scratch import stage
+from candlewick.scratch import new_folder, scratch_scope, stage
 
 _CODE_BYTES = 4
 _CHAINS = pa.schema(
@@ -64,12 +64,9 @@ def remove_repeated_passages(
     """
     number = column(doc_id).cast("long").alias("doc")
     texts = docs.select(number, utf8(text).alias("text")).dropna()
-    chains = stage(_chain_matches(match_texts(texts, settings), settings), "chains")
-    texts = texts.withColumn("version", F.xxhash64("text"))
-    coded = stage(texts.mapInArrow(_word_codes, "doc long, version long, words binary"), "words")
-    chained = coded.join(stage(_fetch_sources(chains, coded), "evidence"), "doc")
-    aligned = chained.mapInArrow(partial(_aligned, settings=settings), from_arrow_schema(_ALIGNED))
-    aligned = stage(aligned.dropDuplicates(["doc", "version"]), "aligned")
+    versions = texts.withColumn("version", F.xxhash64("text"))
+    coded = stage(versions.mapInArrow(_word_codes, "doc long, version long, words binary"), "words")
+    aligned = _from_sparse_seeds(texts, coded, settings)
     found = stage(_with_remaining(aligned, coded, settings), "passages")
 
     others = [name for name in docs.columns if name.lower() not in (text.lower(), *_CUT.names[1:])]
@@ -87,6 +84,18 @@ def remove_repeated_passages(
     return done.select(*in_order, "cut.removed_words", "cut.passages")
 
 
+def _from_sparse_seeds(texts: DataFrame, coded: DataFrame, settings: PassageSettings) -> DataFrame:
+    """The ``passages`` that sparse seeds find. Only these are kept of all that it stages."""
+    spark, schema = texts.sparkSession, from_arrow_schema(_ALIGNED)
+    path = new_folder(spark, "aligned")
+    with scratch_scope(spark):
+        chains = stage(_chain_matches(match_texts(texts, settings), settings), "chains")
+        chained = coded.join(stage(_fetch_sources(chains, coded), "evidence"), "doc")
+        aligned = stage(chained.mapInArrow(partial(_aligned, settings=settings), schema), "aligned")
+        aligned.distinct().write.parquet(path)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _with_remaining(aligned: DataFrame, coded: DataFrame, settings: PassageSettings) -> DataFrame:
     """Append to each text's ``passages`` those that other holders give, longest first."""
     if settings.min_identity == 1:

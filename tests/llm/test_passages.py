@@ -164,6 +164,28 @@ def test_fuzzy_passages_go_and_loose_likenesses_stay(spark):
     assert rows[1].text == framed(1, "")
 
 
+def test_short_passages_go_up_to_the_last_allowed_edit(spark):
+    # The passages and their corrupted copies are made up for the test.
+    chance, texts, expected = random.Random(0), [], []
+    cases = [(60, range(3, 60, 6)), (50, range(2, 50, 5)), (50, range(10, 50, 4))]
+    cases += [(50, range(20, 30)), (50, range(4, 48, 4))]
+    cases += [(50, chance.sample(range(1, 49), edits)) for edits in (3, 7, 10, 11) * 10]
+    for number, (size, changed) in enumerate(cases):
+        passage = [f"p{number}w{at}" for at in range(size)]
+        copy = [f"{word}x" if at in changed else word for at, word in enumerate(passage)]
+        for language, middle in (("bb", passage), ("cc", copy)):
+            own = words(number, 60, language)
+            texts.append(" ".join(own[:30] + middle + own[30:]))
+        expected += [False, len(changed) <= size // 5]
+    rows = cleaned(spark, texts)
+    assert [row.removed_words >= 50 for row in rows] == expected
+    for row in rows:
+        for found in row.passages:
+            copy = texts[row.doc_id].split()[found.start : found.end]
+            source = texts[found.source_id].split()[found.source_start : found.source_end]
+            assert 5 * plain_edit_distance(copy, source) <= max(len(copy), len(source))
+
+
 def test_a_hot_passage_stays_once_though_its_first_holder_lacks_its_ends(spark, no_broadcasts):
     passage = words(1, 54)
     texts = [" ".join(passage[3:-3])] + [f"a{n} {' '.join(passage)} z{n}" for n in range(1, 400)]
