@@ -261,3 +261,20 @@ def test_rare_patterns_get_their_regimes(spark, distinct):
     result = values(clusters.Regimes.fit(patterns).assign(patterns))
     assert set(result["regime"]) == set(range(distinct))
     assert max(result["distance"]) == approx(0, abs=1e-6)
+
+
+def test_regime_trials_count_every_bar_but_see_only_a_grid(spark, monkeypatch):
+    seen, trial = [], clusters._trial
+
+    def watched(means, sizes, *more):
+        seen.append((len(means), sizes.sum()))
+        return trial(means, sizes, *more)
+
+    monkeypatch.setattr(clusters, "_trial", watched)
+    corners = (
+        ((F.col("id") % 6 == place).cast("int") + F.rand(place) / 100).alias(name)
+        for place, name in enumerate(FEATURES)
+    )
+    regimes = clusters.Regimes.fit(spark.range(60_000).select(*corners))
+    assert seen == [(6, 60_000)] * clusters.TRIALS
+    assert sorted(np.argmax(regimes.centres, axis=1)) == list(range(6))
