@@ -2,64 +2,158 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import partial
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from candlewick.functions.calendar import month_start
 from candlewick.functions.numbers import DECIMALS
 from candlewick.operators.lookup import look_up
-from candlewick.operators.series import per_series
-from candlewick.operators.steps import POSITION, RunningSum
-from candlewick.operators.whole_series import Series
+from candlewick.operators.sorted_udf import read_ahead
 from candlewick.scratch import checkpoint, stage
 
-_PERIOD = ["indicator_name", "month_start"]
+# A task compares about so many values of an indicator at a time: those of one range.
+RANGE_VALUES = 2_000_000
+# So many sampled rows for each range choose the borders, on which no result depends.
+SAMPLE_ROWS = 32
+# A task sorts about so many rows at a time before the shuffle.
+SORTED_ROWS = 400_000
+
+_PERIOD = ["indicator_name", "month"]
+# Months go by the number of their first day, and the training period by this one.
+_TRAINING = -(2**31)
+# Below this magnitude, a double tells all steps of the last decimal apart.
+_EXACT_BELOW = np.float64(10 ** (15 - DECIMALS))
+_PART = {"indicator_name": pa.string(), "range": pa.int32(), "month": pa.int32()}
+_TALLIES = pa.schema({**_PART, "size": pa.int32(), "packed": pa.binary()})
+_PLACE = pa.struct({"in_training": pa.int64(), "in_month": pa.int64()})
+_EXTREMES = pa.schema({**_PART, "count": pa.int64(), "places": pa.list_(_PLACE)})
 
 
 def monthly_drift(features: DataFrame, columns: Sequence[str], training_end: date) -> DataFrame:
     """The exact Kolmogorov-Smirnov distance of each later month from the rows before a day.
 
     Returns ``indicator_name``, ``month_start``, the ``training_count`` and ``month_count`` of
-    values, and the ``drift``, which is null if either is 0. The two distributions are furthest
-    apart at, or just below, one of the month's values, so one running count over the training
-    values serves all months.
+    values, and the ``drift``, which is null if either is 0. The values are shuffled once, by range,
+    as packed tallies. Lower ranges shift all gaps within a range alike, so each range only has to
+    name the two places at which a month is furthest ahead and furthest behind.
     """
     month = F.when(F.to_date("trading_date") >= training_end, month_start("trading_date"))
+    month = F.coalesce(F.unix_date(month), F.lit(_TRAINING))
     rounded = (F.round(F.col(name).cast("double"), DECIMALS).alias(name) for name in columns)
-    wide = stage(features.select(month.alias("month_start"), *rounded), "rounded")
-    values = wide.unpivot("month_start", list(columns), "indicator_name", "value")
-    trained = F.col("month_start").isNull()
-
-    def count_training(series: Series) -> DataFrame:
-        rows = series.add({"through": RunningSum(F.col("equal"))}).frame
-        below = (F.col("through") - F.col("equal")).alias("below")
-        return rows.select("indicator_name", "value", below, "through", F.inline("months"))
-
-    def count_month(series: Series) -> DataFrame:
-        return series.add({"month_through": RunningSum(F.col("count"))}).frame.drop(POSITION)
-
-    tallies = values.dropna(subset="value").groupBy(*_PERIOD, "value").count()
-    by_value = tallies.groupBy("indicator_name", "value").agg(
-        F.sum(F.when(trained, F.col("count")).otherwise(0)).alias("equal"),
-        F.collect_list(F.when(~trained, F.struct("month_start", "count"))).alias("months"),
-    )
-    later = per_series(stage(by_value, "values"), ["indicator_name"], ["value"], count_training)
-    placed = per_series(stage(later, "later"), _PERIOD, ["value"], count_month)
-
-    counts = values.groupBy(*_PERIOD).agg(F.count("value").alias("month_count"))
+    wide = stage(features.select(month.alias("month"), *rounded), "rounded")
+    trained = F.col("month") == _TRAINING
+
+    counts = wide.groupBy("month").agg(*(F.count(name).alias(name) for name in columns))
+    counts = counts.unpivot("month", list(columns), "indicator_name", "month_count")
     training = counts.where(trained).selectExpr("indicator_name", "month_count as training_count")
     sizes = counts.where(~trained).join(training, "indicator_name", "left").fillna(0)
     sizes = checkpoint(sizes.select(*_PERIOD, "training_count", "month_count"))
-    gaps = (
-        F.abs(F.try_divide(in_training, "training_count") - in_month / F.col("month_count"))
-        for in_training, in_month in [
-            ("through", F.col("month_through")),
-            ("below", F.col("month_through") - F.col("count")),
-        ]
-    )
-    widest = F.max(F.greatest(*gaps)).alias("drift")
+
+    tally = partial(_tallies, borders=_range_borders(wide, columns))
+    tallies = look_up(wide.mapInArrow(tally, from_arrow_schema(_TALLIES)), sizes, _PERIOD)
+    ranges = tallies.groupBy("indicator_name", "range")
+    extremes = ranges.applyInArrow(_extremes, from_arrow_schema(_EXTREMES))
+
+    lower = Window.orderBy("range").rangeBetween(Window.unboundedPreceding, -1)
+    training_below = F.sum(F.when(trained, F.col("count"))).over(lower.partitionBy(_PERIOD[0]))
+    month_below = F.sum("count").over(lower.partitionBy(*_PERIOD))
+    placed = extremes.withColumns({"training_below": training_below, "month_below": month_below})
+    placed = placed.fillna(0).select("*", F.inline("places"))
+    training_share = F.try_divide(F.col("training_below") + F.col("in_training"), "training_count")
+    month_share = (F.col("month_below") + F.col("in_month")) / F.col("month_count")
+    widest = F.max(F.abs(training_share - month_share)).alias("drift")
     drifts = look_up(placed, sizes, _PERIOD).groupBy(*_PERIOD).agg(widest)
-    return sizes.join(drifts, _PERIOD, "left")
+    result = sizes.join(drifts, _PERIOD, "left").withColumn("month", F.date_from_unix_date("month"))
+    return result.withColumnRenamed("month", "month_start")
+
+
+def _range_borders(wide: DataFrame, columns: Sequence[str]) -> dict[str, np.ndarray]:
+    sample = wide.sample(fraction=min(SAMPLE_ROWS / RANGE_VALUES, 1.0), seed=0).toArrow()
+    in_order = {name: np.sort(_ordinals(sample[name])) for name in columns}
+    return {name: np.unique(values[SAMPLE_ROWS::SAMPLE_ROWS]) for name, values in in_order.items()}
+
+
+def _ordinals(rounded: pa.ChunkedArray) -> np.ndarray:
+    """Integers with the order and the ties of the values present, and with small differences."""
+    values = rounded.to_numpy()
+    values = values[~np.isnan(values)]
+    steps = np.rint(np.minimum(np.abs(values), _EXACT_BELOW) * 10**DECIMALS).astype(np.int64)
+    beyond = np.maximum(np.abs(values), _EXACT_BELOW).view(np.int64) - _EXACT_BELOW.view(np.int64)
+    return np.where(values < 0, -1, 1) * (steps + beyond)
+
+
+def _tallies(
+    batches: Iterator[pa.RecordBatch], borders: dict[str, np.ndarray]
+) -> Iterator[pa.RecordBatch]:
+    for rows in _portions(read_ahead(batches)):
+        rows, found = rows.sort_by("month"), []
+        months = np.unique(rows["month"].to_numpy(), return_index=True, return_counts=True)
+        for month, first, size in zip(*months):
+            for name, cuts in borders.items():
+                ordinals = _ordinals(rows[name].slice(first, size))
+                values, counts = np.unique(ordinals, return_counts=True)
+                spans = pairwise([0, *np.searchsorted(values, cuts).tolist(), len(values)])
+                found += [
+                    (name, place, month, high - low, _pack(values[low:high], counts[low:high]))
+                    for place, (low, high) in enumerate(spans)
+                    if low < high
+                ]
+        yield pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_TALLIES)))
+
+
+def _portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    waiting = []
+    for batch in batches:
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= SORTED_ROWS:
+            yield pa.Table.from_batches(waiting)
+            waiting = []
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _pack(values: np.ndarray, counts: np.ndarray) -> bytes:
+    """Differences and counts are small, so their high bytes, put together, compress to nothing."""
+    numbers = np.concatenate([values[:1], np.diff(values), counts]).astype("<i8")
+    return pa.compress(numbers.view(np.uint8).reshape(-1, 8).T.tobytes(), "zstd", asbytes=True)
+
+
+def _unpack(tally: dict) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(tally["packed"], 16 * tally["size"], "zstd"), np.uint8)
+    differences, counts = planes.reshape(8, -1).T.copy().view("<i8").reshape(2, -1)
+    return np.stack([np.cumsum(differences), counts])
+
+
+def _running_counts(tallies: list[dict]) -> tuple[np.ndarray, np.ndarray]:
+    """The tallied values in order, and the count before each of them and after the last."""
+    values, counts = np.hstack([np.empty((2, 0), np.int64), *map(_unpack, tallies)])
+    order = values.argsort(kind="stable")
+    return values[order], np.append(0, np.cumsum(counts[order]))
+
+
+def _extremes(tallies: pa.Table) -> pa.Table:
+    """Two distributions are furthest apart at, or just below, one of the month's values."""
+    months, found = {}, []
+    for tally in tallies.to_pylist():
+        months.setdefault(tally["month"], []).append(tally)
+    training, training_before = _running_counts(months.pop(_TRAINING, []))
+    part = tallies["indicator_name"][0].as_py(), tallies["range"][0].as_py()
+    for month, own in months.items():
+        values, before = _running_counts(own)
+        in_training, in_month = (
+            np.concatenate([counts[among.searchsorted(values, side)] for side in ("left", "right")])
+            for among, counts in ((training, training_before), (values, before))
+        )
+        gaps = in_training / max(own[0]["training_count"], 1) - in_month / own[0]["month_count"]
+        places = [(in_training[at], in_month[at]) for at in (gaps.argmin(), gaps.argmax())]
+        found.append((*part, month, before[-1], places))
+    found.append((*part, _TRAINING, training_before[-1], []))
+    return pa.Table.from_struct_array(pa.array(found, pa.struct(_EXTREMES)))
