@@ -44,6 +44,8 @@ _CELL = pa.schema(
 # The two stretches are the whole block after a delivery, and its part up to the delivered bar.
 _CHANGE = np.dtype([("bar_id", "i8"), ("block", "i8"), ("epoch", "i8"), ("stretches", STRETCH, 2)])
 _READ_ROWS = 4096
+# Quiet tickers are replayed together, about so many deliveries at a time.
+_GROUP_ROWS = 4096
 
 
 def point_in_time_features(deliveries: DataFrame, max_task_rows: int = 50_000) -> DataFrame:
@@ -60,7 +62,9 @@ def point_in_time_features(deliveries: DataFrame, max_task_rows: int = 50_000) -
     schema = from_arrow_schema(_RESULT, prefer_timestamp_ntz=True)
     skew = measure_skew(valid.select("ticker"), max_task_rows)
     quiet, busy = skew.split(valid)
-    features = quiet.groupBy("ticker").applyInArrow(_whole_ticker, schema)
+    group = F.pmod(F.xxhash64("ticker"), F.lit(deliveries.count() // _GROUP_ROWS + 1))
+    groups = quiet.withColumn("group", group).groupBy("group")
+    features = groups.applyInArrow(_whole_tickers, schema)
     if busy is None:
         return features
     blocks = _cut_twice(busy, skew).groupBy("ticker", BLOCK)
@@ -74,14 +78,16 @@ def _cut_twice(rows: DataFrame, skew: Skew) -> DataFrame:
     return BlockedSeries.cut(in_epochs, ["ticker"], ["trading_date", "bar_id"], skew).frame
 
 
-def _whole_ticker(rows: pa.Table) -> pa.Table:
-    bars, _, known = _replay(rows.sort_by("bar_id"))
-    return _features(rows["ticker"][0], bars, known)
+def _whole_tickers(rows: pa.Table) -> pa.Table:
+    rows = rows.sort_by([("ticker", "ascending"), ("bar_id", "ascending")])
+    tickers = rows["ticker"].combine_chunks()
+    bars, _, known = _replay(rows, tickers.dictionary_encode().indices.to_numpy().astype(np.int64))
+    return _features(tickers, bars, known)
 
 
 def _block_cells(rows: pa.Table) -> pa.Table:
     rows = rows.sort_by("bar_id")
-    bars, whole, known = _replay(rows)
+    bars, whole, known = _replay(rows, np.zeros(len(rows), np.int64))
     epochs, changes = rows["epoch"].to_numpy(), np.empty(len(bars), _CHANGE)
     changes["bar_id"], changes["block"], changes["epoch"] = bars["bar_id"], rows[BLOCK], epochs
     changes["stretches"] = np.column_stack([whole, known])
@@ -109,17 +115,21 @@ def _epoch_features(cells: pa.Table) -> pa.Table:
     whole, known = changes["stretches"].T
     before, _ = fold_versions(changes["block"], whole, join)
     due = changes["epoch"] == cells["epoch"][0].as_py()
-    return _features(cells["ticker"][0], bars, join(before[due], known[due]))
+    tickers = pa.repeat(cells["ticker"][0], int(due.sum()))
+    return _features(tickers, bars, join(before[due], known[due]))
 
 
-def _replay(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bars in order of arrival and, after each, the stretch of all and the stretch up to it."""
+def _replay(rows: pa.Table, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bars in order of arrival and, after each, the stretch of all and the stretch up to it.
+
+    Tickers lie end to end, and ``owners`` numbers the ticker of each row.
+    """
     bars = np.empty(len(rows), BAR)
     for name in BAR.names:
         bars[name] = rows[name].to_numpy()
     singles, join = single_bars(len(bars)), partial(joined, bars)
-    places = np.argsort(np.argsort(bars["trading_date"], kind="stable"))
-    before, whole = fold_versions(places, singles, join)
+    places = np.argsort(np.lexsort((bars["trading_date"], owners))) - owners.searchsorted(owners)
+    before, whole = fold_versions(places, singles, join, owners)
     return bars, whole, join(before, singles)
 
 
@@ -127,12 +137,12 @@ def _bar_indexes(changes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return changes["stretches"]["head"], changes["stretches"]["tail"]
 
 
-def _features(ticker: pa.Scalar, bars: np.ndarray, known: np.ndarray) -> pa.Table:
+def _features(tickers: pa.Array, bars: np.ndarray, known: np.ndarray) -> pa.Table:
     tables = []
     for first in range(0, len(known), _READ_ROWS):
         series = known[first : first + _READ_ROWS]
         delivered = bars[series["tail"][:, 0]]
         columns = {name: delivered[name] for name in BAR.names} | last_indicators(bars, series)
-        columns |= {"ticker": pa.repeat(ticker, len(series)), "known_bars": series["count"]}
+        columns |= {"ticker": tickers.slice(first, len(series)), "known_bars": series["count"]}
         tables.append(pa.table(columns, _RESULT))
     return pa.concat_tables(tables)

@@ -10,20 +10,23 @@ Join = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
 def fold_versions(
-    slots: np.ndarray, values: np.ndarray, join: Join
+    slots: np.ndarray, values: np.ndarray, join: Join, owners: np.ndarray | int = 0
 ) -> tuple[np.ndarray, np.ndarray]:
     """For each change, the fold of the slots before its own, and that of all slots, at its time.
 
     Change ``i`` puts ``values[i]`` into ``slots[i]``, in place of what was there. ``join`` combines
     two arrays of values row by row. It is associative, and a value of all zeros is neutral.
+    To fold several sequences at once, ``owners`` numbers the sequence of each change.
 
     This is a segment tree over the slots, built level by level for all its versions at once. A
     change meets only the latest earlier change of the neighbouring node, so ``n`` changes take
     ``n log n`` joins however far back they reach.
     """
     nodes = np.unique(slots, return_inverse=True)[1]
+    levels = int(nodes.max(initial=0)).bit_length()
+    nodes += owners << levels
     before, whole = np.zeros_like(values), values.copy()
-    while nodes.any():
+    for _ in range(levels):
         changes, neighbours = _latest_neighbours(nodes)
         on_right = nodes[changes] % 2 == 1
         later = changes[on_right]
