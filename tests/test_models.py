@@ -271,6 +271,7 @@ def test_regime_trials_count_every_bar_but_see_only_a_grid(spark, monkeypatch):
         return trial(means, sizes, *more)
 
     monkeypatch.setattr(clusters, "_trial", watched)
+    monkeypatch.setattr(clusters, "MOST_CACHED_BARS", 0)
     corners = (
         ((F.col("id") % 6 == place).cast("int") + F.rand(place) / 100).alias(name)
         for place, name in enumerate(FEATURES)
@@ -278,3 +279,8 @@ def test_regime_trials_count_every_bar_but_see_only_a_grid(spark, monkeypatch):
     regimes = clusters.Regimes.fit(spark.range(60_000).select(*corners))
     assert seen == [(6, 60_000)] * clusters.TRIALS
     assert sorted(np.argmax(regimes.centres, axis=1)) == list(range(6))
+
+
+def test_regimes_that_start_from_the_grid_are_as_good(spark, folder, patterns, monkeypatch):
+    monkeypatch.setattr(clusters, "MOST_CACHED_BARS", 0)
+    test_regimes_are_settled_and_as_tight_as_plain_k_means(spark, folder, patterns)
