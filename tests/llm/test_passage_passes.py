@@ -8,7 +8,7 @@ from urllib.parse import urlparse
 from candlewick.llm import fuzzy_passages
 from candlewick.llm.passages import remove_repeated_passages
 from candlewick.scratch import new_folder
-from tests.llm.corpus import texts_frame
+from tests.llm.corpus import prose, texts_frame
 
 
 def test_small_passes_cut_every_copy_and_leave_no_seeds_behind(spark, monkeypatch):
@@ -25,3 +25,11 @@ def test_small_passes_cut_every_copy_and_leave_no_seeds_behind(spark, monkeypatc
     assert [row.text for row in rows] == texts[:8] + [""] * 8
     assert [found.source_id for row in rows for found in row.passages] == list(range(8))
     assert set(scratch.glob("*/shared")) == earlier
+
+
+def test_the_coded_words_go_once_the_passages_are_found(spark):
+    scratch = Path(urlparse(new_folder(spark, "probe")).path).parents[1]
+    earlier = set(scratch.glob("*/words"))
+    result = remove_repeated_passages(texts_frame(spark, [prose(1, 60)] * 2))
+    assert set(scratch.glob("*/words")) == earlier
+    assert [row.removed_words for row in sorted(result.collect())] == [0, 60]
