@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import random
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from candlewick.llm import fuzzy_passages
 from candlewick.llm.seeds import run_hashes
-from tests.llm.test_passage_filters import DEFAULTS
+from candlewick.llm.shared_seeds import SHARED
+from tests.llm.test_passage_filters import DEFAULTS, region
 
 TILE = pa.schema(
     {
@@ -40,6 +43,48 @@ def links(batches) -> list[tuple[int, int]]:
     return [(row["doc"], row["passage"]["source_id"]) for row in found.to_pylist()]
 
 
+def meeting_keys(words: list[int], levels: dict[int, int]) -> set[int]:
+    """What a text meets others by, if its seeds at these places are shared at these levels."""
+    row = region(words)
+    shared = np.array([(row["seeds"][at], level, True) for at, level in levels.items()], SHARED)
+    text = {"doc": 1, "version": 0, "words": row["words"], "shared": [shared.tobytes()]}
+    texts = pa.RecordBatch.from_pylist([text | {"passages": None}])
+    (found,) = fuzzy_passages._regions(iter([texts]), DEFAULTS)
+    return {key for keys in found["seed"].to_pylist() for key in keys[1:] if key}
+
+
+def test_copied_texts_do_not_meet_by_three_words_in_common():
+    other = [*range(1, 30), *PASSAGE[20:23], *range(30, 58)]
+    all_shared = dict.fromkeys(range(58), 1)
+    assert meeting_keys(PASSAGE, all_shared).isdisjoint(meeting_keys(other, all_shared))
+
+
+def test_an_edited_copy_meets_its_source_whichever_seeds_are_rare():
+    chance, source = random.Random(0), PASSAGE[:50]
+    for _ in range(300):
+        edits = set(chance.sample(range(1, 49), 10))
+        copy = [at if at in edits else word for at, word in enumerate(source)]
+        rare = chance.sample(range(48), chance.choice([1, 3, 20]))
+        levels = {at: chance.randint(1, 3) if at in rare else 9 for at in range(48)}
+        intact = {at: levels[at] for at in levels if edits.isdisjoint(range(at, at + 3))}
+        assert meeting_keys(source, levels) & meeting_keys(copy, intact)
+
+
+def test_a_source_is_sent_once_to_the_few_regions_that_share_its_key(spark):
+    regions = spark.range(0, 200, 1, 2).selectExpr(
+        "id as region",
+        "id as doc",
+        "0L as version",
+        "0 as first",
+        "unhex(sha2(string(id), 256)) as words",
+        "if(id >= 20, unhex(repeat('01', 8)), null) as stays",
+        "array(id % 20 + 1) as seed",
+        "array(0L) as before",
+    )
+    (tiles,) = fuzzy_passages._meet(regions, room=10**9)
+    assert sorted(row.doc for row in tiles.collect()) == list(range(200))
+
+
 def test_sources_that_share_only_a_phrase_are_not_compared(monkeypatch):
     compared, compare = [], fuzzy_passages._passages_from
 
@@ -54,6 +99,20 @@ def test_sources_that_share_only_a_phrase_are_not_compared(monkeypatch):
     assert compared == [50]
 
 
+def test_sources_are_let_go_one_by_one_and_all_read_before_the_first_answer():
+    held, at_first = [], pa.total_allocated_bytes()
+
+    def batches():
+        yield batch(member(99, PASSAGE, searched=True))
+        for doc in range(40):
+            yield batch(member(doc, list(range(5000, 25_000))))
+            held.append(pa.total_allocated_bytes() - at_first)
+
+    next(fuzzy_passages._search(batches(), DEFAULTS))
+    assert len(held) == 40
+    assert max(held) < 1_000_000
+
+
 @pytest.mark.parametrize("rows", [1, 2, 3, 100])
 @pytest.mark.parametrize("tile_words", [1, 10**6])
 def test_copies_get_their_first_source_wherever_batches_end(monkeypatch, rows, tile_words):
