@@ -1,4 +1,4 @@
-"""Measure what a piece of work shuffles."""
+"""Measure what a piece of work reads and shuffles."""
 
 from __future__ import annotations
 
@@ -16,6 +16,15 @@ def shuffled_bytes(spark: SparkSession, work: Callable[[], object]) -> int:
     return written.getCount() - before
 
 
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """Run ``work`` in a local session, and return the number of rows that it read from files."""
+    metrics = spark.sparkContext._jsc.sc().env().metricsSystem()
+    read = metrics.getSourcesByName("executor").head().METRIC_INPUT_RECORDS_READ()
+    before = read.getCount()
+    work()
+    return read.getCount() - before
+
+
 def one_shuffle(rows: DataFrame, *keys: str) -> int:
     """What it takes to shuffle these rows once."""
     writer = rows.repartition(*keys).write.format("noop").mode("overwrite")
