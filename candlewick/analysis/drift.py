indicator_drift: count and sample the indicators in one scan

Symptom: The staged indicator values were scanned four times to give one drift table.
Evidence: On 4.2 million bars the query read 24,708,618 rows; a self-join counted the values in two scans, and a third only drew the sample for the range borders.
Fix: One aggregate gives both the exact monthly counts and the sample, and a window over those counts gives the training totals.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2216 -> 2008 s, shuffle 2.84 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 18.64 -> 10.42 GB, longest task 18 -> 19 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 10147 -> 9987 s, shuffle 17.59 -> 17.60 GB, spill 0.00 -> 0.00 GB, read 111.07 -> 62.13 GB, longest task 44 -> 43 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 1839 -> 1917 s, shuffle 2.49 -> 2.49 GB, spill 0.00 -> 0.00 GB, read 16.02 -> 9.12 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -51,13 +51,13 @@ def monthly_drift(features: DataFrame, columns: Sequence[str], training_end: dat
     wide = stage(features.select(month.alias("month"), *rounded), "rounded")
     trained = F.col("month") == _TRAINING
 
-    counts = wide.groupBy("month").agg(*(F.count(name).alias(name) for name in columns))
+    counts, sample = _counts_and_sample(wide, columns)
     counts = counts.unpivot("month", list(columns), "indicator_name", "month_count")
-    training = counts.where(trained).selectExpr("indicator_name", "month_count as training_count")
-    sizes = counts.where(~trained).join(training, "indicator_name", "left").fillna(0)
+    training = F.sum(F.when(trained, F.col("month_count"))).over(Window.partitionBy(_PERIOD[0]))
+    sizes = counts.withColumn("training_count", training).where(~trained).fillna(0)
     sizes = checkpoint(sizes.select(*_PERIOD, "training_count", "month_count"))
 
-    tally = partial(_tallies, borders=_range_borders(wide, columns))
+    tally = partial(_tallies, borders=_range_borders(sample, columns))
     tallies = look_up(wide.mapInArrow(tally, from_arrow_schema(_TALLIES)), sizes, _PERIOD)
     ranges = tallies.groupBy("indicator_name", "range")
     extremes = ranges.applyInArrow(_extremes, from_arrow_schema(_EXTREMES))
@@ -75,8 +75,23 @@ def monthly_drift(features: DataFrame, columns: Sequence[str], training_end: dat
     return result.withColumnRenamed("month", "month_start")
 
 
-def _range_borders(wide: DataFrame, columns: Sequence[str]) -> dict[str, np.ndarray]:
-    sample = wide.sample(fraction=min(SAMPLE_ROWS / RANGE_VALUES, 1.0), seed=0).toArrow()
+def _counts_and_sample(wide: DataFrame, columns: Sequence[str]) -> tuple[DataFrame, pa.Table]:
+    """Each month's exact counts of values, and the rows that choose the borders, from one scan.
+
+    A sampled row forms a group of its own, whose greatest values are simply the row's.
+    """
+    is_sampled = F.rand(seed=0) < SAMPLE_ROWS / RANGE_VALUES
+    draw = F.when(is_sampled, F.monotonically_increasing_id()).otherwise(-1)
+    counts = (F.count(name).alias(f"_count_{name}") for name in columns)
+    values = (F.max(name).alias(name) for name in columns)
+    groups = wide.withColumn("_draw", draw).groupBy("month", "_draw")
+    summary = checkpoint(groups.agg(*counts, *values))
+    totals = (F.sum(f"_count_{name}").alias(name) for name in columns)
+    sample = summary.where(F.col("_draw") >= 0).select(*columns)
+    return summary.groupBy("month").agg(*totals), sample.toArrow()
+
+
+def _range_borders(sample: pa.Table, columns: Sequence[str]) -> dict[str, np.ndarray]:
     in_order = {name: np.sort(_ordinals(sample[name])) for name in columns}
     return {name: np.unique(values[SAMPLE_ROWS::SAMPLE_ROWS]) for name, values in in_order.items()}
 

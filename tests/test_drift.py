@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlewick.analysis import drift
 from candlewick.frames import report_frame
-from tests.shuffles import shuffled_bytes
+from tests.shuffles import rows_read, shuffled_bytes
 
 MONTHS = [date(2024, month, 1) for month in (1, 2, 3, 4)]
 
@@ -53,3 +53,36 @@ def test_a_value_takes_less_room_in_all_shuffles_than_a_double(spark):
     rows = spark.range(200_000).select(day.alias("trading_date"), F.randn(0).alias("value"))
     work = shuffled_bytes(spark, lambda: drift.monthly_drift(rows, ["value"], MONTHS[2]).collect())
     assert 0 < work < 8 * 200_000
+
+
+def test_the_input_is_read_once_and_its_rounded_copy_twice(spark):
+    day = F.lit(MONTHS[0]) + (F.col("id") % 120).cast("int")
+    rows = spark.range(50_000).select(day.alias("trading_date"), F.randn(0).alias("value"))
+    read = rows_read(spark, lambda: drift.monthly_drift(rows, ["value"], MONTHS[2]).collect())
+    assert read == 3 * 50_000
+
+
+def test_the_sample_divides_the_values_into_about_equal_ranges(spark, monkeypatch):
+    monkeypatch.setattr(drift, "RANGE_VALUES", 1000)
+    wide = spark.range(0, 20_000, 1, 4).selectExpr("id % 2 as month", "double(id) as value")
+    counts, sample = drift._counts_and_sample(wide, ["value"])
+    assert dict(counts.collect()) == {0: 10_000, 1: 10_000}
+    borders = drift._range_borders(sample, ["value"])["value"] / 10**drift.DECIMALS
+    assert len(borders) < 30
+    assert np.diff([0, *borders, 20_000]).max() < 2000
+
+
+@pytest.mark.parametrize("range_values", [1, 10**9])
+def test_nulls_copies_and_undated_rows_count_alike_sampled_or_not(spark, monkeypatch, range_values):
+    monkeypatch.setattr(drift, "RANGE_VALUES", range_values)
+    training = [(MONTHS[0], 1.0), (MONTHS[0], None), (None, 3.0)]
+    later = [(MONTHS[1], 2.0), (MONTHS[1], 2.0), (MONTHS[1], None), (MONTHS[2], None)]
+
+    def drifts(rows: list[tuple]) -> dict:
+        features = report_frame(spark, rows, "trading_date date, value double")
+        result = drift.monthly_drift(features, ["value"], MONTHS[1])
+        return {row.month_start: row[2:] for row in result.collect()}
+
+    assert drifts(training + later) == {MONTHS[1]: (2, 2, 0.5), MONTHS[2]: (2, 0, None)}
+    assert drifts(later) == {MONTHS[1]: (0, 2, None), MONTHS[2]: (0, 0, None)}
+    assert drifts([]) == {}
